@@ -1,0 +1,112 @@
+"""Paths on any file system that the session can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import SparkSession
+
+
+def plain_path(uri: str) -> str:
+    """One spelling for the differently escaped URIs under which Spark reports a file."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def literal_glob(path: str) -> str:
+    """Escape a path for Spark's readers, which treat every path as a glob."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
+class Footprint(NamedTuple):
+    size: int
+    files: int
+    modified_ms: int
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder. Only listings, headers and small control files are handled here, never rows."""
+
+    spark: SparkSession = field(repr=False)
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    @cached_property
+    def absolute(self) -> str:
+        return plain_path(self._file_system.makeQualified(self._hadoop_path).toUri().toString())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The names directly inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+
+    def footprint(self) -> Footprint:
+        content = self._file_system.getContentSummary(self._hadoop_path)
+        status = self._file_system.getFileStatus(self._hadoop_path)
+        return Footprint(content.getLength(), content.getFileCount(), status.getModificationTime())
+
+    def first_data_file(self) -> Location | None:
+        """This file, or a file directly inside this folder that Spark would read; empty ones don't count."""
+        for entry in self._file_system.listStatus(self._hadoop_path):
+            path = entry.getPath()
+            if entry.isFile() and entry.getLen() and not path.getName().startswith(("_", ".")):
+                return Location(self.spark, path.toString())
+        return None
+
+    def first_line(self) -> str:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            text = self._java("java.io.InputStreamReader")(stream, "UTF-8")
+            return self._java("java.io.BufferedReader")(text).readLine() or ""
+        finally:
+            stream.close()
+
+    def publish(self, name: str, line: str) -> None:
+        """Create a one-line file in this folder so that readers see all of it or nothing."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(line.encode())
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. An existing target is never replaced."""
+        if target.exists():
+            raise FileExistsError(f"{target} already exists")
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self} to {target}")
+
+    def temporary_folder(self, prefix: str) -> Location:
+        """Make a new folder in this one that lasts until the Spark application exits."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(folder._hadoop_path)
+        self._file_system.deleteOnExit(folder._hadoop_path)
+        return folder
+
+    @cached_property
+    def _hadoop_path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

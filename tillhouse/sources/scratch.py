@@ -1,0 +1,29 @@
+"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.location import Location, literal_glob
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new, empty folder under `spark.checkpoint.dir`, removed when the application exits."""
+    return Location(spark, _shared_folder(spark)).temporary_folder("tillhouse")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table, which cuts their lineage and tells Spark their size."""
+    table = scratch_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(table.path))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
