@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -52,10 +52,14 @@ def merge_arriving_orders(
     return follow(warehouse, ORDERS, "merge_orders", handle, every)
 
 
-def refresh_segments(warehouse: Warehouse, model: SegmentModel, as_of: date) -> None:
-    """Replace the segments from the running per-customer totals, without summing all facts again."""
+def refresh_segments(warehouse: Warehouse, model: SegmentModel, as_of: date | None = None) -> None:
+    """Replace the segments from the running per-customer totals, without summing all facts again.
+
+    Recency is counted up to `as_of`, by default today in UTC.
+    """
     customers = describe_customers(warehouse.dim_customer.read(), refresh_customer_totals(warehouse))
-    warehouse.segments.replace(segment_customers(customer_features(customers, as_of), model))
+    features = customer_features(customers, as_of or datetime.now(UTC).date())
+    warehouse.segments.replace(segment_customers(features, model))
 
 
 def watch_order_quality(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
