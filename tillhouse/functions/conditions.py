@@ -1,9 +1,7 @@
 """Predicates over rows, and readable lists of the predicates that hold."""
 
-import operator
 from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,9 +21,7 @@ def changed_columns(columns: Iterable[str], previous: str) -> Column:
 
 def same_values(columns: Iterable[str], left: str, right: str) -> Column:
     """A join condition between two aliases under which null matches null."""
-    return reduce(
-        operator.and_, (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns)
-    )
+    return F.expr(" AND ".join(f"{left}.`{name}` <=> {right}.`{name}`" for name in columns))
 
 
 def on_days(column: str, days: Iterable[date]) -> Column:

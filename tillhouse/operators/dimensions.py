@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import drop_null_keys, keep_first
+from tillhouse.operators.joins import HotIds
 from tillhouse.operators.snapshots import Snapshot, with_snapshot_date
 from tillhouse.schemas import Feed
 
@@ -23,13 +24,17 @@ def dimension_history(snapshots: DataFrame, feed: Feed) -> DataFrame:
     return keep_first(rows, [feed.key, "file_date"])
 
 
-def flag_known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Add `<entity>_known` for the key `<entity>_id`. No row is dropped or multiplied."""
+def flag_known(rows: DataFrame, dimension: DataFrame, key: str, hot: HotIds | None = None) -> DataFrame:
+    """Add `<entity>_known` for the key `<entity>_id`. Pass `hot` when the rows are single orders."""
     flag = f"{key.removesuffix('_id')}_known"
-    return rows.join(dimension.selectExpr(key, f"true AS {flag}"), key, "left").fillna({flag: False})
+    listed = dimension.selectExpr(key, f"true AS {flag}")
+    joined = hot.join(rows, listed, key, "left") if hot else rows.join(listed, key, "left")
+    return joined.fillna({flag: False})
 
 
-def look_up_in_snapshots(orders: DataFrame, snapshots: DataFrame, key: str, dates: Sequence[date]) -> DataFrame:
+def look_up_in_snapshots(
+    orders: DataFrame, snapshots: DataFrame, key: str, dates: Sequence[date], hot: HotIds
+) -> DataFrame:
     """Check each order's `<entity>_id` against the snapshot in force on its `file_date`.
 
     Adds `<entity>_known` and, for an unknown id, `<entity>_listed_on`: the first later snapshot with it.
@@ -38,12 +43,8 @@ def look_up_in_snapshots(orders: DataFrame, snapshots: DataFrame, key: str, date
     # A set holds at most one entry per snapshot, however often the id is repeated.
     listings = drop_null_keys(snapshots, key).groupBy(key).agg(F.collect_set("file_date").alias("_listed"))
     known = "coalesce(array_contains(_listed, snapshot_date), false)"
-    return (
-        with_snapshot_date(orders, "file_date", dates)
-        .join(listings, key, "left")
-        .selectExpr(
-            *orders.columns,
-            f"{known} AS {entity}_known",
-            f"IF({known}, NULL, array_min(filter(_listed, day -> day > file_date))) AS {entity}_listed_on",
-        )
+    return hot.join(with_snapshot_date(orders, "file_date", dates), listings, key, "left").selectExpr(
+        *orders.columns,
+        f"{known} AS {entity}_known",
+        f"IF({known}, NULL, array_min(filter(_listed, day -> day > file_date))) AS {entity}_listed_on",
     )

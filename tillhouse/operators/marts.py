@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_mean, or_zero, reported
+from tillhouse.operators.aggregates import with_order_counts
+from tillhouse.operators.joins import HotIds
 from tillhouse.schemas import CUSTOMERS, MONEY_TOTAL
 
 # Profit of a group of one product's facts, from `profit_terms` and that product's cost.
 GROUP_PROFIT = "costed_net - costed_units * cost"
 ROW_PROFIT = "net_amount - quantity * cost"
 
+STAR_COLUMNS = (
+    "order_id customer_id product_id order_date quantity price net_amount "
+    "city age product_name category subcategory list_price cost"
+).split()
+
 
 def profit_terms() -> list[Column]:
     """Sums over the facts that have both a net amount and a quantity; the others add nothing to profit."""
@@ -25,19 +32,18 @@ def profit_terms() -> list[Column]:
 
 def daily_sales(facts: DataFrame) -> DataFrame:
     """Sales per order date. Each sum skips nulls on its own, so gross less discount need not equal net."""
-    return facts.groupBy("order_date").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+    sums = facts.groupBy("order_date").agg(
         F.sum("quantity").alias("total_units"),
         reported(F.sum("gross_amount")).alias("gross_sales"),
         reported(F.sum("discount")).alias("total_discount"),
         reported(F.sum("net_amount")).alias("net_sales"),
     )
+    return with_order_counts(sums, facts, ["order_date"])
 
 
 def product_performance(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Sales and profit of each known product that sold. Today's cost is applied to all of history."""
-    sales = facts.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+    sums = facts.groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"),
         reported(F.sum("gross_amount")).alias("gross_sales"),
         reported(F.sum("discount")).alias("discounts"),
@@ -46,7 +52,7 @@ def product_performance(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
     return (
         products.select("product_id", "product_name", "category", "subcategory", "cost")
-        .join(sales, "product_id")
+        .join(with_order_counts(sums, facts, ["product_id"]), "product_id")
         .withColumn("profit", reported(F.expr(GROUP_PROFIT)))
         .drop("cost", "costed_net", "costed_units")
     )
@@ -87,16 +93,8 @@ def customer_360(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def order_star(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every fact with its customer's and product's attributes, null where the id is unknown.
-
-    Spark broadcasts a dimension only if it is small, and otherwise splits a hot id's partition at run time.
-    """
-    return (
-        facts.join(customers.select("customer_id", "city", "age"), "customer_id", "left")
-        .join(products.withColumnRenamed("price", "list_price"), "product_id", "left")
-        .selectExpr(
-            *["order_id", "customer_id", "product_id", "order_date", "quantity", "price", "net_amount"],
-            *["city", "age", "product_name", "category", "subcategory", "list_price", "cost"],
-            f"try_cast({ROW_PROFIT} AS {MONEY_TOTAL}) AS profit",
-        )
-    )
+    """Every fact with its customer's and product's attributes, which are null where the id is unknown."""
+    hot = HotIds.find(facts, "customer_id", "product_id")
+    wide = hot.join(facts, customers.select("customer_id", "city", "age"), "customer_id", "left")
+    wide = hot.join(wide, products.withColumnRenamed("price", "list_price"), "product_id", "left")
+    return wide.selectExpr(*STAR_COLUMNS, f"try_cast({ROW_PROFIT} AS {MONEY_TOTAL}) AS profit")

@@ -1,35 +1,40 @@
 """Last write wins: replacing rows by key, without comparing dates or load times."""
 
 from collections.abc import Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MergeKeyError
-from tillhouse.operators.dedupe import keep_first
 from tillhouse.schemas import FACT_KEY
 
 
-def checked_key_range(source: DataFrame, keys: Sequence[str]) -> Column:
-    """Refuse a repeated or null key, and return a filter for the span of the first key column.
+class KeySummary(NamedTuple):
+    """The number of keys in the source of a merge, and the span of their first column."""
 
-    Ids grow over time, so that filter lets a scan of the target skip old files by their statistics.
-    """
+    count: int
+    lowest: Any
+    highest: Any
+
+
+def check_keys(source: DataFrame, keys: Sequence[str]) -> KeySummary:
+    """Refuse a source with a repeated or null key, for which a merge has no single outcome."""
     incomplete = " OR ".join(f"{key} IS NULL" for key in keys)
-    faults, lowest, highest = (
+    faults, *summary = (
         source.groupBy(*keys)
         .count()
-        .selectExpr(f"count_if(count > 1 OR {incomplete})", f"min({keys[0]})", f"max({keys[0]})")
+        .selectExpr(f"count_if(count > 1 OR {incomplete})", "count(*)", f"min({keys[0]})", f"max({keys[0]})")
         .first()
     )
     if faults:
         raise MergeKeyError(f"{faults} values of ({', '.join(keys)}) are repeated or null in the source")
-    return F.col(keys[0]).between(lowest, highest)
+    return KeySummary(*summary)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`source`, and the rows of `target` whose key it lacks. Nothing is deleted."""
-    checked_key_range(source, keys)
+    check_keys(source, keys)
     return _overlay(target, source, keys)
 
 
@@ -38,7 +43,9 @@ def latest_versions(staged: DataFrame) -> DataFrame:
 
     Merging these once equals merging the dates one by one, oldest first.
     """
-    return keep_first(staged, FACT_KEY, [F.desc("file_date")]).withColumnRenamed("file_date", "source_date")
+    resent_on = F.lead("file_date").over(Window.partitionBy(*FACT_KEY).orderBy("file_date"))
+    latest = staged.withColumn("resent_on", resent_on).where("resent_on IS NULL").drop("resent_on")
+    return latest.withColumnRenamed("file_date", "source_date")
 
 
 def apply_staged(facts: DataFrame, staged: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tillhouse.errors import NoValidOrdersError
 from tillhouse.operators import validation
 from tillhouse.operators.dimensions import build_dimension, flag_known
 from tillhouse.operators.events import distinct_events, unseen_events
+from tillhouse.operators.joins import HotIds
 from tillhouse.operators.orders import stamp_load_time
 from tillhouse.operators.snapshots import Snapshot
 from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, Feed
@@ -61,9 +62,10 @@ def run_load(
 
     tagged = validation.check_orders_strictly(orders) if strict else validation.check_orders(orders)
     if known_ids_only:
+        hot = HotIds.find(orders, "customer_id", "product_id")
         for snapshot in (customers, products):
             key = snapshot.feed.key
-            tagged = flag_known(tagged, snapshot.rows.select(key).distinct(), key)
+            tagged = flag_known(tagged, snapshot.rows.select(key).distinct(), key, hot)
         rules = validation.STRICT_RULES if strict else validation.ORDER_RULES
         tagged = validation.tag_rejections(tagged, rules | validation.KNOWN_ID_RULES)
     counts = stage_orders(warehouse, tagged, [process_date], loaded_at)[process_date]

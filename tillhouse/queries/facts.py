@@ -10,7 +10,7 @@ from tillhouse.plans.load import stage_orders
 from tillhouse.plans.merge import merge_staged, run_backfill
 from tillhouse.queries.shop import PROCESS_DATE, Shop
 from tillhouse.reports import audit
-from tillhouse.schemas import FACT_KEY, ORDERS, TYPED_ORDER
+from tillhouse.schemas import CUSTOMERS, FACT_KEY, ORDERS, PRODUCTS, TYPED_ORDER
 
 
 def fact_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders with missing numbers, a negative net amount, a future date or an unknown id."""
     shop = Shop(spark, data_dir)
-    return audit.suspect_facts(shop.facts(), shop.customers(), shop.products())
+    return audit.suspect_facts(shop.facts(), *shop.stored_dimensions(CUSTOMERS, PRODUCTS))
 
 
 def _backfill(shop: Shop) -> None:

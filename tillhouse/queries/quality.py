@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import validation
 from tillhouse.operators.dimensions import look_up_in_snapshots
+from tillhouse.operators.joins import HotIds
 from tillhouse.queries.shop import Shop
 from tillhouse.reports import feeds
 from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS
@@ -39,12 +40,12 @@ def order_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged order's customer and product are in the snapshots in force on its process date."""
     shop = Shop(spark, data_dir)
-    orders = shop.staged_orders().select("file_date", "order_id", "customer_id", "product_id")
+    ids = ["file_date", "order_id", "customer_id", "product_id"]
+    orders = shop.staged_orders().select(ids)
+    hot = HotIds.find(shop.read_all(ORDERS), "customer_id", "product_id")
     for feed in (CUSTOMERS, PRODUCTS):
-        orders = look_up_in_snapshots(orders, shop.read_all(feed), feed.key, shop.dates(feed))
-    return orders.select(
-        "file_date", "order_id", "customer_id", "product_id", "customer_known", "product_known", "customer_listed_on"
-    )
+        orders = look_up_in_snapshots(orders, shop.read_all(feed), feed.key, shop.dates(feed), hot)
+    return orders.select(*ids, "customer_known", "product_known", "customer_listed_on")
 
 
 def late_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def customer_360_incremental_refresh(spark: SparkSession, data_dir: str) -> Data
 def order_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the wide table of all orders with their customer and product attributes and profit."""
     shop = Shop(spark, data_dir)
-    shop.warehouse.order_star.replace(marts.order_star(shop.facts(), shop.customers(), shop.products()))
+    shop.warehouse.order_star.replace(marts.order_star(shop.facts(), *shop.stored_dimensions(CUSTOMERS, PRODUCTS)))
     return shop.warehouse.order_star.read()
 
 
@@ -65,7 +65,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers, sales and profit by subcategory, by category and overall."""
     shop = Shop(spark, data_dir)
-    return sales.category_rollup(shop.facts(), shop.products())
+    return sales.category_rollup(shop.facts(), *shop.stored_dimensions(PRODUCTS))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillhouse.plans.daily import run_daily
 from tillhouse.plans.segments import run_refinement, run_scoring, run_training, write_predictions
 from tillhouse.queries.shop import PROCESS_DATE, Shop
 from tillhouse.reports import segments
-from tillhouse.schemas import FEEDS
+from tillhouse.schemas import FEEDS, PRODUCTS
 from tillhouse.segmentation import diagnostics
 from tillhouse.segmentation.features import SCALED, Scaler, scoring_input
 from tillhouse.segmentation.model import load_model
@@ -151,7 +151,7 @@ def segment_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each segment buys: buyers, sales, discounts and profit per product category."""
     shop = Shop(spark, data_dir)
     members = materialize(segment_customers(shop.features(), shop.model).select("customer_id", "customer_segment"))
-    return segments.category_sales(shop.facts(), members, shop.products())
+    return segments.category_sales(shop.facts(), members, *shop.stored_dimensions(PRODUCTS))
 
 
 def _stored_features(shop: Shop) -> DataFrame:

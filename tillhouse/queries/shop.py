@@ -12,6 +12,7 @@ from tillhouse.operators import marts
 from tillhouse.operators.dimensions import build_dimension
 from tillhouse.operators.upsert import apply_staged
 from tillhouse.operators.validation import check_orders, valid_rows
+from tillhouse.plans.load import replace_dimension
 from tillhouse.schemas import CUSTOMERS, EVENTS, FACT, ORDERS, PRODUCTS, Feed
 from tillhouse.segmentation.features import customer_features
 from tillhouse.segmentation.model import SegmentModel, load_model
@@ -35,6 +36,15 @@ class Shop(Archive):
     def products(self, as_of: date = PROCESS_DATE) -> DataFrame:
         return build_dimension(self.snapshot(PRODUCTS, as_of))
 
+    def stored_dimensions(self, *feeds: Feed) -> list[DataFrame]:
+        """Dimensions as tables, whose size Spark knows before it decides whether to shuffle the facts."""
+        warehouse = self.warehouse
+
+        def store(feed: Feed) -> DataFrame:
+            return replace_dimension(warehouse, self.snapshot(feed, PROCESS_DATE)).read()
+
+        return run_together(self.spark, *(partial(store, feed) for feed in feeds))
+
     def checked_orders(self) -> DataFrame:
         return check_orders(self.read_all(ORDERS))
 

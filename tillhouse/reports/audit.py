@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import changed_columns, names_that_hold
 from tillhouse.functions.money import exact, or_zero
 from tillhouse.operators.dimensions import flag_known
+from tillhouse.operators.joins import HotIds
 from tillhouse.schemas import FACT_KEY, MONEY_TOTAL
 
 COMPARED_COLUMNS = ["product_id", "order_date", "quantity", "price", "discount", "payment_method"]
@@ -164,7 +165,8 @@ def mart_reconciliation(facts: DataFrame, customers: DataFrame, products: DataFr
 
 def suspect_facts(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Stored orders that passed validation but distort the marts, with all their `findings`."""
-    checked = flag_known(flag_known(facts, customers, "customer_id"), products, "product_id")
+    hot = HotIds.find(facts, "customer_id", "product_id")
+    checked = flag_known(flag_known(facts, customers, "customer_id", hot), products, "product_id", hot)
     findings = names_that_hold({code: F.expr(condition) for code, condition in FINDINGS.items()})
     return checked.where(" OR ".join(FINDINGS.values())).select(
         *FACT_KEY, "product_id", "order_date", "net_amount", findings.alias("findings")

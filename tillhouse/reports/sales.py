@@ -5,9 +5,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import same_values
 from tillhouse.functions.money import exact, or_zero, reported
-from tillhouse.operators.marts import ROW_PROFIT
+from tillhouse.operators.aggregates import side_by_side, with_order_counts
+from tillhouse.operators.joins import HotIds
+from tillhouse.operators.marts import GROUP_PROFIT, profit_terms
 
 
 def month_of(day: str, name: str = "order_month") -> Column:
@@ -16,19 +17,28 @@ def month_of(day: str, name: str = "order_month") -> Column:
 
 def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Sales of known products by subcategory, by category and overall, told apart by `rollup_level`."""
-    return (
-        facts.join(products.select("product_id", "category", "subcategory", "cost"), "product_id")
-        .rollup("category", "subcategory")
+    levels = ["category", "subcategory"]
+    level = F.expr("decode(grouping_id(), 0, 'subcategory', 1, 'category', 'total') AS rollup_level")
+    sums = (
+        facts.groupBy("product_id")
+        .agg(F.sum("quantity").alias("units"), F.sum("net_amount").alias("net"), *profit_terms())
+        .join(products, "product_id")
+        .rollup(*levels)
         .agg(
-            F.expr("decode(grouping_id(), 0, 'subcategory', 1, 'category', 'total') AS rollup_level"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("buyers"),
-            F.sum("quantity").alias("units_sold"),
-            reported(F.sum("net_amount")).alias("net_sales"),
-            reported(F.expr(f"sum({ROW_PROFIT})")).alias("profit"),
+            level,
+            F.sum("units").alias("units_sold"),
+            reported(F.sum("net")).alias("net_sales"),
+            reported(F.expr(f"sum({GROUP_PROFIT})")).alias("profit"),
         )
-        .selectExpr("rollup_level", "* EXCEPT (rollup_level)")
     )
+    ids = (
+        HotIds.find(facts, "product_id")
+        .join(facts, products.select("product_id", *levels), "product_id")
+        .rollup(*levels)
+        .agg(level, F.count_distinct("order_id").alias("total_orders"), F.count_distinct("customer_id").alias("buyers"))
+        .select("rollup_level", *levels, "total_orders", "buyers")
+    )
+    return side_by_side(ids, sums, ["rollup_level", *levels])
 
 
 def top_products(performance: DataFrame, limit: int = 10) -> DataFrame:
@@ -38,13 +48,9 @@ def top_products(performance: DataFrame, limit: int = 10) -> DataFrame:
     # Totals are a separate aggregate. As a second window they would pull a whole category into one task.
     leaders = sold.withColumn("sales_rank", F.row_number().over(by_sales)).where(F.col("sales_rank") <= limit)
     totals = sold.groupBy("category").agg(F.sum(exact("net_sales")).cast("double").alias("category_net"))
-    return (
-        leaders.alias("leader")
-        .join(totals.alias("whole"), same_values(["category"], "leader", "whole"))
-        .selectExpr(
-            *["product_id", "leader.category", "sales_rank", "product_name", "net_sales", "profit"],
-            "try_divide(net_sales, category_net) AS category_share",
-        )
+    share = "try_divide(net_sales, category_net) AS category_share"
+    return side_by_side(leaders, totals, ["category"]).selectExpr(
+        "product_id", "category", "sales_rank", "product_name", "net_sales", "profit", share
     )
 
 
@@ -79,14 +85,16 @@ def sales_trend(daily_sales: DataFrame) -> DataFrame:
 def payment_mix(facts: DataFrame) -> DataFrame:
     """Each month's orders by payment method, ignoring ASCII case and outer spaces. No method is null."""
     method = F.nullif(F.translate(F.trim("payment_method"), ascii_uppercase, ascii_lowercase), F.lit(""))
-    methods = facts.groupBy(month_of("order_date"), method.alias("payment_method")).agg(
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("order_id").alias("total_orders"),
-        reported(F.sum("net_amount")).alias("net_sales"),
-    )
+    keys = ["order_month", "payment_method"]
+    paid = facts.select(month_of("order_date"), method.alias("payment_method"), "order_id", "net_amount")
+    sums = paid.groupBy(*keys).agg(F.count("*").alias("fact_rows"), reported(F.sum("net_amount")).alias("net_sales"))
     # Methods are free text, so a month may have too many of them for a window.
-    months = facts.groupBy(month_of("order_date")).count()
-    return methods.join(months, "order_month").selectExpr(*methods.columns, "fact_rows / count AS row_share")
+    months = paid.groupBy("order_month").count()
+    return (
+        with_order_counts(sums, paid, keys)
+        .join(months, "order_month")
+        .selectExpr(*keys, "fact_rows", "total_orders", "net_sales", "fact_rows / count AS row_share")
+    )
 
 
 def cohort_activity(facts: DataFrame, customers: DataFrame) -> DataFrame:

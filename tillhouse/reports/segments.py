@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact, or_zero, reported
+from tillhouse.operators.joins import HotIds
 from tillhouse.operators.marts import ROW_PROFIT, customer_measures, customer_totals
 from tillhouse.segmentation.features import with_day_counts
 from tillhouse.segmentation.model import SegmentModel
@@ -15,9 +16,10 @@ from tillhouse.segmentation.scoring import assign_clusters, segment_name
 def category_sales(facts: DataFrame, segments: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per segment and product category, and the share of the segment that bought in the category."""
     sizes = segments.groupBy("customer_segment").count()
+    hot = HotIds.find(facts, "customer_id", "product_id")
+    costed = hot.join(facts, products.select("product_id", "category", "cost"), "product_id")
     sales = (
-        facts.join(products.select("product_id", "category", "cost"), "product_id")
-        .join(segments.select("customer_id", "customer_segment"), "customer_id")
+        hot.join(costed, segments.select("customer_id", "customer_segment"), "customer_id")
         .groupBy("customer_segment", "category")
         .agg(
             F.count_distinct("customer_id").alias("buyers"),

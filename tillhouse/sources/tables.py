@@ -9,7 +9,7 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentWriteError
-from tillhouse.operators.upsert import checked_key_range
+from tillhouse.operators.joins import sized_keys
+from tillhouse.operators.upsert import check_keys
 from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
 from tillhouse.sources.location import Location, literal_glob, plain_path
@@ -27,8 +28,8 @@ from tillhouse.sources.location import Location, literal_glob, plain_path
 class Version:
     """One state of a table. Paths inside the table's folder are relative to it.
 
-    A version made by a merge also names the rows it brought in (`incoming`), the keys it deleted
-    (`deleted`) and the files of the previous version that held any of those keys (`superseded`).
+    A version made by a merge also names the folders with the rows it brought in (`incoming`) and with
+    the keys it overwrote or deleted (`matched`), and the earlier files that held those (`superseded`).
     """
 
     number: int
@@ -36,7 +37,8 @@ class Version:
     paths: list[str]
     notes: dict[str, Any] = field(default_factory=dict)
     incoming: list[str] = field(default_factory=list)
-    deleted: list[str] = field(default_factory=list)
+    matched: list[str] = field(default_factory=list)
+    matched_rows: int = 0
     superseded: list[str] = field(default_factory=list)
 
 
@@ -93,34 +95,38 @@ class Table:
         """
         before = self._current_or_empty(source)
         columns, keys = before.columns, list(self.keys)
-        # Writing the source first computes it once, and lets Spark size the joins below from real files.
+        # The source is written first, so that it is computed once however often its keys are read.
         incoming = [self._write(source.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in columns.items())))]
-        deleted = [] if deletes is None else [self._write(deletes.select(keys))]
-        changing = self._scan(incoming + deleted, columns).select(keys)
-        in_range = checked_key_range(changing, keys)
-
-        paths, superseded = before.paths, []
-        if before.paths:
-            target = self.read(before)
-            matches = target.select(*keys, "_metadata.file_path").where(in_range).join(changing, keys, "semi")
-            superseded = self._names(row.file_path for row in matches.select("file_path").distinct().collect())
-        if superseded:
-            untouched = set(self._names(target.inputFiles())) - set(superseded)
-            carried_over = self._scan(superseded, columns).join(changing, keys, "anti")
-            paths = [*sorted(untouched), self._write(carried_over)]
-        return self._commit(
-            Version(before.number + 1, columns, paths + incoming, notes, incoming, deleted, superseded)
-        )
+        changing = self._scan(incoming, columns).select(keys)
+        if deletes is not None:
+            changing = changing.unionByName(deletes.select(keys))
+        count, lowest, highest = check_keys(changing, keys)
+        merge = Version(before.number + 1, columns, before.paths + incoming, notes, incoming)
+        if not (count and before.paths):
+            return self._commit(merge)
+
+        # Ids grow over time, so this range lets the scan skip old files by their statistics.
+        target = self.read(before)
+        candidates = target.select(*keys, "_metadata.file_path").where(F.col(keys[0]).between(lowest, highest))
+        matched = [self._write(candidates.join(sized_keys(changing, count), keys, "semi"))]
+        per_file = dict(self._scan(matched, {"file_path": "string"}).groupBy("file_path").count().collect())
+        if not per_file:
+            return self._commit(merge)
+
+        # Most of a source is new, so the matched keys can often be broadcast when the source's cannot.
+        merge = replace(merge, matched=matched, matched_rows=sum(per_file.values()), superseded=self._names(per_file))
+        carried_over = self._scan(merge.superseded, columns).join(self._matched_keys(merge), keys, "anti")
+        untouched = sorted(set(self._names(target.inputFiles())) - set(merge.superseded))
+        return self._commit(replace(merge, paths=[*untouched, self._write(carried_over), *incoming]))
 
     def displaced(self, merge: Version) -> DataFrame:
         """The rows that a merge overwrote or deleted, as they were before it."""
-        changing = self._scan(merge.incoming + merge.deleted, merge.columns)
-        return self._scan(merge.superseded, merge.columns).join(changing, list(self.keys), "semi")
+        return self._scan(merge.superseded, merge.columns).join(self._matched_keys(merge), list(self.keys), "semi")
 
     def read_with_actions(self, merge: Version) -> DataFrame:
         """The table after a merge, with a `merge_action` of 'inserted', 'updated' or 'kept' on each row."""
-        matched = self.displaced(merge).selectExpr(*self.keys, "'updated' AS merge_action")
-        incoming = self._scan(merge.incoming, merge.columns).join(matched, list(self.keys), "left")
+        updated = self._matched_keys(merge).withColumn("merge_action", F.lit("updated"))
+        incoming = self._scan(merge.incoming, merge.columns).join(updated, list(self.keys), "left")
         kept = self._scan([path for path in merge.paths if path not in merge.incoming], merge.columns)
         return kept.withColumn("merge_action", F.lit("kept")).unionByName(
             incoming.fillna({"merge_action": "inserted"})
@@ -142,12 +148,16 @@ class Table:
         """Data folders that the newest versions don't need, for housekeeping while no job is writing."""
         newest = self.require().number
         kept = (self.version(number) for number in range(max(1, newest - keep_versions + 1), newest + 1))
-        needed = {path.partition("/")[0] for v in kept for path in v.paths + v.deleted + v.superseded}
+        needed = {path.partition("/")[0] for v in kept for path in v.paths + v.matched + v.superseded}
         return [self.root / name for name in self.root.names() if name.startswith("data-") and name not in needed]
 
     def _current_or_empty(self, like: DataFrame) -> Version:
         return self.current() or Version(0, dict(like.dtypes), [])
 
+    def _matched_keys(self, merge: Version) -> DataFrame:
+        key_columns = {key: merge.columns[key] for key in self.keys}
+        return sized_keys(self._scan(merge.matched, key_columns), merge.matched_rows)
+
     def _scan(self, paths: Sequence[str], columns: dict[str, str]) -> DataFrame:
         if not paths:
             return small_frame(self.root.spark, [], ddl(columns))
