@@ -1,6 +1,7 @@
 """Run a job against a data root, and print its report as JSON."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -9,73 +10,92 @@ from datetime import date
 from functools import partial
 from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tillhouse.errors import TillhouseError
+from tillhouse.location import Location
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.load import run_load
-from tillhouse.plans.marts import rebuild_marts, refresh_daily_sales
+from tillhouse.plans.marts import rebuild_marts, refresh_daily_sales, refresh_marts
 from tillhouse.plans.merge import run_backfill
 from tillhouse.plans.segments import run_refinement, run_scoring, run_training
+from tillhouse.queries import facts, loading, quality, sales, segments, streams
 from tillhouse.schemas import CUSTOMERS, FACT, PRODUCTS
 from tillhouse.segmentation import kmeans
 from tillhouse.segmentation.features import customer_features
 from tillhouse.segmentation.model import load_model
 from tillhouse.session import build_session
-from tillhouse.sources.location import Location
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.feeds import follow_snapshots, log_arriving_events
 from tillhouse.streaming.orders import merge_arriving_orders, refresh_segments, watch_order_quality
 
 log = logging.getLogger("tillhouse")
 
+Options = argparse.Namespace
+
+PREVIEW_ROWS = 20
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of `tillhouse.queries`."""
+    return {
+        name: function
+        for module in (loading, quality, facts, sales, segments, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
-def adopt(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+
+def adopt(warehouse: Warehouse, options: Options) -> Any:
     """Start the fact table from existing Parquet files, which are never changed."""
     return {"fact_version": warehouse.fact_orders.adopt(Location(warehouse.spark, options.facts), FACT).number}
 
 
-def load(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def load(warehouse: Warehouse, options: Options) -> Any:
     """Turn one process date's files into dimensions, staging and quarantine."""
     return asdict(
         run_load(warehouse, options.process_date, strict=options.strict, known_ids_only=options.known_ids_only)
     )
 
 
-def daily(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def daily(warehouse: Warehouse, options: Options) -> Any:
     """Load, merge, rebuild the marts and publish segments for the day before the logical date."""
-    return run_daily(warehouse, options.logical_date, options.model, run_id=options.run_id)
+    return run_daily(
+        warehouse, options.logical_date, options.model, run_id=options.run_id, incremental=options.incremental
+    )
 
 
-def backfill(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def backfill(warehouse: Warehouse, options: Options) -> Any:
     """Load and merge the orders files of a range of process dates."""
     report = asdict(run_backfill(warehouse, options.first, options.last))
     return report | {"orders": {day.isoformat(): counts for day, counts in report["orders"].items()}}
 
 
-def marts(warehouse: Warehouse, options: argparse.Namespace) -> Any:
-    """Rebuild the three marts and the feature table from the stored facts and dimensions."""
-    rebuild_marts(warehouse)
+def marts(warehouse: Warehouse, options: Options) -> Any:
+    """Bring the three marts and the feature table in line with the stored facts and dimensions."""
+    (refresh_marts if options.incremental else rebuild_marts)(warehouse)
     warehouse.features.replace(customer_features(warehouse.customer_360.read(), options.as_of))
     return {"fact_version": warehouse.customer_360.note("fact_version")}
 
 
-def train(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def train(warehouse: Warehouse, options: Options) -> Any:
     """Fit a segment model to the feature table and store it."""
     settings = {"clusters": options.clusters, "starts": options.starts, "seed": options.seed}
     return asdict(run_training(warehouse.features.read(), options.model, **settings))
 
 
-def refine(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def refine(warehouse: Warehouse, options: Options) -> Any:
     """Store a copy of a model whose centres fit the feature table, keeping its segment names."""
     model = load_model(warehouse.spark, options.model)
     return asdict(run_refinement(warehouse.features.read(), model, options.refined_model))
 
 
-def score(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def score(warehouse: Warehouse, options: Options) -> Any:
     """Score the feature table with a stored model and publish the segments."""
     return asdict(run_scoring(warehouse, load_model(warehouse.spark, options.model)))
 
 
-def stream(warehouse: Warehouse, options: argparse.Namespace) -> Any:
+def stream(warehouse: Warehouse, options: Options) -> Any:
     """Handle the files that have landed since this stream last ran."""
     refreshes = [refresh_daily_sales]
     if options.model:
@@ -88,48 +108,83 @@ def stream(warehouse: Warehouse, options: argparse.Namespace) -> Any:
         "customers": partial(follow_snapshots, feed=CUSTOMERS),
         "products": partial(follow_snapshots, feed=PRODUCTS),
     }[options.job]
-    query = start(warehouse, every=options.every)
-    query.awaitTermination()
-    return {"stream": options.job, "id": query.id}
+    running = start(warehouse, every=options.every)
+    running.awaitTermination()
+    return {"stream": options.job, "id": running.id}
+
+
+def sql(warehouse: Warehouse, options: Options) -> Any:
+    """Run a Spark SQL query over the stored tables, which go by the names of their folders."""
+    warehouse.create_views()
+    return _hand_over(warehouse.spark.sql(options.statement), options.output)
+
+
+def query(warehouse: Warehouse, options: Options) -> Any:
+    """Run a named report or job over a Parquet archive, which is given as the root and only read."""
+    return _hand_over(named_queries()[options.name](warehouse.spark, options.root), options.output)
+
+
+def unused(warehouse: Warehouse, options: Options) -> Any:
+    """List the data folders that only older table versions need. Nothing is deleted."""
+    tables = warehouse.stored_tables().values()
+    return [folder.path for table in tables for folder in table.unused_folders(options.keep_versions)]
+
+
+def _hand_over(rows: DataFrame, output: str | None) -> Any:
+    if output:
+        rows.write.parquet(output)
+        return {"output": output, "columns": dict(rows.dtypes)}
+    return {"first_rows": [row.asDict() for row in rows.take(PREVIEW_ROWS)]}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *, dates: Sequence[str] = (), folders: Sequence[str] = ()):
+    def command(run: Callable, *, dates: Sequence[str] = (), folders: Sequence[str] = (), reads_csv: bool = False):
         sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, multiline=None)
         for flag in ("--root", *folders):
             sub.add_argument(flag, required=True, metavar="FOLDER")
         for flag in dates:
             sub.add_argument(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-        sub.add_argument(
-            "--multiline",
-            action=argparse.BooleanOptionalAction,
-            help="whether CSV fields may hold line breaks (default: find out)",
-        )
+        if reads_csv:
+            sub.add_argument(
+                "--multiline",
+                action=argparse.BooleanOptionalAction,
+                help="whether CSV fields may hold line breaks; without any, Spark can split large files",
+            )
         return sub
 
     command(adopt, folders=["--facts"])
-    loading = command(load, dates=["--process-date"])
-    loading.add_argument("--strict", action="store_true", help="quarantine missing ids and surplus copies too")
-    loading.add_argument("--known-ids-only", action="store_true", help="reject unknown customers and products")
-    running = command(daily, dates=["--logical-date"], folders=["--model"])
-    running.add_argument("--run-id", help="a restart with the same id skips the finished stages")
-    command(backfill, dates=["--first", "--last"])
-    command(marts, dates=["--as-of"])
-    training = command(train, folders=["--model"])
-    training.add_argument("--clusters", type=int, default=kmeans.CLUSTERS)
-    training.add_argument("--starts", type=int, default=kmeans.STARTS)
-    training.add_argument("--seed", type=int, default=kmeans.SEED)
+    load_flags = command(load, dates=["--process-date"], reads_csv=True)
+    load_flags.add_argument("--strict", action="store_true", help="quarantine missing ids and surplus copies too")
+    load_flags.add_argument("--known-ids-only", action="store_true", help="reject unknown customers and products")
+    daily_flags = command(daily, dates=["--logical-date"], folders=["--model"], reads_csv=True)
+    daily_flags.add_argument("--run-id", help="a restart with the same id skips the finished stages")
+    command(backfill, dates=["--first", "--last"], reads_csv=True)
+    for flags in (daily_flags, command(marts, dates=["--as-of"])):
+        flags.add_argument("--incremental", action="store_true", help="adjust the marts instead of rebuilding them")
+
+    train_flags = command(train, folders=["--model"])
+    train_flags.add_argument("--clusters", type=int, default=kmeans.CLUSTERS)
+    train_flags.add_argument("--starts", type=int, default=kmeans.STARTS)
+    train_flags.add_argument("--seed", type=int, default=kmeans.SEED)
     command(refine, folders=["--model", "--refined-model"])
     command(score, folders=["--model"])
-    streaming = command(stream)
-    streaming.add_argument("job", choices=["orders", "quality", "events", "customers", "products"])
-    streaming.add_argument("--every", metavar="INTERVAL", help="keep watching, for example '1 minute'")
-    streaming.add_argument("--model", metavar="FOLDER", help="with 'orders': keep the segments current too")
-    streaming.add_argument("--as-of", type=date.fromisoformat, help="the day recency counts to (default: today)")
+
+    stream_flags = command(stream, reads_csv=True)
+    stream_flags.add_argument("job", choices=["orders", "quality", "events", "customers", "products"])
+    stream_flags.add_argument("--every", metavar="INTERVAL", help="keep watching, for example '1 minute'")
+    stream_flags.add_argument("--model", metavar="FOLDER", help="with 'orders': keep the segments current too")
+    stream_flags.add_argument("--as-of", type=date.fromisoformat, help="the day recency counts to (default: today)")
+
+    sql_flags, query_flags = command(sql), command(query)
+    sql_flags.add_argument("statement")
+    query_flags.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    for flags in (sql_flags, query_flags):
+        flags.add_argument("--output", metavar="FOLDER", help="a new folder for all rows as Parquet (default: preview)")
+    command(unused).add_argument("--keep-versions", type=int, default=7, help="the newest versions to leave readable")
     return parser
 
 

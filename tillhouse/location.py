@@ -42,6 +42,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def absolute(self) -> str:
         return plain_path(self._file_system.makeQualified(self._hadoop_path).toUri().toString())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import same_values
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def drop_null_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -1,16 +1,29 @@
-"""Bringing stored summaries up to date from what changed, instead of from all of history."""
+"""Bringing stored summaries up to date from what changed, instead of from all of history.
+
+`changes` holds the fact rows that were added (`sign` 1) or taken away (`sign` -1) since the summary was
+stored, and `facts` is the table after them.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import on_days
+from tillhouse.operators.joins import sized_keys, within_span
+from tillhouse.operators.marts import PRODUCT_SUMS, daily_sales
 from tillhouse.schemas import MONEY_TOTAL
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
+
+
+def adjust_daily_sales(mart: DataFrame, changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Sum the days that occur in `changes` afresh, as their rounded totals cannot be adjusted. Others stay."""
+    affected = on_days("order_date", (day for (day,) in changes.select("order_date").distinct().collect()))
+    return mart.where(~affected).unionByName(daily_sales(facts.where(affected)))
 
 
 def adjust_customer_totals(totals: DataFrame, changes: DataFrame, facts: DataFrame) -> DataFrame:
-    """Apply fact rows that were added (`sign` 1) or taken away (`sign` -1) to stored `customer_totals`.
+    """Apply `changes` to stored `marts.customer_totals`.
 
     Counts and sums are simply adjusted. A first or last date cannot be taken back that way, so the few
     customers with an order that left its day have their dates looked up in the present `facts`.
@@ -53,6 +66,41 @@ def adjust_customer_totals(totals: DataFrame, changes: DataFrame, facts: DataFra
     )
 
 
+def adjust_product_totals(totals: DataFrame, changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Apply `changes` to stored `marts.product_totals`. A sum that loses its last value is null again."""
+    deltas = changes.groupBy("product_id").agg(
+        *(F.expr(f"sum(IF(sign > 0, {value}, -1L * {value})) AS {name}") for name, value in PRODUCT_SUMS.items()),
+        *(F.expr(f"sum(IF({value} IS NULL, 0, sign)) AS {name}_count") for name, value in PRODUCT_SUMS.items()),
+    )
+    types = dict(totals.dtypes)
+    return (
+        totals.unionByName(deltas, allowMissingColumns=True)
+        .unionByName(_order_count_changes(changes, facts), allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(*(F.expr(f"CAST(sum({name}) AS {types[name]}) AS {name}") for name in types if name != "product_id"))
+        .withColumns({name: F.expr(f"IF({name}_count > 0, {name}, NULL)") for name in PRODUCT_SUMS})
+        .where("total_orders > 0")
+    )
+
+
+def _order_count_changes(changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """How each product's distinct orders change. An order counts while any customer's row of it is left."""
+    pair = ["order_id", "product_id"]
+    touched = materialize(changes.groupBy(*pair).agg(F.sum("sign").alias("gained")).where("gained != 0"))
+    present = (
+        within_span(facts.select(*pair), touched, "order_id")
+        .groupBy(*pair)
+        .count()
+        .join(sized_keys(touched.select(*pair), touched.count()), pair, "semi")
+    )
+    return (
+        touched.join(present, pair, "left")
+        .fillna(0, ["count"])
+        .groupBy("product_id")
+        .agg(F.expr("count_if(count > 0) - count_if(count - gained > 0) AS total_orders"))
+    )
+
+
 def differences(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """What turns `stored` into `wanted`: the rows to upsert and the keys to delete."""
     same_key = [f"wanted.{name} = stored.{name}" for name in keys]

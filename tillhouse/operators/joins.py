@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one id has a large share of the rows, and broadcasts behind a size check."""
+"""Joins that stay balanced when one id has a large share of the rows, and that move as little as they can."""
 
 import math
 from collections.abc import Mapping
@@ -22,6 +22,15 @@ def sized_keys(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys.hint("merge")
 
 
+def within_span(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose id lies between the lowest and the highest in `arrivals`.
+
+    Ids grow over time, so ahead of a join with recent rows this skips old files by their statistics.
+    """
+    lowest, highest = arrivals.selectExpr(f"min({key})", f"max({key})").first()
+    return stored.where(F.col(key).between(lowest, highest))
+
+
 @dataclass(frozen=True)
 class HotIds:
     """Per id column, the values too frequent for one shuffle partition, and the slices to cut each into."""

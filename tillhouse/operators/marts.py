@@ -16,6 +16,16 @@ from tillhouse.schemas import CUSTOMERS, MONEY_TOTAL
 GROUP_PROFIT = "costed_net - costed_units * cost"
 ROW_PROFIT = "net_amount - quantity * cost"
 
+# The sums that `product_totals` keeps, and the value that each fact adds to them.
+PRODUCT_SUMS = {
+    "units_sold": "quantity",
+    "gross_sales": "gross_amount",
+    "discounts": "discount",
+    "net_sales": "net_amount",
+    "costed_net": "IF(quantity IS NULL, NULL, net_amount)",
+    "costed_units": "IF(net_amount IS NULL, NULL, quantity)",
+}
+
 STAR_COLUMNS = (
     "order_id customer_id product_id order_date quantity price net_amount "
     "city age product_name category subcategory list_price cost"
@@ -24,10 +34,7 @@ STAR_COLUMNS = (
 
 def profit_terms() -> list[Column]:
     """Sums over the facts that have both a net amount and a quantity; the others add nothing to profit."""
-    return [
-        F.expr("sum(IF(quantity IS NULL, NULL, net_amount)) AS costed_net"),
-        F.expr("sum(IF(net_amount IS NULL, NULL, quantity)) AS costed_units"),
-    ]
+    return [F.expr(f"sum({PRODUCT_SUMS[name]}) AS {name}") for name in ("costed_net", "costed_units")]
 
 
 def daily_sales(facts: DataFrame) -> DataFrame:
@@ -41,23 +48,28 @@ def daily_sales(facts: DataFrame) -> DataFrame:
     return with_order_counts(sums, facts, ["order_date"])
 
 
-def product_performance(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales and profit of each known product that sold. Today's cost is applied to all of history."""
+def product_totals(facts: DataFrame) -> DataFrame:
+    """Exact totals per product id, known or not, each with the number of values in it as `<total>_count`."""
     sums = facts.groupBy("product_id").agg(
-        F.sum("quantity").alias("units_sold"),
-        reported(F.sum("gross_amount")).alias("gross_sales"),
-        reported(F.sum("discount")).alias("discounts"),
-        reported(F.sum("net_amount")).alias("net_sales"),
-        *profit_terms(),
+        *(F.expr(f"sum({value}) AS {name}") for name, value in PRODUCT_SUMS.items()),
+        *(F.expr(f"count({value}) AS {name}_count") for name, value in PRODUCT_SUMS.items()),
     )
-    return (
-        products.select("product_id", "product_name", "category", "subcategory", "cost")
-        .join(with_order_counts(sums, facts, ["product_id"]), "product_id")
-        .withColumn("profit", reported(F.expr(GROUP_PROFIT)))
-        .drop("cost", "costed_net", "costed_units")
+    return with_order_counts(sums, facts, ["product_id"])
+
+
+def describe_products(products: DataFrame, totals: DataFrame) -> DataFrame:
+    return products.join(totals, "product_id").select(
+        *["product_id", "product_name", "category", "subcategory", "total_orders", "units_sold"],
+        *(reported(name).alias(name) for name in ("gross_sales", "discounts", "net_sales")),
+        reported(F.expr(GROUP_PROFIT)).alias("profit"),
     )
 
 
+def product_performance(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales and profit of each known product that sold. Today's cost is applied to all of history."""
+    return describe_products(products, product_totals(facts))
+
+
 def customer_totals(facts: DataFrame, *periods: str) -> DataFrame:
     """Exact, additive totals per customer id, known or not, and per value of the `periods` columns."""
     return facts.groupBy("customer_id", *periods).agg(

@@ -1,27 +1,23 @@
 """Last write wins: replacing rows by key, without comparing dates or load times."""
 
 from collections.abc import Sequence
-from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MergeKeyError
+from tillhouse.operators.joins import sized_keys
 from tillhouse.schemas import FACT_KEY
+from tillhouse.scratch import materialize
 
 
-class KeySummary(NamedTuple):
-    """The number of keys in the source of a merge, and the span of their first column."""
+def matching_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `target` that merging `source` would overwrite.
 
-    count: int
-    lowest: Any
-    highest: Any
-
-
-def check_keys(source: DataFrame, keys: Sequence[str]) -> KeySummary:
-    """Refuse a source with a repeated or null key, for which a merge has no single outcome."""
+    A source with a repeated or null key is refused, because such a merge has no single outcome.
+    """
     incomplete = " OR ".join(f"{key} IS NULL" for key in keys)
-    faults, *summary = (
+    faults, count, lowest, highest = (
         source.groupBy(*keys)
         .count()
         .selectExpr(f"count_if(count > 1 OR {incomplete})", "count(*)", f"min({keys[0]})", f"max({keys[0]})")
@@ -29,30 +25,32 @@ def check_keys(source: DataFrame, keys: Sequence[str]) -> KeySummary:
     )
     if faults:
         raise MergeKeyError(f"{faults} values of ({', '.join(keys)}) are repeated or null in the source")
-    return KeySummary(*summary)
+    # Ids grow over time, so this range lets the scan skip old files by their statistics.
+    candidates = target.where(F.col(keys[0]).between(lowest, highest))
+    return candidates.join(sized_keys(source.select(*keys), count), list(keys), "semi")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`source`, and the rows of `target` whose key it lacks. Nothing is deleted."""
-    check_keys(source, keys)
-    return _overlay(target, source, keys)
+    """`source`, and the rows of `target` whose key it lacks. Nothing is deleted.
+
+    The overwritten keys are found first, from the key columns alone. Most of a source is new, so they are
+    usually few enough to be broadcast, and then the target's rows are never shuffled.
+    """
+    source = materialize(source)
+    overwritten = materialize(matching_rows(target.select(*keys), source, keys))
+    kept = target.join(sized_keys(overwritten, overwritten.count()), list(keys), "anti")
+    return kept.select(*target.columns).unionByName(source, allowMissingColumns=True)
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:
     """Each order and customer as last staged, with that file's date as `source_date`.
 
-    Merging these once equals merging the dates one by one, oldest first.
+    Merging these once equals merging the dates one by one, oldest first. A key has one row per file at most.
     """
-    resent_on = F.lead("file_date").over(Window.partitionBy(*FACT_KEY).orderBy("file_date"))
-    latest = staged.withColumn("resent_on", resent_on).where("resent_on IS NULL").drop("resent_on")
-    return latest.withColumnRenamed("file_date", "source_date")
+    dated = staged.withColumn("source_date", F.max("file_date").over(Window.partitionBy(*FACT_KEY)))
+    return dated.where("file_date = source_date").drop("file_date")
 
 
 def apply_staged(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """The facts as they would stand after merging any number of staged dates, without storing them."""
-    return _overlay(facts, latest_versions(staged), FACT_KEY)
-
-
-def _overlay(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = target.join(source, list(keys), "anti").select(*target.columns)
-    return kept.unionByName(source, allowMissingColumns=True)
+    return upsert(facts, latest_versions(staged), FACT_KEY)

@@ -8,7 +8,7 @@ from typing import Any
 from urllib.parse import quote
 
 from tillhouse.plans.load import run_load
-from tillhouse.plans.marts import rebuild_marts
+from tillhouse.plans.marts import rebuild_marts, refresh_marts
 from tillhouse.plans.merge import merge_staged
 from tillhouse.plans.segments import run_scoring
 from tillhouse.segmentation.features import customer_features, scoring_input
@@ -25,12 +25,14 @@ def run_daily(
     model_dir: str,
     *,
     run_id: str | None = None,
+    incremental: bool = False,
     loaded_at: datetime | None = None,
 ) -> dict[str, Any]:
     """Process the day before `logical_date`, and return each stage's report as plain JSON values.
 
     A stage starts only when the one before it has succeeded, and every stage may safely be repeated,
     so a stopped run is simply started again. Given the same `run_id`, it skips the stages it finished.
+    With `incremental`, the marts follow the merge instead of being rebuilt from all of history.
     """
     process_date = logical_date - timedelta(days=1)
     model = load_model(warehouse.spark, model_dir)
@@ -43,7 +45,7 @@ def run_daily(
         return {"fact_version": version.number, "files_rewritten": len(version.superseded)}
 
     def marts() -> dict:
-        rebuild_marts(warehouse)
+        (refresh_marts if incremental else rebuild_marts)(warehouse)
         return {"fact_version": warehouse.daily_sales.note("fact_version")}
 
     def segments() -> dict:

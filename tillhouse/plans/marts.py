@@ -4,11 +4,12 @@ Each mart notes the version of the fact table that it shows. A refresh works fro
 up on any number of merges, and one that is stopped or repeated neither misses nor doubles a change.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.conditions import on_days
-from tillhouse.operators import marts
-from tillhouse.operators.increments import adjust_customer_totals, differences
+from tillhouse.operators import increments, marts
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Table, Version
 from tillhouse.sources.warehouse import Warehouse
@@ -30,23 +31,23 @@ def rebuild_marts(warehouse: Warehouse) -> None:
     )
 
 
+def refresh_marts(warehouse: Warehouse) -> None:
+    """Give the same marts as `rebuild_marts`, working from the merges since they were stored."""
+    refreshes = (refresh_daily_sales, refresh_product_performance, refresh_customer_360)
+    run_together(warehouse.spark, *(partial(refresh, warehouse) for refresh in refreshes))
+
+
 def refresh_daily_sales(warehouse: Warehouse) -> None:
-    """Recompute the days that orders have joined or left since the mart was stored.
+    """Sum afresh the days that orders have joined or left since the mart was stored."""
+    _catch_up(warehouse, warehouse.daily_sales, marts.daily_sales, increments.adjust_daily_sales)
 
-    Distinct orders cannot be subtracted, so those days are summed afresh; other days are not read.
-    """
-    mart, version = warehouse.daily_sales, warehouse.fact_orders.require()
-    shown = mart.note("fact_version")
-    if shown == version.number:
-        return
-    facts = warehouse.fact_orders.read(version)
-    changes = warehouse.fact_orders.changes(shown, version) if shown else None
-    if changes is None:
-        rows = marts.daily_sales(facts)
-    else:
-        affected = on_days("order_date", (day for (day,) in changes.select("order_date").distinct().collect()))
-        rows = mart.read().where(~affected).unionByName(marts.daily_sales(facts.where(affected)))
-    mart.replace(rows, fact_version=version.number)
+
+def refresh_product_performance(warehouse: Warehouse) -> Version:
+    """Replace the product mart from running totals, so that even a new cost needs no pass over the facts."""
+    totals = warehouse.product_totals
+    rows = _catch_up(warehouse, totals, marts.product_totals, increments.adjust_product_totals)
+    described = marts.describe_products(warehouse.dim_product.read(), rows)
+    return warehouse.product_performance.replace(described, fact_version=totals.note("fact_version"))
 
 
 def refresh_customer_totals(warehouse: Warehouse) -> DataFrame:
@@ -54,17 +55,7 @@ def refresh_customer_totals(warehouse: Warehouse) -> DataFrame:
 
     They cover unknown ids too, so a customer whom a snapshot lists only later still gets their old orders.
     """
-    totals, version = warehouse.customer_totals, warehouse.fact_orders.require()
-    shown = totals.note("fact_version")
-    if shown != version.number:
-        facts = warehouse.fact_orders.read(version)
-        changes = warehouse.fact_orders.changes(shown, version) if shown else None
-        if changes is None:
-            rows = marts.customer_totals(facts)
-        else:
-            rows = adjust_customer_totals(totals.read(), changes, facts)
-        totals.replace(rows, fact_version=version.number)
-    return totals.read()
+    return _catch_up(warehouse, warehouse.customer_totals, marts.customer_totals, increments.adjust_customer_totals)
 
 
 def refresh_customer_360(warehouse: Warehouse) -> Version:
@@ -73,5 +64,21 @@ def refresh_customer_360(warehouse: Warehouse) -> Version:
     mart, fact_version = warehouse.customer_360, warehouse.customer_totals.note("fact_version")
     if not mart.current():
         return mart.replace(wanted, fact_version=fact_version)
-    upserts, deletes = differences(mart.read(), wanted, mart.keys)
+    upserts, deletes = increments.differences(mart.read(), wanted, mart.keys)
     return mart.merge(upserts, deletes, fact_version=fact_version)
+
+
+def _catch_up(
+    warehouse: Warehouse,
+    summary: Table,
+    build: Callable[[DataFrame], DataFrame],
+    adjust: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Bring a summary to the present facts: by `adjust` if only merges lie between, else by `build`."""
+    version, shown = warehouse.fact_orders.require(), summary.note("fact_version")
+    if shown != version.number:
+        facts = warehouse.fact_orders.read(version)
+        changes = warehouse.fact_orders.changes(shown, version) if shown else None
+        rows = build(facts) if changes is None else adjust(summary.read(), changes, facts)
+        summary.replace(rows, fact_version=version.number)
+    return summary.read()

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TrainingDataError
@@ -14,6 +14,7 @@ from tillhouse.segmentation.diagnostics import cluster_means
 from tillhouse.segmentation.features import FEATURES, Scaler
 from tillhouse.segmentation.model import SegmentModel, model_store, names_by_spend, save_model
 from tillhouse.segmentation.scoring import assign_clusters, score, segments_from_predictions
+from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,15 @@ class TrainingReport:
     inertia: float
     clusters: list[ClusterReport]
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per cluster. `inertia` is that of the whole model."""
+        means = ", ".join(f"mean_{name} double" for name in FEATURES)
+        return small_frame(
+            spark,
+            ((c.cluster_id, c.segment, c.customers, *c.feature_means.values(), self.inertia) for c in self.clusters),
+            f"cluster_id int, customer_segment string, customers bigint, {means}, inertia double",
+        )
+
 
 def run_training(
     features: DataFrame,

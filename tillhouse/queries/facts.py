@@ -11,6 +11,7 @@ from tillhouse.plans.merge import merge_staged, run_backfill
 from tillhouse.queries.shop import PROCESS_DATE, Shop
 from tillhouse.reports import audit
 from tillhouse.schemas import CUSTOMERS, FACT_KEY, ORDERS, PRODUCTS, TYPED_ORDER
+from tillhouse.scratch import materialize
 
 
 def fact_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,31 +48,32 @@ def old_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's merge does to each order: inserted, changed in which columns, or sent unchanged."""
     shop = Shop(spark, data_dir)
-    return audit.change_log(shop.facts(), shop.staged_orders())
+    return audit.change_log(shop.facts(), materialize(shop.staged_orders()))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every order line of every day as dropped, duplicate, rejected, updated or inserted."""
     shop = Shop(spark, data_dir)
-    tagged = shop.checked_orders()
+    tagged = _verdicts(shop)
     return audit.load_reconciliation(shop.facts(), valid_rows(tagged), quality_counts(shop.read_all(ORDERS), tagged))
 
 
 def daily_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose published sales change once new, late and corrected orders are merged."""
     shop = Shop(spark, data_dir)
-    return audit.sales_restatement(daily_sales(shop.facts()), daily_sales(shop.caught_up_facts()))
+    caught_up = shop.caught_up_facts("order_date", "quantity", "gross_amount", "discount", "net_amount")
+    return audit.sales_restatement(daily_sales(shop.facts()), daily_sales(caught_up))
 
 
 def orders_with_several_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that stand under more than one customer once every file is merged."""
-    return audit.shared_orders(Shop(spark, data_dir).caught_up_facts())
+    return audit.shared_orders(Shop(spark, data_dir).caught_up_facts("order_date", "net_amount"))
 
 
 def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which quarantined orders were later sent in valid form, and which are still missing."""
     shop = Shop(spark, data_dir)
-    return audit.quarantine_resolution(shop.facts(), shop.checked_orders())
+    return audit.quarantine_resolution(shop.facts(), _verdicts(shop))
 
 
 def suspect_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,10 @@ def suspect_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.suspect_facts(shop.facts(), *shop.stored_dimensions(CUSTOMERS, PRODUCTS))
 
 
+def _verdicts(shop: Shop) -> DataFrame:
+    return materialize(shop.checked_orders().select("file_date", *FACT_KEY, "rejection_reason"))
+
+
 def _backfill(shop: Shop) -> None:
     shop.restore_facts()
     shop.deliver(ORDERS)

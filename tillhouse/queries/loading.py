@@ -11,8 +11,8 @@ from tillhouse.plans.load import load_dimension, run_load, stage_orders
 from tillhouse.queries.shop import PROCESS_DATE, Shop
 from tillhouse.reports.feeds import inferred_columns, snapshot_usage
 from tillhouse.schemas import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS, REJECTED_ORDER, TYPED_ORDER
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,14 @@ def orders_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.selectExpr("file_date", "order_id", rank, *ORDERS.attributes, "rejection_reason")
 
 
+def orders_known_id_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the process date, also rejecting customers and products that no snapshot in force lists."""
+    shop = Shop(spark, data_dir)
+    shop.deliver_for(PROCESS_DATE, *FEEDS)
+    run_load(shop.warehouse, PROCESS_DATE, known_ids_only=True)
+    return shop.warehouse.quarantine.read().drop("etl_loaded_at")
+
+
 def events_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event id from all event files."""
     shop = Shop(spark, data_dir)

@@ -1,15 +1,20 @@
 """The marts, and the sales reports built on the same facts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import marts
 from tillhouse.operators.dimensions import dimension_history
 from tillhouse.plans.load import replace_dimension, stage_orders
-from tillhouse.plans.marts import refresh_customer_360
+from tillhouse.plans.marts import refresh_customer_360, refresh_product_performance
 from tillhouse.plans.merge import merge_staged
 from tillhouse.queries.shop import CAUGHT_UP_DATE, PROCESS_DATE, Shop
 from tillhouse.reports import audit, estimates, history, sales
-from tillhouse.schemas import CUSTOMERS, PRODUCTS
+from tillhouse.schemas import CUSTOMERS, PRODUCTS, Feed
+from tillhouse.session import run_together
+from tillhouse.sources.tables import Version
+from tillhouse.sources.warehouse import Warehouse
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +41,19 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_360_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer mart, then refresh it after all orders files and a newer snapshot."""
     shop = Shop(spark, data_dir)
-    warehouse = shop.warehouse
-    shop.restore_facts()
-    replace_dimension(warehouse, shop.snapshot(CUSTOMERS, PROCESS_DATE))
-    refresh_customer_360(warehouse)
-
-    if days := list(stage_orders(warehouse, shop.checked_orders())):
-        merge_staged(warehouse, days)
-    replace_dimension(warehouse, shop.snapshot(CUSTOMERS, CAUGHT_UP_DATE))
-    refreshed = warehouse.customer_360.read_with_actions(refresh_customer_360(warehouse))
+    merge = _refresh_before_and_after(shop, CUSTOMERS, refresh_customer_360)
+    refreshed = shop.warehouse.customer_360.read_with_actions(merge)
     action = "decode(merge_action, 'inserted', 'added', 'updated', 'changed', 'same') AS refresh_action"
     return refreshed.selectExpr("*", action).drop("merge_action")
 
 
+def product_performance_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the product mart, then refresh it from only the merged changes and a newer snapshot."""
+    shop = Shop(spark, data_dir)
+    _refresh_before_and_after(shop, PRODUCTS, refresh_product_performance)
+    return shop.warehouse.product_performance.read()
+
+
 def order_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the wide table of all orders with their customer and product attributes and profit."""
     shop = Shop(spark, data_dir)
@@ -118,3 +123,19 @@ def profit_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     listings = dimension_history(shop.read_all(PRODUCTS), PRODUCTS)
     return history.historic_profit(shop.facts(), listings, shop.dates(PRODUCTS), shop.products())
+
+
+def _refresh_before_and_after(shop: Shop, feed: Feed, refresh: Callable[[Warehouse], Version]) -> Version:
+    """Refresh a mart as of the process date, and again once all orders and the newer snapshot are in."""
+    warehouse = shop.warehouse
+    shop.restore_facts()
+
+    def store_old_mart() -> None:
+        replace_dimension(warehouse, shop.snapshot(feed, PROCESS_DATE))
+        refresh(warehouse)
+        replace_dimension(warehouse, shop.snapshot(feed, CAUGHT_UP_DATE))
+
+    staged, _ = run_together(shop.spark, lambda: stage_orders(warehouse, shop.checked_orders()), store_old_mart)
+    if staged:
+        merge_staged(warehouse, list(staged))
+    return refresh(warehouse)

@@ -4,16 +4,17 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators import marts
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.segments import run_refinement, run_scoring, run_training, write_predictions
 from tillhouse.queries.shop import PROCESS_DATE, Shop
 from tillhouse.reports import segments
 from tillhouse.schemas import FEEDS, PRODUCTS
+from tillhouse.scratch import materialize
 from tillhouse.segmentation import diagnostics
-from tillhouse.segmentation.features import SCALED, Scaler, scoring_input
+from tillhouse.segmentation.features import SCALED, Scaler, customer_features, scoring_input
 from tillhouse.segmentation.model import load_model
 from tillhouse.segmentation.scoring import assign_clusters, segment_customers
-from tillhouse.sources.scratch import materialize
 
 HISTORY_START = date(2025, 4, 1)
 
@@ -32,6 +33,12 @@ def customer_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_features(Shop(spark, data_dir))
 
 
+def customer_tenure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with lifetime counted from signup, which customers without orders have too."""
+    shop = Shop(spark, data_dir)
+    return customer_features(marts.customer_360(shop.facts(), shop.customers()), PROCESS_DATE, lifetime="tenure")
+
+
 def segmentation_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the scoring input: each customer's features as one list without gaps."""
     shop = Shop(spark, data_dir)
@@ -68,6 +75,12 @@ def segment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_clusters(features, model).select("customer_id", "cluster_id", "squared_distance")
 
 
+def segment_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a model; return each cluster's name, size and mean features, and the inertia."""
+    shop = Shop(spark, data_dir)
+    return run_training(_stored_features(shop), shop.new_model_dir).to_table(spark)
+
+
 def segment_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model, load it from its folder, and return its scaler and centres."""
     shop = Shop(spark, data_dir)

@@ -13,13 +13,13 @@ from tillhouse.operators.dimensions import build_dimension
 from tillhouse.operators.upsert import apply_staged
 from tillhouse.operators.validation import check_orders, valid_rows
 from tillhouse.plans.load import replace_dimension
-from tillhouse.schemas import CUSTOMERS, EVENTS, FACT, ORDERS, PRODUCTS, Feed
+from tillhouse.schemas import CUSTOMERS, EVENTS, FACT, FACT_KEY, ORDERS, PRODUCTS, Feed
+from tillhouse.scratch import scratch_folder
 from tillhouse.segmentation.features import customer_features
 from tillhouse.segmentation.model import SegmentModel, load_model
 from tillhouse.segmentation.scoring import assign_clusters
 from tillhouse.session import run_together
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 # The archived facts stand as they did before the run for PROCESS_DATE. By CAUGHT_UP_DATE all files are in.
@@ -51,15 +51,17 @@ class Shop(Archive):
     def staged_orders(self) -> DataFrame:
         return valid_rows(self.checked_orders())
 
-    def caught_up_facts(self) -> DataFrame:
-        return apply_staged(self.facts(), self.staged_orders())
+    def caught_up_facts(self, *columns: str) -> DataFrame:
+        """The key and the given columns of the facts, as they stand once every orders file is merged."""
+        wanted = [*FACT_KEY, *columns]
+        return apply_staged(self.facts().select(wanted), self.staged_orders().select("file_date", *wanted))
 
     def features(self) -> DataFrame:
         return customer_features(marts.customer_360(self.facts(), self.customers()), PROCESS_DATE)
 
     def caught_up_features(self) -> DataFrame:
-        customers = marts.customer_360(self.caught_up_facts(), self.customers(CAUGHT_UP_DATE))
-        return customer_features(customers, CAUGHT_UP_DATE)
+        facts = self.caught_up_facts("order_date", "quantity", "net_amount")
+        return customer_features(marts.customer_360(facts, self.customers(CAUGHT_UP_DATE)), CAUGHT_UP_DATE)
 
     def assigned_customers(self) -> DataFrame:
         return assign_clusters(self.features(), self.model)

@@ -1,6 +1,7 @@
 """Accounting for what loads do to the fact table and to the marts.
 
-Windows here hold at most one row per file for each order, because copies are removed before them.
+Windows here hold at most one row per file for each order, because copies are removed before them. The
+`staged` and `tagged` orders are read more than once, so they should come from a table.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import changed_columns, names_that_hold
 from tillhouse.functions.money import exact, or_zero
 from tillhouse.operators.dimensions import flag_known
-from tillhouse.operators.joins import HotIds
+from tillhouse.operators.joins import HotIds, within_span
+from tillhouse.operators.validation import rejected_rows
 from tillhouse.schemas import FACT_KEY, MONEY_TOTAL
 
 COMPARED_COLUMNS = ["product_id", "order_date", "quantity", "price", "discount", "payment_method"]
@@ -29,9 +31,10 @@ def change_log(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """What merging does to each staged order: an insert, an update of which columns, or nothing."""
     version = f"struct({', '.join(COMPARED_COLUMNS)}, net_amount)"
     earlier_file = F.lag(F.expr(version)).over(Window.partitionBy(*FACT_KEY).orderBy("file_date"))
+    stored = within_span(facts, staged, "order_id").selectExpr(*FACT_KEY, f"{version} AS stored")
     return (
         staged.withColumn("previous", earlier_file)
-        .join(facts.selectExpr(*FACT_KEY, f"{version} AS stored"), FACT_KEY, "left")
+        .join(stored, FACT_KEY, "left")
         .withColumn("previous", F.coalesce("previous", "stored"))
         .withColumn("changed", changed_columns(COMPARED_COLUMNS, "previous"))
         .selectExpr(
@@ -52,7 +55,7 @@ def load_reconciliation(facts: DataFrame, staged: DataFrame, counts: DataFrame)
     inserts = (
         staged.groupBy(*FACT_KEY)
         .agg(F.min("file_date").alias("file_date"))
-        .join(facts, FACT_KEY, "anti")
+        .join(within_span(facts, staged, "order_id"), FACT_KEY, "anti")
         .groupBy("file_date")
         .agg(F.count("*").alias("inserted_rows"))
     )
@@ -86,7 +89,8 @@ def quarantine_resolution(facts: DataFrame, tagged: DataFrame) -> DataFrame:
         F.min(valid_on).over(deliveries.orderBy(F.desc("file_date"))).alias("resolved_date"),
         F.count(valid_on).over(deliveries).alias("times_staged"),
     ).where("rejection_reason != ''")
-    return flag_known(rejected, facts.select("order_id").distinct(), "order_id").selectExpr(
+    stored = within_span(facts, rejected_rows(tagged), "order_id").select("order_id").distinct()
+    return flag_known(rejected, stored, "order_id").selectExpr(
         "file_date",
         "order_id",
         "rejection_reason",
@@ -120,7 +124,10 @@ def sales_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def shared_orders(facts: DataFrame) -> DataFrame:
-    """Orders stored under several customers, whose sales therefore count more than once."""
+    """Orders stored under several customers, whose sales therefore count more than once.
+
+    `customer_ids` makes a row as wide as its order has customers. Drop that column to avoid building the lists.
+    """
     # Counting first, on the id alone, keeps the list building away from the many ordinary orders.
     shared = facts.groupBy("order_id").count().where("count > 1")
     return (

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.location import Location, literal_glob
+from tillhouse.location import Location, literal_glob
 
 
 def scratch_folder(spark: SparkSession) -> Location:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact, exact_mean
+from tillhouse.scratch import materialize
 from tillhouse.segmentation import kmeans
 from tillhouse.segmentation.features import FEATURES, SCALED, Scaler, double, feature_statistics
 from tillhouse.segmentation.model import SegmentModel
 from tillhouse.segmentation.scoring import squared_distance_to
 from tillhouse.session import small_frame
-from tillhouse.sources.scratch import materialize
 
 
 def cluster_means(assigned: DataFrame) -> DataFrame:
@@ -112,7 +112,8 @@ def silhouette(assigned: DataFrame) -> DataFrame:
             own.append(F.when(F.col("cluster_id") == number, distance * (size / (size - 1))))
     widths = points.select("cluster_id", F.coalesce(*own).alias("a"), F.least(nothing, *others).alias("b"))
     widths = widths.selectExpr("cluster_id", "coalesce(try_divide(b - a, greatest(a, b)), 0) AS width")
-    return _cluster_sums(widths, "width", [row.cluster_id for row in clusters] or [0]).where("customers > 0").selectExpr(
+    sums = _cluster_sums(widths, "width", [row.cluster_id for row in clusters] or [0])
+    return sums.where("customers > 0").selectExpr(
         "cluster_id",
         "customers",
         "total / customers AS mean_silhouette",

@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import InvalidModelError
+from tillhouse.location import Location, literal_glob
 from tillhouse.segmentation.features import FEATURES, Scaler
 from tillhouse.session import small_frame
-from tillhouse.sources.location import Location, literal_glob
 from tillhouse.sources.tables import Table
 
 HIGH_VALUE = "High-Value Customers"

@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The jobs are made of many short Spark actions, so what is spent on each one before it runs adds up.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression costs more than planning them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and cached plans clone the session; with isolation, each clone compiles the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,14 +30,8 @@ SQL_DEFAULTS = {
 
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` and those given to spark-submit win over `SQL_DEFAULTS`."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        # Recording the Python call site of every column expression costs more than planning them.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-        .getOrCreate()
-    )
+    """Start a session. `settings` win over everything here, and spark-submit's over `SQL_DEFAULTS`."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for name, value in SQL_DEFAULTS.items():
         if not submitted.contains(name):

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.conditions import on_days
+from tillhouse.location import Location, literal_glob
 from tillhouse.operators.snapshots import Snapshot, require_snapshot
 from tillhouse.schemas import STAGED_ORDER, Feed, ddl
-from tillhouse.sources.location import Location, literal_glob
 
 
 class Archive:

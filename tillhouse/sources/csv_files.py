@@ -14,9 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.errors import MissingColumnsError
 from tillhouse.functions.parsing import parse_as
+from tillhouse.location import Location, literal_glob
 from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
-from tillhouse.sources.location import Location, literal_glob
 
 # Quotes are doubled as in RFC 4180, outer spaces are data, and timestamps keep their microseconds.
 CSV_OPTIONS = {

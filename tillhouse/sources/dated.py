@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillhouse.functions.conditions import on_days
+from tillhouse.location import Location, literal_glob
 from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
-from tillhouse.sources.location import Location, literal_glob
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.location import Location, literal_glob
 from tillhouse.operators.snapshots import Snapshot, require_snapshot
 from tillhouse.schemas import Feed
 from tillhouse.sources import csv_files
-from tillhouse.sources.location import Location, literal_glob
 
 _ROWS_PER_PART = 250_000
 

@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, and overwriting a folder loses the old rows before the new ones are safe.
 So every write goes to a new folder, and then a small numbered file names the paths that make up the
 table. Readers take the highest number, and whatever a stopped job left behind is never listed.
-A table has one writer at a time.
+A table has one writer at a time, and nothing is ever deleted from it here; see `Table.unused_folders`.
 """
 
 import json
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentWriteError
+from tillhouse.location import Location, literal_glob, plain_path
 from tillhouse.operators.joins import sized_keys
-from tillhouse.operators.upsert import check_keys
+from tillhouse.operators.upsert import matching_rows
 from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
-from tillhouse.sources.location import Location, literal_glob, plain_path
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,8 @@ class Table:
         """
         if not files.exists():
             raise FileNotFoundError(f"{files} does not exist")
+        if any("=" in name for name in files.names() if name != files.name):
+            raise ValueError(f"{files} is partitioned, so its files lack columns; store it with `replace` instead")
         return self._commit(Version(1, columns, [files.absolute]))
 
     def merge(self, source: DataFrame, deletes: DataFrame | None = None, **notes: Any) -> Version:
@@ -100,15 +102,13 @@ class Table:
         changing = self._scan(incoming, columns).select(keys)
         if deletes is not None:
             changing = changing.unionByName(deletes.select(keys))
-        count, lowest, highest = check_keys(changing, keys)
+        stored_keys = self.read(before).selectExpr(*keys, "_metadata.file_path" if before.paths else "NULL")
+        overwritten = matching_rows(stored_keys, changing, keys)
         merge = Version(before.number + 1, columns, before.paths + incoming, notes, incoming)
-        if not (count and before.paths):
+        if not before.paths:
             return self._commit(merge)
 
-        # Ids grow over time, so this range lets the scan skip old files by their statistics.
-        target = self.read(before)
-        candidates = target.select(*keys, "_metadata.file_path").where(F.col(keys[0]).between(lowest, highest))
-        matched = [self._write(candidates.join(sized_keys(changing, count), keys, "semi"))]
+        matched = [self._write(overwritten)]
         per_file = dict(self._scan(matched, {"file_path": "string"}).groupBy("file_path").count().collect())
         if not per_file:
             return self._commit(merge)
@@ -116,7 +116,7 @@ class Table:
         # Most of a source is new, so the matched keys can often be broadcast when the source's cannot.
         merge = replace(merge, matched=matched, matched_rows=sum(per_file.values()), superseded=self._names(per_file))
         carried_over = self._scan(merge.superseded, columns).join(self._matched_keys(merge), keys, "anti")
-        untouched = sorted(set(self._names(target.inputFiles())) - set(merge.superseded))
+        untouched = self._paths_without(before, merge.superseded)
         return self._commit(replace(merge, paths=[*untouched, self._write(carried_over), *incoming]))
 
     def displaced(self, merge: Version) -> DataFrame:
@@ -154,6 +154,12 @@ class Table:
     def _current_or_empty(self, like: DataFrame) -> Version:
         return self.current() or Version(0, dict(like.dtypes), [])
 
+    def _paths_without(self, version: Version, files: Sequence[str]) -> list[str]:
+        """A version's paths less some files. Folders that lose none stay listed as folders."""
+        opened = {file.rpartition("/")[0] for file in files}.intersection(version.paths)
+        inside = self._names(self._scan(sorted(opened), version.columns).inputFiles())
+        return sorted({*version.paths, *inside} - opened - set(files))
+
     def _matched_keys(self, merge: Version) -> DataFrame:
         key_columns = {key: merge.columns[key] for key in self.keys}
         return sized_keys(self._scan(merge.matched, key_columns), merge.matched_rows)

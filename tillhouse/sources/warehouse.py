@@ -2,11 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from tillhouse.location import Location
 from tillhouse.schemas import CUSTOMERS, FACT_KEY, PRODUCTS, REJECTED_ORDER, STAGED_ORDER, Feed
 from tillhouse.sources.csv_files import CSV_OPTIONS
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.location import Location
 from tillhouse.sources.tables import Table
 
 
@@ -33,6 +33,7 @@ class Warehouse:
         analytics = self.root / "analytics"
         self.order_quality = Table(analytics / "order_quality", ["file_date"])
         self.daily_sales = Table(analytics / "daily_sales", ["order_date"])
+        self.product_totals = Table(analytics / "product_totals", ["product_id"])
         self.product_performance = Table(analytics / "product_performance", ["product_id"])
         self.customer_totals = Table(analytics / "customer_totals", ["customer_id"])
         self.customer_360 = Table(analytics / "customer_360", ["customer_id"])
@@ -48,7 +49,7 @@ class Warehouse:
     def stored_tables(self) -> dict[str, Table]:
         """The tables written so far, by the names of their folders."""
         tables = (table for table in vars(self).values() if isinstance(table, Table) and table.current())
-        return {table.root.path.rpartition("/")[2]: table for table in tables}
+        return {table.root.name: table for table in tables}
 
     def create_views(self) -> None:
         """Make the present state of every stored table available to `spark.sql` under its name."""

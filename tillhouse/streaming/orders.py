@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.conditions import on_days
 from tillhouse.operators.marts import describe_customers
 from tillhouse.operators.validation import check_orders, quality_counts
 from tillhouse.plans.load import stage_orders
@@ -67,17 +68,19 @@ def watch_order_quality(warehouse: Warehouse, every: str | None = None) -> Strea
     table = warehouse.order_quality
 
     def handle(batch: DataFrame) -> None:
-        arrived = quality_counts(batch, check_orders(batch)).select(*FILE_QUALITY).collect()
-        stored = table.read().collect() if table.current() else []
-        counts = {row.file_date: tuple(row) for row in stored + arrived}
+        per_file = quality_counts(batch, check_orders(batch)).select(*FILE_QUALITY)
+        arrived = {row.file_date: row for row in per_file.collect()}
+        counted = {*map(date.fromisoformat, table.note("files") or ()), *arrived}
         # A file that ends after its header puts no row into any batch, so it is found from the listing.
         for day in warehouse.landing.dates(ORDERS):
-            if day not in counts and warehouse.landing.read(ORDERS, [day]).isEmpty():
-                counts[day] = (day, 0, 0, 0, 0, False)
-                arrived.append(counts[day])
-        for day, *_, passed in sorted(arrived):
+            if day not in counted and warehouse.landing.read(ORDERS, [day]).isEmpty():
+                arrived[day] = (day, 0, 0, 0, 0, False)
+        for day, (*_, passed) in sorted(arrived.items()):
             if not passed:
                 log.warning("%s: the orders file has no valid order", day)
-        table.replace(small_frame(warehouse.spark, counts.values(), ddl(FILE_QUALITY)).coalesce(1))
+        rows = small_frame(warehouse.spark, arrived.values(), ddl(FILE_QUALITY))
+        if table.current():
+            rows = table.read().where(~on_days("file_date", arrived)).unionByName(rows)
+        table.replace(rows.coalesce(1), files=sorted(day.isoformat() for day in {*counted, *arrived}))
 
     return follow(warehouse, ORDERS, "order_quality", handle, every)
