@@ -1,13 +1,94 @@
-"""Comparing Spark results with expected rows."""
+"""Building small inputs, and comparing Spark results with expected rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.schemas import FACT, ORDERS, Feed, ddl
+from tillhouse.segmentation.features import FEATURES
+from tillhouse.session import build_session, small_frame
+from tillhouse.sources.warehouse import Warehouse
 
 ARCHIVE_TABLES = ("raw_orders", "raw_customers", "raw_products", "raw_events", "fact_history", "segment_model")
+LOADED_AT = datetime(2026, 8, 23, 1, 30)
+
+
+def start_session(folders: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        # As on a cluster, a task that fails gets another attempt.
+        "spark.master": "local[8,2]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(folders.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(folders.mktemp("catalog")),
+    }
+    spark = build_session("tests", settings)
+    spark.sparkContext.setLogLevel("FATAL")
+    return spark
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def august(day: int) -> date:
+    return date(2026, 8, day)
+
+
+def fact(order_id, customer_id, product_id=10, day=20, quantity=1, price="10", discount="0") -> tuple:
+    """A row of the fact table, dated in August, with its amounts worked out."""
+    price, discount = (None if text is None else Decimal(text) for text in (price, discount))
+    gross = None if quantity is None or price is None else quantity * price
+    net = None if gross is None or discount is None else gross - discount
+    amounts = (price, discount, gross, net)
+    return order_id, customer_id, product_id, august(day), quantity, *amounts, "cash", LOADED_AT, None
+
+
+def facts_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return small_frame(spark, rows, ddl(FACT))
+
+
+def order_lines(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Raw order lines, each starting with its file's date."""
+    return small_frame(spark, rows, ddl({"file_date": "date", **ORDERS.columns}))
+
+
+def features_frame(spark: SparkSession, vectors: Iterable[Sequence]) -> DataFrame:
+    """A feature table whose customers are numbered from 0."""
+    schema = ddl({"customer_id": "bigint", **dict.fromkeys(FEATURES, "double")})
+    return small_frame(spark, ((number, *vector) for number, vector in enumerate(vectors)), schema)
+
+
+def write_text(path: Path | str, text: str) -> None:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes(text.encode())
+
+
+def deliver(warehouse: Warehouse, feed: Feed, day: date, *lines: str) -> None:
+    """Land one CSV file with the feed's header."""
+    write_text(warehouse.landing.file(feed, day).path, "".join(f"{x}\n" for x in (",".join(feed.columns), *lines)))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(archive: Path | str, statement: str) -> tuple[list[str], list[tuple]]:
@@ -26,6 +107,11 @@ def assert_matches_sql(actual: DataFrame, archive: Path | str, statement: str) -
     assert_rows(actual, rows)
 
 
+def assert_same_table(actual: DataFrame, expected: DataFrame) -> None:
+    assert actual.dtypes == expected.dtypes, f"columns {actual.dtypes}, expected {expected.dtypes}"
+    assert_rows(actual, expected.collect())
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Doubles may differ by rounding noise, and nothing else at all."""
     got, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual.collect(), expected))
@@ -35,8 +121,11 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
-    return repr(exact), [value is None for value in row], [value for value in row if isinstance(value, float)]
+    def exact(value) -> str:
+        return str(Decimal(value).normalize()) if isinstance(value, int | Decimal) else repr(value)
+
+    labels = ["" if isinstance(value, float | list) else exact(value) for value in row]
+    return labels, [value for value in row if isinstance(value, float)]
 
 
 def _same(left, right) -> bool:

@@ -31,7 +31,7 @@ def adjust_customer_totals(totals: DataFrame, changes: DataFrame, facts: DataFra
     by_day = materialize(
         changes.groupBy("customer_id", "order_date").agg(
             F.expr("sum(sign) AS total_orders"),
-            F.expr("sum(sign * CAST(quantity AS bigint)) AS total_units"),
+            F.expr("sum(sign * coalesce(quantity, 0L)) AS total_units"),
             F.expr("sum(IF(sign > 0, net_amount, -net_amount)) AS net_total"),
             F.expr("sum(IF(net_amount IS NULL, 0, sign)) AS net_count"),
         )
@@ -44,7 +44,7 @@ def adjust_customer_totals(totals: DataFrame, changes: DataFrame, facts: DataFra
         .agg(
             F.sum("total_orders").alias("total_orders"),
             F.sum("total_units").alias("total_units"),
-            F.sum("net_total").cast(MONEY_TOTAL).alias("net_total"),
+            F.expr(f"CAST(IF(sum(net_count) > 0, sum(net_total), NULL) AS {MONEY_TOTAL}) AS net_total"),
             F.sum("net_count").alias("net_count"),
             F.min("first_order_date").alias("first_order_date"),
             F.max("last_order_date").alias("last_order_date"),

@@ -75,7 +75,7 @@ def customer_totals(facts: DataFrame, *periods: str) -> DataFrame:
     return facts.groupBy("customer_id", *periods).agg(
         # Order and customer are the fact key, so a customer's rows are distinct orders.
         F.count("*").alias("total_orders"),
-        F.sum("quantity").alias("total_units"),
+        or_zero(F.sum("quantity")).alias("total_units"),
         F.sum("net_amount").alias("net_total"),
         F.count("net_amount").alias("net_count"),
         F.min("order_date").alias("first_order_date"),

@@ -16,6 +16,9 @@ from tillhouse.sources import csv_files
 
 _ROWS_PER_PART = 250_000
 
+# By default a stream skips files modified a week before the newest, such as those restored from a backup.
+_OLDEST_FILE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -86,6 +89,7 @@ class Landing:
         rows = (
             self.root.spark.readStream.schema(csv_files.text_schema(header))
             .options(**csv_files.CSV_OPTIONS, multiLine=self.multiline is not False, enforceSchema=False)
+            .option("maxFileAge", _OLDEST_FILE)
             .csv(f"{literal_glob(folder.path)}/{feed.name}_[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv")
             .select(*csv_files.typed_columns(feed.columns), "_metadata.file_path")
         )
