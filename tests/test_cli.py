@@ -36,6 +36,9 @@ def test_a_shop_is_set_up_and_run_from_the_command_line(spark, warehouse, run, t
     best = """SELECT name FROM customer_segments JOIN dim_customer USING (customer_id)
               WHERE customer_segment = 'High-Value Customers'"""
     assert run("sql", best) == {"first_rows": [{"name": "C1"}]}
+    assert len(run("report", "cluster_profile", "--model", model)["first_rows"]) == 3
+    assert run("publish", "--database", "small_shop", "fact_orders") == ["small_shop.fact_orders"]
+    assert run("adopt", "--table", "small_shop.fact_orders", root=tmp_path / "copy") == {"fact_version": 1}
     assert run("unused", "--keep-versions", 1)
     assert run("unused") == []
 

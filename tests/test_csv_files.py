@@ -63,6 +63,26 @@ def test_the_snapshot_in_force_is_the_newest_not_dated_later(warehouse):
         warehouse.landing.snapshot(CUSTOMERS, august(19))
 
 
+def test_event_files_may_have_any_name_and_need_only_the_id(warehouse):
+    folder = warehouse.landing.root / "events"
+    deliver(warehouse, EVENTS, august(1), "1,,,view,,app")
+    write_text((folder / "clicks.csv").path, "device,event_id\nphone,2\n")
+    for ignored in ("_draft.csv", "clicks.csv.bak"):
+        write_text((folder / ignored).path, "event_id\n3\n")
+    events = warehouse.landing.read_all(EVENTS).select("event_id", "referrer", "file_date")
+    assert_rows(events, [(1, "app", august(1)), (2, None, None)])
+
+    write_text((folder / "anonymous.csv").path, "device\nphone\n")
+    with pytest.raises(MissingColumnsError, match="event_id"):
+        warehouse.landing.read_all(EVENTS)
+
+
+def test_the_date_of_a_delivery_in_parts_is_that_of_its_folder(warehouse):
+    part = warehouse.landing.file(ORDERS, august(2)) / "orders_2026-08-01.csv"
+    write_text(part.path, ",".join(ORDERS.columns) + "\n1,1,10,2026-08-01,1,5,,\n")
+    assert_rows(warehouse.landing.read_all(ORDERS).select("order_id", "file_date"), [(1, august(2))])
+
+
 def test_missing_files_are_errors(warehouse):
     deliver(warehouse, ORDERS, august(21))
     with pytest.raises(FileNotFoundError):

@@ -1,5 +1,6 @@
 """Properties that only matter on a cluster: balance, pushdown, and tasks that fail."""
 
+import random
 import re
 from pathlib import Path
 
@@ -7,15 +8,17 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, fact, facts_frame, physical_plan, session_settings
-from tillhouse.operators import marts
-from tillhouse.operators.joins import BROADCAST_KEYS, HotIds, sized_keys, within_span
+from tests.support import assert_rows, assert_same_table, fact, facts_frame, physical_plan, session_settings
+from tillhouse.operators import joins, marts
+from tillhouse.operators.aggregates import distinct_counts, id_sets
+from tillhouse.operators.joins import BROADCAST_KEYS, HotIds, near_ids, sized_keys
 from tillhouse.operators.upsert import upsert
 from tillhouse.queries.shop import Shop
 from tillhouse.reports import sales
 from tillhouse.schemas import FACT_KEY
-from tillhouse.scratch import materialize, scratch_folder
+from tillhouse.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.segmentation.scoring import score
+from tillhouse.session import small_frame
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,11 +51,46 @@ def test_scoring_needs_no_shuffle_and_no_python(shop):
 
 
 def test_the_span_of_new_ids_reaches_the_scan(spark, shop):
-    recent = within_span(shop.facts(), spark.range(5, 9).toDF("order_id"), "order_id")
+    recent = near_ids(shop.facts(), spark.range(5, 9).toDF("order_id"), "order_id")
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)" in physical_plan(recent)
 
 
+@pytest.mark.parametrize("blocks", [joins.BITMAP_BLOCKS, 4])
+@pytest.mark.parametrize("outliers", [[], [-(2**63), 2**63 - 1]])
+def test_thinning_keeps_every_wanted_row_with_a_bitmap_of_bounded_size(spark, monkeypatch, blocks, outliers):
+    monkeypatch.setattr(joins, "BITMAP_BLOCKS", blocks)
+    bitmaps, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: bitmaps.append(rows) or broadcast(rows))
+    wanted = [*range(-2000, 2000, 97), 7, 7, *outliers]
+    stored = small_frame(spark, zip([*range(-3000, 3000), None, *outliers]), "id bigint")
+
+    kept = [row.id for row in near_ids(stored, small_frame(spark, zip([*wanted, None]), "id bigint"), "id").collect()]
+    assert len(kept) == len(set(kept)) and set(kept) >= set(wanted)
+    assert bitmaps[0].count() <= blocks + 1
+    if len(wanted) <= blocks:
+        assert set(kept) == set(wanted)
+    elif not outliers:
+        assert len(kept) < 1000
+
+
+def test_nothing_is_near_no_ids(spark):
+    assert near_ids(spark.range(5), spark.range(0), "id").isEmpty()
+
+
+def test_distinct_counts_are_exact_for_any_ids(spark):
+    chance = random.Random(4)
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1, *(chance.getrandbits(63) for _ in range(50)), None]
+    pairs = [(chance.choice(["a", "b", None]), chance.choice(ids)) for _ in range(2000)] + [("without ids", None)]
+    rows = small_frame(spark, pairs, "label string, id bigint")
+    expected = rows.groupBy("label").agg(F.count_distinct("id")).collect()
+    assert_rows(distinct_counts(rows, ["label"], "id", "ids"), expected)
+
+
+def test_ids_in_sequence_shrink_before_they_are_counted(spark):
+    assert id_sets(spark.range(6400), [], "id").count() == 100
+
+
 def test_an_upsert_of_few_keys_does_not_shuffle_the_stored_rows(shop):
     assert "Exchange hashpartitioning" not in physical_plan(upsert(shop.facts(), shop.facts().limit(9), FACT_KEY))
 
@@ -88,3 +126,12 @@ def test_a_merge_survives_tasks_that_fail_halfway(spark, warehouse):
 
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert Path(scratch_folder(spark).path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_scratch_scope_frees_only_what_was_made_in_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = scratch_folder(spark)
+        assert inside.exists()
+    assert not inside.exists()
+    assert before.count() == materialize(spark.range(3)).count() == 3

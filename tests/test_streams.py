@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, august, deliver, run_sql, write_text
 from tillhouse.plans.marts import refresh_daily_sales
-from tillhouse.queries.streams import stream_events_dedupe
+from tillhouse.queries.streams import stream_dim_product_refresh, stream_events_dedupe, stream_order_quality
 from tillhouse.schemas import EVENTS, ORDERS, PRODUCTS
 from tillhouse.streaming.feeds import follow_snapshots, log_arriving_events
 from tillhouse.streaming.orders import merge_arriving_orders, watch_order_quality
@@ -57,6 +57,20 @@ def test_a_file_last_modified_years_ago_is_not_skipped(warehouse):
     assert_rows(warehouse.events.read().select("event_id", "customer_id"), [(1, None), (2, None), (None, None)])
 
 
+def test_event_files_of_any_name_are_followed(warehouse):
+    for name, event_id in {"clicks.csv": 1, "_draft.csv": 2, "clicks.csv.bak": 3}.items():
+        write_text((warehouse.landing.root / "events" / name).path, f"event_id\n{event_id}\n")
+    log_arriving_events(warehouse).awaitTermination()
+    assert_rows(warehouse.events.read(), [(1, *[None] * 5)])
+
+
+def test_a_feed_without_any_file_gives_empty_results(spark, odd_archive, tmp_path):
+    for table in ("raw_orders", "raw_events", "raw_products"):
+        spark.read.parquet(f"{odd_archive}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    for query in (stream_order_quality, stream_events_dedupe, stream_dim_product_refresh):
+        assert query(spark, tmp_path).isEmpty()
+
+
 def test_quality_is_counted_in_any_order_and_empty_files_are_flagged(warehouse, caplog):
     deliver(warehouse, ORDERS, august(3), "1,1,10,2026,1,5,,", "1,1,10,2026,1,5,,", "2,1,10,2026,0,5,,")
     deliver(warehouse, ORDERS, august(4))

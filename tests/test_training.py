@@ -96,6 +96,19 @@ def test_the_fit_does_not_depend_on_partitioning(spark):
     np.testing.assert_allclose(*fits, atol=1e-9)
 
 
+def test_many_more_customers_than_candidates_are_fitted_well_with_a_lone_outlier(spark):
+    chance = np.random.default_rng(8)
+    vectors = np.vstack([chance.lognormal(size=(6000, 7)) + 3 * chance.integers(3, size=(6000, 1)), [[2000] * 7]])
+    features = features_frame(spark, vectors.tolist()).repartition(4)
+    with kmeans.scaled_points(features, Scaler.fit(features)) as scaled:
+        fit = kmeans.best_of(kmeans.fit_starts(scaled))
+    points = (vectors - vectors.mean(axis=0)) / vectors.std(axis=0)
+    labels = distances(points, fit.centers).argmin(axis=1)
+    assert fit.sizes == tuple(np.bincount(labels))
+    assert min(fit.sizes) == 1
+    assert_good_clustering(points, labels, fit.inertia)
+
+
 def test_training_on_the_archive(spark, sample_archive, points):
     rows = sorted(segments.segment_model_training(spark, sample_archive).collect())
     assert_good_clustering(points, [row.cluster_id for row in rows], sum(row.squared_distance for row in rows))

@@ -13,14 +13,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
-from tillhouse.location import Location
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.exchange import adopt_facts, import_facts, publish_tables
 from tillhouse.plans.load import run_load
 from tillhouse.plans.marts import rebuild_marts, refresh_daily_sales, refresh_marts
 from tillhouse.plans.merge import run_backfill
 from tillhouse.plans.segments import run_refinement, run_scoring, run_training
 from tillhouse.queries import facts, loading, quality, sales, segments, streams
-from tillhouse.schemas import CUSTOMERS, FACT, PRODUCTS
+from tillhouse.reports import live
+from tillhouse.schemas import CUSTOMERS, PRODUCTS
 from tillhouse.segmentation import kmeans
 from tillhouse.segmentation.features import customer_features
 from tillhouse.segmentation.model import load_model
@@ -47,8 +48,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def adopt(warehouse: Warehouse, options: Options) -> Any:
-    """Start the fact table from existing Parquet files, which are never changed."""
-    return {"fact_version": warehouse.fact_orders.adopt(Location(warehouse.spark, options.facts), FACT).number}
+    """Start the fact table from existing Parquet files or a catalog table, which are never changed."""
+    if options.table:
+        return {"fact_version": import_facts(warehouse, warehouse.spark.table(options.table)).number}
+    return {"fact_version": adopt_facts(warehouse, options.facts).number}
 
 
 def load(warehouse: Warehouse, options: Options) -> Any:
@@ -119,6 +122,16 @@ def sql(warehouse: Warehouse, options: Options) -> Any:
     return _hand_over(warehouse.spark.sql(options.statement), options.output)
 
 
+def report(warehouse: Warehouse, options: Options) -> Any:
+    """Run a named report over the delivered files and the stored tables."""
+    return _hand_over(live.report(warehouse, options.name, options.model), options.output)
+
+
+def publish(warehouse: Warehouse, options: Options) -> Any:
+    """Replace tables of a catalog database with stored ones, for tools that read through the catalog."""
+    return publish_tables(warehouse, options.database, options.tables, options.format, dict(options.option))
+
+
 def query(warehouse: Warehouse, options: Options) -> Any:
     """Run a named report or job over a Parquet archive, which is given as the root and only read."""
     return _hand_over(named_queries()[options.name](warehouse.spark, options.root), options.output)
@@ -137,26 +150,42 @@ def _hand_over(rows: DataFrame, output: str | None) -> Any:
     return {"first_rows": [row.asDict() for row in rows.take(PREVIEW_ROWS)]}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Callable, *, dates: Sequence[str] = (), folders: Sequence[str] = (), reads_csv: bool = False):
-        sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run, multiline=None)
-        for flag in ("--root", *folders):
-            sub.add_argument(flag, required=True, metavar="FOLDER")
-        for flag in dates:
-            sub.add_argument(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-        if reads_csv:
-            sub.add_argument(
-                "--multiline",
-                action=argparse.BooleanOptionalAction,
-                help="whether CSV fields may hold line breaks; without any, Spark can split large files",
-            )
-        return sub
-
-    command(adopt, folders=["--facts"])
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
+    return name, value
+
+
+_DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
+def _add_command(
+    commands, run: Callable, *, dates: Sequence[str] = (), folders: Sequence[str] = (), reads_csv: bool = False
+) -> argparse.ArgumentParser:
+    """Add a command named and described after `run`, with its required dates and folders."""
+    flags = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+    flags.set_defaults(run=run, multiline=None)
+    for flag in ("--root", *folders):
+        flags.add_argument(flag, required=True, metavar="FOLDER")
+    for flag in dates:
+        flags.add_argument(flag, required=True, **_DATE)
+    flags.add_argument("--conf", help="a Spark setting", **_ASSIGNMENTS)
+    if reads_csv:
+        flags.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            help="whether CSV fields may hold line breaks; without any, Spark can split large files",
+        )
+    return flags
+
+
+def _add_loading_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    source = command(adopt).add_mutually_exclusive_group(required=True)
+    source.add_argument("--facts", metavar="FOLDER", help="Parquet data")
+    source.add_argument("--table", metavar="NAME", help="a table in the session's catalog")
+
     load_flags = command(load, dates=["--process-date"], reads_csv=True)
     load_flags.add_argument("--strict", action="store_true", help="quarantine missing ids and surplus copies too")
     load_flags.add_argument("--known-ids-only", action="store_true", help="reject unknown customers and products")
@@ -166,6 +195,14 @@ def build_parser() -> argparse.ArgumentParser:
     for flags in (daily_flags, command(marts, dates=["--as-of"])):
         flags.add_argument("--incremental", action="store_true", help="adjust the marts instead of rebuilding them")
 
+    stream_flags = command(stream, reads_csv=True)
+    stream_flags.add_argument("job", choices=["orders", "quality", "events", "customers", "products"])
+    stream_flags.add_argument("--every", metavar="INTERVAL", help="keep watching, for example '1 minute'")
+    stream_flags.add_argument("--model", metavar="FOLDER", help="with 'orders': keep the segments current too")
+    stream_flags.add_argument("--as-of", help="the day that recency counts to (default: today)", **_DATE)
+
+
+def _add_model_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     train_flags = command(train, folders=["--model"])
     train_flags.add_argument("--clusters", type=int, default=kmeans.CLUSTERS)
     train_flags.add_argument("--starts", type=int, default=kmeans.STARTS)
@@ -173,18 +210,30 @@ def build_parser() -> argparse.ArgumentParser:
     command(refine, folders=["--model", "--refined-model"])
     command(score, folders=["--model"])
 
-    stream_flags = command(stream, reads_csv=True)
-    stream_flags.add_argument("job", choices=["orders", "quality", "events", "customers", "products"])
-    stream_flags.add_argument("--every", metavar="INTERVAL", help="keep watching, for example '1 minute'")
-    stream_flags.add_argument("--model", metavar="FOLDER", help="with 'orders': keep the segments current too")
-    stream_flags.add_argument("--as-of", type=date.fromisoformat, help="the day recency counts to (default: today)")
 
-    sql_flags, query_flags = command(sql), command(query)
+def _add_reading_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    sql_flags, report_flags, query_flags = command(sql), command(report, reads_csv=True), command(query)
     sql_flags.add_argument("statement")
-    query_flags.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
-    for flags in (sql_flags, query_flags):
+    report_flags.add_argument("--model", metavar="FOLDER", help="for the reports about a stored model")
+    for flags, names in ((report_flags, live.REPORTS), (query_flags, named_queries())):
+        flags.add_argument("name", choices=sorted(names), metavar="name", help="one of: %(choices)s")
+    for flags in (sql_flags, report_flags, query_flags):
         flags.add_argument("--output", metavar="FOLDER", help="a new folder for all rows as Parquet (default: preview)")
+
+    publish_flags = command(publish)
+    publish_flags.add_argument("tables", nargs="+", metavar="table")
+    publish_flags.add_argument("--database", required=True)
+    publish_flags.add_argument("--format", default="parquet")
+    publish_flags.add_argument("--option", help="an option of the format's writer", **_ASSIGNMENTS)
     command(unused).add_argument("--keep-versions", type=int, default=7, help="the newest versions to leave readable")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+    command = partial(_add_command, parser.add_subparsers(required=True, metavar="command"))
+    _add_loading_commands(command)
+    _add_model_commands(command)
+    _add_reading_commands(command)
     return parser
 
 
@@ -192,11 +241,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(f"tillhouse {options.run.__name__}")
+    spark = build_session(f"tillhouse {options.run.__name__}", dict(options.conf))
     try:
-        report = options.run(Warehouse(spark, options.root, options.multiline), options)
-    except (TillhouseError, FileNotFoundError) as refusal:
+        outcome = options.run(Warehouse(spark, options.root, options.multiline), options)
+    except (TillhouseError, FileNotFoundError, FileExistsError) as refusal:
         log.error("%s", refusal)
         return 1
-    print(json.dumps(report, default=str, indent=2))
+    print(json.dumps(outcome, default=str, indent=2))
     return 0

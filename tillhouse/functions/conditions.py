@@ -24,7 +24,11 @@ def same_values(columns: Iterable[str], left: str, right: str) -> Column:
     return F.expr(" AND ".join(f"{left}.`{name}` <=> {right}.`{name}`" for name in columns))
 
 
+def date_literal(day: date) -> str:
+    return f"DATE'{day.isoformat()}'"
+
+
 def on_days(column: str, days: Iterable[date]) -> Column:
     """True where a date column is one of `days`, in a form that reaches the Parquet scan."""
-    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
+    literals = ", ".join(map(date_literal, days))
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)

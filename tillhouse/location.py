@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -23,7 +25,14 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 class Footprint(NamedTuple):
+    """What shows that a file or folder has changed, without reading it."""
+
     size: int
     files: int
     modified_ms: int
@@ -59,6 +68,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def is_partitioned(self) -> bool:
+        """Whether this folder keeps a column in the names of its subfolders, as `column=value`."""
+        return any("=" in name for name in self.names() if name != self.name)
+
     def footprint(self) -> Footprint:
         content = self._file_system.getContentSummary(self._hadoop_path)
         status = self._file_system.getFileStatus(self._hadoop_path)
@@ -68,7 +81,7 @@ class Location:
         """This file, or a file directly inside this folder that Spark would read; empty ones don't count."""
         for entry in self._file_system.listStatus(self._hadoop_path):
             path = entry.getPath()
-            if entry.isFile() and entry.getLen() and not path.getName().startswith(("_", ".")):
+            if entry.isFile() and entry.getLen() and not is_hidden(path.getName()):
                 return Location(self.spark, path.toString())
         return None
 
@@ -104,6 +117,15 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    @contextmanager
+    def folder_for_block(self, prefix: str) -> Iterator[Location]:
+        """Make a new folder in this one, and remove it again when the `with` block ends."""
+        folder = self.temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self):
         return self._java("org.apache.hadoop.fs.Path")(self.path)

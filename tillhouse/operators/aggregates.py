@@ -1,24 +1,65 @@
-"""Exact distinct counts beside sums."""
+"""Exact distinct counts of ids, and putting aggregates of the same groups side by side.
+
+Distinct counts are aggregated apart from sums. In one aggregation with them the sums would be shuffled
+once per id, whereas on their own they collapse to one row per group before the shuffle.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import same_values
 
+IDS_PER_BLOCK = 64
 
-def with_order_counts(sums: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put `total_orders`, the distinct order ids of each group of `facts`, after the keys of `sums`.
 
-    In one aggregation with the distinct count, the sums would be shuffled once per order. Apart from it
-    they collapse before the shuffle, and only keys and ids cross the network.
+def id_sets(rows: DataFrame, keys: Sequence[str], id_sql: str) -> DataFrame:
+    """Each group's distinct integer ids, 64 neighbours to a row: a `_block` number and a mask of its `_bits`.
+
+    Ids handed out in sequence shrink up to 64-fold before the shuffle, and scattered ones take a row each,
+    as they would in `count_distinct`. A large group is spread over the tasks by its blocks.
     """
-    orders = facts.groupBy(*keys).agg(F.count_distinct("order_id").alias("total_orders"))
-    return side_by_side(orders, sums, keys)
+    return unite_id_sets(rows.selectExpr(*keys, f"{_block(id_sql)} AS _block", f"{_bit(id_sql)} AS _bits"), keys)
+
+
+def unite_id_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The union of the `id_sets` that agree in `keys`."""
+    return sets.groupBy(*keys, "_block").agg(F.expr("bit_or(_bits) AS _bits"))
+
+
+def id_set_sizes(sets: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The number of ids in each group of `id_sets`, as the column `name`."""
+    return sets.groupBy(*keys).agg(F.expr(f"coalesce(sum(bit_count(_bits)), 0) AS {name}"))
+
+
+def in_id_set(id_sql: str) -> Column:
+    """The condition that joins an id to the row of `id_sets` that holds it."""
+    return F.expr(f"_block = {_block(id_sql)} AND (_bits & {_bit(id_sql)}) != 0")
+
+
+def distinct_counts(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """Each group's exact number of distinct integer ids, as the column `name`."""
+    return id_set_sizes(id_sets(rows, keys, id_column), keys, name)
+
+
+def with_order_counts(sums: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put `total_orders`, the distinct order ids of each group of `facts`, after the keys of `sums`."""
+    return side_by_side(keys, distinct_counts(facts, keys, "order_id", "total_orders"), sums)
+
+
+def side_by_side(keys: Sequence[str], rows: DataFrame, *aggregates: DataFrame) -> DataFrame:
+    """Each of `rows` with the measures of its group in all `aggregates`. A null key is a group like any other."""
+    for aggregate in aggregates:
+        measures = [f"rhs.{name}" for name in aggregate.columns if name not in keys]
+        paired = rows.alias("lhs").join(aggregate.alias("rhs"), same_values(keys, "lhs", "rhs"))
+        rows = paired.select("lhs.*", *measures)
+    return rows
+
+
+def _block(id_sql: str) -> str:
+    return f"shiftright({id_sql}, 6)"
 
 
-def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row of `left` with the measures of its group in `right`. A null key is a group like any other."""
-    measures = (f"rhs.{name}" for name in right.columns if name not in keys)
-    return left.alias("lhs").join(right.alias("rhs"), same_values(keys, "lhs", "rhs")).select("lhs.*", *measures)
+def _bit(id_sql: str) -> str:
+    return f"shiftleft(1L, int({id_sql} & 63))"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
+from tillhouse.operators.joins import near_ids
 from tillhouse.schemas import EVENTS
 
 
@@ -13,8 +14,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def unseen_events(events: DataFrame, log: DataFrame) -> DataFrame:
-    """The events whose id is not in `log`, of which only the ids within the events' own range are read."""
-    lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
-    seen = F.col("seen_id")
-    candidates = log.selectExpr("event_id AS seen_id").where(seen.isNull() | seen.between(lowest, highest))
-    return events.join(candidates, seen.eqNullSafe(F.col("event_id")), "anti")
+    """The events whose id is not in `log`, of which only ids near those of the events are shuffled."""
+    logged = log.select("event_id")
+    seen = near_ids(logged, events, "event_id").unionByName(logged.where("event_id IS NULL"))
+    return events.join(seen.toDF("seen_id"), F.expr("event_id <=> seen_id"), "anti")

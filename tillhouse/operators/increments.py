@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import on_days
-from tillhouse.operators.joins import sized_keys, within_span
+from tillhouse.operators.joins import near_ids
 from tillhouse.operators.marts import PRODUCT_SUMS, daily_sales
 from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.scratch import materialize
@@ -87,12 +87,7 @@ def _order_count_changes(changes: DataFrame, facts: DataFrame) -> DataFrame:
     """How each product's distinct orders change. An order counts while any customer's row of it is left."""
     pair = ["order_id", "product_id"]
     touched = materialize(changes.groupBy(*pair).agg(F.sum("sign").alias("gained")).where("gained != 0"))
-    present = (
-        within_span(facts.select(*pair), touched, "order_id")
-        .groupBy(*pair)
-        .count()
-        .join(sized_keys(touched.select(*pair), touched.count()), pair, "semi")
-    )
+    present = near_ids(facts.select(*pair), touched, "order_id").groupBy(*pair).count()
     return (
         touched.join(present, pair, "left")
         .fillna(0, ["count"])

@@ -3,12 +3,16 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Fixed-width keys: this many take a few tens of megabytes as a hash table.
+from tillhouse.operators.aggregates import IDS_PER_BLOCK, id_sets, in_id_set
+
+# Rows of two integers: this many take a few tens of megabytes as a hash table.
 BROADCAST_KEYS = 500_000
+BITMAP_BLOCKS = 1_000_000
 
 _MOST_HOT_IDS = 100
 _SLICES_PER_PARTITION = 4
@@ -22,13 +26,44 @@ def sized_keys(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys.hint("merge")
 
 
-def within_span(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose id lies between the lowest and the highest in `arrivals`.
+class IdSpan(NamedTuple):
+    """How many ids some rows have, repeats included, and the lowest and the highest of them."""
+
+    ids: int
+    lowest: Any
+    highest: Any
+
+    @staticmethod
+    def aggregates(key: str) -> list[str]:
+        return [f"count({key})", f"min({key})", f"max({key})"]
+
+    def covers(self, key: str) -> Column:
+        """A filter that lets a scan skip files by their statistics, as ids grow over time."""
+        return F.col(key).between(self.lowest, self.highest)
+
+
+def near_ids(stored: DataFrame, wanted: DataFrame, key: str, span: IdSpan | None = None) -> DataFrame:
+    """Thin out a large table, without a shuffle, before it is joined on `key` with the `wanted` rows.
 
-    Ids grow over time, so ahead of a join with recent rows this skips old files by their statistics.
+    Every row with a wanted id stays. The filter is a broadcast bitmap of at most `BITMAP_BLOCKS` + 1 rows:
+    where there are too many ids to give each a bit, a bit stands for a run of them, and more rows stay.
+    `wanted` is read twice unless its `span` is given, so it should come from a table or a cache.
     """
-    lowest, highest = arrivals.selectExpr(f"min({key})", f"max({key})").first()
-    return stored.where(F.col(key).between(lowest, highest))
+    span = span or IdSpan(*wanted.selectExpr(*IdSpan.aggregates(key)).first())
+    in_span = stored.where(span.covers(key))
+    if not isinstance(span.lowest, int):
+        return in_span
+    ids_per_bit = 0 if span.ids <= BITMAP_BLOCKS else (span.highest - span.lowest) // (IDS_PER_BLOCK * BITMAP_BLOCKS)
+    run = f"shiftright({key}, {ids_per_bit.bit_length()})"
+    return in_span.join(F.broadcast(id_sets(wanted, [], run)), in_id_set(run), "semi")
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame, span: IdSpan) -> DataFrame:
+    """The rows of a large table that have one of `keys`, whose first column has the given `span`."""
+    leading = keys.columns[0]
+    if span.ids <= BROADCAST_KEYS:
+        return stored.where(span.covers(leading)).join(F.broadcast(keys), keys.columns, "semi")
+    return near_ids(stored, keys, leading, span).join(keys.hint("merge"), keys.columns, "semi")
 
 
 @dataclass(frozen=True)

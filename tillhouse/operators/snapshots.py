@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import date_literal
 from tillhouse.schemas import Feed
 from tillhouse.session import small_frame
 
@@ -48,6 +49,6 @@ def with_snapshot_date(rows: DataFrame, day_column: str, dates: Sequence[date])
     calendar = snapshot_sequence(rows.sparkSession, dates).selectExpr(
         "file_date AS snapshot_date", "explode(sequence(file_date, coalesce(next_date - 1, file_date))) AS _day"
     )
-    last = f"DATE'{max(dates).isoformat()}'"
+    last = date_literal(max(dates))
     clamped = rows.selectExpr("*", f"IF({day_column} > {last}, {last}, {day_column}) AS _day")
     return clamped.join(F.broadcast(calendar), "_day", "left").drop("_day")

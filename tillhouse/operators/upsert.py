@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MergeKeyError
-from tillhouse.operators.joins import sized_keys
+from tillhouse.operators.joins import IdSpan, rows_with_keys, sized_keys
 from tillhouse.schemas import FACT_KEY
 from tillhouse.scratch import materialize
 
@@ -17,17 +17,11 @@ def matching_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     A source with a repeated or null key is refused, because such a merge has no single outcome.
     """
     incomplete = " OR ".join(f"{key} IS NULL" for key in keys)
-    faults, count, lowest, highest = (
-        source.groupBy(*keys)
-        .count()
-        .selectExpr(f"count_if(count > 1 OR {incomplete})", "count(*)", f"min({keys[0]})", f"max({keys[0]})")
-        .first()
-    )
+    checks = [f"count_if(count > 1 OR {incomplete})", *IdSpan.aggregates(keys[0])]
+    faults, *extent = source.groupBy(*keys).count().selectExpr(*checks).first()
     if faults:
         raise MergeKeyError(f"{faults} values of ({', '.join(keys)}) are repeated or null in the source")
-    # Ids grow over time, so this range lets the scan skip old files by their statistics.
-    candidates = target.where(F.col(keys[0]).between(lowest, highest))
-    return candidates.join(sized_keys(source.select(*keys), count), list(keys), "semi")
+    return rows_with_keys(target, source.select(*keys), IdSpan(*extent))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -58,7 +58,7 @@ def run_load(
     orders = landing.read_day(ORDERS, process_date)
     customers = landing.snapshot(CUSTOMERS, process_date)
     products = landing.snapshot(PRODUCTS, process_date)
-    landing.require_dates(EVENTS)
+    landing.require_files(EVENTS)
 
     tagged = validation.check_orders_strictly(orders) if strict else validation.check_orders(orders)
     if known_ids_only:
@@ -127,13 +127,13 @@ def load_events(warehouse: Warehouse) -> None:
     been changed or withdrawn, the log is rebuilt.
     """
     landing = warehouse.landing
-    days = landing.require_dates(EVENTS)
-    delivered = {day.isoformat(): list(landing.file(EVENTS, day).footprint()) for day in days}
+    files = landing.require_files(EVENTS)
+    delivered = {file.name: list(file.footprint()) for file in files}
     covered = warehouse.events.note("files")
-    if not covered or any(delivered.get(day) != footprint for day, footprint in covered.items()):
-        warehouse.events.replace(distinct_events(landing.read(EVENTS, days)), files=delivered)
-    elif new_days := [day for day in days if day.isoformat() not in covered]:
-        append_events(warehouse.events, landing.read(EVENTS, new_days), files=delivered)
+    if not covered or any(delivered.get(name) != footprint for name, footprint in covered.items()):
+        warehouse.events.replace(distinct_events(landing.read_files(EVENTS, files)), files=delivered)
+    elif new_files := [file for file in files if file.name not in covered]:
+        append_events(warehouse.events, landing.read_files(EVENTS, new_files), files=delivered)
 
 
 def append_events(event_log: Table, events: DataFrame, **notes) -> None:

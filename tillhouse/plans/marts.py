@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import increments, marts
+from tillhouse.scratch import scratch_scope
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Table, Version
 from tillhouse.sources.warehouse import Warehouse
@@ -79,6 +80,7 @@ def _catch_up(
     if shown != version.number:
         facts = warehouse.fact_orders.read(version)
         changes = warehouse.fact_orders.changes(shown, version) if shown else None
-        rows = build(facts) if changes is None else adjust(summary.read(), changes, facts)
-        summary.replace(rows, fact_version=version.number)
+        with scratch_scope(warehouse.spark):
+            rows = build(facts) if changes is None else adjust(summary.read(), changes, facts)
+            summary.replace(rows, fact_version=version.number)
     return summary.read()

@@ -8,7 +8,7 @@ from tillhouse.operators.marts import daily_sales
 from tillhouse.operators.validation import quality_counts, valid_rows
 from tillhouse.plans.load import stage_orders
 from tillhouse.plans.merge import merge_staged, run_backfill
-from tillhouse.queries.shop import PROCESS_DATE, Shop
+from tillhouse.queries.shop import Shop
 from tillhouse.reports import audit
 from tillhouse.schemas import CUSTOMERS, FACT_KEY, ORDERS, PRODUCTS, TYPED_ORDER
 from tillhouse.scratch import materialize
@@ -18,8 +18,9 @@ def fact_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the process date's staging into the facts; return the table and what happened to each row."""
     shop = Shop(spark, data_dir)
     shop.restore_facts()
-    stage_orders(shop.warehouse, shop.checked_orders().where(on_days("file_date", [PROCESS_DATE])), [PROCESS_DATE])
-    merge = merge_staged(shop.warehouse, [PROCESS_DATE])
+    days = [shop.process_date]
+    stage_orders(shop.warehouse, shop.checked_orders().where(on_days("file_date", days)), days)
+    merge = merge_staged(shop.warehouse, days)
     return shop.warehouse.fact_orders.read_with_actions(merge).drop("source_date")
 
 
@@ -34,14 +35,16 @@ def old_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the process date again after all later ones; return the orders whose newer versions it overwrote."""
     shop = Shop(spark, data_dir)
     _backfill(shop)
-    facts = shop.warehouse.fact_orders
-    replay = merge_staged(shop.warehouse, [PROCESS_DATE])
+    facts, staging = shop.warehouse.fact_orders, shop.warehouse.staging
+    if not staging.folder(shop.process_date).exists():
+        staging.store_empty(shop.process_date)
+    replay = merge_staged(shop.warehouse, [shop.process_date])
     overwritten = (
         facts.displaced(replay)
-        .where(F.col("source_date") > PROCESS_DATE)
+        .where(F.col("source_date") > shop.process_date)
         .selectExpr(*FACT_KEY, "source_date AS overwritten_date", "net_amount AS overwritten_net_amount")
     )
-    replayed = facts.read(replay).where(on_days("source_date", [PROCESS_DATE]))
+    replayed = facts.read(replay).where(on_days("source_date", [shop.process_date]))
     return replayed.select(*TYPED_ORDER).join(overwritten, FACT_KEY)
 
 

@@ -8,7 +8,7 @@ from tillhouse.operators.events import distinct_events
 from tillhouse.operators.orders import type_orders
 from tillhouse.operators.validation import check_orders_strictly
 from tillhouse.plans.load import load_dimension, run_load, stage_orders
-from tillhouse.queries.shop import PROCESS_DATE, Shop
+from tillhouse.queries.shop import Shop
 from tillhouse.reports.feeds import inferred_columns, snapshot_usage
 from tillhouse.schemas import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS, REJECTED_ORDER, TYPED_ORDER
 from tillhouse.scratch import materialize
@@ -18,8 +18,8 @@ from tillhouse.session import run_together
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the process date from CSV files, and read its staged and quarantined orders back."""
     shop = Shop(spark, data_dir)
-    shop.deliver_for(PROCESS_DATE, *FEEDS)
-    run_load(shop.warehouse, PROCESS_DATE)
+    shop.deliver_for_load(*FEEDS)
+    run_load(shop.warehouse, shop.process_date)
     staged, rejected = shop.warehouse.staging.read(), shop.warehouse.quarantine.read()
     return staged.unionByName(rejected, allowMissingColumns=True).select(*REJECTED_ORDER)
 
@@ -28,22 +28,21 @@ def snapshot_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product snapshot that each process date loads, with its age and size."""
     shop = Shop(spark, data_dir)
     shop.deliver(CUSTOMERS, PRODUCTS)
-    usage = partial(snapshot_usage, shop.warehouse.landing, process_dates=shop.dates(ORDERS))
-    return usage(CUSTOMERS).unionByName(usage(PRODUCTS))
+    return snapshot_usage(shop.warehouse.landing, shop.dates(ORDERS))
 
 
 def dim_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the customer dimension from the snapshot file in force on the process date."""
     shop = Shop(spark, data_dir)
-    shop.deliver_for(PROCESS_DATE, CUSTOMERS)
-    return load_dimension(shop.warehouse, CUSTOMERS, PROCESS_DATE).read()
+    shop.deliver_for_load(CUSTOMERS)
+    return load_dimension(shop.warehouse, CUSTOMERS, shop.process_date).read()
 
 
 def dim_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the product dimension from the snapshot file in force on the process date."""
     shop = Shop(spark, data_dir)
-    shop.deliver_for(PROCESS_DATE, PRODUCTS)
-    return load_dimension(shop.warehouse, PRODUCTS, PROCESS_DATE).read()
+    shop.deliver_for_load(PRODUCTS)
+    return load_dimension(shop.warehouse, PRODUCTS, shop.process_date).read()
 
 
 def orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +76,8 @@ def orders_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_known_id_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the process date, also rejecting customers and products that no snapshot in force lists."""
     shop = Shop(spark, data_dir)
-    shop.deliver_for(PROCESS_DATE, *FEEDS)
-    run_load(shop.warehouse, PROCESS_DATE, known_ids_only=True)
+    shop.deliver_for_load(*FEEDS)
+    run_load(shop.warehouse, shop.process_date, known_ids_only=True)
     return shop.warehouse.quarantine.read().drop("etl_loaded_at")
 
 

@@ -12,8 +12,7 @@ from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS
 
 def order_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, valid and rejected orders per process date, and whether that day's run may go on."""
-    shop = Shop(spark, data_dir)
-    return validation.quality_counts(shop.read_all(ORDERS), shop.checked_orders()).drop("raw_rows", "null_id_rows")
+    return feeds.order_verdicts(Shop(spark, data_dir).read_all(ORDERS))
 
 
 def rejection_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +22,7 @@ def rejection_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's failures per rule, to show which fault drives the rejects."""
-    shop = Shop(spark, data_dir)
-    return feeds.rule_failures(shop.checked_orders(), shop.read_all(ORDERS).select("file_date").distinct())
+    return feeds.rule_failures(Shop(spark, data_dir).read_all(ORDERS))
 
 
 def order_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

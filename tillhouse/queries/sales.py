@@ -9,7 +9,7 @@ from tillhouse.operators.dimensions import dimension_history
 from tillhouse.plans.load import replace_dimension, stage_orders
 from tillhouse.plans.marts import refresh_customer_360, refresh_product_performance
 from tillhouse.plans.merge import merge_staged
-from tillhouse.queries.shop import CAUGHT_UP_DATE, PROCESS_DATE, Shop
+from tillhouse.queries.shop import Shop
 from tillhouse.reports import audit, estimates, history, sales
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, Feed
 from tillhouse.session import run_together
@@ -115,7 +115,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's prices and costs over time, as validity periods."""
     shop = Shop(spark, data_dir)
     listings = dimension_history(shop.read_all(PRODUCTS), PRODUCTS)
-    return history.validity_periods(listings, shop.dates(PRODUCTS), "product_id", ["price", "cost"])
+    return history.price_periods(listings, shop.dates(PRODUCTS))
 
 
 def profit_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +131,9 @@ def _refresh_before_and_after(shop: Shop, feed: Feed, refresh: Callable[[Warehou
     shop.restore_facts()
 
     def store_old_mart() -> None:
-        replace_dimension(warehouse, shop.snapshot(feed, PROCESS_DATE))
+        replace_dimension(warehouse, shop.snapshot(feed, shop.process_date))
         refresh(warehouse)
-        replace_dimension(warehouse, shop.snapshot(feed, CAUGHT_UP_DATE))
+        replace_dimension(warehouse, shop.snapshot(feed, shop.caught_up_date))
 
     staged, _ = run_together(shop.spark, lambda: stage_orders(warehouse, shop.checked_orders()), store_old_mart)
     if staged:

@@ -1,13 +1,13 @@
 """Customer features, the segment model and the published segments."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import marts
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.segments import run_refinement, run_scoring, run_training, write_predictions
-from tillhouse.queries.shop import PROCESS_DATE, Shop
+from tillhouse.queries.shop import Shop
 from tillhouse.reports import segments
 from tillhouse.schemas import FEEDS, PRODUCTS
 from tillhouse.scratch import materialize
@@ -16,15 +16,13 @@ from tillhouse.segmentation.features import SCALED, Scaler, customer_features, s
 from tillhouse.segmentation.model import load_model
 from tillhouse.segmentation.scoring import assign_clusters, segment_customers
 
-HISTORY_START = date(2025, 4, 1)
-
 
 def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run, from CSV files through the merge and the marts; returns the published segments."""
     shop = Shop(spark, data_dir)
     shop.restore_facts()
-    shop.deliver_for(PROCESS_DATE, *FEEDS)
-    run_daily(shop.warehouse, PROCESS_DATE + timedelta(days=1), shop.model_dir)
+    shop.deliver_for_load(*FEEDS)
+    run_daily(shop.warehouse, shop.process_date + timedelta(days=1), shop.model_dir)
     return shop.warehouse.segments.read()
 
 
@@ -36,7 +34,7 @@ def customer_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_tenure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with lifetime counted from signup, which customers without orders have too."""
     shop = Shop(spark, data_dir)
-    return customer_features(marts.customer_360(shop.facts(), shop.customers()), PROCESS_DATE, lifetime="tenure")
+    return customer_features(marts.customer_360(shop.facts(), shop.customers()), shop.process_date, lifetime="tenure")
 
 
 def segmentation_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +148,7 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment at the start of each month of the past year."""
     shop = Shop(spark, data_dir)
-    return segments.monthly_history(shop.facts(), shop.customers(), shop.model, HISTORY_START, PROCESS_DATE)
+    return segments.monthly_history(shop.facts(), shop.customers(), shop.model, shop.process_date)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,26 +22,34 @@ from tillhouse.session import run_together
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.warehouse import Warehouse
 
-# The archived facts stand as they did before the run for PROCESS_DATE. By CAUGHT_UP_DATE all files are in.
-PROCESS_DATE = date(2026, 3, 1)
-CAUGHT_UP_DATE = date(2026, 3, 15)
+PROCESS_DATE_SETTING = "spark.tillhouse.processDate"
+CAUGHT_UP_DATE_SETTING = "spark.tillhouse.caughtUpDate"
 
 
 class Shop(Archive):
-    """An archive with the tables that follow from it, and a scratch warehouse to run jobs in."""
+    """An archive with the tables that follow from it, and a scratch warehouse to run jobs in.
 
-    def customers(self, as_of: date = PROCESS_DATE) -> DataFrame:
-        return build_dimension(self.snapshot(CUSTOMERS, as_of))
+    The archived facts stand as they did before the run for `process_date`, and by `caught_up_date` all
+    orders files are in. Both dates are settings of the session.
+    """
 
-    def products(self, as_of: date = PROCESS_DATE) -> DataFrame:
-        return build_dimension(self.snapshot(PRODUCTS, as_of))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.process_date = date.fromisoformat(spark.conf.get(PROCESS_DATE_SETTING, "2026-03-01"))
+        self.caught_up_date = date.fromisoformat(spark.conf.get(CAUGHT_UP_DATE_SETTING, "2026-03-15"))
+
+    def customers(self) -> DataFrame:
+        return build_dimension(self.snapshot(CUSTOMERS, self.process_date))
+
+    def products(self) -> DataFrame:
+        return build_dimension(self.snapshot(PRODUCTS, self.process_date))
 
     def stored_dimensions(self, *feeds: Feed) -> list[DataFrame]:
         """Dimensions as tables, whose size Spark knows before it decides whether to shuffle the facts."""
         warehouse = self.warehouse
 
         def store(feed: Feed) -> DataFrame:
-            return replace_dimension(warehouse, self.snapshot(feed, PROCESS_DATE)).read()
+            return replace_dimension(warehouse, self.snapshot(feed, self.process_date)).read()
 
         return run_together(self.spark, *(partial(store, feed) for feed in feeds))
 
@@ -57,11 +65,12 @@ class Shop(Archive):
         return apply_staged(self.facts().select(wanted), self.staged_orders().select("file_date", *wanted))
 
     def features(self) -> DataFrame:
-        return customer_features(marts.customer_360(self.facts(), self.customers()), PROCESS_DATE)
+        return customer_features(marts.customer_360(self.facts(), self.customers()), self.process_date)
 
     def caught_up_features(self) -> DataFrame:
         facts = self.caught_up_facts("order_date", "quantity", "net_amount")
-        return customer_features(marts.customer_360(facts, self.customers(CAUGHT_UP_DATE)), CAUGHT_UP_DATE)
+        customers = build_dimension(self.snapshot(CUSTOMERS, self.caught_up_date))
+        return customer_features(marts.customer_360(facts, customers), self.caught_up_date)
 
     def assigned_customers(self) -> DataFrame:
         return assign_clusters(self.features(), self.model)
@@ -86,9 +95,9 @@ class Shop(Archive):
         """Land every archived file of `feeds` in the warehouse."""
         self._land([(feed, self.lines(feed)) for feed in feeds])
 
-    def deliver_for(self, day: date, *feeds: Feed) -> None:
-        """Land what the load of one process date looks at: its orders, the snapshots so far and all events."""
-        dated = F.col("file_date")
+    def deliver_for_load(self, *feeds: Feed) -> None:
+        """Land what the load of the process date looks at: its orders, the snapshots so far and all events."""
+        dated, day = F.col("file_date"), self.process_date
         looked_at = {ORDERS.name: dated == day, EVENTS.name: F.lit(True)}
         self._land([(feed, self.lines(feed).where(looked_at.get(feed.name, dated <= day))) for feed in feeds])
 

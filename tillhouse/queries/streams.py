@@ -3,13 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.plans.load import replace_dimension
 from tillhouse.plans.marts import refresh_daily_sales
-from tillhouse.queries.shop import CAUGHT_UP_DATE, Shop
+from tillhouse.queries.shop import Shop
 from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS
 from tillhouse.streaming.feeds import follow_snapshots, log_arriving_events
-from tillhouse.streaming.orders import merge_arriving_orders, refresh_segments, watch_order_quality
+from tillhouse.streaming.orders import FILE_QUALITY, merge_arriving_orders, refresh_segments, watch_order_quality
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def stream_order_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts per arriving orders file, flagging any that has no valid order."""
     shop = Shop(spark, data_dir)
     shop.replay(ORDERS, watch_order_quality)
-    return shop.warehouse.order_quality.read()
+    return shop.warehouse.order_quality.read_or_empty(FILE_QUALITY)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +41,8 @@ def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customers' features and named segments current as orders land."""
     shop = Shop(spark, data_dir)
     shop.restore_facts()
-    replace_dimension(shop.warehouse, shop.snapshot(CUSTOMERS, CAUGHT_UP_DATE))
-    refresh = partial(refresh_segments, model=shop.model, as_of=CAUGHT_UP_DATE)
+    replace_dimension(shop.warehouse, shop.snapshot(CUSTOMERS, shop.caught_up_date))
+    refresh = partial(refresh_segments, model=shop.model, as_of=shop.caught_up_date)
     refresh(shop.warehouse)
     shop.replay(ORDERS, partial(merge_arriving_orders, then=[refresh]))
     return shop.warehouse.segments.read()
@@ -51,7 +52,7 @@ def stream_events_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each event to the stored log exactly once as event files land."""
     shop = Shop(spark, data_dir)
     shop.replay(EVENTS, log_arriving_events)
-    return shop.warehouse.events.read()
+    return shop.warehouse.events.read_or_empty(EVENTS.columns)
 
 
 def stream_dim_product_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +60,5 @@ def stream_dim_product_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     shop.replay(PRODUCTS, partial(follow_snapshots, feed=PRODUCTS))
     products = shop.warehouse.dim_product
-    return products.read().selectExpr("*", f"DATE'{products.note('snapshot_date')}' AS snapshot_date")
+    applied = F.lit(products.note("snapshot_date")).cast("date")
+    return products.read_or_empty(PRODUCTS.columns).withColumn("snapshot_date", applied)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import changed_columns, names_that_hold
 from tillhouse.functions.money import exact, or_zero
 from tillhouse.operators.dimensions import flag_known
-from tillhouse.operators.joins import HotIds, within_span
+from tillhouse.operators.joins import HotIds, near_ids
 from tillhouse.operators.validation import rejected_rows
 from tillhouse.schemas import FACT_KEY, MONEY_TOTAL
+from tillhouse.scratch import materialize
 
 COMPARED_COLUMNS = ["product_id", "order_date", "quantity", "price", "discount", "payment_method"]
 
@@ -31,7 +32,7 @@ def change_log(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """What merging does to each staged order: an insert, an update of which columns, or nothing."""
     version = f"struct({', '.join(COMPARED_COLUMNS)}, net_amount)"
     earlier_file = F.lag(F.expr(version)).over(Window.partitionBy(*FACT_KEY).orderBy("file_date"))
-    stored = within_span(facts, staged, "order_id").selectExpr(*FACT_KEY, f"{version} AS stored")
+    stored = near_ids(facts, staged, "order_id").selectExpr(*FACT_KEY, f"{version} AS stored")
     return (
         staged.withColumn("previous", earlier_file)
         .join(stored, FACT_KEY, "left")
@@ -55,7 +56,7 @@ def load_reconciliation(facts: DataFrame, staged: DataFrame, counts: DataFrame)
     inserts = (
         staged.groupBy(*FACT_KEY)
         .agg(F.min("file_date").alias("file_date"))
-        .join(within_span(facts, staged, "order_id"), FACT_KEY, "anti")
+        .join(near_ids(facts, staged, "order_id"), FACT_KEY, "anti")
         .groupBy("file_date")
         .agg(F.count("*").alias("inserted_rows"))
     )
@@ -89,7 +90,7 @@ def quarantine_resolution(facts: DataFrame, tagged: DataFrame) -> DataFrame:
         F.min(valid_on).over(deliveries.orderBy(F.desc("file_date"))).alias("resolved_date"),
         F.count(valid_on).over(deliveries).alias("times_staged"),
     ).where("rejection_reason != ''")
-    stored = within_span(facts, rejected_rows(tagged), "order_id").select("order_id").distinct()
+    stored = near_ids(facts, rejected_rows(tagged), "order_id").select("order_id").distinct()
     return flag_known(rejected, stored, "order_id").selectExpr(
         "file_date",
         "order_id",
@@ -129,9 +130,9 @@ def shared_orders(facts: DataFrame) -> DataFrame:
     `customer_ids` makes a row as wide as its order has customers. Drop that column to avoid building the lists.
     """
     # Counting first, on the id alone, keeps the list building away from the many ordinary orders.
-    shared = facts.groupBy("order_id").count().where("count > 1")
+    shared = materialize(facts.groupBy("order_id").count().where("count > 1"))
     return (
-        facts.join(shared, "order_id", "semi")
+        near_ids(facts, shared, "order_id")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("customer_count"),
@@ -140,6 +141,7 @@ def shared_orders(facts: DataFrame) -> DataFrame:
             F.max("order_date").alias("last_order_date"),
             F.sum("net_amount").alias("net_total"),
         )
+        .where("customer_count > 1")
     )
 
 

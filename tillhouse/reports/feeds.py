@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import LIST_SEPARATOR
 from tillhouse.operators.dedupe import drop_null_keys
+from tillhouse.operators.joins import near_ids
 from tillhouse.operators.orders import FIELD_PARSERS, ORDER_IN_FILE, type_orders
 from tillhouse.operators.snapshots import snapshot_in_force
-from tillhouse.operators.validation import ORDER_RULES, tag_rejections
-from tillhouse.schemas import ORDERS, Feed
+from tillhouse.operators.validation import ORDER_RULES, check_orders, quality_counts, tag_rejections
+from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, Feed
+from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 from tillhouse.sources.landing import Landing
 
 
-def snapshot_usage(landing: Landing, feed: Feed, process_dates: Sequence[date]) -> DataFrame:
-    """The snapshot that each process date loads, its age and its size. Only those files are read."""
+def snapshot_usage(landing: Landing, process_dates: Sequence[date]) -> DataFrame:
+    """The snapshots that each process date loads, with their ages and sizes. Only those files are read."""
+    return _feed_usage(landing, CUSTOMERS, process_dates).unionByName(_feed_usage(landing, PRODUCTS, process_dates))
+
+
+def _feed_usage(landing: Landing, feed: Feed, process_dates: Sequence[date]) -> DataFrame:
     delivered = landing.dates(feed)
     chosen = {day: snapshot_in_force(delivered, day) for day in process_dates}
     sizes = (
@@ -78,8 +84,10 @@ def field_profile(raw: DataFrame) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Orders repeated within a file: how many versions there are, and whether the one that is kept is valid."""
     precedence = ", ".join(f"{name} IS NULL, {name}" for name in ORDERS.attributes)
+    # Counting first, on the key alone, keeps the text of the many single lines out of the shuffles.
+    repeated = materialize(drop_null_keys(raw, "order_id").groupBy(*ORDER_IN_FILE).count().where("count > 1"))
     versions = (
-        drop_null_keys(raw, "order_id")
+        near_ids(raw, repeated, "order_id")
         .groupBy("file_date", *ORDERS.columns)
         .count()
         .selectExpr("*", f"struct({precedence}) AS precedence")
@@ -99,13 +107,19 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def rule_failures(tagged: DataFrame, file_dates: DataFrame, codes: Sequence[str] = tuple(ORDER_RULES)) -> DataFrame:
+def order_verdicts(raw: DataFrame) -> DataFrame:
+    """Per file: its orders, how many are valid and rejected, and whether that day's run may go on."""
+    return quality_counts(raw, check_orders(raw)).drop("raw_rows", "null_id_rows")
+
+
+def rule_failures(raw: DataFrame) -> DataFrame:
     """Per file and rule: the orders that break it, those that break no other, and the failure rate."""
-    verdicts = tagged.groupBy("file_date", "rejection_reason").count()
+    file_dates = raw.select("file_date").distinct()
+    verdicts = check_orders(raw).groupBy("file_date", "rejection_reason").count()
     broken = f"array_contains(split(rejection_reason, '{LIST_SEPARATOR}'), rule_code)"
     return (
         file_dates.join(verdicts, "file_date", "left")
-        .withColumn("rule_code", F.explode(F.lit(list(codes))))
+        .withColumn("rule_code", F.explode(F.lit(list(ORDER_RULES))))
         .groupBy("file_date", "rule_code")
         .agg(
             F.expr(f"sum(IF({broken}, count, 0)) AS failed_orders"),

@@ -57,6 +57,11 @@ def validity_periods(history: DataFrame, dates: Sequence[date], key: str, tracke
     )
 
 
+def price_periods(history: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each product's prices and costs over time."""
+    return validity_periods(history, dates, "product_id", ["price", "cost"])
+
+
 def historic_profit(facts: DataFrame, history: DataFrame, dates: Sequence[date], products: DataFrame) -> DataFrame:
     """Each product's profit at the cost in force on each order date, and at the cost in `products`."""
     periods = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact, or_zero, reported
-from tillhouse.operators.aggregates import side_by_side, with_order_counts
+from tillhouse.operators.aggregates import id_set_sizes, id_sets, side_by_side, unite_id_sets, with_order_counts
 from tillhouse.operators.joins import HotIds
 from tillhouse.operators.marts import GROUP_PROFIT, profit_terms
 
@@ -16,29 +16,35 @@ def month_of(day: str, name: str = "order_month") -> Column:
 
 
 def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales of known products by subcategory, by category and overall, told apart by `rollup_level`."""
-    levels = ["category", "subcategory"]
-    level = F.expr("decode(grouping_id(), 0, 'subcategory', 1, 'category', 'total') AS rollup_level")
+    """Sales of known products by subcategory, by category and overall, told apart by `rollup_level`.
+
+    Facts are reduced at the finest level first, and only those aggregates are repeated for the coarser ones.
+    """
+    finest = ["category", "subcategory"]
+    keys = ["rollup_level", *finest]
+
+    def at_every_level(rows: DataFrame) -> DataFrame:
+        levels = "stack(3, 'subcategory', category, subcategory, 'category', category, NULL, 'total', NULL, NULL)"
+        return rows.selectExpr(f"{levels} AS ({', '.join(keys)})", *rows.drop(*finest).columns)
+
+    classified = HotIds.find(facts, "product_id").join(facts, products.select("product_id", *finest), "product_id")
+    counts = (
+        id_set_sizes(unite_id_sets(at_every_level(id_sets(classified, finest, id_column)), keys), keys, name)
+        for name, id_column in {"total_orders": "order_id", "buyers": "customer_id"}.items()
+    )
+    per_product = facts.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), F.sum("net_amount").alias("net"), *profit_terms()
+    )
     sums = (
-        facts.groupBy("product_id")
-        .agg(F.sum("quantity").alias("units"), F.sum("net_amount").alias("net"), *profit_terms())
-        .join(products, "product_id")
-        .rollup(*levels)
+        at_every_level(per_product.join(products, "product_id"))
+        .groupBy(*keys)
         .agg(
-            level,
             F.sum("units").alias("units_sold"),
             reported(F.sum("net")).alias("net_sales"),
             reported(F.expr(f"sum({GROUP_PROFIT})")).alias("profit"),
         )
     )
-    ids = (
-        HotIds.find(facts, "product_id")
-        .join(facts, products.select("product_id", *levels), "product_id")
-        .rollup(*levels)
-        .agg(level, F.count_distinct("order_id").alias("total_orders"), F.count_distinct("customer_id").alias("buyers"))
-        .select("rollup_level", *levels, "total_orders", "buyers")
-    )
-    return side_by_side(ids, sums, ["rollup_level", *levels])
+    return side_by_side(keys, *counts, sums)
 
 
 def top_products(performance: DataFrame, limit: int = 10) -> DataFrame:
@@ -49,7 +55,7 @@ def top_products(performance: DataFrame, limit: int = 10) -> DataFrame:
     leaders = sold.withColumn("sales_rank", F.row_number().over(by_sales)).where(F.col("sales_rank") <= limit)
     totals = sold.groupBy("category").agg(F.sum(exact("net_sales")).cast("double").alias("category_net"))
     share = "try_divide(net_sales, category_net) AS category_share"
-    return side_by_side(leaders, totals, ["category"]).selectExpr(
+    return side_by_side(["category"], leaders, totals).selectExpr(
         "product_id", "category", "sales_rank", "product_name", "net_sales", "profit", share
     )
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import date_literal
 from tillhouse.functions.money import exact, or_zero, reported
 from tillhouse.operators.joins import HotIds
 from tillhouse.operators.marts import ROW_PROFIT, customer_measures, customer_totals
@@ -42,13 +43,14 @@ def migration(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def monthly_history(
-    facts: DataFrame, customers: DataFrame, model: SegmentModel, first_month: date, last_month: date
+    facts: DataFrame, customers: DataFrame, model: SegmentModel, until: date, months: int = 12
 ) -> DataFrame:
-    """Each buyer's segment on the first day of every month in a range, from the orders dated before it.
+    """Each buyer's segment on the first day of each of the `months` up to `until`, from the orders before it.
 
     The facts are read once, into totals per customer and month, which are then accumulated.
     """
-    first, last = (f"DATE'{month.replace(day=1).isoformat()}'" for month in (first_month, last_month))
+    last = date_literal(until.replace(day=1))
+    first = f"add_months({last}, {1 - months})"
     counted = facts.where(f"order_date < {last} AND {first} <= {last}").selectExpr(
         "*", f"greatest(last_day(order_date) + 1, {first}) AS counts_from"
     )
@@ -58,13 +60,13 @@ def monthly_history(
         "first_order_date": F.min("first_order_date").over(so_far),
         "next_change": F.lead("counts_from").over(so_far),
     }
-    months = f"sequence(counts_from, coalesce(add_months(next_change, -1), {last}), INTERVAL 1 MONTH)"
+    as_of_dates = f"sequence(counts_from, coalesce(add_months(next_change, -1), {last}), INTERVAL 1 MONTH)"
     states = (
         customer_totals(counted, "counts_from")
         .withColumns(running)
         .join(customers.select("customer_id", "age"), "customer_id")
         .select("customer_id", "age", "counts_from", "next_change", *customer_measures())
-        .selectExpr("*", f"explode({months}) AS as_of_date")
+        .selectExpr("*", f"explode({as_of_dates}) AS as_of_date")
     )
     return assign_clusters(with_day_counts(states, "as_of_date"), model).select(
         *["as_of_date", "customer_id", "cluster_id"],

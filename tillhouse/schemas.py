@@ -14,11 +14,19 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Feed:
-    """A series of dated files. Rows read from it carry `columns` and the file's date as `file_date`."""
+    """A series of dated files. Rows read from it carry `columns` and the file's date as `file_date`.
+
+    The files of a log may have any name that ends in `.csv`, and need no column but the key.
+    """
 
     name: str
     key: str
     columns: Mapping[str, str]
+    is_log: bool = False
+
+    @property
+    def required(self) -> list[str]:
+        return [self.key] if self.is_log else list(self.columns)
 
     @property
     def attributes(self) -> list[str]:
@@ -71,6 +79,7 @@ EVENTS = Feed(
         "event_time": "timestamp_ntz",
         "referrer": "string",
     },
+    is_log=True,
 )
 
 FEEDS = (ORDERS, CUSTOMERS, PRODUCTS, EVENTS)

@@ -1,15 +1,31 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.location import Location, literal_glob
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder under `spark.checkpoint.dir`, removed when the application exits."""
-    return Location(spark, _shared_folder(spark)).temporary_folder("tillhouse")
+    """A new, empty folder under `spark.checkpoint.dir`, removed when its scope or the application ends."""
+    return (_scope.get() or _shared_folder(spark)).temporary_folder("tillhouse")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that this thread makes in the block, so that a long stream piles up none."""
+    with _shared_folder(spark).folder_for_block("tillhouse") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,11 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(table.path))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return configured
-    if context.master.partition("[")[0] != "local":
+        return Location(spark, configured)
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return Location(spark, context.getCheckpointDir())

@@ -1,70 +1,56 @@
-"""What a k-means task computes on one Arrow batch. Points are columns; centres are rows."""
+"""What a k-means task computes on one Arrow batch. Points and centres are the rows of matrices."""
 
 import numpy as np
 import pyarrow as pa
 
 # Added per cluster number, so that rounding cannot hand a tie to the higher one.
 _TIE_MARGIN = 1e-12
+# Distances are worked out in blocks of about this many, which fit a processor's cache.
+_BLOCK_DISTANCES = 65_536
 
 
 def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Split a batch into its first column, the rows' hashes, and the matrix of their coordinates."""
     hashes, *coordinates = (column.to_numpy() for column in batch.columns)
-    return hashes.view(np.uint64), np.stack(coordinates)
+    return hashes.view(np.uint64), np.column_stack(coordinates)
 
 
-def membership(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """A 0/1 matrix, clusters by points, that marks each point's nearest centre."""
+def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and its squared distance to it, which is exactly 0 on a centre."""
     offsets = np.square(centers).sum(axis=1) + _TIE_MARGIN * np.arange(len(centers))
-    remoteness = offsets[:, None] - (2 * centers) @ points
-    nearest = remoteness == remoteness.min(axis=0)
-    for cluster in range(1, len(centers)):
-        nearest[cluster] &= ~nearest[:cluster].any(axis=0)
-    return nearest.astype(np.float64)
+    doubled = 2 * centers.T
+    blocks = np.array_split(points, 1 + len(points) * len(centers) // _BLOCK_DISTANCES)
+    clusters = np.concatenate([(offsets - block @ doubled).argmin(axis=1) for block in blocks])
+    gaps = points - centers[clusters]
+    return clusters, np.einsum("pd,pd->p", gaps, gaps)
 
 
-def cluster_sums(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Per cluster, the number of its points and then the sums of their coordinates."""
-    members = membership(points, centers)
-    return np.column_stack([members.sum(axis=1), members @ points.T])
+def cluster_sums(points: np.ndarray, centers: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """One row per cluster: its size, its summed squared distance, and then the sums of its coordinates."""
+    clusters, distances = nearest(points, centers)
+    summands = (np.ones(len(points)), distances, *points.T)
+    return np.column_stack([np.bincount(clusters, values * weights, len(centers)) for values in summands])
 
 
-def cluster_costs(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Per cluster, the number of its points and their summed squared distance to its centre."""
-    members = membership(points, centers)
-    return np.column_stack([members.sum(axis=1), members @ np.square(points - centers.T @ members).sum(axis=0)])
+def cluster_means(sums: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Where `cluster_sums` move the centres. One without points stays where it is."""
+    sizes = sums[:, :1]
+    return np.where(sizes > 0, sums[:, 2:] / np.maximum(sizes, 1), centers)
 
 
 def overlaps(points: np.ndarray, centers: np.ndarray, other_centers: np.ndarray) -> np.ndarray:
     """How many points each cluster of one clustering shares with each cluster of another."""
-    return membership(points, centers) @ membership(points, other_centers).T
+    shared = np.zeros((len(centers), len(other_centers)))
+    np.add.at(shared, (nearest(points, centers)[0], nearest(points, other_centers)[0]), 1)
+    return shared
 
 
-def costs_with_each(points: np.ndarray, centers: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """For each candidate, the inertia if it were added to `centers`."""
-    present = _squared_gaps(points, centers).min(axis=0, initial=np.inf)
-    return np.minimum(_squared_gaps(points, candidates), present).sum(axis=1)
+def lottery_tickets(hashes: np.ndarray, points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Numbers whose maximum over any group of points falls on each in proportion to its weight.
 
-
-def weighted_draws(hashes: np.ndarray, points: np.ndarray, centers: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """Per salt, the highest ticket in the batch and then the coordinates of the point that holds it.
-
-    A ticket is a weight divided by an exponential variate, so the highest one over all batches is a draw
-    in proportion to the weights. The weight is the squared distance to the nearest centre, if there is one.
+    A ticket is the weight divided by an exponential variate (Efraimidis and Spirakis, 2006). The weight is
+    the squared distance to the nearest centre, or 1 if there is none yet.
     """
-    weights = _squared_gaps(points, centers).min(axis=0) if len(centers) else 1.0
-    tickets = weights / -np.log(_uniform(hashes + salts[:, None]))
-    return np.column_stack([tickets.max(axis=1), points[:, tickets.argmax(axis=1)].T])
-
-
-def _squared_gaps(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distances by subtraction, so that a point lying on a centre gets exactly 0."""
-    gaps = points - centers[:, :, None]
-    return np.einsum("cdp,cdp->cp", gaps, gaps)
-
-
-def _uniform(bits: np.ndarray) -> np.ndarray:
-    """Numbers strictly between 0 and 1, through the SplitMix64 mixer of Steele, Lea and Flood."""
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (((bits ^ (bits >> np.uint64(31))) >> np.uint64(12)) + 0.5) / 2.0**52
+    uniform = ((hashes >> np.uint64(12)) + 0.5) / 2.0**52
+    weights = nearest(points, centers)[1] if len(centers) else 1.0
+    return weights / -np.log(uniform)

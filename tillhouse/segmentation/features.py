@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.errors import TrainingDataError
+from tillhouse.functions.conditions import date_literal
 
 # The model's inputs, in the order of its coordinates.
 FEATURES = (
@@ -24,7 +25,7 @@ SCALED = tuple(f"z_{name}" for name in FEATURES)
 
 def customer_features(customers: DataFrame, as_of: date, lifetime: str = "activity") -> DataFrame:
     """The feature table from `customer_360`. See `with_day_counts` for `lifetime`."""
-    return with_day_counts(customers, f"DATE'{as_of.isoformat()}'", lifetime).select("customer_id", *FEATURES)
+    return with_day_counts(customers, date_literal(as_of), lifetime).select("customer_id", *FEATURES)
 
 
 def with_day_counts(customers: DataFrame, as_of: str, lifetime: str = "activity") -> DataFrame:

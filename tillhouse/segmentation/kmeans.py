@@ -1,8 +1,9 @@
 """K-means over all customers, with any number of starts sharing each pass over the data.
 
-MLlib fits one start at a time and cannot begin from given centres. Here a pass is one Spark job: every
-task sums its own rows for all unfinished starts, and Spark adds those sums up. Only centres and totals
-leave the executors. Random draws hang on each customer's id, so results don't depend on partitioning.
+MLlib fits one start at a time and cannot begin from given centres. Here a pass is one aggregation: every
+task sums its own rows for all unfinished starts, and Spark adds those sums up. Starts are seeded as in
+k-means|| (Bahmani et al., 2012), close enough to an optimum that a few passes finish them. Random draws
+hang on each customer's id, so results depend neither on partitioning nor on retried tasks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TrainingDataError
+from tillhouse.schemas import ddl
 from tillhouse.segmentation import batches
 from tillhouse.segmentation.features import SCALED, Scaler
 from tillhouse.session import cached
@@ -32,7 +34,9 @@ MAX_ITERATIONS = 300
 # A start has converged when the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-4
 
-_CANDIDATES_PER_CENTER = 3
+_DRAW_PASSES = 2
+_CANDIDATES_PER_PASS = 512
+_TRIES_PER_CENTER = 3
 _ROUNDING_NOISE = 1e-24
 
 
@@ -50,9 +54,7 @@ def scaled_points(features: DataFrame, scaler: Scaler) -> AbstractContextManager
     return cached(scaler.transform(features).selectExpr("xxhash64(customer_id) AS row_hash", *SCALED))
 
 
-def fit_starts(
-    points: DataFrame, clusters: int = CLUSTERS, starts: int = STARTS, seed: int = SEED
-) -> list[Clustering]:
+def fit_starts(points: DataFrame, clusters: int = CLUSTERS, starts: int = STARTS, seed: int = SEED) -> list[Clustering]:
     """The outcome of each random start."""
     fits = fit_counts(points, [clusters], starts, seed)
     if not fits:
@@ -64,11 +66,13 @@ def fit_counts(
     points: DataFrame, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = SEED
 ) -> dict[int, list[Clustering]]:
     """The outcome of each start for several numbers of clusters, less those above the distinct points."""
+    if min(starts, *cluster_counts) < 1:
+        raise ValueError("a fit needs at least one cluster and one start")
     random = np.random.default_rng(seed)
-    seeded = _add_centers(points, [np.empty((0, len(SCALED)))] * starts, max(cluster_counts), random)
-    feasible = [count for count in cluster_counts if count <= len(seeded[0])]
-    initial = [centers[:count] for count in feasible for centers in seeded]
-    fits = _measure(points, _iterate(points, initial, MAX_ITERATIONS, TOLERANCE, random))
+    candidates, weights = _weighted_candidates(points, max(cluster_counts), random)
+    feasible = [count for count in cluster_counts if count <= len(candidates)]
+    initial = [_choose_centers(candidates, weights, count, random) for count in feasible for _ in range(starts)]
+    fits = _iterate(points, initial, MAX_ITERATIONS, TOLERANCE, random)
     return {count: [fit for fit in fits if len(fit.centers) == count] for count in feasible}
 
 
@@ -79,17 +83,17 @@ def best_of(fits: Sequence[Clustering]) -> Clustering:
 
 def refine(points: DataFrame, centers: Sequence[Sequence[float]], iterations: int) -> Clustering:
     """Move given centres, keeping their numbers. A centre without points stays where it is."""
-    return _measure(points, _iterate(points, [np.array(centers)], iterations, _ROUNDING_NOISE))[0]
+    return _iterate(points, [np.array(centers)], iterations, _ROUNDING_NOISE)[0]
 
 
 def agreement(points: DataFrame, fits: Sequence[Clustering], standard: Clustering) -> list[float]:
     """Each fit's share of points grouped as in `standard`, under the most favourable renumbering."""
-    against = partial(batches.overlaps, other_centers=np.array(standard.centers))
-    tables = _totals(points, [partial(against, centers=np.array(fit.centers)) for fit in fits])
     clusters = range(len(standard.centers))
+    against = partial(batches.overlaps, other_centers=np.array(standard.centers))
+    tables = _sum_per_cluster(points, [np.array(fit.centers) for fit in fits], against, len(clusters))
     return [
         float(max(table[clusters, renumbered].sum() for renumbered in permutations(clusters)) / table.sum())
-        for table in (flat.reshape(len(clusters), -1) for flat in tables)
+        for table in tables
     ]
 
 
@@ -99,89 +103,99 @@ def _iterate(
     iterations: int,
     tolerance: float,
     random: np.random.Generator | None = None,
-) -> list[np.ndarray]:
-    """Lloyd's iteration. Given `random`, a centre that loses all its points is drawn anew."""
-    centers = list(initial)
-    moving = list(range(len(centers)))
-    for _ in range(iterations):
+) -> list[Clustering]:
+    """Lloyd's iteration from each set of centres. Given `random`, a centre without points is drawn anew."""
+    moving, fits = dict(enumerate(initial)), {}
+    for moves_made in range(iterations + 1):
         if not moving:
             break
-        totals = _totals(points, [partial(batches.cluster_sums, centers=centers[start]) for start in moving])
-        for start, flat in zip(list(moving), totals):
-            old = centers[start]
-            sizes, sums = np.hsplit(flat.reshape(len(old), -1), [1])
-            new = np.where(sizes > 0, sums / np.maximum(sizes, 1), old)
+        unfinished, moving = moving, {}
+        for (start, centers), sums in zip(unfinished.items(), _sum_per_cluster(points, list(unfinished.values()))):
+            sizes, inertia = sums[:, 0].astype(int), float(sums[:, 1].sum())
+            moved = batches.cluster_means(sums, centers)
             if random and not sizes.all():
-                (new,) = _add_centers(points, [new[sizes.ravel() > 0]], len(old), random)
-            centers[start] = new
-            if np.square(new - old).sum() <= tolerance:
-                moving.remove(start)
-    return centers
+                moved[sizes.argmin()] = random.choice(_draw(points, centers, random))
+            if moves_made < iterations and np.square(moved - centers).sum() > tolerance:
+                moving[start] = moved
+            else:
+                fits[start] = Clustering(tuple(map(tuple, centers.tolist())), tuple(sizes.tolist()), inertia)
+    return [fits[start] for start in sorted(fits)]
 
 
-def _measure(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[Clustering]:
-    totals = _totals(points, [partial(batches.cluster_costs, centers=centers) for centers in center_sets])
-    return [
-        Clustering(tuple(map(tuple, centers.tolist())), tuple(map(int, sizes)), float(costs.sum()))
-        for centers, (sizes, costs) in zip(center_sets, (flat.reshape(-1, 2).T for flat in totals))
-    ]
+def _weighted_candidates(points: DataFrame, needed: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Cut all points into about a thousand cells, and return each cell's mean and size.
 
-
-def _add_centers(
-    points: DataFrame, center_sets: list[np.ndarray], size: int, random: np.random.Generator
-) -> list[np.ndarray]:
-    """Grow equally large sets of centres to `size`, or until every distinct point is a centre.
-
-    This is greedy k-means++ (Arthur and Vassilvitskii, 2007): draw a few candidates in proportion to their
-    squared distance from the centres so far, and keep the one that lowers the inertia most.
+    There are fewer than `needed` cells only if there are no more distinct points.
     """
-    while len(center_sets[0]) < size:
-        first = len(center_sets[0]) == 0
-        drawn = _draw(points, center_sets, 1 if first else _CANDIDATES_PER_CENTER, random)
-        if drawn is None:
+    drawn, passes = np.empty((0, len(SCALED))), 0
+    while passes < _DRAW_PASSES or len(drawn) < needed:
+        further = _draw(points, drawn, random)
+        if not len(further):
+            break
+        drawn, passes = np.vstack([drawn, further]), passes + 1
+    (sums,) = _sum_per_cluster(points, [drawn])
+    sizes = sums[:, 0]
+    return batches.cluster_means(sums, drawn)[sizes > 0], sizes[sizes > 0]
+
+
+def _choose_centers(candidates: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """One start: greedy k-means++ (Arthur and Vassilvitskii, 2007) over the candidates, then settled on them."""
+
+    def sums(centers: np.ndarray) -> np.ndarray:
+        return batches.cluster_sums(candidates, centers, weights)
+
+    centers = random.choice(candidates, 1, p=weights / weights.sum())
+    while len(centers) < count:
+        chances = weights * batches.nearest(candidates, centers)[1]
+        tries = random.choice(candidates, _TRIES_PER_CENTER, p=chances / chances.sum())
+        centers = min((np.vstack([centers, new]) for new in tries), key=lambda grown: sums(grown)[:, 1].sum())
+    for _ in range(MAX_ITERATIONS):
+        previous, centers = centers, batches.cluster_means(sums(centers), centers)
+        if np.array_equal(previous, centers):
             break
-        pairs = list(zip(center_sets, drawn))
-        trials = [partial(batches.costs_with_each, centers=old, candidates=new) for old, new in pairs]
-        winners = [0] * len(pairs) if first else [costs.argmin() for costs in _totals(points, trials)]
-        center_sets = [np.vstack([old, new[winner]]) for (old, new), winner in zip(pairs, winners)]
-    return center_sets
+    return centers
 
 
-def _draw(
-    points: DataFrame, center_sets: Sequence[np.ndarray], count: int, random: np.random.Generator
-) -> np.ndarray | None:
-    """`count` weighted draws for each set of centres, or None if no point lies off the centres."""
-    salts = random.integers(2**64, size=(len(center_sets), count), dtype=np.uint64)
+def _draw(points: DataFrame, centers: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """One pass: distinct points off the `centers`, the winners of as many lotteries as there are candidates."""
 
-    def best_tickets(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.zeros((salts.size, 1 + center_sets[0].shape[1]))
+    def hold_lotteries(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, holders = np.zeros(_CANDIDATES_PER_PASS), np.zeros((_CANDIDATES_PER_PASS, centers.shape[1]))
         for hashes, coordinates in map(batches.unpack, partition):
-            drawn = np.vstack([batches.weighted_draws(hashes, coordinates, *s) for s in zip(center_sets, salts)])
-            best = np.where(drawn[:, :1] > best[:, :1], drawn, best)
-        yield pa.record_batch({"draw": np.arange(len(best)), "ticket": best[:, 0], "point": list(best[:, 1:])})
-
-    tickets = points.mapInArrow(best_tickets, "draw bigint, ticket double, point array<double>")
-    winners = sorted(tickets.where("ticket > 0").groupBy("draw").agg(F.max_by("point", "ticket")).collect())
-    return np.array([point for _, point in winners]).reshape(*salts.shape, -1) if winners else None
+            lotteries, tickets = hashes % _CANDIDATES_PER_PASS, batches.lottery_tickets(hashes, coordinates, centers)
+            np.maximum.at(best, lotteries, tickets)
+            leading = tickets == best[lotteries]
+            holders[lotteries[leading]] = coordinates[leading]
+        yield pa.record_batch({"lottery": np.arange(len(best)), "ticket": best, "point": list(holders)})
+
+    winners = (
+        points.selectExpr(f"xxhash64(row_hash, {random.integers(2**62)}L)", *SCALED)
+        .mapInArrow(hold_lotteries, "lottery bigint, ticket double, point array<double>")
+        .where("ticket > 0")
+        .groupBy("lottery")
+        .agg(F.max_by("point", "ticket"))
+    )
+    return np.array(sorted({tuple(point) for _, point in winners.collect()}))
 
 
-def _totals(points: DataFrame, measures: Sequence[Callable[[np.ndarray], np.ndarray]]) -> list[np.ndarray]:
-    """One pass: the flattened sum of each measure over all batches of `points`."""
-    if not measures:
-        return []
+def _sum_per_cluster(
+    points: DataFrame,
+    center_sets: Sequence[np.ndarray],
+    measure: Callable[[np.ndarray, np.ndarray], np.ndarray] = batches.cluster_sums,
+    width: int = 2 + len(SCALED),
+) -> list[np.ndarray]:
+    """One pass: for each set of centres, the sum of a `measure` that gives `width` numbers per cluster."""
+    ends = np.cumsum([len(centers) for centers in center_sets])
+    columns = {f"sum_{position}": "double" for position in range(width)}
 
-    def partial_sums(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
+    def sum_partition(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((ends[-1], width))
         for _, coordinates in map(batches.unpack, partition):
-            for number, measure in enumerate(measures):
-                sums[number] = sums.get(number, 0) + measure(coordinates).ravel()
-        if sums:
-            yield pa.record_batch({"measure": list(sums), "sums": list(sums.values())})
-
-    cells = points.mapInArrow(partial_sums, "measure bigint, sums array<double>").selectExpr(
-        "measure", "posexplode(sums) AS (cell, value)"
-    )
-    totals = [[] for _ in measures]
-    for measure, _, value in sorted(cells.groupBy("measure", "cell").sum("value").collect()):
-        totals[measure].append(value)
-    return [np.array(values) for values in totals]
+            sums += np.vstack([measure(coordinates, centers) for centers in center_sets])
+        yield pa.record_batch({"center": np.arange(len(sums)), **dict(zip(columns, sums.T))})
+
+    partial_sums = points.mapInArrow(sum_partition, ddl({"center": "bigint", **columns}))
+    totals = np.zeros((ends[-1], width))
+    for center, *values in partial_sums.groupBy("center").sum(*columns).collect():
+        totals[center] = values
+    return np.split(totals, ends[:-1])

@@ -18,6 +18,8 @@ STARTUP_SETTINGS = {
     # Streams and cached plans clone the session; with isolation, each clone compiles the same code again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # An unattended job serves no web page; its event log tells the same afterwards.
+    "spark.ui.enabled": "false",
 }
 
 SQL_DEFAULTS = {
@@ -41,7 +43,7 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once. A failure is raised only after all of them have ended."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

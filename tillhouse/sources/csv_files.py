@@ -5,17 +5,17 @@ Wherever a file is expected, a folder of part files with one header will do.
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.errors import MissingColumnsError
 from tillhouse.functions.parsing import parse_as
 from tillhouse.location import Location, literal_glob
-from tillhouse.schemas import ddl
+from tillhouse.schemas import Feed, ddl
 from tillhouse.session import small_frame
 
 # Quotes are doubled as in RFC 4180, outer spaces are data, and timestamps keep their microseconds.
@@ -31,10 +31,8 @@ CSV_OPTIONS = {
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
-def read_csv(
-    spark: SparkSession, files: Iterable[Location], columns: Mapping[str, str], multiline: bool | None = None
-) -> DataFrame:
-    """Read `columns` by name, and each row's `file_path`.
+def read_csv(spark: SparkSession, files: Iterable[Location], feed: Feed, multiline: bool | None = None) -> DataFrame:
+    """Read a feed's columns by name, and each row's `file_path`.
 
     Files may order their columns differently and carry others. A field that is empty or not of its
     declared type is null. `multiline` says whether fields may hold line breaks; None finds out.
@@ -42,22 +40,18 @@ def read_csv(
     layouts = defaultdict(list)
     for file in files:
         if header := read_header(file):
-            require_columns(header, columns, file)
+            require_columns(header, feed, file)
             layouts[header].append(file)
     if not layouts:
-        return small_frame(spark, [], ddl({**columns, "file_path": "string"}))
+        return small_frame(spark, [], ddl({**feed.columns, "file_path": "string"}))
     scans = (
-        _reader(spark, alike, multiline)
-        .csv(_globs(alike), text_schema(header))
-        .select(*typed_columns(columns), "_metadata.file_path")
+        typed_rows(_reader(spark, alike, multiline).csv(_globs(alike), text_schema(header)), feed)
         for header, alike in layouts.items()
     )
     return reduce(DataFrame.unionByName, scans)
 
 
-def read_inferred_csv(
-    spark: SparkSession, files: Sequence[Location], multiline: bool | None = None
-) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, files: Sequence[Location], multiline: bool | None = None) -> DataFrame:
     """Read files that share a header, taking types from the values. This costs an extra pass over them."""
     return _reader(spark, files, multiline).csv(_globs(files), inferSchema=True)
 
@@ -69,9 +63,9 @@ def read_header(file: Location) -> tuple[str, ...]:
     return tuple(next(csv.reader([line])))
 
 
-def require_columns(header: Sequence[str], needed: Iterable[str], file: Location) -> None:
+def require_columns(header: Sequence[str], feed: Feed, file: Location) -> None:
     present = {name.lower() for name in header}
-    if missing := [name for name in needed if name.lower() not in present]:
+    if missing := [name for name in feed.required if name not in present]:
         raise MissingColumnsError(f"{file} lacks the columns {', '.join(missing)}")
 
 
@@ -79,8 +73,14 @@ def text_schema(header: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in header])
 
 
-def typed_columns(columns: Mapping[str, str]) -> list[Column]:
-    return [parse_as(F.col(name), sql_type).alias(name) for name, sql_type in columns.items()]
+def typed_rows(scan: DataFrame, feed: Feed) -> DataFrame:
+    """A scan of text as the feed's declared columns, null where the files lack one, and `file_path`."""
+    present = {name.lower() for name in scan.columns}
+    columns = (
+        (parse_as(F.col(name), sql_type) if name in present else F.lit(None).cast(sql_type)).alias(name)
+        for name, sql_type in feed.columns.items()
+    )
+    return scan.select(*columns, "_metadata.file_path")
 
 
 def has_quoted_line_breaks(spark: SparkSession, files: Sequence[Location]) -> bool:

@@ -31,7 +31,10 @@ class DatedTable:
         writer = self._writer(by_date.hint("rebalance", "process_date"))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("process_date").save(self.root.path)
         for day in empty_days:
-            self._writer(small_frame(self.root.spark, [], ddl(self.columns))).save(self.folder(day).path)
+            self.store_empty(day)
+
+    def store_empty(self, day: date) -> None:
+        self._writer(small_frame(self.root.spark, [], ddl(self.columns))).save(self.folder(day).path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows of some dates, or of all."""

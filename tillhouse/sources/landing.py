@@ -1,15 +1,15 @@
 """The folder in which the shop's feeds arrive as `<feed>/<feed>_YYYY-MM-DD.csv`."""
 
-import re
 from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.location import Location, literal_glob
+from tillhouse.functions.conditions import date_literal
+from tillhouse.location import Location, is_hidden, literal_glob
 from tillhouse.operators.snapshots import Snapshot, require_snapshot
 from tillhouse.schemas import Feed
 from tillhouse.sources import csv_files
@@ -38,33 +38,42 @@ class Landing:
         """The dates delivered so far, oldest first. Other names and other subfolders are ignored."""
         delivered = []
         for name in (self.root / feed.name).names():
-            if named := re.fullmatch(_file_name_pattern(feed), name):
+            if fnmatchcase(name, _dated_name_glob(feed)):
                 with suppress(ValueError):
-                    delivered.append(date.fromisoformat(named[1]))
+                    delivered.append(date.fromisoformat(name.removeprefix(f"{feed.name}_").removesuffix(".csv")))
         return delivered
 
-    def require_dates(self, feed: Feed) -> list[date]:
-        if not (delivered := self.dates(feed)):
+    def files(self, feed: Feed) -> list[Location]:
+        """The deliveries so far, in the order of their names."""
+        if not feed.is_log:
+            return [self.file(feed, day) for day in self.dates(feed)]
+        folder = self.root / feed.name
+        return [folder / name for name in folder.names() if name.endswith(".csv") and not is_hidden(name)]
+
+    def require_files(self, feed: Feed) -> list[Location]:
+        if not (delivered := self.files(feed)):
             raise FileNotFoundError(f"no {feed.name} file in {self.root / feed.name}")
         return delivered
 
-    def read(self, feed: Feed, days: Iterable[date]) -> DataFrame:
+    def read_files(self, feed: Feed, files: Iterable[Location]) -> DataFrame:
         """The rows of the given deliveries, in one scan."""
-        files = [self.file(feed, day) for day in days]
-        return _dated(csv_files.read_csv(self.root.spark, files, feed.columns, self.multiline), feed)
+        return _dated(csv_files.read_csv(self.root.spark, files, feed, self.multiline), feed)
+
+    def read(self, feed: Feed, days: Iterable[date]) -> DataFrame:
+        return self.read_files(feed, (self.file(feed, day) for day in days))
 
     def read_all(self, feed: Feed) -> DataFrame:
         """Every delivery of a feed, of which there must be at least one."""
-        return self.read(feed, self.require_dates(feed))
+        return self.read_files(feed, self.require_files(feed))
 
     def read_day(self, feed: Feed, day: date) -> DataFrame:
         """Exactly that day's delivery. One that is missing, or truncated to nothing, is an error."""
         file = self.file(feed, day)
         if not file.exists():
             raise FileNotFoundError(f"{file} has not been delivered")
-        csv_files.require_columns(csv_files.read_header(file), feed.columns, file)
-        rows = csv_files.read_csv(self.root.spark, [file], feed.columns, self.multiline)
-        return rows.selectExpr(*feed.columns, f"DATE'{day.isoformat()}' AS file_date")
+        csv_files.require_columns(csv_files.read_header(file), feed, file)
+        rows = csv_files.read_csv(self.root.spark, [file], feed, self.multiline)
+        return rows.selectExpr(*feed.columns, f"{date_literal(day)} AS file_date")
 
     def snapshot(self, feed: Feed, as_of: date) -> Snapshot:
         """The newest delivery dated on or before `as_of`."""
@@ -73,27 +82,26 @@ class Landing:
 
     def read_inferred(self, feed: Feed) -> DataFrame:
         """All columns of all deliveries, typed from their values instead of the feed's declaration."""
-        files = [self.file(feed, day) for day in self.require_dates(feed)]
-        return csv_files.read_inferred_csv(self.root.spark, files, self.multiline)
+        return csv_files.read_inferred_csv(self.root.spark, self.require_files(feed), self.multiline)
 
     def stream(self, feed: Feed) -> DataFrame:
         """Present and future deliveries as a stream in which no delivery spans two micro-batches.
 
         Types are the declared ones. Columns are expected in the order of the newest delivery, or in the
         declared order before the first. A file with another header stops the stream rather than being misread.
+        The rows of a log come without a `file_date`.
         """
-        headers = (csv_files.read_header(self.file(feed, day)) for day in reversed(self.dates(feed)))
-        header = next(filter(None, headers), tuple(feed.columns))
+        header = next(filter(None, map(csv_files.read_header, reversed(self.files(feed)))), tuple(feed.columns))
         folder = self.root / feed.name
-        csv_files.require_columns(header, feed.columns, folder)
-        rows = (
+        csv_files.require_columns(header, feed, folder)
+        text = (
             self.root.spark.readStream.schema(csv_files.text_schema(header))
             .options(**csv_files.CSV_OPTIONS, multiLine=self.multiline is not False, enforceSchema=False)
             .option("maxFileAge", _OLDEST_FILE)
-            .csv(f"{literal_glob(folder.path)}/{feed.name}_[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv")
-            .select(*csv_files.typed_columns(feed.columns), "_metadata.file_path")
+            .csv(f"{literal_glob(folder.path)}/{'[!_.]*.csv' if feed.is_log else _dated_name_glob(feed)}")
         )
-        return _dated(rows, feed).where("file_date IS NOT NULL")
+        rows = csv_files.typed_rows(text, feed)
+        return rows.drop("file_path") if feed.is_log else _dated(rows, feed).where("file_date IS NOT NULL")
 
     def prepare(self, feed: Feed, rows: DataFrame) -> dict[date, Location]:
         """Write one delivery per `file_date`, in parallel parts, where no reader sees them yet."""
@@ -116,10 +124,11 @@ class Landing:
             self.release(feed, day, draft)
 
 
-def _file_name_pattern(feed: Feed) -> str:
-    return rf"{re.escape(feed.name)}_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv"
+def _dated_name_glob(feed: Feed) -> str:
+    return f"{feed.name}_[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv"
 
 
 def _dated(rows: DataFrame, feed: Feed) -> DataFrame:
-    day = F.regexp_extract("file_path", f"/{_file_name_pattern(feed)}(?:/[^/]*)?$", 1).try_cast("date")
-    return rows.withColumn("file_date", day).drop("file_path")
+    """Swap `file_path` for the date in the delivery's name. This runs for every row, so it uses no pattern."""
+    day = f"try_cast(left(substring_index(file_path, '/{feed.name}/{feed.name}_', -1), 10) AS date)"
+    return rows.selectExpr(*feed.columns, f"{day} AS file_date")

@@ -8,7 +8,7 @@ A table has one writer at a time, and nothing is ever deleted from it here; see
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -70,6 +70,10 @@ class Table:
         version = version or self.require()
         return self._scan(version.paths, version.columns)
 
+    def read_or_empty(self, columns: Mapping[str, str]) -> DataFrame:
+        """The current rows, or none with the given columns if nothing has been stored yet."""
+        return self.read(self.current() or Version(0, dict(columns), []))
+
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         before = self._current_or_empty(rows)
         return self._commit(Version(before.number + 1, dict(rows.dtypes), [self._write(rows)], notes))
@@ -86,7 +90,7 @@ class Table:
         """
         if not files.exists():
             raise FileNotFoundError(f"{files} does not exist")
-        if any("=" in name for name in files.names() if name != files.name):
+        if files.is_partitioned():
             raise ValueError(f"{files} is partitioned, so its files lack columns; store it with `replace` instead")
         return self._commit(Version(1, columns, [files.absolute]))
 

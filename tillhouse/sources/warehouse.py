@@ -46,10 +46,19 @@ class Warehouse:
     def dimension(self, feed: Feed) -> Table:
         return {CUSTOMERS.name: self.dim_customer, PRODUCTS.name: self.dim_product}[feed.name]
 
+    def tables(self) -> dict[str, Table]:
+        """All tables, written yet or not, by the names of their folders."""
+        return {table.root.name: table for table in vars(self).values() if isinstance(table, Table)}
+
+    def table(self, name: str) -> Table:
+        tables = self.tables()
+        if name not in tables:
+            raise ValueError(f"there is no table {name}; choose from {', '.join(tables)}")
+        return tables[name]
+
     def stored_tables(self) -> dict[str, Table]:
-        """The tables written so far, by the names of their folders."""
-        tables = (table for table in vars(self).values() if isinstance(table, Table) and table.current())
-        return {table.root.name: table for table in tables}
+        """The tables written so far."""
+        return {name: table for name, table in self.tables().items() if table.current()}
 
     def create_views(self) -> None:
         """Make the present state of every stored table available to `spark.sql` under its name."""
