@@ -10,19 +10,7 @@ from tillhouse.cli import named_queries
 from tillhouse.queries import sql
 
 QUERIES = named_queries()
-CAUGHT_UP = {"facts": "orders_backfill", "as_of": "2026-03-15"}
-
-# Queries that must give what another one defines. The rest have a file of their own name.
-EQUIVALENTS = {
-    "daily_warehouse_run": sql.statement("customer_segments", facts="fact_orders_merge"),
-    "product_performance_incremental_refresh": sql.statement("product_performance", **CAUGHT_UP),
-    "stream_orders_upsert": sql.statement("orders_backfill"),
-    "stream_order_quality": sql.statement("order_file_quality"),
-    "stream_daily_sales": sql.statement("daily_sales", **CAUGHT_UP),
-    "stream_customer_segments": sql.statement("customer_segments", **CAUGHT_UP),
-    "stream_dim_product_refresh": sql.statement("newest_products"),
-}
-STATEMENTS = {name: sql.statement(name) for name in QUERIES if (files(sql) / f"{name}.sql").is_file()} | EQUIVALENTS
+STATEMENTS = {name: sql.statement(name) for name in QUERIES if (files(sql) / f"{name}.sql").is_file()}
 
 # Queries that no statement can pin down, by the module that tests them.
 TESTED_OTHERWISE = {

@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same_table, fact, facts_frame, physical_plan, session_settings
+from tests.support import assert_rows, assert_same_table, august, fact, facts_frame, physical_plan, session_settings
 from tillhouse.operators import joins, marts
 from tillhouse.operators.aggregates import distinct_counts, id_sets
 from tillhouse.operators.joins import BROADCAST_KEYS, HotIds, near_ids, sized_keys
@@ -19,6 +19,7 @@ from tillhouse.schemas import FACT_KEY
 from tillhouse.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.segmentation.scoring import score
 from tillhouse.session import small_frame
+from tillhouse.sources import dated
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,8 +71,8 @@ def test_thinning_keeps_every_wanted_row_with_a_bitmap_of_bounded_size(spark, mo
     assert bitmaps[0].count() <= blocks + 1
     if len(wanted) <= blocks:
         assert set(kept) == set(wanted)
-    elif not outliers:
-        assert len(kept) < 1000
+    else:
+        assert len([number for number in kept if -2000 <= number < 2000]) < 1000
 
 
 def test_nothing_is_near_no_ids(spark):
@@ -101,9 +102,10 @@ def test_keys_are_broadcast_only_up_to_a_counted_size(spark):
     assert "SortMergeJoin" in physical_plan(ids.join(sized_keys(ids, BROADCAST_KEYS + 1), "id", "anti"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_hot_id_is_spread_over_the_tasks_of_a_join(spark, how):
-    orders = spark.range(30_000).selectExpr("id AS order_id", "IF(id % 3 = 0, 7, nullif(id % 500, 1)) AS customer_id")
+@pytest.mark.parametrize(("how", "hot"), [("inner", "7"), ("left", "7"), ("left", "NULL")])
+def test_a_hot_id_is_spread_over_the_tasks_of_a_join(spark, how, hot):
+    buyer = f"IF(id % 3 = 0, {hot}, nullif(id % 500, 1)) AS customer_id"
+    orders = spark.range(30_000).selectExpr("id AS order_id", buyer)
     customers = spark.range(400).selectExpr("id AS customer_id", "id * 2 AS age")
     with session_settings(spark, AS_ON_A_CLUSTER):
         joined = HotIds.find(orders, "customer_id").join(orders, customers, "customer_id", how)
@@ -112,6 +114,18 @@ def test_a_hot_id_is_spread_over_the_tasks_of_a_join(spark, how):
         assert_same_table(joined, orders.join(customers, "customer_id", how))
 
 
+def test_a_large_date_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(dated, "ROWS_PER_SLICE", 20)
+    orders = facts_frame(spark, [fact(number, 1, day=1 if number < 200 else 2) for number in range(210)])
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        sizes = {august(1): 200, august(2): 10}
+        warehouse.staging.replace_dates(orders.selectExpr("*", "order_date AS file_date"), sizes)
+    files = warehouse.staging.read().groupBy("file_date", F.input_file_name()).count().collect()
+    assert max(row["count"] for row in files) < 100
+    assert [row["count"] for row in files if row.file_date == august(2)] == [10]
+    assert sum(row["count"] for row in files) == 210
+
+
 def test_a_merge_survives_tasks_that_fail_halfway(spark, warehouse):
     def fail_the_first_attempt(batches):
         yield from batches

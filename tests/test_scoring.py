@@ -64,6 +64,11 @@ def test_a_stored_model_comes_back_whole_and_the_newest_wins(spark, tmp_path):
         save_model(spark, SPEND_MODEL, "")
 
 
+def test_a_model_fitted_elsewhere_can_be_stored_from_its_arrays(spark, tmp_path):
+    save_model(spark, SegmentModel(Scaler(np.zeros(7), np.ones(7)), np.array(SPEND_MODEL.centers)), str(tmp_path))
+    assert load_model(spark, str(tmp_path)) == SPEND_MODEL
+
+
 @pytest.mark.parametrize(
     ("column", "damaged"),
     [

@@ -1,13 +1,16 @@
 """Stored tables, and merging rows into them."""
 
+import shutil
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tillhouse.errors import ConcurrentWriteError, MergeKeyError
+from tillhouse.errors import ConcurrentWriteError, MergeKeyError, UsageError
 from tillhouse.location import Location
 from tillhouse.operators import joins
 from tillhouse.operators.upsert import upsert
@@ -42,6 +45,24 @@ def test_a_merge_overwrites_matches_and_inserts_the_rest(table, rows, monkeypatc
     assert_rows(upsert(rows(STORED), rows(SOURCE), KEYS), MERGED)
 
 
+def test_files_are_rewritten_in_batches_whose_keys_fit_a_broadcast(table, rows, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 2)
+    for first in (0, 10, 20, 30):
+        table.append(rows([(number, 1, "old") for number in range(first, first + 10)]))
+    corrected = {0, 10, 20, 30, 31, 32}
+    merge = table.merge(rows([(number, 1, "new") for number in corrected]))
+    assert len(set(merge.paths) - set(merge.incoming)) == 3
+    assert_rows(table.read(), [(number, 1, "new" if number in corrected else "old") for number in range(40)])
+
+
+@given(st.lists(st.integers(1, 2 * joins.BROADCAST_KEYS), max_size=40))
+def test_every_file_is_in_one_batch_and_only_the_last_may_exceed_a_broadcast(counts):
+    keys_per_file = {f"part-{number}": count for number, count in enumerate(counts)}
+    batches = joins.broadcast_batches(keys_per_file)
+    assert sorted(item for batch in batches for item in batch.items()) == sorted(keys_per_file.items())
+    assert all(sum(batch.values()) <= joins.BROADCAST_KEYS for batch in batches[:-1])
+
+
 def test_merging_the_same_rows_again_or_none_changes_nothing(table, rows):
     for source in (STORED, SOURCE, SOURCE, []):
         table.merge(rows(source))
@@ -110,6 +131,24 @@ def test_changes_add_up_over_merges_but_not_over_a_replacement(table, rows):
 def test_unused_folders_are_those_that_no_kept_version_reads(table, rows):
     first = table.replace(rows(STORED))
     table.replace(rows(SOURCE))
-    assert [folder.name for folder in table.unused_folders()] == first.paths
-    assert table.unused_folders(keep_versions=2) == []
+    assert [folder.name for folder in table.unused_paths()] == first.paths
+    assert table.unused_paths(keep_versions=2) == []
     assert Path((table.root / first.paths[0]).path).exists()
+    with pytest.raises(UsageError):
+        table.unused_paths(keep_versions=0)
+
+
+def test_a_table_is_whole_without_its_unused_data_but_its_old_changes_are_gone(spark, table, rows, tmp_path):
+    table.replace(rows(STORED).repartitionByRange(3, "id"))
+    table.merge(rows([(2, 1, "b2")]))
+    newest = table.merge(rows(SOURCE))
+    unused = {Path(stale.path) for stale in table.unused_paths()}
+    assert len([path for path in unused if path.is_file()]) == 1
+
+    def left_out(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if Path(folder, name) in unused]
+
+    tidy = Table(Location(spark, str(shutil.copytree(table.root.path, tmp_path / "tidy", ignore=left_out))), KEYS)
+    assert_rows(tidy.read(), MERGED)
+    assert tidy.changes(2, newest).count() == 4
+    assert tidy.changes(1, newest) is None

@@ -5,6 +5,8 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from tests.support import features_frame, run_sql
 from tillhouse.errors import TrainingDataError
@@ -12,8 +14,9 @@ from tillhouse.plans.segments import run_training
 from tillhouse.queries import segments
 from tillhouse.queries.sql import statement
 from tillhouse.segmentation import diagnostics, kmeans
-from tillhouse.segmentation.features import FEATURES, Scaler
+from tillhouse.segmentation.features import FEATURES, SCALED, Scaler
 from tillhouse.segmentation.model import load_model
+from tillhouse.session import cached
 
 
 def distances(points: np.ndarray, centers) -> np.ndarray:
@@ -114,6 +117,13 @@ def test_training_on_the_archive(spark, sample_archive, points):
     assert_good_clustering(points, [row.cluster_id for row in rows], sum(row.squared_distance for row in rows))
 
 
+def test_training_is_as_good_as_ten_starts_of_mllib(spark, sample_archive):
+    scaled = segments.features_standardized(spark, sample_archive)
+    with cached(VectorAssembler(inputCols=SCALED, outputCol="features").transform(scaled)) as vectors:
+        mllib = min(KMeans(k=3, seed=seed, maxIter=300).fit(vectors).summary.trainingCost for seed in range(10))
+    assert segments.segment_training_report(spark, sample_archive).first().inertia <= 1.01 * mllib
+
+
 def test_the_training_report_accounts_for_every_customer(spark, sample_archive, points):
     rows = segments.segment_training_report(spark, sample_archive).orderBy("mean_total_spend").collect()
     assert [row.customer_segment.split()[0] for row in rows] == ["Emerging", "Regular", "High-Value"]

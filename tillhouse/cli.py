@@ -18,12 +18,11 @@ from tillhouse.plans.exchange import adopt_facts, import_facts, publish_tables
 from tillhouse.plans.load import run_load
 from tillhouse.plans.marts import rebuild_marts, refresh_daily_sales, refresh_marts
 from tillhouse.plans.merge import run_backfill
-from tillhouse.plans.segments import run_refinement, run_scoring, run_training
+from tillhouse.plans.segments import run_refinement, run_scoring, run_training, write_features
 from tillhouse.queries import facts, loading, quality, sales, segments, streams
 from tillhouse.reports import live
 from tillhouse.schemas import CUSTOMERS, PRODUCTS
 from tillhouse.segmentation import kmeans
-from tillhouse.segmentation.features import customer_features
 from tillhouse.segmentation.model import load_model
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
@@ -64,20 +63,27 @@ def load(warehouse: Warehouse, options: Options) -> Any:
 def daily(warehouse: Warehouse, options: Options) -> Any:
     """Load, merge, rebuild the marts and publish segments for the day before the logical date."""
     return run_daily(
-        warehouse, options.logical_date, options.model, run_id=options.run_id, incremental=options.incremental
+        warehouse,
+        options.logical_date,
+        options.model,
+        run_id=options.run_id,
+        incremental=options.incremental,
+        strict=options.strict,
+        known_ids_only=options.known_ids_only,
+        lifetime=options.lifetime,
     )
 
 
 def backfill(warehouse: Warehouse, options: Options) -> Any:
     """Load and merge the orders files of a range of process dates."""
-    report = asdict(run_backfill(warehouse, options.first, options.last))
-    return report | {"orders": {day.isoformat(): counts for day, counts in report["orders"].items()}}
+    outcome = asdict(run_backfill(warehouse, options.first, options.last))
+    return outcome | {"orders": {day.isoformat(): counts for day, counts in outcome["orders"].items()}}
 
 
 def marts(warehouse: Warehouse, options: Options) -> Any:
     """Bring the three marts and the feature table in line with the stored facts and dimensions."""
     (refresh_marts if options.incremental else rebuild_marts)(warehouse)
-    warehouse.features.replace(customer_features(warehouse.customer_360.read(), options.as_of))
+    write_features(warehouse, options.as_of, options.lifetime)
     return {"fact_version": warehouse.customer_360.note("fact_version")}
 
 
@@ -103,7 +109,7 @@ def stream(warehouse: Warehouse, options: Options) -> Any:
     refreshes = [refresh_daily_sales]
     if options.model:
         model = load_model(warehouse.spark, options.model)
-        refreshes.append(partial(refresh_segments, model=model, as_of=options.as_of))
+        refreshes.append(partial(refresh_segments, model=model, as_of=options.as_of, lifetime=options.lifetime))
     start = {
         "orders": partial(merge_arriving_orders, then=refreshes),
         "quality": watch_order_quality,
@@ -138,9 +144,9 @@ def query(warehouse: Warehouse, options: Options) -> Any:
 
 
 def unused(warehouse: Warehouse, options: Options) -> Any:
-    """List the data folders that only older table versions need. Nothing is deleted."""
+    """List the files and folders that only older table versions need. Nothing is deleted."""
     tables = warehouse.stored_tables().values()
-    return [folder.path for table in tables for folder in table.unused_folders(options.keep_versions)]
+    return [stale.path for table in tables for stale in table.unused_paths(options.keep_versions)]
 
 
 def _hand_over(rows: DataFrame, output: str | None) -> Any:
@@ -187,20 +193,29 @@ def _add_loading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     source.add_argument("--table", metavar="NAME", help="a table in the session's catalog")
 
     load_flags = command(load, dates=["--process-date"], reads_csv=True)
-    load_flags.add_argument("--strict", action="store_true", help="quarantine missing ids and surplus copies too")
-    load_flags.add_argument("--known-ids-only", action="store_true", help="reject unknown customers and products")
     daily_flags = command(daily, dates=["--logical-date"], folders=["--model"], reads_csv=True)
     daily_flags.add_argument("--run-id", help="a restart with the same id skips the finished stages")
     command(backfill, dates=["--first", "--last"], reads_csv=True)
-    for flags in (daily_flags, command(marts, dates=["--as-of"])):
-        flags.add_argument("--incremental", action="store_true", help="adjust the marts instead of rebuilding them")
-
+    marts_flags = command(marts, dates=["--as-of"])
     stream_flags = command(stream, reads_csv=True)
     stream_flags.add_argument("job", choices=["orders", "quality", "events", "customers", "products"])
     stream_flags.add_argument("--every", metavar="INTERVAL", help="keep watching, for example '1 minute'")
     stream_flags.add_argument("--model", metavar="FOLDER", help="with 'orders': keep the segments current too")
     stream_flags.add_argument("--as-of", help="the day that recency counts to (default: today)", **_DATE)
 
+    for flags in (load_flags, daily_flags):
+        flags.add_argument("--strict", action="store_true", help="quarantine missing ids and surplus copies too")
+        flags.add_argument("--known-ids-only", action="store_true", help="reject unknown customers and products")
+    for flags in (daily_flags, marts_flags):
+        flags.add_argument("--incremental", action="store_true", help="adjust the marts instead of rebuilding them")
+    for flags in (daily_flags, marts_flags, stream_flags):
+        flags.add_argument(
+            "--lifetime",
+            choices=["activity", "tenure"],
+            default="activity",
+            help="count a customer's lifetime between their orders (default) or since signup, as the model expects",
+        )
+
 
 def _add_model_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     train_flags = command(train, folders=["--model"])
@@ -238,6 +253,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return the process's exit status."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

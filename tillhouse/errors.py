@@ -5,6 +5,10 @@ class TillhouseError(Exception):
     """Base class of the errors below."""
 
 
+class UsageError(TillhouseError, ValueError):
+    """An argument or a setting is missing or makes no sense."""
+
+
 class MissingColumnsError(TillhouseError):
     """A delivered file lacks a column that its feed needs."""
 

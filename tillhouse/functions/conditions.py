@@ -25,6 +25,7 @@ def same_values(columns: Iterable[str], left: str, right: str) -> Column:
 
 
 def date_literal(day: date) -> str:
+    """A day as SQL."""
     return f"DATE'{day.isoformat()}'"
 
 

@@ -4,6 +4,8 @@ Spark's casts do the conversion. The patterns keep out what the casts would wron
 non-ASCII digits, control characters and five-digit years.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z only. `lower` does the same to pure ASCII, and is much faster than `translate`."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def parse_day(text: Column) -> Column:
     """Read YYYY, YYYY-MM or YYYY-MM-DD, padded or not, ignoring a time after the day."""
     return F.when(text.rlike(_DAY), text.try_cast("date"))

@@ -25,8 +25,7 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers skip a file or folder of this name."""
+def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
@@ -57,6 +56,7 @@ class Location:
 
     @cached_property
     def absolute(self) -> str:
+        """The full URI, spelled as `plain_path` spells it."""
         return plain_path(self._file_system.makeQualified(self._hadoop_path).toUri().toString())
 
     def exists(self) -> bool:
@@ -68,11 +68,16 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def data_names(self) -> list[str]:
+        """The `names` that Spark's readers don't skip."""
+        return [name for name in self.names() if not _is_hidden(name)]
+
     def is_partitioned(self) -> bool:
         """Whether this folder keeps a column in the names of its subfolders, as `column=value`."""
         return any("=" in name for name in self.names() if name != self.name)
 
     def footprint(self) -> Footprint:
+        """The bytes and files at or under this path, and when it was last modified."""
         content = self._file_system.getContentSummary(self._hadoop_path)
         status = self._file_system.getFileStatus(self._hadoop_path)
         return Footprint(content.getLength(), content.getFileCount(), status.getModificationTime())
@@ -81,11 +86,12 @@ class Location:
         """This file, or a file directly inside this folder that Spark would read; empty ones don't count."""
         for entry in self._file_system.listStatus(self._hadoop_path):
             path = entry.getPath()
-            if entry.isFile() and entry.getLen() and not is_hidden(path.getName()):
+            if entry.isFile() and entry.getLen() and not _is_hidden(path.getName()):
                 return Location(self.spark, path.toString())
         return None
 
     def first_line(self) -> str:
+        """The file's first line as UTF-8 text, without reading the rest."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             text = self._java("java.io.InputStreamReader")(stream, "UTF-8")

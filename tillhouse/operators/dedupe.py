@@ -10,6 +10,7 @@ from tillhouse.scratch import materialize
 
 
 def drop_null_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that have a `key`."""
     return rows.where(F.col(key).isNotNull())
 
 

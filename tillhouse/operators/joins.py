@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,12 @@ from tillhouse.operators.aggregates import IDS_PER_BLOCK, id_sets, in_id_set
 BROADCAST_KEYS = 500_000
 BITMAP_BLOCKS = 1_000_000
 
+_BITMAP_FILL = 1 / 8
+_MOST_BATCHES = 256
 _MOST_HOT_IDS = 100
+_SKETCH_COUNTERS = 2000
+# An id is hot if its rows alone would fill this much of an average shuffle partition.
+_HOT_LOAD = 0.5
 _SLICES_PER_PARTITION = 4
 
 
@@ -26,6 +32,21 @@ def sized_keys(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys.hint("merge")
 
 
+def broadcast_batches(keys_per_file: Mapping[str, int]) -> list[dict[str, int]]:
+    """Group files so that each group's keys can be broadcast, and its rows need no shuffle to meet them.
+
+    Files that have too many keys on their own, or that the batches don't suffice for, share the last one.
+    """
+    batches, load = [], 0
+    for file, count in sorted(keys_per_file.items(), key=itemgetter(1, 0)):
+        if not batches or (load <= BROADCAST_KEYS < load + count and len(batches) < _MOST_BATCHES):
+            batches.append({})
+            load = 0
+        batches[-1][file] = count
+        load += count
+    return batches
+
+
 class IdSpan(NamedTuple):
     """How many ids some rows have, repeats included, and the lowest and the highest of them."""
 
@@ -35,6 +56,7 @@ class IdSpan(NamedTuple):
 
     @staticmethod
     def aggregates(key: str) -> list[str]:
+        """SQL for the three fields, so that they can share a pass with other aggregates."""
         return [f"count({key})", f"min({key})", f"max({key})"]
 
     def covers(self, key: str) -> Column:
@@ -45,17 +67,19 @@ class IdSpan(NamedTuple):
 def near_ids(stored: DataFrame, wanted: DataFrame, key: str, span: IdSpan | None = None) -> DataFrame:
     """Thin out a large table, without a shuffle, before it is joined on `key` with the `wanted` rows.
 
-    Every row with a wanted id stays. The filter is a broadcast bitmap of at most `BITMAP_BLOCKS` + 1 rows:
-    where there are too many ids to give each a bit, a bit stands for a run of them, and more rows stay.
+    Every row with a wanted id stays, and a few others. The filter is a broadcast bitmap of `BITMAP_BLOCKS`
+    rows at most, around which the ids wrap. Where they would crowd it, a bit stands for a run of them.
     `wanted` is read twice unless its `span` is given, so it should come from a table or a cache.
     """
     span = span or IdSpan(*wanted.selectExpr(*IdSpan.aggregates(key)).first())
     in_span = stored.where(span.covers(key))
     if not isinstance(span.lowest, int):
         return in_span
-    ids_per_bit = 0 if span.ids <= BITMAP_BLOCKS else (span.highest - span.lowest) // (IDS_PER_BLOCK * BITMAP_BLOCKS)
-    run = f"shiftright({key}, {ids_per_bit.bit_length()})"
-    return in_span.join(F.broadcast(id_sets(wanted, [], run)), in_id_set(run), "semi")
+    # An odd length also spreads ids that are all multiples of a power of two.
+    bits = IDS_PER_BLOCK * BITMAP_BLOCKS - 1
+    run_length = math.ceil(span.ids / (bits * _BITMAP_FILL))
+    position = f"pmod({key} div {run_length}, {bits})"
+    return in_span.join(F.broadcast(id_sets(wanted, [], position)), in_id_set(position), "semi")
 
 
 def rows_with_keys(stored: DataFrame, keys: DataFrame, span: IdSpan) -> DataFrame:
@@ -68,22 +92,27 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame, span: IdSpan) -> DataFram
 
 @dataclass(frozen=True)
 class HotIds:
-    """Per id column, the values too frequent for one shuffle partition, and the slices to cut each into."""
+    """Per id column, the values too frequent for one shuffle partition, and the slices to cut each into.
+
+    Null counts as a value, because an outer join sends all rows without an id to one task.
+    """
 
-    slices: Mapping[str, Mapping[int, int]]
+    slices: Mapping[str, Mapping[int | None, int]]
 
     @classmethod
     def find(cls, orders: DataFrame, *keys: str) -> "HotIds":
         """Sketch the id columns in one narrow pass. A miss costs balance, which AQE restores, but no rows."""
         partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sketches = (f"approx_top_k({key}, {_MOST_HOT_IDS}, {20 * _MOST_HOT_IDS})" for key in keys)
-        total, *frequent = orders.selectExpr("count(*)", *sketches).first()
+        sketches = (
+            f"struct(count_if({key} IS NULL), approx_top_k({key}, {_MOST_HOT_IDS}, {_SKETCH_COUNTERS}))" for key in keys
+        )
+        total, *summaries = orders.selectExpr("count(*)", *sketches).first()
 
-        def cut(counts: list) -> dict[int, int]:
-            loads = {value: count * partitions / total for value, count in counts if value is not None}
-            return {value: math.ceil(load * _SLICES_PER_PARTITION) for value, load in loads.items() if load > 0.5}
+        def cut(nulls: int, frequent: list) -> dict[int | None, int]:
+            loads = {value: count * partitions / total for value, count in [*frequent, (None, nulls)] if count}
+            return {value: math.ceil(load * _SLICES_PER_PARTITION) for value, load in loads.items() if load > _HOT_LOAD}
 
-        return cls(dict(zip(keys, map(cut, frequent))))
+        return cls({key: cut(*summary) for key, summary in zip(keys, summaries)})
 
     def join(self, orders: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner or left join in which a hot id's orders are salted and its dimension row is repeated.
@@ -92,8 +121,11 @@ class HotIds:
         """
         if not self.slices[key]:
             return orders.join(dimension, key, how)
-        cases = " ".join(f"WHEN {value} THEN {slices}" for value, slices in self.slices[key].items())
-        slices = f"CASE {key} {cases} ELSE 1 END"
+        cases = (
+            f"WHEN {key} <=> {'NULL' if value is None else value} THEN {count}"
+            for value, count in self.slices[key].items()
+        )
+        slices = f"CASE {' '.join(cases)} ELSE 1 END"
         salted = orders.selectExpr("*", f"pmod(hash(order_id, customer_id), {slices}) AS _salt")
         repeated = dimension.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _salt")
         return salted.join(repeated, [key, "_salt"], how).drop("_salt")

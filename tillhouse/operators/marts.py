@@ -58,6 +58,7 @@ def product_totals(facts: DataFrame) -> DataFrame:
 
 
 def describe_products(products: DataFrame, totals: DataFrame) -> DataFrame:
+    """The product mart from the dimension and `product_totals`."""
     return products.join(totals, "product_id").select(
         *["product_id", "product_name", "category", "subcategory", "total_orders", "units_sold"],
         *(reported(name).alias(name) for name in ("gross_sales", "discounts", "net_sales")),
@@ -96,6 +97,7 @@ def customer_measures() -> list[Column | str]:
 
 
 def describe_customers(customers: DataFrame, totals: DataFrame) -> DataFrame:
+    """The customer mart from the dimension and `customer_totals`."""
     return customers.join(totals, "customer_id", "left").select(*CUSTOMERS.columns, *customer_measures())
 
 

@@ -21,10 +21,12 @@ class Snapshot(NamedTuple):
 
 
 def snapshot_in_force(dates: Iterable[date], day: date) -> date | None:
+    """The latest of `dates` on or before `day`, if there is one."""
     return max((candidate for candidate in dates if candidate <= day), default=None)
 
 
 def require_snapshot(dates: Iterable[date], day: date, feed_name: str) -> date:
+    """`snapshot_in_force`, for a job that cannot run without one."""
     if (chosen := snapshot_in_force(dates, day)) is None:
         raise FileNotFoundError(f"the {feed_name} feed has no snapshot in force on {day}")
     return chosen

@@ -11,17 +11,24 @@ from tillhouse.schemas import FACT_KEY
 from tillhouse.scratch import materialize
 
 
-def matching_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `target` that merging `source` would overwrite.
+def check_merge_keys(keys: DataFrame) -> IdSpan:
+    """Refuse a repeated or null key, with which a merge has no single outcome. Returns the first column's span."""
+    incomplete = " OR ".join(f"{name} IS NULL" for name in keys.columns)
+    checks = [f"count_if(count > 1 OR {incomplete})", *IdSpan.aggregates(keys.columns[0])]
+    faults, *span = keys.groupBy(*keys.columns).count().selectExpr(*checks).first()
+    if faults:
+        raise MergeKeyError(f"{faults} values of ({', '.join(keys.columns)}) are repeated or null in the source")
+    return IdSpan(*span)
+
 
-    A source with a repeated or null key is refused, because such a merge has no single outcome.
+def locate_keys(scan: DataFrame, keys: DataFrame, span: IdSpan) -> DataFrame:
+    """The `keys` that a scan of files holds, each with its `file_path`.
+
+    A path is many times as long as a key, so a hash stands in for it while the stored keys are joined.
     """
-    incomplete = " OR ".join(f"{key} IS NULL" for key in keys)
-    checks = [f"count_if(count > 1 OR {incomplete})", *IdSpan.aggregates(keys[0])]
-    faults, *extent = source.groupBy(*keys).count().selectExpr(*checks).first()
-    if faults:
-        raise MergeKeyError(f"{faults} values of ({', '.join(keys)}) are repeated or null in the source")
-    return rows_with_keys(target, source.select(*keys), IdSpan(*extent))
+    file_id = "xxhash64(_metadata.file_path) AS file_id"
+    paths = scan.selectExpr(file_id, "_metadata.file_path").distinct()
+    return rows_with_keys(scan.selectExpr(*keys.columns, file_id), keys, span).join(paths, "file_id").drop("file_id")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +38,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     usually few enough to be broadcast, and then the target's rows are never shuffled.
     """
     source = materialize(source)
-    overwritten = materialize(matching_rows(target.select(*keys), source, keys))
+    arriving = source.select(*keys)
+    overwritten = materialize(rows_with_keys(target.select(*keys), arriving, check_merge_keys(arriving)))
     kept = target.join(sized_keys(overwritten, overwritten.count()), list(keys), "anti")
     return kept.select(*target.columns).unionByName(source, allowMissingColumns=True)
 

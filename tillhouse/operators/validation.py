@@ -25,6 +25,9 @@ KNOWN_ID_RULES = {
     "UNKNOWN_PRODUCT": "product_id IS NOT NULL AND NOT product_known",
 }
 
+IS_VALID = "rejection_reason = ''"
+IS_REJECTED = "rejection_reason != ''"
+
 PREVIEW_COLUMNS = ["order_id", "quantity", "price", "customer_id", "product_id", "order_date", "rejection_reason"]
 
 
@@ -49,11 +52,13 @@ def check_orders_strictly(raw: DataFrame) -> DataFrame:
 
 
 def valid_rows(tagged: DataFrame) -> DataFrame:
-    return tagged.where("rejection_reason = ''").drop("rejection_reason", "duplicate_rank")
+    """The orders that break no rule, without the columns that validation added."""
+    return tagged.where(IS_VALID).drop("rejection_reason", "duplicate_rank")
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
-    return tagged.where("rejection_reason != ''").drop("duplicate_rank")
+    """The orders that break a rule, with their `rejection_reason`."""
+    return tagged.where(IS_REJECTED).drop("duplicate_rank")
 
 
 def quality_counts(raw: DataFrame, tagged: DataFrame) -> DataFrame:
@@ -66,10 +71,11 @@ def quality_counts(raw: DataFrame, tagged: DataFrame) -> DataFrame:
 
 
 def verdict_counts(tagged: DataFrame) -> DataFrame:
+    """The total, valid and rejected orders of each file that has any."""
     return tagged.groupBy("file_date").agg(
         F.count("*").alias("total_count"),
-        F.expr("count_if(rejection_reason = '') AS valid_count"),
-        F.expr("count_if(rejection_reason != '') AS rejected_count"),
+        F.expr(f"count_if({IS_VALID}) AS valid_count"),
+        F.expr(f"count_if({IS_REJECTED}) AS rejected_count"),
     )
 
 

@@ -2,16 +2,18 @@
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
 from typing import Any
 from urllib.parse import quote
 
+from tillhouse.location import Location
 from tillhouse.plans.load import run_load
 from tillhouse.plans.marts import rebuild_marts, refresh_marts
 from tillhouse.plans.merge import merge_staged
-from tillhouse.plans.segments import run_scoring
-from tillhouse.segmentation.features import customer_features, scoring_input
+from tillhouse.plans.segments import run_scoring, write_features
+from tillhouse.segmentation.features import scoring_input
 from tillhouse.segmentation.model import load_model
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
@@ -26,6 +28,9 @@ def run_daily(
     *,
     run_id: str | None = None,
     incremental: bool = False,
+    strict: bool = False,
+    known_ids_only: bool = False,
+    lifetime: str = "activity",
     loaded_at: datetime | None = None,
 ) -> dict[str, Any]:
     """Process the day before `logical_date`, and return each stage's report as plain JSON values.
@@ -33,12 +38,14 @@ def run_daily(
     A stage starts only when the one before it has succeeded, and every stage may safely be repeated,
     so a stopped run is simply started again. Given the same `run_id`, it skips the stages it finished.
     With `incremental`, the marts follow the merge instead of being rebuilt from all of history.
+    See `run_load` for `strict` and `known_ids_only`, and `features.with_day_counts` for `lifetime`.
     """
     process_date = logical_date - timedelta(days=1)
     model = load_model(warehouse.spark, model_dir)
 
     def load() -> dict:
-        return asdict(run_load(warehouse, process_date, loaded_at=loaded_at))
+        report = run_load(warehouse, process_date, strict=strict, known_ids_only=known_ids_only, loaded_at=loaded_at)
+        return asdict(report)
 
     def merge() -> dict:
         version = merge_staged(warehouse, [process_date])
@@ -49,7 +56,7 @@ def run_daily(
         return {"fact_version": warehouse.daily_sales.note("fact_version")}
 
     def segments() -> dict:
-        warehouse.features.replace(customer_features(warehouse.customer_360.read(), process_date))
+        write_features(warehouse, process_date, lifetime)
         scoring, _ = run_together(
             warehouse.spark,
             lambda: run_scoring(warehouse, model),
@@ -58,15 +65,16 @@ def run_daily(
         return asdict(scoring)
 
     journal = warehouse.runs / f"{process_date}_{quote(run_id, safe='')}" if run_id else None
-    reports = {}
-    for stage in (load, merge, marts, segments):
-        entry = f"{stage.__name__}.json"
-        if journal and (journal / entry).exists():
-            log.info("%s: stage %s is already done", process_date, stage.__name__)
-            report = (journal / entry).first_line()
-        else:
-            report = json.dumps(stage(), default=str)
-            if journal:
-                journal.publish(entry, report)
-        reports[stage.__name__] = json.loads(report)
-    return reports
+    return {stage.__name__: _run_once(stage, journal) for stage in (load, merge, marts, segments)}
+
+
+def _run_once(stage: Callable[[], dict], journal: Location | None) -> dict[str, Any]:
+    """Run a stage and note its report in the journal, unless an earlier attempt has done so."""
+    entry = f"{stage.__name__}.json"
+    if journal and (journal / entry).exists():
+        log.info("%s: stage %s is already done", journal.name, stage.__name__)
+        return json.loads((journal / entry).first_line())
+    report = json.dumps(stage(), default=str)
+    if journal:
+        journal.publish(entry, report)
+    return json.loads(report)

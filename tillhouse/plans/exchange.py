@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.errors import MissingColumnsError
 from tillhouse.location import Location, literal_glob
-from tillhouse.schemas import FACT, STAGED_ORDER
+from tillhouse.schemas import FACT, STAGED_ORDER, casts
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Version
 from tillhouse.sources.warehouse import Warehouse
@@ -18,8 +18,7 @@ def import_facts(warehouse: Warehouse, history: DataFrame) -> Version:
     if missing := [name for name in STAGED_ORDER if name not in history.columns]:
         raise MissingColumnsError(f"the earlier facts lack the columns {', '.join(missing)}")
     _require_no_facts(warehouse)
-    typed = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in STAGED_ORDER.items())
-    return warehouse.fact_orders.merge(history.selectExpr(*typed, "CAST(NULL AS date) AS source_date"))
+    return warehouse.fact_orders.merge(history.selectExpr(*casts(STAGED_ORDER), "CAST(NULL AS date) AS source_date"))
 
 
 def adopt_facts(warehouse: Warehouse, folder: str) -> Version:

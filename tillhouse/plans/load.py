@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class OrderCounts:
+    """The orders of one process date that reached validation, and how they fared."""
+
     total: int = 0
     valid: int = 0
     rejected: int = 0
@@ -32,6 +34,8 @@ class OrderCounts:
 
 @dataclass(frozen=True)
 class LoadReport:
+    """Which snapshots a load used, its counts, and up to twenty of its rejects."""
+
     process_date: date
     customer_snapshot: date
     product_snapshot: date
@@ -95,12 +99,13 @@ def stage_orders(
     with cached(stamped):
         counts = dict.fromkeys(days, OrderCounts())
         counts |= {day: OrderCounts(*numbers) for day, *numbers in validation.verdict_counts(stamped).collect()}
-        without_valid = [day for day, orders in counts.items() if not orders.valid]
-        without_rejects = [day for day, orders in counts.items() if not orders.rejected]
+        valid = {day: orders.valid for day, orders in counts.items()}
+        rejected = {day: orders.rejected for day, orders in counts.items()}
         run_together(
             warehouse.spark,
-            partial(warehouse.staging.replace_dates, validation.valid_rows(stamped), without_valid),
-            partial(warehouse.quarantine.replace_dates, validation.rejected_rows(stamped), without_rejects),
+            partial(warehouse.staging.replace_dates, validation.valid_rows(stamped), valid),
+            # Any duplicate rank stays on until the write, as it spreads identical copies over the tasks.
+            partial(warehouse.quarantine.replace_dates, stamped.where(validation.IS_REJECTED), rejected),
         )
     counts = dict(sorted(counts.items()))
     for day, orders in counts.items():

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from tillhouse.errors import UsageError
 from tillhouse.operators.upsert import latest_versions
 from tillhouse.operators.validation import check_orders
 from tillhouse.plans.load import OrderCounts, stage_orders
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BackfillReport:
+    """The counts of each delivered date, and the dates that merged nothing."""
+
     orders: dict[date, OrderCounts]
     without_file: list[date]
     without_valid_orders: list[date]
@@ -54,7 +57,7 @@ def run_backfill(
     again. Dates without a file or without a valid order are reported and don't hold up the others.
     """
     if first > last:
-        raise ValueError(f"the range from {first} to {last} is empty")
+        raise UsageError(f"the range from {first} to {last} is empty")
     calendar = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     delivered = [day for day in warehouse.landing.dates(ORDERS) if first <= day <= last]
     counts = stage_orders(warehouse, check_orders(warehouse.landing.read(ORDERS, delivered)), delivered, loaded_at)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import TrainingDataError
 from tillhouse.segmentation import kmeans
 from tillhouse.segmentation.diagnostics import cluster_means
-from tillhouse.segmentation.features import FEATURES, Scaler
+from tillhouse.segmentation.features import FEATURES, Scaler, customer_features
 from tillhouse.segmentation.model import SegmentModel, model_store, names_by_spend, save_model
 from tillhouse.segmentation.scoring import assign_clusters, score, segments_from_predictions
 from tillhouse.session import small_frame
@@ -24,12 +25,16 @@ REFINE_ITERATIONS = 20
 
 @dataclass(frozen=True)
 class ScoringReport:
+    """How many customers got a prediction, and how many could not be scored."""
+
     scored: int
     failed: int
 
 
 @dataclass(frozen=True)
 class ClusterReport:
+    """A trained cluster. Its means are of the unscaled features, to two places."""
+
     cluster_id: int
     segment: str
     customers: int
@@ -38,6 +43,8 @@ class ClusterReport:
 
 @dataclass(frozen=True)
 class TrainingReport:
+    """The stored model, its summed squared distances in scaled space, and its clusters."""
+
     model: SegmentModel
     inertia: float
     clusters: list[ClusterReport]
@@ -52,6 +59,11 @@ class TrainingReport:
         )
 
 
+def write_features(warehouse: Warehouse, as_of: date, lifetime: str = "activity") -> None:
+    """Replace the feature table from the stored customer mart."""
+    warehouse.features.replace(customer_features(warehouse.customer_360.read(), as_of, lifetime))
+
+
 def run_training(
     features: DataFrame,
     model_dir: str,

@@ -39,9 +39,11 @@ class Shop(Archive):
         self.caught_up_date = date.fromisoformat(spark.conf.get(CAUGHT_UP_DATE_SETTING, "2026-03-15"))
 
     def customers(self) -> DataFrame:
+        """The customer dimension of the process date."""
         return build_dimension(self.snapshot(CUSTOMERS, self.process_date))
 
     def products(self) -> DataFrame:
+        """The product dimension of the process date."""
         return build_dimension(self.snapshot(PRODUCTS, self.process_date))
 
     def stored_dimensions(self, *feeds: Feed) -> list[DataFrame]:
@@ -54,9 +56,11 @@ class Shop(Archive):
         return run_together(self.spark, *(partial(store, feed) for feed in feeds))
 
     def checked_orders(self) -> DataFrame:
+        """The orders of every file, typed and tagged with the rules that they break."""
         return check_orders(self.read_all(ORDERS))
 
     def staged_orders(self) -> DataFrame:
+        """The valid orders of every file."""
         return valid_rows(self.checked_orders())
 
     def caught_up_facts(self, *columns: str) -> DataFrame:
@@ -65,26 +69,32 @@ class Shop(Archive):
         return apply_staged(self.facts().select(wanted), self.staged_orders().select("file_date", *wanted))
 
     def features(self) -> DataFrame:
+        """The feature table over the archived facts, as of the process date."""
         return customer_features(marts.customer_360(self.facts(), self.customers()), self.process_date)
 
     def caught_up_features(self) -> DataFrame:
+        """The feature table once every orders file is merged, with the customers of that day."""
         facts = self.caught_up_facts("order_date", "quantity", "net_amount")
         customers = build_dimension(self.snapshot(CUSTOMERS, self.caught_up_date))
         return customer_features(marts.customer_360(facts, customers), self.caught_up_date)
 
     def assigned_customers(self) -> DataFrame:
+        """`features` with each customer's cluster in the deployed model."""
         return assign_clusters(self.features(), self.model)
 
     @cached_property
     def model(self) -> SegmentModel:
+        """The deployed model."""
         return load_model(self.spark, self.model_dir)
 
     @cached_property
     def warehouse(self) -> Warehouse:
+        """A warehouse of this shop's own, empty at first."""
         return Warehouse(self.spark, scratch_folder(self.spark).path)
 
     @property
     def new_model_dir(self) -> str:
+        """Where a job stores a model, so that the deployed one stays as it is."""
         return (self.warehouse.root / "models/segments").path
 
     def restore_facts(self) -> None:

@@ -11,7 +11,7 @@ from tillhouse.functions.conditions import changed_columns, names_that_hold
 from tillhouse.functions.money import exact, or_zero
 from tillhouse.operators.dimensions import flag_known
 from tillhouse.operators.joins import HotIds, near_ids
-from tillhouse.operators.validation import rejected_rows
+from tillhouse.operators.validation import IS_REJECTED, IS_VALID, rejected_rows
 from tillhouse.schemas import FACT_KEY, MONEY_TOTAL
 from tillhouse.scratch import materialize
 
@@ -81,7 +81,7 @@ def load_reconciliation(facts: DataFrame, staged: DataFrame, counts: DataFrame)
 
 def quarantine_resolution(facts: DataFrame, tagged: DataFrame) -> DataFrame:
     """Whether each rejected order came again in valid form, left an older version standing, or is missing."""
-    valid_on = F.expr("IF(rejection_reason = '', file_date, NULL)")
+    valid_on = F.expr(f"IF({IS_VALID}, file_date, NULL)")
     deliveries = Window.partitionBy("order_id")
     rejected = tagged.select(
         "file_date",
@@ -89,7 +89,7 @@ def quarantine_resolution(facts: DataFrame, tagged: DataFrame) -> DataFrame:
         "rejection_reason",
         F.min(valid_on).over(deliveries.orderBy(F.desc("file_date"))).alias("resolved_date"),
         F.count(valid_on).over(deliveries).alias("times_staged"),
-    ).where("rejection_reason != ''")
+    ).where(IS_REJECTED)
     stored = near_ids(facts, rejected_rows(tagged), "order_id").select("order_id").distinct()
     return flag_known(rejected, stored, "order_id").selectExpr(
         "file_date",

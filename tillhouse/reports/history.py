@@ -87,4 +87,5 @@ def historic_profit(facts: DataFrame, history: DataFrame, dates: Sequence[date],
 
 
 def _with_neighbour_dates(history: DataFrame, dates: Sequence[date]) -> DataFrame:
-    return history.join(snapshot_sequence(history.sparkSession, dates), "file_date")
+    """The sequence has one row per snapshot and is broadcast; a shuffle would put each snapshot in one task."""
+    return history.join(F.broadcast(snapshot_sequence(history.sparkSession, dates)), "file_date")

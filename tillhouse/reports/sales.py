@@ -1,17 +1,17 @@
 """Sales by category, time, payment method and signup cohort."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact, or_zero, reported
+from tillhouse.functions.parsing import ascii_lower, empty_to_null
 from tillhouse.operators.aggregates import id_set_sizes, id_sets, side_by_side, unite_id_sets, with_order_counts
 from tillhouse.operators.joins import HotIds
 from tillhouse.operators.marts import GROUP_PROFIT, profit_terms
 
 
 def month_of(day: str, name: str = "order_month") -> Column:
+    """The first day of a date column's month."""
     return F.trunc(day, "month").alias(name)
 
 
@@ -90,12 +90,12 @@ def sales_trend(daily_sales: DataFrame) -> DataFrame:
 
 def payment_mix(facts: DataFrame) -> DataFrame:
     """Each month's orders by payment method, ignoring ASCII case and outer spaces. No method is null."""
-    method = F.nullif(F.translate(F.trim("payment_method"), ascii_uppercase, ascii_lowercase), F.lit(""))
+    method = ascii_lower(empty_to_null(F.trim("payment_method")))
     keys = ["order_month", "payment_method"]
     paid = facts.select(month_of("order_date"), method.alias("payment_method"), "order_id", "net_amount")
     sums = paid.groupBy(*keys).agg(F.count("*").alias("fact_rows"), reported(F.sum("net_amount")).alias("net_sales"))
-    # Methods are free text, so a month may have too many of them for a window.
-    months = paid.groupBy("order_month").count()
+    # Methods are free text, so a month may have too many for one task. The calendar bounds the months.
+    months = F.broadcast(paid.groupBy("order_month").count())
     return (
         with_order_counts(sums, paid, keys)
         .join(months, "order_month")

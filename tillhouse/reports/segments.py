@@ -16,7 +16,8 @@ from tillhouse.segmentation.scoring import assign_clusters, segment_name
 
 def category_sales(facts: DataFrame, segments: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per segment and product category, and the share of the segment that bought in the category."""
-    sizes = segments.groupBy("customer_segment").count()
+    # One row per segment name, of which a model has a handful.
+    sizes = F.broadcast(segments.groupBy("customer_segment").count())
     hot = HotIds.find(facts, "customer_id", "product_id")
     costed = hot.join(facts, products.select("product_id", "category", "cost"), "product_id")
     sales = (

@@ -12,6 +12,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
+def casts(columns: Mapping[str, str]) -> list[str]:
+    """SQL that selects each column as its type."""
+    return [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
+
+
 @dataclass(frozen=True)
 class Feed:
     """A series of dated files. Rows read from it carry `columns` and the file's date as `file_date`.
@@ -26,10 +31,12 @@ class Feed:
 
     @property
     def required(self) -> list[str]:
+        """The columns without which a file is refused."""
         return [self.key] if self.is_log else list(self.columns)
 
     @property
     def attributes(self) -> list[str]:
+        """The columns other than the key."""
         return [column for column in self.columns if column != self.key]
 
 

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import UsageError
 from tillhouse.location import Location, literal_glob
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
@@ -40,6 +41,6 @@ def _shared_folder(spark: SparkSession) -> Location:
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return Location(spark, configured)
     if context.master.partition("[")[0] not in ("local", "local-cluster"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        raise UsageError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return Location(spark, context.getCheckpointDir())

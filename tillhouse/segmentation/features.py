@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.errors import TrainingDataError
+from tillhouse.errors import TrainingDataError, UsageError
 from tillhouse.functions.conditions import date_literal
 
 # The model's inputs, in the order of its coordinates.
@@ -36,7 +36,7 @@ def with_day_counts(customers: DataFrame, as_of: str, lifetime: str = "activity"
     """
     spans = {"activity": "last_order_date, first_order_date", "tenure": f"{as_of}, signup_date"}
     if lifetime not in spans:
-        raise ValueError(f"lifetime must be one of {', '.join(spans)}")
+        raise UsageError(f"lifetime must be one of {', '.join(spans)}")
     return customers.selectExpr(
         "*",
         f"datediff({spans[lifetime]}) AS customer_lifetime_days",

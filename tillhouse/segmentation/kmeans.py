@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import TrainingDataError
+from tillhouse.errors import TrainingDataError, UsageError
 from tillhouse.schemas import ddl
 from tillhouse.segmentation import batches
 from tillhouse.segmentation.features import SCALED, Scaler
@@ -31,7 +31,8 @@ CLUSTERS = 3
 STARTS = 10
 SEED = 42
 MAX_ITERATIONS = 300
-# A start has converged when the squared moves of its centres add up to no more than this.
+# A start has converged when the squared moves of its centres add up to no more than this, or to no more than
+# this share of the mean squared distance where the clusters are tighter than unit variance.
 TOLERANCE = 1e-4
 
 _DRAW_PASSES = 2
@@ -67,7 +68,7 @@ def fit_counts(
 ) -> dict[int, list[Clustering]]:
     """The outcome of each start for several numbers of clusters, less those above the distinct points."""
     if min(starts, *cluster_counts) < 1:
-        raise ValueError("a fit needs at least one cluster and one start")
+        raise UsageError("a fit needs at least one cluster and one start")
     random = np.random.default_rng(seed)
     candidates, weights = _weighted_candidates(points, max(cluster_counts), random)
     feasible = [count for count in cluster_counts if count <= len(candidates)]
@@ -83,7 +84,7 @@ def best_of(fits: Sequence[Clustering]) -> Clustering:
 
 def refine(points: DataFrame, centers: Sequence[Sequence[float]], iterations: int) -> Clustering:
     """Move given centres, keeping their numbers. A centre without points stays where it is."""
-    return _iterate(points, [np.array(centers)], iterations, _ROUNDING_NOISE)[0]
+    return _iterate(points, [np.array(centers)], iterations, tolerance=0.0)[0]
 
 
 def agreement(points: DataFrame, fits: Sequence[Clustering], standard: Clustering) -> list[float]:
@@ -113,9 +114,11 @@ def _iterate(
         for (start, centers), sums in zip(unfinished.items(), _sum_per_cluster(points, list(unfinished.values()))):
             sizes, inertia = sums[:, 0].astype(int), float(sums[:, 1].sum())
             moved = batches.cluster_means(sums, centers)
+            allowed = max(tolerance * min(1.0, inertia / max(sizes.sum(), 1)), _ROUNDING_NOISE)
+            settled = np.square(moved - centers).sum() <= allowed
             if random and not sizes.all():
-                moved[sizes.argmin()] = random.choice(_draw(points, centers, random))
-            if moves_made < iterations and np.square(moved - centers).sum() > tolerance:
+                moved[sizes.argmin()], settled = random.choice(_draw(points, centers, random)), False
+            if moves_made < iterations and not settled:
                 moving[start] = moved
             else:
                 fits[start] = Clustering(tuple(map(tuple, centers.tolist())), tuple(sizes.tolist()), inertia)

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.errors import InvalidModelError
+from tillhouse.errors import InvalidModelError, UsageError
 from tillhouse.location import Location, literal_glob
 from tillhouse.segmentation.features import FEATURES, Scaler
 from tillhouse.session import small_frame
@@ -25,13 +25,15 @@ DEFAULT_NAMES = {0: REGULAR, 1: HIGH_VALUE, 2: EMERGING}
 
 @dataclass(frozen=True)
 class SegmentModel:
+    """Every vector follows the order of `FEATURES`. An unusable model cannot be created."""
+
     scaler: Scaler
     centers: Sequence[Sequence[float]]
     names: Mapping[int, str] = field(default_factory=DEFAULT_NAMES.copy)
 
     def __post_init__(self):
         vectors = [self.scaler.means, self.scaler.scales, *self.centers]
-        if not self.centers or any(len(vector) != len(FEATURES) for vector in vectors):
+        if len(self.centers) == 0 or any(len(vector) != len(FEATURES) for vector in vectors):
             raise InvalidModelError(f"a model needs centres, and {len(FEATURES)} numbers in every vector")
         if not all(number is not None and math.isfinite(number) for number in chain(*vectors)):
             raise InvalidModelError("a model's means, scales and centres must be finite numbers")
@@ -70,8 +72,9 @@ def names_by_spend(mean_spend: Mapping[int, Any]) -> dict[int, str]:
 
 
 def model_store(spark: SparkSession, model_dir: str | None) -> Table:
+    """The table in a model folder, which must be set."""
     if not model_dir:
-        raise ValueError("no model folder is set")
+        raise UsageError("no model folder is set")
     return Table(Location(spark, str(model_dir)))
 
 

@@ -45,6 +45,7 @@ def assign_clusters(features: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def segment_name(cluster: str, names: Mapping[int, str] = DEFAULT_NAMES) -> Column:
+    """The name for a column of cluster numbers; any other number, and null, is 'Unknown'."""
     named = (F.when(F.col(cluster) == number, name) for number, name in names.items())
     return F.coalesce(*named, F.lit(UNKNOWN))
 

@@ -30,6 +30,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_ACTIONS_AT_ONCE = 8
+
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. `settings` win over everything here, and spark-submit's over `SQL_DEFAULTS`."""
@@ -42,8 +44,8 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once. A failure is raised only after all of them have ended."""
-    with ThreadPoolExecutor(len(steps) or 1) as pool:
+    """Run independent Spark actions side by side. A failure is raised only after all of them have ended."""
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

@@ -36,6 +36,7 @@ class Archive:
         return rows.selectExpr(*columns, "file_date")
 
     def dates(self, feed: Feed) -> list[date]:
+        """The dates of a feed's deliveries, oldest first."""
         return sorted(row.file_date for row in self.read_all(feed).select("file_date").distinct().collect())
 
     def snapshot(self, feed: Feed, as_of: date) -> Snapshot:
@@ -44,6 +45,7 @@ class Archive:
         return Snapshot(feed, day, self.read_all(feed).where(on_days("file_date", [day])))
 
     def facts(self) -> DataFrame:
+        """The archived fact table, with one row per order and customer."""
         return self.spark.read.schema(ddl(STAGED_ORDER)).parquet(literal_glob(self.fact_history.path))
 
     def _table(self, feed: Feed) -> str:

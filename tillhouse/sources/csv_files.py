@@ -64,12 +64,14 @@ def read_header(file: Location) -> tuple[str, ...]:
 
 
 def require_columns(header: Sequence[str], feed: Feed, file: Location) -> None:
+    """Refuse a header that lacks a column which the feed requires. Case doesn't matter."""
     present = {name.lower() for name in header}
     if missing := [name for name in feed.required if name not in present]:
         raise MissingColumnsError(f"{file} lacks the columns {', '.join(missing)}")
 
 
 def text_schema(header: Iterable[str]) -> StructType:
+    """Every field as text, so that one bad value costs that value and not its line."""
     return StructType([StructField(name, StringType()) for name in header])
 
 

@@ -1,16 +1,19 @@
 """Outputs kept in one `process_date=YYYY-MM-DD` folder per date, so that a rerun replaces only its own."""
 
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tillhouse.functions.conditions import on_days
+from tillhouse.functions.conditions import date_literal, on_days
 from tillhouse.location import Location, literal_glob
 from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
 
+ROWS_PER_SLICE = 100_000
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -24,20 +27,23 @@ class DatedTable:
     def folder(self, day: date) -> Location:
         return self.root / f"process_date={day.isoformat()}"
 
-    def replace_dates(self, rows: DataFrame, empty_days: Iterable[date] = ()) -> None:
-        """Replace the dates that occur in `rows`, and store an output without rows for `empty_days`."""
-        by_date = rows.selectExpr(*self.columns, "file_date AS process_date")
-        # Rebalancing gathers a small date into few files and splits a large one between tasks.
-        writer = self._writer(by_date.hint("rebalance", "process_date"))
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("process_date").save(self.root.path)
-        for day in empty_days:
+    def replace_dates(self, rows: DataFrame, sizes: Mapping[date, int]) -> None:
+        """Replace the dates in `sizes`, which says how many of `rows` each has. One with none is stored empty."""
+        if filled := {day: size for day, size in sizes.items() if size}:
+            by_date = _in_file_sized_slices(rows, filled).selectExpr(*self.columns, "file_date AS process_date")
+            writer = self._writer(by_date).option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("process_date").save(self.root.path)
+        for day in sizes.keys() - filled.keys():
             self.store_empty(day)
 
     def store_empty(self, day: date) -> None:
+        """Replace a date's output with one that has no rows."""
         self._writer(small_frame(self.root.spark, [], ddl(self.columns))).save(self.folder(day).path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows of some dates, or of all."""
+        """The stored rows of some dates, or of all; none before the first write."""
+        if not self.root.exists():
+            return small_frame(self.root.spark, [], ddl({"file_date": "date", **self.columns}))
         schema = ddl({**self.columns, "process_date": "date"})
         stored = self.root.spark.read.load(literal_glob(self.root.path), self.file_format, schema, **self.options)
         rows = stored.selectExpr("process_date AS file_date", *self.columns)
@@ -45,3 +51,13 @@ class DatedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
+
+
+def _in_file_sized_slices(rows: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
+    """Gather a small date in one task, so that it becomes one file, and spread a large one over many.
+
+    The slice follows from all of a row's columns, so a retried task sends it the same way.
+    """
+    cases = " ".join(f"WHEN {date_literal(day)} THEN {math.ceil(size / ROWS_PER_SLICE)}" for day, size in sizes.items())
+    sliced = rows.selectExpr("*", f"pmod(xxhash64(*), CASE file_date {cases} END) AS _slice")
+    return sliced.repartition("file_date", "_slice").drop("_slice")

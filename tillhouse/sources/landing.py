@@ -9,7 +9,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.conditions import date_literal
-from tillhouse.location import Location, is_hidden, literal_glob
+from tillhouse.location import Location, literal_glob
 from tillhouse.operators.snapshots import Snapshot, require_snapshot
 from tillhouse.schemas import Feed
 from tillhouse.sources import csv_files
@@ -32,6 +32,7 @@ class Landing:
     multiline: bool | None = None
 
     def file(self, feed: Feed, day: date) -> Location:
+        """Where the delivery of a date lies, whether it has come or not."""
         return self.root / feed.name / f"{feed.name}_{day.isoformat()}.csv"
 
     def dates(self, feed: Feed) -> list[date]:
@@ -48,9 +49,10 @@ class Landing:
         if not feed.is_log:
             return [self.file(feed, day) for day in self.dates(feed)]
         folder = self.root / feed.name
-        return [folder / name for name in folder.names() if name.endswith(".csv") and not is_hidden(name)]
+        return [folder / name for name in folder.data_names() if name.endswith(".csv")]
 
     def require_files(self, feed: Feed) -> list[Location]:
+        """`files`, of which there must be at least one."""
         if not (delivered := self.files(feed)):
             raise FileNotFoundError(f"no {feed.name} file in {self.root / feed.name}")
         return delivered
@@ -60,6 +62,7 @@ class Landing:
         return _dated(csv_files.read_csv(self.root.spark, files, feed, self.multiline), feed)
 
     def read(self, feed: Feed, days: Iterable[date]) -> DataFrame:
+        """The rows of the deliveries of `days`."""
         return self.read_files(feed, (self.file(feed, day) for day in days))
 
     def read_all(self, feed: Feed) -> DataFrame:
@@ -108,11 +111,7 @@ class Landing:
         drafts = (self.root / feed.name).temporary_folder("_incoming") / "drafts"
         writer = rows.write.options(**csv_files.CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_PART)
         writer.partitionBy("file_date").csv(drafts.path)
-        return {
-            date.fromisoformat(name.removeprefix("file_date=")): drafts / name
-            for name in drafts.names()
-            if name.startswith("file_date=")
-        }
+        return {date.fromisoformat(name.removeprefix("file_date=")): drafts / name for name in drafts.data_names()}
 
     def release(self, feed: Feed, day: date, draft: Location) -> None:
         """Let a prepared delivery land. A date that was already delivered is never replaced."""

@@ -3,25 +3,25 @@
 Plain Parquet has no MERGE, and overwriting a folder loses the old rows before the new ones are safe.
 So every write goes to a new folder, and then a small numbered file names the paths that make up the
 table. Readers take the highest number, and whatever a stopped job left behind is never listed.
-A table has one writer at a time, and nothing is ever deleted from it here; see `Table.unused_folders`.
+A table has one writer at a time, and nothing is ever deleted from it here; see `Table.unused_paths`.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import ConcurrentWriteError
+from tillhouse.errors import ConcurrentWriteError, UsageError
 from tillhouse.location import Location, literal_glob, plain_path
-from tillhouse.operators.joins import sized_keys
-from tillhouse.operators.upsert import matching_rows
-from tillhouse.schemas import ddl
-from tillhouse.session import small_frame
+from tillhouse.operators.joins import broadcast_batches, sized_keys
+from tillhouse.operators.upsert import check_merge_keys, locate_keys
+from tillhouse.schemas import casts, ddl
+from tillhouse.session import run_together, small_frame
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,12 @@ class Table:
     keys: Sequence[str] = ()
 
     def current(self) -> Version | None:
+        """The newest version, or None before the first write."""
         committed = [name for name in (self.root / "_versions").names() if name.endswith(".json")]
         return self.version(int(committed[-1].removesuffix(".json"))) if committed else None
 
     def require(self) -> Version:
+        """The newest version of a table that must exist."""
         if (version := self.current()) is None:
             raise FileNotFoundError(f"no table has been stored in {self.root}")
         return version
@@ -62,6 +64,7 @@ class Table:
         return Version(**json.loads((self.root / "_versions" / _version_file(number)).first_line()))
 
     def note(self, name: str) -> Any:
+        """A note of the newest version, or None."""
         version = self.current()
         return version.notes.get(name) if version else None
 
@@ -75,10 +78,12 @@ class Table:
         return self.read(self.current() or Version(0, dict(columns), []))
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
+        """Make `rows` the whole table. They may be computed from the table itself."""
         before = self._current_or_empty(rows)
         return self._commit(Version(before.number + 1, dict(rows.dtypes), [self._write(rows)], notes))
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
+        """Add `rows` without looking at keys. A missing table is empty."""
         before = self._current_or_empty(rows)
         paths = [*before.paths, self._write(rows.select(*before.columns))]
         return self._commit(Version(before.number + 1, before.columns, paths, notes))
@@ -91,7 +96,7 @@ class Table:
         if not files.exists():
             raise FileNotFoundError(f"{files} does not exist")
         if files.is_partitioned():
-            raise ValueError(f"{files} is partitioned, so its files lack columns; store it with `replace` instead")
+            raise UsageError(f"{files} is partitioned, so its files lack columns; store it with `replace` instead")
         return self._commit(Version(1, columns, [files.absolute]))
 
     def merge(self, source: DataFrame, deletes: DataFrame | None = None, **notes: Any) -> Version:
@@ -102,26 +107,23 @@ class Table:
         before = self._current_or_empty(source)
         columns, keys = before.columns, list(self.keys)
         # The source is written first, so that it is computed once however often its keys are read.
-        incoming = [self._write(source.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in columns.items())))]
+        incoming = [self._write(source.selectExpr(*casts(columns)))]
         changing = self._scan(incoming, columns).select(keys)
         if deletes is not None:
             changing = changing.unionByName(deletes.select(keys))
-        stored_keys = self.read(before).selectExpr(*keys, "_metadata.file_path" if before.paths else "NULL")
-        overwritten = matching_rows(stored_keys, changing, keys)
+        span = check_merge_keys(changing)
         merge = Version(before.number + 1, columns, before.paths + incoming, notes, incoming)
         if not before.paths:
             return self._commit(merge)
 
-        matched = [self._write(overwritten)]
-        per_file = dict(self._scan(matched, {"file_path": "string"}).groupBy("file_path").count().collect())
-        if not per_file:
-            return self._commit(merge)
-
-        # Most of a source is new, so the matched keys can often be broadcast when the source's cannot.
-        merge = replace(merge, matched=matched, matched_rows=sum(per_file.values()), superseded=self._names(per_file))
-        carried_over = self._scan(merge.superseded, columns).join(self._matched_keys(merge), keys, "anti")
-        untouched = self._paths_without(before, merge.superseded)
-        return self._commit(replace(merge, paths=[*untouched, self._write(carried_over), *incoming]))
+        matched = [self._write(locate_keys(self.read(before), changing, span))]
+        located = self._scan(matched, {**self._key_columns(merge), "file_path": "string"})
+        keys_per_file = dict(located.groupBy("file_path").count().collect())
+        superseded = self._names(keys_per_file)
+        rewrites = (partial(self._rewrite, batch, located, columns) for batch in broadcast_batches(keys_per_file))
+        paths = [*self._paths_without(before, superseded), *run_together(self.root.spark, *rewrites), *incoming]
+        merge = replace(merge, matched=matched, matched_rows=sum(keys_per_file.values()), superseded=superseded)
+        return self._commit(replace(merge, paths=paths))
 
     def displaced(self, merge: Version) -> DataFrame:
         """The rows that a merge overwrote or deleted, as they were before it."""
@@ -139,34 +141,51 @@ class Table:
     def changes(self, since: int, until: Version) -> DataFrame | None:
         """The rows that merges after version `since` added (`sign` 1) and took away (`sign` -1).
 
-        None if there were no merges, or if the table was also written in some other way.
+        None if there were no merges, if their old data is gone, or if the table was also written otherwise.
         """
         versions = [self.version(number) for number in range(since + 1, until.number + 1)]
-        if not versions or not all(version.incoming for version in versions):
+        if not versions or not all(map(self._is_traceable, versions)):
             return None
         added = self._scan([path for version in versions for path in version.incoming], until.columns)
         removed = reduce(DataFrame.unionByName, map(self.displaced, versions))
         return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
 
-    def unused_folders(self, keep_versions: int = 1) -> list[Location]:
-        """Data folders that the newest versions don't need, for housekeeping while no job is writing."""
-        newest = self.require().number
-        kept = (self.version(number) for number in range(max(1, newest - keep_versions + 1), newest + 1))
-        needed = {path.partition("/")[0] for v in kept for path in v.paths + v.matched + v.superseded}
-        return [self.root / name for name in self.root.names() if name.startswith("data-") and name not in needed]
+    def unused_paths(self, keep_versions: int = 1) -> list[Location]:
+        """The data that the newest versions don't need, for housekeeping while no job is writing."""
+        if keep_versions < 1:
+            raise UsageError("at least the current version must be kept")
+        numbers = range(1, self.require().number + 1)[-keep_versions:]
+        needed = {path for kept in map(self.version, numbers) for path in kept.paths + kept.matched + kept.superseded}
+        folders = {name for name in self.root.names() if name.startswith("data-")} - needed
+        partly_needed = folders.intersection(map(_parent, needed))
+        files = {f"{folder}/{name}" for folder in partly_needed for name in (self.root / folder).data_names()}
+        return [self.root / path for path in sorted((folders - partly_needed) | (files - needed))]
+
+    def _is_traceable(self, version: Version) -> bool:
+        """Whether a version was made by a merge whose records housekeeping has left in place."""
+        records = version.incoming + version.matched
+        return bool(records) and all((self.root / path).exists() for path in records)
 
     def _current_or_empty(self, like: DataFrame) -> Version:
         return self.current() or Version(0, dict(like.dtypes), [])
 
     def _paths_without(self, version: Version, files: Sequence[str]) -> list[str]:
         """A version's paths less some files. Folders that lose none stay listed as folders."""
-        opened = {file.rpartition("/")[0] for file in files}.intersection(version.paths)
+        opened = set(version.paths).intersection(map(_parent, files))
         inside = self._names(self._scan(sorted(opened), version.columns).inputFiles())
         return sorted({*version.paths, *inside} - opened - set(files))
 
+    def _rewrite(self, keys_per_file: Mapping[str, int], located: DataFrame, columns: dict[str, str]) -> str:
+        """Copy files to a new folder, without the rows whose keys were `located` in them."""
+        files = small_frame(self.root.spark, zip(keys_per_file), "file_path string")
+        dropped = sized_keys(located.join(files, "file_path", "semi").select(*self.keys), sum(keys_per_file.values()))
+        return self._write(self._scan(self._names(keys_per_file), columns).join(dropped, list(self.keys), "anti"))
+
+    def _key_columns(self, version: Version) -> dict[str, str]:
+        return {key: version.columns[key] for key in self.keys}
+
     def _matched_keys(self, merge: Version) -> DataFrame:
-        key_columns = {key: merge.columns[key] for key in self.keys}
-        return sized_keys(self._scan(merge.matched, key_columns), merge.matched_rows)
+        return sized_keys(self._scan(merge.matched, self._key_columns(merge)), merge.matched_rows)
 
     def _scan(self, paths: Sequence[str], columns: dict[str, str]) -> DataFrame:
         if not paths:
@@ -190,5 +209,9 @@ class Table:
         return version
 
 
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

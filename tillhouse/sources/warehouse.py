@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from tillhouse.errors import UsageError
 from tillhouse.location import Location
 from tillhouse.schemas import CUSTOMERS, FACT_KEY, PRODUCTS, REJECTED_ORDER, STAGED_ORDER, Feed
 from tillhouse.sources.csv_files import CSV_OPTIONS
@@ -44,6 +45,7 @@ class Warehouse:
         self.segments = Table(analytics / "customer_segments", ["customer_id"])
 
     def dimension(self, feed: Feed) -> Table:
+        """The table that a snapshot feed fills."""
         return {CUSTOMERS.name: self.dim_customer, PRODUCTS.name: self.dim_product}[feed.name]
 
     def tables(self) -> dict[str, Table]:
@@ -53,7 +55,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         tables = self.tables()
         if name not in tables:
-            raise ValueError(f"there is no table {name}; choose from {', '.join(tables)}")
+            raise UsageError(f"there is no table {name}; choose from {', '.join(tables)}")
         return tables[name]
 
     def stored_tables(self) -> dict[str, Table]:

@@ -53,13 +53,15 @@ def merge_arriving_orders(
     return follow(warehouse, ORDERS, "merge_orders", handle, every)
 
 
-def refresh_segments(warehouse: Warehouse, model: SegmentModel, as_of: date | None = None) -> None:
+def refresh_segments(
+    warehouse: Warehouse, model: SegmentModel, as_of: date | None = None, lifetime: str = "activity"
+) -> None:
     """Replace the segments from the running per-customer totals, without summing all facts again.
 
     Recency is counted up to `as_of`, by default today in UTC.
     """
     customers = describe_customers(warehouse.dim_customer.read(), refresh_customer_totals(warehouse))
-    features = customer_features(customers, as_of or datetime.now(UTC).date())
+    features = customer_features(customers, as_of or datetime.now(UTC).date(), lifetime)
     warehouse.segments.replace(segment_customers(features, model))
 
 
