@@ -1,6 +1,8 @@
 """Stored tables, and merging rows into them."""
 
+import json
 import shutil
+from dataclasses import asdict
 from pathlib import Path
 
 import pytest
@@ -10,12 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tillhouse.errors import ConcurrentWriteError, MergeKeyError, UsageError
+from tillhouse.errors import ConcurrentWriteError, MergeKeyError, TillhouseError, UsageError
 from tillhouse.location import Location
 from tillhouse.operators import joins
 from tillhouse.operators.upsert import upsert
 from tillhouse.session import small_frame
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, Version
 
 KEYS = ["id", "owner"]
 COLUMNS = {"id": "bigint", "owner": "bigint", "value": "string"}
@@ -85,6 +87,15 @@ def test_a_failed_write_leaves_the_table_whole(table, rows):
     assert_rows(table.read(), STORED)
 
 
+def test_a_merge_is_refused_if_it_cannot_tell_which_listed_file_it_rewrites(spark, table, rows, tmp_path):
+    rows(STORED).write.parquet(str(tmp_path / "history"))
+    roundabout = Version(1, COLUMNS, [f"file://{tmp_path}/./history"])
+    (table.root / "_versions").publish("0000000001.json", json.dumps(asdict(roundabout)))
+    with pytest.raises(TillhouseError, match="does not list"):
+        table.merge(rows(SOURCE))
+    assert_rows(table.read(), STORED)
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_rewritten_from_it(table, rows):
     table.replace(rows(STORED), day="monday")
     earlier = table.read()

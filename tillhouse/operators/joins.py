@@ -15,8 +15,10 @@ from tillhouse.operators.aggregates import IDS_PER_BLOCK, id_sets, in_id_set
 BROADCAST_KEYS = 500_000
 BITMAP_BLOCKS = 1_000_000
 
+# The share of a bitmap's bits that ids in sequence may set, and so the share of other rows that pass.
 _BITMAP_FILL = 1 / 8
 _MOST_BATCHES = 256
+
 _MOST_HOT_IDS = 100
 _SKETCH_COUNTERS = 2000
 # An id is hot if its rows alone would fill this much of an average shuffle partition.
@@ -27,7 +29,7 @@ _SLICES_PER_PARTITION = 4
 def sized_keys(keys: DataFrame, count: int) -> DataFrame:
     """Mark counted keys for a broadcast if they are few, and for a sort-merge join otherwise.
 
-    Spark would judge by their size in Parquet, where ids compress to a small fraction of a hash table.
+    Spark would go by their size in Parquet, where ids compress to a small fraction of a hash table.
     """
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys.hint("merge")
 

@@ -12,8 +12,9 @@ from tillhouse.operators import marts
 from tillhouse.operators.dimensions import build_dimension
 from tillhouse.operators.upsert import apply_staged
 from tillhouse.operators.validation import check_orders, valid_rows
+from tillhouse.plans.exchange import adopt_facts
 from tillhouse.plans.load import replace_dimension
-from tillhouse.schemas import CUSTOMERS, EVENTS, FACT, FACT_KEY, ORDERS, PRODUCTS, Feed
+from tillhouse.schemas import CUSTOMERS, EVENTS, FACT_KEY, ORDERS, PRODUCTS, Feed
 from tillhouse.scratch import scratch_folder
 from tillhouse.segmentation.features import customer_features
 from tillhouse.segmentation.model import SegmentModel, load_model
@@ -99,7 +100,7 @@ class Shop(Archive):
 
     def restore_facts(self) -> None:
         """Start the warehouse's fact table as a copy of the archived one."""
-        self.warehouse.fact_orders.adopt(self.fact_history, FACT)
+        adopt_facts(self.warehouse, self.fact_history.path)
 
     def deliver(self, *feeds: Feed) -> None:
         """Land every archived file of `feeds` in the warehouse."""
@@ -111,10 +112,16 @@ class Shop(Archive):
         looked_at = {ORDERS.name: dated == day, EVENTS.name: F.lit(True)}
         self._land([(feed, self.lines(feed).where(looked_at.get(feed.name, dated <= day))) for feed in feeds])
 
-    def replay(self, feed: Feed, start_stream: Callable[[Warehouse], StreamingQuery]) -> None:
-        """Land a feed in two halves, oldest first. The stream stops after one and is restarted for the other."""
+    def replay(
+        self, feed: Feed, start_stream: Callable[[Warehouse], StreamingQuery], *set_up: Callable[[], object]
+    ) -> None:
+        """Land a feed in two halves, oldest first. The stream stops after one and is restarted for the other.
+
+        The `set_up` steps are finished before the first file lands.
+        """
         landing = self.warehouse.landing
-        drafts = sorted(landing.prepare(feed, self.lines(feed)).items())
+        prepared, *_ = run_together(self.spark, partial(landing.prepare, feed, self.lines(feed)), *set_up)
+        drafts = sorted(prepared.items())
         for arriving in (drafts[: len(drafts) // 2], drafts[len(drafts) // 2 :]):
             for day, draft in arriving:
                 landing.release(feed, day, draft)

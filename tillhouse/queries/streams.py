@@ -32,8 +32,8 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily sales mart current as orders land, taking back the old values of corrected ones."""
     shop = Shop(spark, data_dir)
     shop.restore_facts()
-    refresh_daily_sales(shop.warehouse)
-    shop.replay(ORDERS, partial(merge_arriving_orders, then=[refresh_daily_sales]))
+    store_old_mart = partial(refresh_daily_sales, shop.warehouse)
+    shop.replay(ORDERS, partial(merge_arriving_orders, then=[refresh_daily_sales]), store_old_mart)
     return shop.warehouse.daily_sales.read()
 
 
@@ -41,10 +41,13 @@ def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customers' features and named segments current as orders land."""
     shop = Shop(spark, data_dir)
     shop.restore_facts()
-    replace_dimension(shop.warehouse, shop.snapshot(CUSTOMERS, shop.caught_up_date))
     refresh = partial(refresh_segments, model=shop.model, as_of=shop.caught_up_date)
-    refresh(shop.warehouse)
-    shop.replay(ORDERS, partial(merge_arriving_orders, then=[refresh]))
+
+    def store_old_segments() -> None:
+        replace_dimension(shop.warehouse, shop.snapshot(CUSTOMERS, shop.caught_up_date))
+        refresh(shop.warehouse)
+
+    shop.replay(ORDERS, partial(merge_arriving_orders, then=[refresh]), store_old_segments)
     return shop.warehouse.segments.read()
 
 

@@ -9,14 +9,14 @@ A table has one writer at a time, and nothing is ever deleted from it here; see
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import ConcurrentWriteError, UsageError
+from tillhouse.errors import ConcurrentWriteError, TillhouseError, UsageError
 from tillhouse.location import Location, literal_glob, plain_path
 from tillhouse.operators.joins import broadcast_batches, sized_keys
 from tillhouse.operators.upsert import check_merge_keys, locate_keys
@@ -105,25 +105,25 @@ class Table:
         Only the files that hold one of those keys are rewritten. A repeated or null key is refused.
         """
         before = self._current_or_empty(source)
-        columns, keys = before.columns, list(self.keys)
+        number, columns, keys = before.number + 1, before.columns, list(self.keys)
         # The source is written first, so that it is computed once however often its keys are read.
         incoming = [self._write(source.selectExpr(*casts(columns)))]
         changing = self._scan(incoming, columns).select(keys)
         if deletes is not None:
             changing = changing.unionByName(deletes.select(keys))
         span = check_merge_keys(changing)
-        merge = Version(before.number + 1, columns, before.paths + incoming, notes, incoming)
         if not before.paths:
-            return self._commit(merge)
+            return self._commit(Version(number, columns, incoming, notes, incoming))
 
         matched = [self._write(locate_keys(self.read(before), changing, span))]
-        located = self._scan(matched, {**self._key_columns(merge), "file_path": "string"})
+        located = self._scan(matched, {**self._key_columns(before), "file_path": "string"})
         keys_per_file = dict(located.groupBy("file_path").count().collect())
         superseded = self._names(keys_per_file)
+        untouched = self._paths_without(before, superseded)
         rewrites = (partial(self._rewrite, batch, located, columns) for batch in broadcast_batches(keys_per_file))
-        paths = [*self._paths_without(before, superseded), *run_together(self.root.spark, *rewrites), *incoming]
-        merge = replace(merge, matched=matched, matched_rows=sum(keys_per_file.values()), superseded=superseded)
-        return self._commit(replace(merge, paths=paths))
+        paths = untouched + run_together(self.root.spark, *rewrites) + incoming
+        matched_rows = sum(keys_per_file.values())
+        return self._commit(Version(number, columns, paths, notes, incoming, matched, matched_rows, superseded))
 
     def displaced(self, merge: Version) -> DataFrame:
         """The rows that a merge overwrote or deleted, as they were before it."""
@@ -173,7 +173,11 @@ class Table:
         """A version's paths less some files. Folders that lose none stay listed as folders."""
         opened = set(version.paths).intersection(map(_parent, files))
         inside = self._names(self._scan(sorted(opened), version.columns).inputFiles())
-        return sorted({*version.paths, *inside} - opened - set(files))
+        listed = {*version.paths, *inside} - opened
+        # A file that stayed listed under another spelling would count twice once it is rewritten.
+        if unlisted := set(files) - listed:
+            raise TillhouseError(f"Spark read {min(unlisted)}, which {self.root} does not list by that name")
+        return sorted(listed.difference(files))
 
     def _rewrite(self, keys_per_file: Mapping[str, int], located: DataFrame, columns: dict[str, str]) -> str:
         """Copy files to a new folder, without the rows whose keys were `located` in them."""
