@@ -4,9 +4,11 @@ import json
 
 import pytest
 
-from tests.small_shop import STORED_FACTS, deliver_files
-from tests.support import facts_frame
+from tests.small_shop import SPEND_MODEL, STORED_FACTS, deliver_files
+from tests.support import august, deliver, facts_frame
 from tillhouse.cli import main
+from tillhouse.schemas import ORDERS, PRODUCTS
+from tillhouse.segmentation.model import save_model
 
 
 @pytest.fixture
@@ -43,6 +45,16 @@ def test_a_shop_is_set_up_and_run_from_the_command_line(spark, warehouse, run, t
     assert run("unused") == []
 
 
+@pytest.mark.parametrize(("field", "flags"), [('"a ""b"", c"', []), (r'"a \"b\", c"', ["--escape", "\\"])])
+def test_quotes_may_be_doubled_or_escaped(warehouse, run, field, flags):
+    deliver(warehouse, ORDERS, august(1), f"1,1,10,2026-08-01,1,5,,{field}")
+    deliver(warehouse, PRODUCTS, august(1), f"10,{field},Home,Kitchen,100,55")
+    run("backfill", "--first", august(1), "--last", august(1), *flags)
+    run("stream", "products", *flags)
+    assert warehouse.fact_orders.read().first().payment_method == 'a "b", c'
+    assert warehouse.dim_product.read().first().product_name == 'a "b", c'
+
+
 def test_a_named_query_is_written_whole(spark, run, sample_archive, tmp_path):
     run("query", "orders_typed", "--output", tmp_path / "typed", root=sample_archive)
     lines = spark.read.parquet(f"{sample_archive}/raw_orders.parquet").count()
@@ -52,3 +64,12 @@ def test_a_named_query_is_written_whole(spark, run, sample_archive, tmp_path):
 def test_refused_input_gives_a_message_and_a_failing_status(warehouse, caplog):
     assert main(["load", "--root", warehouse.root.path, "--process-date", "2026-08-22"]) == 1
     assert "has not been delivered" in caplog.text
+
+
+def test_the_daily_run_takes_the_stricter_rules_and_the_other_lifetime(spark, warehouse, run, tmp_path):
+    deliver_files(warehouse)
+    save_model(spark, SPEND_MODEL, str(tmp_path / "model"))
+    flags = ["--strict", "--known-ids-only", "--lifetime", "tenure"]
+    report = run("daily", "--logical-date", "2026-08-23", "--model", tmp_path / "model", *flags)
+    assert report["load"]["orders"] == {"total": 9, "valid": 4, "rejected": 5}
+    assert warehouse.segments.read().where("customer_id = 3").first().customer_lifetime_days == 21

@@ -25,6 +25,7 @@ from tillhouse.schemas import CUSTOMERS, PRODUCTS
 from tillhouse.segmentation import kmeans
 from tillhouse.segmentation.model import load_model
 from tillhouse.session import build_session
+from tillhouse.sources.csv_files import STANDARD, Dialect
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.feeds import follow_snapshots, log_arriving_events
 from tillhouse.streaming.orders import merge_arriving_orders, refresh_segments, watch_order_quality
@@ -172,7 +173,7 @@ def _add_command(
 ) -> argparse.ArgumentParser:
     """Add a command named and described after `run`, with its required dates and folders."""
     flags = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-    flags.set_defaults(run=run, multiline=None)
+    flags.set_defaults(run=run, **asdict(STANDARD))
     for flag in ("--root", *folders):
         flags.add_argument(flag, required=True, metavar="FOLDER")
     for flag in dates:
@@ -184,6 +185,7 @@ def _add_command(
             action=argparse.BooleanOptionalAction,
             help="whether CSV fields may hold line breaks; without any, Spark can split large files",
         )
+        flags.add_argument("--escape", help="the character before a quote inside a CSV field (default: a quote)")
     return flags
 
 
@@ -258,8 +260,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(f"tillhouse {options.run.__name__}", dict(options.conf))
+    warehouse = Warehouse(spark, options.root, Dialect(options.multiline, options.escape))
     try:
-        outcome = options.run(Warehouse(spark, options.root, options.multiline), options)
+        outcome = options.run(warehouse, options)
     except (TillhouseError, FileNotFoundError, FileExistsError) as refusal:
         log.error("%s", refusal)
         return 1

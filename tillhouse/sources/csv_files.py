@@ -6,6 +6,7 @@ Wherever a file is expected, a folder of part files with one header will do.
 import csv
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -31,11 +32,30 @@ CSV_OPTIONS = {
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
-def read_csv(spark: SparkSession, files: Iterable[Location], feed: Feed, multiline: bool | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Dialect:
+    """How delivered files quote their fields.
+
+    `multiline` says whether fields may hold line breaks. None finds out, and False lets Spark split large
+    files unchecked. `escape` precedes a quote inside a field; Spark's own writer defaults to a backslash.
+    """
+
+    multiline: bool | None = None
+    escape: str = CSV_OPTIONS["escape"]
+
+    @property
+    def options(self) -> dict[str, str]:
+        return {**CSV_OPTIONS, "escape": self.escape}
+
+
+STANDARD = Dialect()
+
+
+def read_csv(spark: SparkSession, files: Iterable[Location], feed: Feed, dialect: Dialect = STANDARD) -> DataFrame:
     """Read a feed's columns by name, and each row's `file_path`.
 
     Files may order their columns differently and carry others. A field that is empty or not of its
-    declared type is null. `multiline` says whether fields may hold line breaks; None finds out.
+    declared type is null.
     """
     layouts = defaultdict(list)
     for file in files:
@@ -45,15 +65,15 @@ def read_csv(spark: SparkSession, files: Iterable[Location], feed: Feed, multili
     if not layouts:
         return small_frame(spark, [], ddl({**feed.columns, "file_path": "string"}))
     scans = (
-        typed_rows(_reader(spark, alike, multiline).csv(_globs(alike), text_schema(header)), feed)
+        typed_rows(_reader(spark, alike, dialect).csv(_globs(alike), text_schema(header)), feed)
         for header, alike in layouts.items()
     )
     return reduce(DataFrame.unionByName, scans)
 
 
-def read_inferred_csv(spark: SparkSession, files: Sequence[Location], multiline: bool | None = None) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, files: Sequence[Location], dialect: Dialect = STANDARD) -> DataFrame:
     """Read files that share a header, taking types from the values. This costs an extra pass over them."""
-    return _reader(spark, files, multiline).csv(_globs(files), inferSchema=True)
+    return _reader(spark, files, dialect).csv(_globs(files), inferSchema=True)
 
 
 def read_header(file: Location) -> tuple[str, ...]:
@@ -91,13 +111,14 @@ def has_quoted_line_breaks(spark: SparkSession, files: Sequence[Location]) -> bo
     return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
 
 
-def _reader(spark: SparkSession, files: Sequence[Location], multiline: bool | None) -> DataFrameReader:
+def _reader(spark: SparkSession, files: Sequence[Location], dialect: Dialect) -> DataFrameReader:
     # Spark reads a multi-line file in one task, so large files are read that way only if they need it.
+    multiline = dialect.multiline
     if multiline is None:
         footprints = (file.footprint() for file in files)
         small = all(footprint.size <= footprint.files * WHOLE_FILE_BYTES for footprint in footprints)
         multiline = small or has_quoted_line_breaks(spark, files)
-    return spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False)
+    return spark.read.options(**dialect.options, multiLine=multiline, enforceSchema=False)
 
 
 def _globs(files: Sequence[Location]) -> list[str]:

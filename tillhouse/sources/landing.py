@@ -25,11 +25,10 @@ class Landing:
     """Reads and writes dated deliveries. Rows come with the date in their file's name as `file_date`.
 
     A delivery is one CSV file, or a folder of that name holding its parts. It must appear whole.
-    `multiline` says whether fields may hold line breaks; False lets Spark split large files unchecked.
     """
 
     root: Location
-    multiline: bool | None = None
+    dialect: csv_files.Dialect = csv_files.STANDARD
 
     def file(self, feed: Feed, day: date) -> Location:
         """Where the delivery of a date lies, whether it has come or not."""
@@ -59,7 +58,7 @@ class Landing:
 
     def read_files(self, feed: Feed, files: Iterable[Location]) -> DataFrame:
         """The rows of the given deliveries, in one scan."""
-        return _dated(csv_files.read_csv(self.root.spark, files, feed, self.multiline), feed)
+        return _dated(csv_files.read_csv(self.root.spark, files, feed, self.dialect), feed)
 
     def read(self, feed: Feed, days: Iterable[date]) -> DataFrame:
         """The rows of the deliveries of `days`."""
@@ -75,7 +74,7 @@ class Landing:
         if not file.exists():
             raise FileNotFoundError(f"{file} has not been delivered")
         csv_files.require_columns(csv_files.read_header(file), feed, file)
-        rows = csv_files.read_csv(self.root.spark, [file], feed, self.multiline)
+        rows = csv_files.read_csv(self.root.spark, [file], feed, self.dialect)
         return rows.selectExpr(*feed.columns, f"{date_literal(day)} AS file_date")
 
     def snapshot(self, feed: Feed, as_of: date) -> Snapshot:
@@ -85,7 +84,7 @@ class Landing:
 
     def read_inferred(self, feed: Feed) -> DataFrame:
         """All columns of all deliveries, typed from their values instead of the feed's declaration."""
-        return csv_files.read_inferred_csv(self.root.spark, self.require_files(feed), self.multiline)
+        return csv_files.read_inferred_csv(self.root.spark, self.require_files(feed), self.dialect)
 
     def stream(self, feed: Feed) -> DataFrame:
         """Present and future deliveries as a stream in which no delivery spans two micro-batches.
@@ -99,7 +98,7 @@ class Landing:
         csv_files.require_columns(header, feed, folder)
         text = (
             self.root.spark.readStream.schema(csv_files.text_schema(header))
-            .options(**csv_files.CSV_OPTIONS, multiLine=self.multiline is not False, enforceSchema=False)
+            .options(**self.dialect.options, multiLine=self.dialect.multiline is not False, enforceSchema=False)
             .option("maxFileAge", _OLDEST_FILE)
             .csv(f"{literal_glob(folder.path)}/{'[!_.]*.csv' if feed.is_log else _dated_name_glob(feed)}")
         )
@@ -109,7 +108,7 @@ class Landing:
     def prepare(self, feed: Feed, rows: DataFrame) -> dict[date, Location]:
         """Write one delivery per `file_date`, in parallel parts, where no reader sees them yet."""
         drafts = (self.root / feed.name).temporary_folder("_incoming") / "drafts"
-        writer = rows.write.options(**csv_files.CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_PART)
+        writer = rows.write.options(**self.dialect.options, maxRecordsPerFile=_ROWS_PER_PART)
         writer.partitionBy("file_date").csv(drafts.path)
         return {date.fromisoformat(name.removeprefix("file_date=")): drafts / name for name in drafts.data_names()}
 

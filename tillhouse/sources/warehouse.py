@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from tillhouse.errors import UsageError
 from tillhouse.location import Location
 from tillhouse.schemas import CUSTOMERS, FACT_KEY, PRODUCTS, REJECTED_ORDER, STAGED_ORDER, Feed
-from tillhouse.sources.csv_files import CSV_OPTIONS
+from tillhouse.sources.csv_files import CSV_OPTIONS, STANDARD, Dialect
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import Table
@@ -14,10 +14,10 @@ from tillhouse.sources.tables import Table
 class Warehouse:
     """Names every input and output under one folder. Creating it touches no file."""
 
-    def __init__(self, spark: SparkSession, root: str, multiline: bool | None = None):
+    def __init__(self, spark: SparkSession, root: str, dialect: Dialect = STANDARD):
         self.spark = spark
         self.root = Location(spark, str(root))
-        self.landing = Landing(self.root / "raw", multiline)
+        self.landing = Landing(self.root / "raw", dialect)
         self.staging = DatedTable(self.root / "staging/fact_orders", STAGED_ORDER)
         self.quarantine = DatedTable(
             self.root / "rejected/orders", REJECTED_ORDER, "csv", {**CSV_OPTIONS, "multiLine": "true"}
