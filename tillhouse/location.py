@@ -102,12 +102,16 @@ class Location:
     def publish(self, name: str, line: str) -> None:
         """Create a one-line file in this folder so that readers see all of it or nothing."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._hadoop_path, False)
+        draft.create(line.encode())
+        draft.move_to(self / name)
+
+    def create(self, content: bytes) -> None:
+        """Write a small new file. An existing one is never replaced."""
+        stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(line.encode())
+            stream.write(content)
         finally:
             stream.close()
-        draft.move_to(self / name)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""

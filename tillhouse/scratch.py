@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,11 @@ def scratch_folder(spark: SparkSession) -> Location:
     return (_scope.get() or _shared_folder(spark)).temporary_folder("tillhouse")
 
 
+def lasting_folder(spark: SparkSession) -> Location:
+    """Like `scratch_folder`, but kept until the application ends, whatever scope is open."""
+    return _shared_folder(spark).temporary_folder("tillhouse")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch folders that this thread makes in the block, so that a long stream piles up none."""
@@ -40,7 +46,11 @@ def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return Location(spark, configured)
-    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+    if context.master.partition("[")[0] != "local":
         raise UsageError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return Location(spark, context.getCheckpointDir())
+    return Location(spark, _single_machine_folder())
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillhouse-")
