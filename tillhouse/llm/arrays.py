@@ -84,3 +84,15 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarr
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """One Arrow struct per position of equally long arrays."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress numbers byte plane by byte plane, so that small ones cost little whatever their type."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    """The numbers that were given to `pack`."""
+    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd"), np.uint8)
+    return np.column_stack(planes.reshape(np.dtype(dtype).itemsize, -1)).view(dtype).ravel()

@@ -6,10 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import materialize
+
 ROW_KEY = ["row_id", "row_print"]
 
 _MOST_HOT_KEYS = 10_000
 _SLICE_ROWS = 200
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def row_key() -> list[Column]:
@@ -43,6 +46,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute `rows` into a scratch table, and have Spark free the shuffle files behind it at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
+
+
 def sample_ids(rows: DataFrame, most: int) -> DataFrame:
     """At most `most` rows, chosen by a hash of `doc_id` and so regardless of the table's layout."""
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)

@@ -1,15 +1,23 @@
 """Each operator over the whole of its table in a corpus folder, as a function of `(spark, data_dir)`.
 
-The folder holds `documents`, `labels`, `benchmark` and `embeddings`, each as `<name>.parquet`.
+The folder holds `documents`, `labels`, `benchmark` and `embeddings`, each as `<name>.parquet`. The tokenizers'
+files are in the folder that the environment variable `TOKENIZER_DIR` names.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import UsageError
+from tillhouse.llm.decontamination import find_leaks
+from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.pii import pseudonymize
 from tillhouse.llm.pivot_search import search_within
+from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.location import Location, literal_glob
+from tillhouse.scratch import scratch_folder
 
 SECRET_SETTING = "spark.tillhouse.pseudonyms.secret"
 # Anyone can reverse what is made with this. It only lets the query run before a real secret is set.
@@ -21,11 +29,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_glob((Location(spark, str(data_dir)) / f"{name}.parquet").path))
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a vocabulary file."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise UsageError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, under the secret in the setting `SECRET_SETTING`."""
     return pseudonymize(read_table(spark, data_dir, "documents"), spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked if 80% of their five-word shingles are common to both."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), percent=80, width=5).groups()
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds, and where."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products with other rows, for every embedding whose id is divisible by 50."""
     return search_within(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
@@ -35,3 +60,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many of them recur too often to stay, and a digest of the remaining text."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"), min_documents=3, min_length=20)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, then read back each one's place, length and a checksum of its ids."""
+    folder = (scratch_folder(spark) / "tokens").path
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
