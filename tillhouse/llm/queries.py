@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import UsageError
 from tillhouse.llm.decontamination import find_leaks
+from tillhouse.llm.frames import fold
 from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.line_dedup import drop_repeated_lines
+from tillhouse.llm.lm_scoring import score_texts
 from tillhouse.llm.pii import pseudonymize
 from tillhouse.llm.pivot_search import search_within
+from tillhouse.llm.quality import classify_quality
+from tillhouse.llm.sentence_pieces import encode_pieces
 from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.toxicity import label_sentences, score_toxicity, train_toxicity
 from tillhouse.location import Location, literal_glob
 from tillhouse.scratch import scratch_folder
 
+PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
 SECRET_SETTING = "spark.tillhouse.pseudonyms.secret"
 # Anyone can reverse what is made with this. It only lets the query run before a real secret is set.
 EXAMPLE_SECRET = "public example"
@@ -36,6 +42,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good."""
+    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, under the secret in the setting `SECRET_SETTING`."""
     return pseudonymize(read_table(spark, data_dir, "documents"), spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET))
@@ -46,6 +57,11 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_table(spark, data_dir, "documents"), percent=80, width=5).groups()
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, its language's limit, and whether it is kept."""
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it holds, and where."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -62,9 +78,27 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's four best segmentations into pieces, and whether the best decodes to its text."""
+    return encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL), n_best=4)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the fifth that is `held_out`."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
+    model = train_toxicity(label_sentences(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_toxic_sentences")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under two models of the corpus without the seventh that is `held_out`."""
+    return score_texts(read_table(spark, data_dir, "documents"), is_training=fold(7) != 2)
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, then read back each one's place, length and a checksum of its ids."""
     folder = (scratch_folder(spark) / "tokens").path
-    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file(WORD_TOKENIZER), end_id=1)
     stored = read_token_files(spark, folder, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -24,10 +24,15 @@ def chunk_rows(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slic
     return map(slice, cuts, cuts[1:])
 
 
-def framed_bytes(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.ndarray, np.ndarray]:
+def framed_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes and the bounds of texts with something put around each. Null counts as empty."""
-    texts = texts.cast(pa.string()).fill_null("")
-    return from_blobs(pc.binary_join_element_wise(before, texts, after, ""), np.uint8)
+    texts = texts.cast(pa.binary()).fill_null(b"")
+    return from_blobs(pc.binary_join_element_wise(before, texts, after, b""), np.uint8)
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For each place, the eight bytes from there on as one number, the first of them lowest."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
 
 def byte_table(members: bytes, inside: int, outside: int) -> bytes:
@@ -52,16 +57,24 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
         """The longest runs of bytes without `separators`, which must be ASCII and include the line feed."""
-        data, text_bounds = framed_bytes(texts, after="\n")
+        data, text_bounds = framed_bytes(texts, after=b"\n")
         inside = classify(data, byte_table(separators, 0, 1)).view(bool)
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[::2].copy(), edges[1::2].copy()
         return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
 
+    @classmethod
+    def runs(cls, texts: pa.Array, classes: bytes) -> Words:
+        """The longest runs of bytes of one class. Class 0, which must include the line feed, makes no words."""
+        data, text_bounds = framed_bytes(texts, after=b"\n")
+        kinds = classify(data, classes)
+        cuts = equal_runs(kinds)
+        kept = np.flatnonzero(kinds[cuts[:-1]])
+        return cls(data, cuts[kept], cuts[kept + 1], np.searchsorted(cuts[kept], text_bounds))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word: the sum of its scrambled eight-byte pieces, each salted with the bytes left."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        eights = eight_bytes(self.data)
 
         def piece(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
             return mix((eights[starts] & _LEADING_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN)
