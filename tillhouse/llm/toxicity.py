@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_struct, bounds_of, owners, run_sums
+from tillhouse.llm.arrays import as_struct, bounds_of, owners, ranges, run_sums
 from tillhouse.llm.frames import sample_ids, settle
 from tillhouse.llm.sentences import Sentences, plain_words
 from tillhouse.llm.string_kernel import Landmarks, SubsequenceKernel
