@@ -47,17 +47,8 @@ class JaccardJoin:
             raise UsageError("percent must be from 1 to 100, and width and orders at least 1")
 
     def groups(self) -> DataFrame:
-        """Per document: `doc_id`, `n_shingles`, and `component_id`, the least id that its links lead to.
-
-        Each bucket's sets are first compared with its leader, which connects a group of near copies in linear
-        time. Then every candidate pair that is still in two components is compared, so no connection is missed.
-        """
-        components = connected_components(self._verify(self._leader_pairs()))
-        bridges = self._verify(self._open_pairs(components))
-        if bridges.count():
-            known = components.where("component < node").selectExpr("component AS low", "node AS high")
-            components = connected_components(known.union(bridges.select("low", "high")))
-        classes = self._classes.join(components, F.col("class_id") == F.col("node"), "left")
+        """Per document: `doc_id`, `n_shingles`, and `component_id`, the least id that its links lead to."""
+        classes = self._classes.join(self._components, F.col("class_id") == F.col("node"), "left")
         within_class = F.when(F.col("class_is_linked"), F.col("class_id"))
         component = F.coalesce("component", within_class, "doc_id").alias("component_id")
         return self._members(classes).select("doc_id", "n_shingles", component)
@@ -109,6 +100,19 @@ class JaccardJoin:
         joined = salted_join(entries, settle(buckets.where("crowd > 1")), "shingle", "crowd", spread_by="entry.id")
         return settle(joined.where("entry.id != leader.id"))
 
+    @cached_property
+    def _components(self) -> DataFrame:
+        """Each bucket's sets are first compared with its leader, which connects near copies in linear time.
+
+        Then every candidate pair that is still in two components is compared, so no connection is missed.
+        """
+        components = connected_components(self._verify(self._leader_pairs()))
+        bridges = self._verify(self._open_pairs(components))
+        if not bridges.count():
+            return components
+        known = components.where("component < node").selectExpr("component AS low", "node AS high")
+        return connected_components(known.union(bridges.select("low", "high")))
+
     def _members(self, classes: DataFrame) -> DataFrame:
         docs = self._sets.select("doc_id", F.col("size").alias("n_shingles"), "signature")
         members = salted_join(docs.where("signature IS NOT NULL"), classes, "signature", "copies", spread_by="doc_id")
