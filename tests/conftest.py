@@ -1,12 +1,9 @@
 """One Spark session for all tests, and the data that they share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from tests.odd_archive import write_odd_archive
-from tests.support import start_session
+from tests.support import sample_folder, start_session
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -17,7 +14,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

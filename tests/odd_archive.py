@@ -1,6 +1,7 @@
 """A small archive in which nearly every value is awkward. All of it is made up for the tests."""
 
 import random
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -83,7 +84,7 @@ def write_odd_archive(folder: Path) -> str:
         loaded_at = datetime(2026, 2, 28, 23, 59)
         return *key, some_id(20, False), some_day(), pick([None, 1, 2, 9]), *amounts, pick(_TEXTS), loaded_at
 
-    march = [date(2026, 3, day) for day in (1, 2, 4, 9, 15)]
+    march = [date(2026, 3, day) for day in (1, 2, 4, 8, 15)]
     without_ids = (None, 1, 1, "2026-03-05", "1", "1", None, None, date(2026, 3, 5))
     without_customer = (5, None, 1, "2026-03-06", "1", "1", None, None, date(2026, 3, 6))
     write_feed(ORDERS, march, 160, order_line, [without_ids, without_customer])
@@ -101,4 +102,47 @@ def write_odd_archive(folder: Path) -> str:
     ]
     layout = {"feature": "string", "feature_pos": "int", **dict.fromkeys(model_columns, "double")}
     write("segment_model", layout, model[::-1])
+    columns = {"line_id": "bigint", **dict.fromkeys(["feed", "file_name", "line"], "string")}
+    write("feed_lines", columns, [(number, *line) for number, line in enumerate(_sent_lines(chance))][::-1])
     return str(folder)
+
+
+def _sent_lines(chance: random.Random) -> Iterator[tuple[str, str, str]]:
+    """Files with every kind of header, in which a line is as likely to be damaged as not."""
+    spellings = {
+        "order_id": [*(f"ORD-{number}" for number in range(40)), "ord-1", " ORD-1", "001", "1", ""],
+        "event_id": [*(f"e{number}" for number in range(60)), "E1", ""],
+        "product_id": ["SKU-1", "SKU-1", '"SKU-2"', "sku-1", "07", "7", ""],
+        "customer_id": ["1", "2", " 3 ", "+4", "5.0", "guest", "99999999999999999999", ""],
+        "order_date": ["2026-03-01", "2026-3-2", '"2026-03-03"', "never"],
+        **dict.fromkeys(["quantity", "price", "discount", "cost"], ["1", "2", "2.5", '"12,50"', "0", ""]),
+    }
+    texts = ["card", " a ", "é", '""', '"a,b"', r'"a\"b\\"', r'"a\b"', r"a\b", '5" voucher', ' "x"', "#", "", "\\N"]
+
+    def file(feed: str, name: str, columns: list[str], lines: int = 40, before: Sequence[str] = (), mark: str = ""):
+        header = ",".join(columns)
+        yield from ((feed, name, line) for line in (*before, mark + header))
+        for _ in range(lines):
+            fields = [chance.choice(spellings.get(column.strip('"'), texts)) for column in columns]
+            cut = fields[: chance.randrange(len(fields))]
+            damaged = [cut, [*cut, '"open, quote'], [*fields, "", "surplus"], [" \t"], [header], [*fields, "a\rb"]]
+            yield feed, name, ",".join(chance.choice([fields] * 6 + damaged)) + chance.choice(["", "\r"])
+
+    orders, products, events = (list(feed.columns) for feed in (ORDERS, PRODUCTS, EVENTS))
+    yield from file("orders", "orders_2026-03-01.csv", orders, mark="\N{BYTE ORDER MARK}")
+    yield from file("orders", "orders_2026-03-02.csv", orders[::-1], before=["\N{BYTE ORDER MARK}", " \r"])
+    yield from file("orders", "orders_2026-03-03.csv", ["", "Price", *(f'"{name}"' for name in orders), "price", "a.`b"])
+    yield from file("orders", "orders_2026-03-04.csv", ["Order_id", *orders[1:]])
+    yield from file("orders", "orders_2026-03-05.csv", orders, lines=0)
+    yield from file("orders", "orders_2026-03-06.csv", [], lines=0)
+    yield from file("orders", "orders_2026-03-07.csv", [], lines=0, before=[" "])
+    for name in ("orders_2026-03-19.csv", "orders_2026-02-30.csv", "orders_2026-03-01.csv.bak"):
+        yield from file("orders", name, orders)
+    for day in ("01", "15", "16"):
+        yield from file("products", f"products_2026-03-{day}.csv", [*products, "blurb"], lines=12)
+    yield from file("customers", "customers_2026-03-02.csv", list(CUSTOMERS.columns))
+    yield from file("events", "events_2026-03-01.csv", events)
+    yield from file("events", "events_2026-03-02.csv", ["device", "event_id", "Zone", ""])
+    yield from file("events", "late +50% clicks.csv", [*events[::-1], '"open'])
+    yield from file("events", "without_ids.csv", events[1:])
+    yield from file("returns", "returns_2026-03-01.csv", orders)

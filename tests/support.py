@@ -1,6 +1,7 @@
 """Building small inputs, and comparing Spark results with expected rows."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -16,8 +17,15 @@ from tillhouse.segmentation.features import FEATURES
 from tillhouse.session import build_session, small_frame
 from tillhouse.sources.warehouse import Warehouse
 
-ARCHIVE_TABLES = ("raw_orders", "raw_customers", "raw_products", "raw_events", "fact_history", "segment_model")
 LOADED_AT = datetime(2026, 8, 23, 1, 30)
+# Spark's names for those types of DuckDB that it calls otherwise.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
+
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def start_session(folders: pytest.TempPathFactory) -> SparkSession:
@@ -91,19 +99,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def run_sql(archive: Path | str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives over an archive's tables."""
+def run_sql(archive: Path | str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their types as Spark names them, and the rows that DuckDB gives over a folder's tables."""
     with duckdb.connect() as database:
-        for table in ARCHIVE_TABLES:
-            path = Path(archive) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(archive).glob("*.parquet"):
+            if path.stem in statement:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        return [(name, _spark_type(str(kind).lower())) for name, kind, *_ in result.description], result.fetchall()
 
 
 def assert_matches_sql(actual: DataFrame, archive: Path | str, statement: str) -> None:
     columns, rows = run_sql(archive, statement)
-    assert actual.columns == columns, f"columns {actual.columns}, expected {columns}"
+    assert actual.dtypes == columns, f"columns {actual.dtypes}, expected {columns}"
     assert_rows(actual, rows)
 
 
@@ -120,6 +128,10 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def _spark_type(kind: str) -> str:
+    return f"array<{_spark_type(kind[:-2])}>" if kind.endswith("[]") else SPARK_TYPES.get(kind, kind)
+
+
 def _sort_key(row: tuple) -> tuple:
     def exact(value) -> str:
         return str(Decimal(value).normalize()) if isinstance(value, int | Decimal) else repr(value)

@@ -41,6 +41,7 @@ def test_a_shop_is_set_up_and_run_from_the_command_line(spark, warehouse, run, t
     assert len(run("report", "cluster_profile", "--model", model)["first_rows"]) == 3
     assert run("publish", "--database", "small_shop", "fact_orders") == ["small_shop.fact_orders"]
     assert run("adopt", "--table", "small_shop.fact_orders", root=tmp_path / "copy") == {"fact_version": 1}
+    assert run("compact", "fact_orders")["version"] == 4
     assert run("unused", "--keep-versions", 1)
     assert run("unused") == []
 

@@ -1,25 +1,41 @@
 """Finding and reading delivered files. Their damaged contents are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.odd_archive import AWKWARD_TEXTS
-from tests.support import assert_rows, august, deliver, run_sql, write_text
+from tests.support import assert_rows, august, deliver, run_sql, session_settings, write_text
 from tillhouse.errors import MissingColumnsError
+from tillhouse.plans.load import load_dimension, load_events
+from tillhouse.plans.merge import run_backfill
 from tillhouse.queries.loading import csv_inferred_read
-from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, ddl
+from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, UNREADABLE_ID, ddl
 from tillhouse.session import small_frame
-from tillhouse.sources import csv_files
+from tillhouse.sources.csv_files import Dialect
 from tillhouse.sources.warehouse import Warehouse
 
+ORDERS_HEADER = ",".join(ORDERS.columns)
+CLEAN_FILE = ORDERS_HEADER + "\n" + "".join(f"{number},1,10,2026-08-01,1,5,,card\n" for number in range(100))
+DAMAGED_FILES = {
+    "unclosed quote": CLEAN_FILE.replace("card\n10,", '"card\n10,'),
+    "two unclosed quotes": CLEAN_FILE.replace("card\n10,", '"card\n10,').replace("card\n50,", '"card\n50,'),
+    "stray quote": CLEAN_FILE.replace("card\n10,", '5" voucher\n10,'),
+    "mixed line endings": CLEAN_FILE.replace("\n", "\r\n", 1),
+    "blank first line": f"\n{CLEAN_FILE}",
+}
 
-def test_any_text_survives_a_delivery(spark, warehouse):
+
+def test_any_text_survives_a_delivery_with_declared_line_breaks(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, Dialect(multiline=True))
     # Each text is once in the middle and once at the end of a line, and once first in its file.
     rows = [(n, None, None, text, None, text, august(1)) for n, text in enumerate(AWKWARD_TEXTS)]
     rows += [(*row[:-1], date.fromordinal(738_000 + row[0])) for row in rows]
     warehouse.landing.deliver(EVENTS, small_frame(spark, rows, ddl({**EVENTS.columns, "file_date": "date"})))
-    assert_rows(warehouse.landing.read_all(EVENTS), rows)
+    assert_rows(warehouse.landing.read_all(EVENTS).drop(UNREADABLE_ID), rows)
 
 
 def test_columns_are_matched_by_name_in_each_file(warehouse):
@@ -30,9 +46,9 @@ def test_columns_are_matched_by_name_in_each_file(warehouse):
     assert_rows(
         landing.read_all(CUSTOMERS),
         [
-            (1, "Ada", 30, "Pune", date(2026, 1, 1), august(1)),
-            (None, None, None, None, None, august(1)),
-            (2, "Bo", 41, "Goa", None, august(2)),
+            (1, "Ada", 30, "Pune", date(2026, 1, 1), None, august(1)),
+            (None, None, None, None, None, "x", august(1)),
+            (2, "Bo", 41, "Goa", None, None, august(2)),
         ],
     )
 
@@ -55,8 +71,9 @@ def test_the_snapshot_in_force_is_the_newest_not_dated_later(warehouse):
         deliver(warehouse, CUSTOMERS, august(day))
     folder = warehouse.landing.root / "customers"
     strays = ["customers_2026-08-22.csv.bak", "old_customers_2026-08-22.csv", "customers_2026-02-30.csv"]
-    for name in [*strays, "archive/customers_2026-08-22.csv"]:
+    for name in [*strays, "archive/customers_2026-08-22.csv", "customers_2026-08-30.csv/half-written.csv"]:
         write_text((folder / name).path, "not a snapshot")
+    Path(folder.path, "customers_2026-08-22.csv").mkdir()
 
     assert [warehouse.landing.snapshot(CUSTOMERS, august(day)).day.day for day in (20, 22, 23, 31)] == [20, 21, 23, 23]
     with pytest.raises(FileNotFoundError):
@@ -80,6 +97,9 @@ def test_event_files_may_have_any_name_and_need_only_the_id(warehouse):
 def test_the_date_of_a_delivery_in_parts_is_that_of_its_folder(warehouse):
     part = warehouse.landing.file(ORDERS, august(2)) / "orders_2026-08-01.csv"
     write_text(part.path, ",".join(ORDERS.columns) + "\n1,1,10,2026-08-01,1,5,,\n")
+    with pytest.raises(FileNotFoundError):
+        warehouse.landing.read_day(ORDERS, august(2))
+    write_text((warehouse.landing.file(ORDERS, august(2)) / "_SUCCESS").path, "")
     assert_rows(warehouse.landing.read_all(ORDERS).select("order_id", "file_date"), [(1, august(2))])
 
 
@@ -91,12 +111,38 @@ def test_missing_files_are_errors(warehouse):
         warehouse.landing.read_all(EVENTS)
 
 
-@pytest.mark.parametrize(("name", "whole"), [("Ada", False), ('"Ada\nLovelace"', True)])
-def test_large_files_are_split_unless_a_field_has_a_line_break(warehouse, monkeypatch, name, whole):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 10)
-    deliver(warehouse, CUSTOMERS, august(1), f"1,{name},30,Pune,", '2,"Bo ""B""",41,Goa,')
-    assert csv_files.has_quoted_line_breaks(warehouse.spark, [warehouse.landing.file(CUSTOMERS, august(1))]) == whole
-    assert_rows(warehouse.landing.read_all(CUSTOMERS).select("name"), [(name.strip('"'),), ('Bo "B"',)])
+@pytest.mark.parametrize("damage", DAMAGED_FILES)
+@pytest.mark.parametrize(("task_bytes", "least_tasks"), [("128m", 1), ("500", 6)])
+def test_a_damaged_line_costs_no_order_whether_the_file_is_split_or_not(spark, warehouse, damage, task_bytes, least_tasks):
+    write_text(warehouse.landing.file(ORDERS, august(1)).path, DAMAGED_FILES[damage])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        orders = warehouse.landing.read_day(ORDERS, august(1))
+        assert orders.rdd.getNumPartitions() >= least_tasks
+        expected = [(number, '5" voucher' if (number, damage) == (9, "stray quote") else "card") for number in range(100)]
+        assert_rows(orders.select("order_id", "payment_method"), expected)
+
+
+@pytest.mark.parametrize("damage", DAMAGED_FILES)
+def test_with_declared_line_breaks_all_orders_are_staged_or_nothing_is_replaced(spark, tmp_path, damage):
+    warehouse = Warehouse(spark, tmp_path, Dialect(multiline=True))
+    write_text(warehouse.landing.file(ORDERS, august(1)).path, DAMAGED_FILES[damage])
+    if damage in ("stray quote", "blank first line"):
+        assert run_backfill(warehouse, august(1), august(1)).orders[august(1)].valid == 100
+    else:
+        with pytest.raises((PySparkException, Py4JJavaError), match="orders_2026-08-01.csv"):
+            run_backfill(warehouse, august(1), august(1))
+        assert warehouse.root.names() == ["raw"]
+
+
+def test_snapshot_and_event_lines_with_an_unreadable_id_are_quarantined(spark, warehouse):
+    deliver(warehouse, CUSTOMERS, august(1), "1,Ada,30,Pune,", "guest,Bo,41,Goa,")
+    assert_rows(load_dimension(warehouse, CUSTOMERS, august(1)).read().select("name"), [("Ada",)])
+    for day, ids in {1: ["e-1", "e-2"], 2: ["3", "e-4"], 3: ["e-5"]}.items():
+        deliver(warehouse, EVENTS, august(day), *(f"{event_id},,,view,," for event_id in ids))
+        load_events(warehouse)
+    assert_rows(warehouse.events.read().select("event_id"), [(3,)])
+    for feed, ids in {"customers": ["guest"], "events": ["e-1", "e-2", "e-4", "e-5"]}.items():
+        assert_rows(spark.read.csv(f"{warehouse.root}/rejected/{feed}", header=True).select(UNREADABLE_ID), zip(ids))
 
 
 def test_folder_names_are_not_taken_for_patterns(spark, tmp_path):

@@ -1,17 +1,20 @@
 """The daily run and its stages, from CSV files to segments."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tests.small_shop import LOGICAL_DATE, ORDER_LINES, PROCESS_DATE, SPEND_MODEL, deliver_files, open_shop
-from tests.support import LOADED_AT, assert_rows, assert_same_table, august, deliver
-from tillhouse.errors import NoValidOrdersError
+from tests.support import LOADED_AT, assert_rows, assert_same_table, august, deliver, write_text
+from tillhouse.errors import InvalidModelError, NoValidOrdersError
 from tillhouse.plans import daily
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.exchange import CONTROL_COLUMNS
 from tillhouse.plans.load import OrderCounts, load_events, run_load
 from tillhouse.plans.merge import merge_staged, run_backfill
-from tillhouse.schemas import EVENTS, ORDERS
+from tillhouse.plans.segments import run_scoring
+from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, TEXT_ID_COLUMNS
 from tillhouse.segmentation.model import save_model
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Table
@@ -133,6 +136,67 @@ def test_a_run_that_is_stopped_and_restarted_ends_like_an_undisturbed_one(finish
     assert warehouse.dim_customer.require().number == (1 if run_id else 3)
 
 
+def test_a_corrected_file_is_loaded_and_published_under_an_unchanged_run_id(spark, warehouse, model_dir):
+    def nightly() -> dict:
+        return run_daily(warehouse, LOGICAL_DATE, model_dir, run_id="nightly", publish_to="nightly_shop")
+
+    open_shop(warehouse)
+    assert nightly() == nightly()
+    assert warehouse.fact_orders.require().number == 2
+
+    deliver(warehouse, ORDERS, PROCESS_DATE)
+    with pytest.raises(NoValidOrdersError):
+        nightly()
+    assert spark.table("nightly_shop.fact_orders").count() == 7
+
+    deliver(warehouse, ORDERS, PROCESS_DATE, ORDER_LINES[0], "105,3,10,2026-08-22,1,100.00,0.00,card")
+    assert nightly()["load"]["orders"] == {"total": 2, "valid": 2, "rejected": 0}
+    assert spark.table("nightly_shop.fact_orders").count() == 8
+    for name in CONTROL_COLUMNS:
+        assert_same_table(spark.newSession().table(f"nightly_shop.{name}"), warehouse.table(name).read())
+
+
+def test_ids_can_be_text(spark, tmp_path, model_dir):
+    warehouse = Warehouse(spark, tmp_path, text_ids=TEXT_ID_COLUMNS)
+    event_ids = [f"00000000-0000-4000-8000-00000000000{digit}" for digit in "1a2"]
+    orders = ["ORD-1,1,SKU-9,2026-08-22,2,10,,", "ORD-1,2,SKU-9,2026-08-22,1,10,,", "ord-1,1,sku-9,2026-08-22,1,7,,"]
+    deliver(warehouse, ORDERS, PROCESS_DATE, *orders, "ORD-2,guest,SKU-9,2026-08-22,1,10,,")
+    deliver(warehouse, ORDERS, august(23), "ORD-1,1,SKU-9,2026-08-22,5,10,,", "0'1,1,SKU-9,2026-08-23,1,10,,")
+    deliver(warehouse, CUSTOMERS, PROCESS_DATE, "1,Ada,30,Pune,")
+    deliver(warehouse, PRODUCTS, PROCESS_DATE, "SKU-9,Kettle,Home,Kitchen,10,4")
+    deliver(warehouse, EVENTS, PROCESS_DATE, *(f"{event_id},1,SKU-9,view,," for event_id in event_ids[:2]))
+    run_daily(warehouse, LOGICAL_DATE, model_dir, incremental=True)
+    deliver(warehouse, EVENTS, august(23), *(f"{event_id},1,SKU-9,view,," for event_id in event_ids[1:]))
+    run_daily(warehouse, august(24), model_dir, incremental=True, known_ids_only=True)
+
+    assert_rows(warehouse.daily_sales.read(), [(august(22), 2, 6, 57.0, 0.0, 57.0), (august(23), 1, 1, 10.0, 0.0, 10.0)])
+    assert_rows(warehouse.product_performance.read(), [("SKU-9", "Kettle", "Home", "Kitchen", 2, 6, 60.0, 0.0, 60.0, 36.0)])
+    assert_rows(warehouse.customer_360.read().select("customer_id", "total_orders", "total_spend"), [(1, 3, 67.0)])
+    assert_rows(warehouse.events.read().select("event_id"), zip(event_ids))
+    assert_rows(warehouse.quarantine.read().select("order_id", "rejection_reason"), [("ORD-2", "NULL_CUSTOMER_ID")])
+
+
+def test_an_order_whose_id_is_no_integer_is_quarantined_with_that_id(warehouse):
+    deliver(warehouse, ORDERS, august(1), *(f"{order_id},1,10,2026-08-01,1,5,," for order_id in (1, "A", "B", "B", "")))
+    assert run_backfill(warehouse, august(1), august(1)).orders == {august(1): OrderCounts(3, 1, 2)}
+    reasons = warehouse.quarantine.read().select("rejection_reason")
+    assert_rows(reasons, [("UNREADABLE_ORDER_ID: A",), ("UNREADABLE_ORDER_ID: B",)])
+
+    write_text(warehouse.landing.file(ORDERS, august(1)).path, "\n")
+    assert "no header" in run_backfill(warehouse, august(1), august(1)).refused_files["orders_2026-08-01.csv"]
+    assert warehouse.staging.read().count() == 1
+
+
+def test_a_model_scores_only_the_kind_of_lifetime_that_it_was_trained_on(spark, warehouse, tmp_path):
+    save_model(spark, replace(SPEND_MODEL, lifetime="tenure"), str(tmp_path / "model"))
+    with pytest.raises(InvalidModelError, match="tenure"):
+        run_daily(open_shop(warehouse), LOGICAL_DATE, str(tmp_path / "model"), lifetime="activity")
+    run_daily(warehouse, LOGICAL_DATE, str(tmp_path / "model"))
+    assert warehouse.segments.read().where("customer_id = 3").first().customer_lifetime_days == 21
+    with pytest.raises(InvalidModelError, match="tenure"):
+        run_scoring(warehouse, replace(SPEND_MODEL, lifetime="activity"))
+
+
 def test_incremental_runs_publish_what_full_runs_do(spark, tmp_path, model_dir):
     def two_days(incremental: bool) -> Warehouse:
         warehouse = open_shop(Warehouse(spark, tmp_path / str(incremental)))

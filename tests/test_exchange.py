@@ -23,17 +23,20 @@ def test_earlier_facts_are_copied_only_if_their_files_do_not_fit(
 ):
     folder = str(tmp_path / "history")
     history.withColumn("price", F.col("price").cast(price_type)).write.parquet(folder, partitionBy=partitions)
-    assert bool(adopt_facts(warehouse, folder).incoming) == copied
+    assert (adopt_facts(warehouse, folder).base != [f"file://{folder}"]) == copied
     assert_rows(warehouse.fact_orders.read(), STORED_FACTS)
     with pytest.raises(FileExistsError):
         adopt_facts(warehouse, folder)
 
 
-def test_incomplete_or_repeated_facts_are_not_imported(warehouse, history):
+def test_incomplete_or_repeated_facts_are_neither_imported_nor_adopted(warehouse, history, tmp_path):
     with pytest.raises(MissingColumnsError, match="net_amount"):
         import_facts(warehouse, history.drop("net_amount"))
     with pytest.raises(MergeKeyError):
         import_facts(warehouse, history.union(history))
+    history.union(history).write.parquet(str(tmp_path / "doubled"))
+    with pytest.raises(MergeKeyError):
+        adopt_facts(warehouse, tmp_path / "doubled")
     assert warehouse.fact_orders.current() is None
 
 

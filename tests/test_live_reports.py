@@ -4,7 +4,7 @@ from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_table
+from tests.support import assert_matches_sql, assert_rows, assert_same_table, august, deliver, write_text
 from tillhouse.cli import named_queries
 from tillhouse.operators.validation import check_orders
 from tillhouse.plans.load import load_dimension, stage_orders
@@ -14,11 +14,13 @@ from tillhouse.plans.segments import run_scoring
 from tillhouse.queries import sql
 from tillhouse.queries.shop import Shop
 from tillhouse.reports.live import REPORTS, report
-from tillhouse.schemas import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
+from tillhouse.schemas import CUSTOMERS, EVENTS, FEEDS, ORDERS, PRODUCTS
 from tillhouse.segmentation.features import customer_features
 
 # The query of this name looks at the facts once every orders file is merged; the others look at them before.
 AFTER_MERGING = "orders_with_several_customers"
+# The query of this name looks at the senders' own files instead of the archived feeds.
+OF_SENT_FILES = "feed_delivery_audit"
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +38,7 @@ def shop(spark, odd_archive) -> Shop:
     return shop
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name != AFTER_MERGING])
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in (AFTER_MERGING, OF_SENT_FILES)])
 def test_a_report_gives_what_the_query_of_its_name_gives(spark, shop, odd_archive, name):
     rows = report(shop.warehouse, name, shop.model_dir)
     if (files(sql) / f"{name}.sql").is_file():
@@ -45,6 +47,15 @@ def test_a_report_gives_what_the_query_of_its_name_gives(spark, shop, odd_archiv
         assert_same_table(rows, named_queries()[name](spark, odd_archive))
 
 
+def test_the_reports_on_files_include_undated_ones_and_deliveries_in_parts(warehouse):
+    deliver(warehouse, EVENTS, august(1), "1,,,view,,")
+    for part, text in {"a.csv": "event_id\n1\n2\n", "b.csv": "event_id\n2,surplus\n", "_SUCCESS": ""}.items():
+        write_text((warehouse.landing.root / "events/clicks.csv" / part).path, text)
+    assert_rows(report(warehouse, "event_redelivery_counts"), [(august(1), 1, 0, 0, 1, 0), (None, 3, 0, 1, 1, 1)])
+    audited = report(warehouse, OF_SENT_FILES).select("file_name", "status", "data_lines", "long_lines")
+    assert_rows(audited, [("clicks.csv", "ok", 3, 1), ("events_2026-08-01.csv", "ok", 1, 0)])
+
+
 def test_a_report_sees_the_orders_merged_since(spark, odd_archive):
     shop = Shop(spark, odd_archive)
     shop.restore_facts()

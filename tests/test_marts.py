@@ -60,5 +60,5 @@ def test_refreshed_marts_equal_rebuilt_ones_after_any_merges(spark, warehouse):
 
     before = warehouse.customer_360.read()
     refresh_marts(warehouse)
-    assert warehouse.customer_360.require().matched_rows == 0
+    assert warehouse.customer_360.require().merges[-1].overwritten == 0
     assert_same_table(warehouse.customer_360.read(), before)

@@ -15,7 +15,7 @@ STATEMENTS = {name: sql.statement(name) for name in QUERIES if (files(sql) / f"{
 # Queries that no statement can pin down, by the module that tests them.
 TESTED_OTHERWISE = {
     "test_csv_files": {"csv_inferred_read"},
-    "test_streams": {"stream_events_dedupe"},
+    "test_streams": {"stream_events_dedupe", "stream_event_schema_drift"},
     "test_estimates": {"active_customers_approx", "best_sellers_approx", "feature_quantiles_approx"},
     "test_training": {
         "segment_model_training",

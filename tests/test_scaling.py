@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same_table, august, fact, facts_frame, physical_plan, session_settings
@@ -13,6 +14,8 @@ from tillhouse.operators import joins, marts
 from tillhouse.operators.aggregates import distinct_counts, id_sets
 from tillhouse.operators.joins import BROADCAST_KEYS, HotIds, near_ids, sized_keys
 from tillhouse.operators.upsert import upsert
+from tillhouse.queries import facts as fact_queries
+from tillhouse.queries import sales as sales_queries
 from tillhouse.queries.shop import Shop
 from tillhouse.reports import sales
 from tillhouse.schemas import FACT_KEY
@@ -46,6 +49,43 @@ def test_facts_are_summed_before_they_meet_a_dimension_and_only_needed_columns_a
     assert re.search(r"FileScan parquet \[customer_id#\w+,order_date#\w+,quantity#\w+,net_amount#\w+\]", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (sales_queries.daily_sales, 1),
+        (sales_queries.daily_sales_trend, 1),
+        (sales_queries.payment_method_mix, 1),
+        (sales_queries.category_sales_rollup, 2),
+    ],
+)
+def test_the_facts_are_scanned_as_seldom_as_possible(spark, shop, sample_archive, monkeypatch, query, scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(physical_plan(query(spark, sample_archive)))
+    assert "".join(plans).count("fact_history.parquet") == scans
+
+
+def test_the_restatement_sums_only_the_dates_that_change(spark, shop, sample_archive):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(fact_queries.daily_sales_restatement(spark, sample_archive))
+    scans = [line for line in plan.splitlines() if "fact_history.parquet" in line]
+    assert scans and all("In(order_date" in scan for scan in scans)
+
+
+def test_reading_one_date_lists_no_other(spark, warehouse):
+    orders = facts_frame(spark, [fact(day, 1, day=day) for day in (1, 2, 3)]).selectExpr("*", "order_date AS file_date")
+    warehouse.staging.replace_dates(orders, {august(day): 1 for day in (1, 2, 3)})
+    wanted = warehouse.staging.read([august(2), august(9)])
+    assert [Path(file).parent.name for file in wanted.inputFiles()] == ["process_date=2026-08-02"]
+    assert_rows(wanted.select("file_date", "order_id"), [(august(2), 2)])
+
+
 def test_scoring_needs_no_shuffle_and_no_python(shop):
     plan = physical_plan(score(materialize(shop.features()), shop.model))
     assert not re.search("Exchange|Python|Arrow", plan)
@@ -75,6 +115,11 @@ def test_thinning_keeps_every_wanted_row_with_a_bitmap_of_bounded_size(spark, mo
         assert len([number for number in kept if -2000 <= number < 2000]) < 1000
 
 
+def test_text_ids_are_thinned_too(spark):
+    stored = spark.range(3000).selectExpr("concat('ORD-', id) AS id")
+    assert_same_table(near_ids(stored, stored.where("id LIKE '%07'"), "id"), stored.where("id LIKE '%07'"))
+
+
 def test_nothing_is_near_no_ids(spark):
     assert near_ids(spark.range(5), spark.range(0), "id").isEmpty()
 
@@ -85,7 +130,8 @@ def test_distinct_counts_are_exact_for_any_ids(spark):
     pairs = [(chance.choice(["a", "b", None]), chance.choice(ids)) for _ in range(2000)] + [("without ids", None)]
     rows = small_frame(spark, pairs, "label string, id bigint")
     expected = rows.groupBy("label").agg(F.count_distinct("id")).collect()
-    assert_rows(distinct_counts(rows, ["label"], "id", "ids"), expected)
+    for id_type in ("bigint", "string"):
+        assert_rows(distinct_counts(rows.withColumn("id", rows.id.cast(id_type)), ["label"], "id", "ids"), expected)
 
 
 def test_ids_in_sequence_shrink_before_they_are_counted(spark):

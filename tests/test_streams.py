@@ -7,10 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, august, deliver, run_sql, write_text
+from tests.support import assert_rows, assert_same_table, august, deliver, run_sql, session_settings, write_text
+from tillhouse.plans import merge
+from tillhouse.plans.load import load_events
 from tillhouse.plans.marts import refresh_daily_sales
+from tillhouse.queries import sql
+from tillhouse.queries.deliveries import stream_event_schema_drift
 from tillhouse.queries.streams import stream_dim_product_refresh, stream_events_dedupe, stream_order_quality
 from tillhouse.schemas import EVENTS, ORDERS, PRODUCTS
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.feeds import follow_snapshots, log_arriving_events
 from tillhouse.streaming.orders import merge_arriving_orders, watch_order_quality
 
@@ -92,12 +97,68 @@ def test_an_older_snapshot_that_comes_late_is_ignored(warehouse):
         assert_rows(warehouse.dim_product.read().select("product_id"), [(expected,)])
 
 
-def test_a_file_with_another_header_stops_the_stream_instead_of_being_misread(warehouse):
-    write_text(warehouse.landing.file(EVENTS, august(1)).path, ",".join(reversed(EVENTS.columns)) + "\napp,,view,,,1\n")
-    deliver(warehouse, EVENTS, august(2), "2,,,view,,")
-    with pytest.raises(StreamingQueryException):
-        log_arriving_events(warehouse).awaitTermination()
+def test_files_with_changing_headers_give_what_a_backfill_gives_also_across_a_restart(spark, warehouse, tmp_path):
+    header = ",".join(ORDERS.columns)
+    files = {
+        1: f"{header}\n1,1,10,2026-08-01,1,5,,\n2,1,10,2026-08-01,1,5,,\n",
+        2: f'\nchannel,{header}\nweb,2,1,10,2026-08-02,2,5,,"card\nweb,3,1,10,2026-08-02,2,5,,\n',
+        3: f"{header.replace('quantity', 'qty')}\n1,1,10,2026-08-03,3,5,,\n",
+        4: ",".join(reversed(ORDERS.columns)) + "\r\ncash,,5,4,2026-08-04,10,1,3\n",
+    }
+    in_one_go = Warehouse(spark, tmp_path / "batch")
+    for day, text in files.items():
+        for shop in (warehouse, in_one_go):
+            write_text(shop.landing.file(ORDERS, august(day)).path, text)
+        if day % 2 == 0:
+            merge_arriving_orders(warehouse).awaitTermination()
+    assert list(merge.run_backfill(in_one_go, august(1), august(4)).refused_files) == ["orders_2026-08-03.csv"]
+    assert_rows(stored_orders(warehouse), [(1, 1, 1), (2, 2, 2), (3, 4, 4)])
+    assert_same_table(*(shop.fact_orders.read().drop("etl_loaded_at") for shop in (warehouse, in_one_go)))
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, warehouse, monkeypatch):
+    tasks, check = [], merge.check_orders
+    monkeypatch.setattr(merge, "check_orders", lambda lines: tasks.append(lines.rdd.getNumPartitions()) or check(lines))
+    deliver(warehouse, ORDERS, august(1), *(f"{number},1,10,2026-08-01,1,5,," for number in range(4000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
+        merge_arriving_orders(warehouse).awaitTermination()
+    assert tasks == [4]
+    assert warehouse.fact_orders.read().count() == 4000
+
+
+def test_a_half_written_folder_is_put_off_until_it_is_complete(warehouse):
+    folder = warehouse.landing.file(EVENTS, august(1))
+    write_text((folder / "part-0.csv").path, "event_id\n1\n")
+    log_arriving_events(warehouse).awaitTermination()
     assert warehouse.events.current() is None
+    write_text((folder / "_SUCCESS").path, "")
+    for _ in range(2):
+        log_arriving_events(warehouse).awaitTermination()
+    assert (warehouse.events.read().count(), warehouse.events.require().number) == (1, 1)
+
+
+def test_the_daily_load_does_not_read_again_what_the_stream_has_logged(warehouse):
+    deliver(warehouse, EVENTS, august(1), "1,,,view,,")
+    load_events(warehouse)
+    deliver(warehouse, EVENTS, august(2), "2,,,view,,")
+    log_arriving_events(warehouse).awaitTermination()
+    streamed = warehouse.events.require()
+    load_events(warehouse)
+    assert warehouse.events.require() == streamed
+
+
+@pytest.mark.parametrize("archive", ["odd_archive", "sample_archive"])
+def test_the_log_of_event_lines_holds_one_whole_line_of_every_id(spark, request, archive):
+    folder, known = request.getfixturevalue(archive), list(EVENTS.columns)
+    wanted = "feed = 'events' AND file_name LIKE '%.csv' AND NOT is_header AND list_contains(header, 'event_id')"
+    sent = set()
+    for header, fields in run_sql(folder, f"SELECT header, fields FROM ({sql.statement('sent_lines')}) WHERE {wanted}")[1]:
+        named = dict(zip(header, fields))
+        others = (f"{name}={value}" for name, value in named.items() if name and value and name not in known)
+        sent.add((*map(named.get, known), *sorted(others)))
+    logged = [(*row[:-1], *row.other_fields) for row in stream_event_schema_drift(spark, folder).collect()]
+    assert set(logged) <= sent
+    assert len(logged) == len({row[0] for row in logged}) == len({row[0] for row in sent})
 
 
 def test_a_watching_stream_picks_up_files_that_land_after_it_started(warehouse, tmp_path):

@@ -1,23 +1,21 @@
 """Stored tables, and merging rows into them."""
 
 import json
-import shutil
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from pathlib import Path
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tillhouse.errors import ConcurrentWriteError, MergeKeyError, TillhouseError, UsageError
+from tillhouse.errors import ConcurrentWriteError, MergeKeyError, UsageError
 from tillhouse.location import Location
 from tillhouse.operators import joins
 from tillhouse.operators.upsert import upsert
+from tillhouse.plans.compaction import run_compaction
 from tillhouse.session import small_frame
-from tillhouse.sources.tables import Table, Version
+from tillhouse.sources.tables import Table
 
 KEYS = ["id", "owner"]
 COLUMNS = {"id": "bigint", "owner": "bigint", "value": "string"}
@@ -47,22 +45,27 @@ def test_a_merge_overwrites_matches_and_inserts_the_rest(table, rows, monkeypatc
     assert_rows(upsert(rows(STORED), rows(SOURCE), KEYS), MERGED)
 
 
-def test_files_are_rewritten_in_batches_whose_keys_fit_a_broadcast(table, rows, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 2)
-    for first in (0, 10, 20, 30):
-        table.append(rows([(number, 1, "old") for number in range(first, first + 10)]))
-    corrected = {0, 10, 20, 30, 31, 32}
-    merge = table.merge(rows([(number, 1, "new") for number in corrected]))
-    assert len(set(merge.paths) - set(merge.incoming)) == 3
-    assert_rows(table.read(), [(number, 1, "new" if number in corrected else "old") for number in range(40)])
+@pytest.mark.parametrize("history", [1_000, 50_000])
+def test_a_merge_writes_its_changes_and_nothing_of_history(spark, table, history):
+    table.replace(spark.range(0, history, 1, 10).selectExpr("id", "1L AS owner", "'old' AS value"))
+    before = {folder.path for folder in table.folders()}
+    table.merge(spark.range(0, history, history // 10).selectExpr("id", "1L AS owner", "'new' AS value"))
+    written = {folder.path for folder in table.folders()} - before
+    assert spark.read.parquet(*written).count() == 2 * 10
+    assert_rows(table.read().groupBy("value").count(), [("new", 10), ("old", history - 10)])
 
 
-@given(st.lists(st.integers(1, 2 * joins.BROADCAST_KEYS), max_size=40))
-def test_every_file_is_in_one_batch_and_only_the_last_may_exceed_a_broadcast(counts):
-    keys_per_file = {f"part-{number}": count for number, count in enumerate(counts)}
-    batches = joins.broadcast_batches(keys_per_file)
-    assert sorted(item for batch in batches for item in batch.items()) == sorted(keys_per_file.items())
-    assert all(sum(batch.values()) <= joins.BROADCAST_KEYS for batch in batches[:-1])
+def test_many_merges_read_the_same_before_and_after_folding_and_as_sql(spark, table, rows):
+    table.replace(rows(STORED), day="monday")
+    table.merge(rows(SOURCE))
+    table.merge(rows([(4, 1, "newer")]), deletes=rows([(1, 1, None), (2, 1, None)]))
+    table.merge(rows([(1, 1, "back")]))
+    expected = [(1, 1, "back"), (3, 1, "c"), (3, 2, "other owner"), (4, 1, "newer")]
+    for _ in range(2):
+        assert_rows(table.read(), expected)
+        assert_rows(spark.sql(table.as_sql()), expected)
+        folded = table.fold()
+    assert (folded.number, len(folded.paths), folded.notes) == (5, 1, {"day": "monday"})
 
 
 def test_merging_the_same_rows_again_or_none_changes_nothing(table, rows):
@@ -87,13 +90,17 @@ def test_a_failed_write_leaves_the_table_whole(table, rows):
     assert_rows(table.read(), STORED)
 
 
-def test_a_merge_is_refused_if_it_cannot_tell_which_listed_file_it_rewrites(spark, table, rows, tmp_path):
-    rows(STORED).write.parquet(str(tmp_path / "history"))
-    roundabout = Version(1, COLUMNS, [f"file://{tmp_path}/./history"])
-    (table.root / "_versions").publish("0000000001.json", json.dumps(asdict(roundabout)))
-    with pytest.raises(TillhouseError, match="does not list"):
-        table.merge(rows(SOURCE))
-    assert_rows(table.read(), STORED)
+def test_the_current_version_is_found_without_walking_the_old_ones(spark, table, rows, monkeypatch):
+    first = table.replace(rows(STORED))
+    for number in range(2, 5001):
+        Path(table.root.path, f"_versions/{number:010d}.json").write_text(json.dumps(asdict(replace(first, number=number))))
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda location: probes.append(location) or exists(location))
+    monkeypatch.delattr(Location, "names")
+    for most_probes in (40, 1):
+        probes.clear()
+        assert table.require().number == 5000
+        assert len(probes) <= most_probes
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_rewritten_from_it(table, rows):
@@ -105,17 +112,15 @@ def test_a_reader_keeps_its_version_while_the_table_is_rewritten_from_it(table,
     assert table.note("day") == "tuesday"
 
 
-def test_only_files_with_a_matched_key_are_rewritten_and_adopted_ones_never_change(spark, table, rows, tmp_path):
+def test_adopted_files_survive_merges_and_compaction_unchanged(spark, table, rows, tmp_path):
     history = tmp_path / "history"
     for part in (STORED[:1], STORED[1:]):
         rows(part).write.parquet(str(history), mode="append")
     contents = {file: file.read_bytes() for file in history.iterdir()}
     table.adopt(Location(spark, str(history)), COLUMNS)
-    untouched = table.append(rows([(7, 7, "later")])).paths[-1]
-
-    merge = table.merge(rows(SOURCE))
-    assert len(merge.superseded) == 1
-    assert untouched in merge.paths
+    table.append(rows([(7, 7, "later")]))
+    table.merge(rows(SOURCE))
+    run_compaction(table, earlier_versions=0)
     assert_rows(table.read(), [*MERGED, (7, 7, "later")])
     assert {file: file.read_bytes() for file in history.iterdir()} == contents
 
@@ -133,9 +138,9 @@ def test_changes_add_up_over_merges_but_not_over_a_replacement(table, rows):
     table.replace(rows(STORED))
     table.merge(rows([(2, 1, "b2")]))
     version = table.merge(rows([(2, 1, "b3")]), deletes=rows([(1, 1, None)]))
-    assert_rows(
-        table.changes(1, version).select("value", "sign"), [("b", -1), ("b2", 1), ("b2", -1), ("b3", 1), ("a", -1)]
-    )
+    assert_rows(table.changes(1, version).select("value", "sign"), [("b", -1), ("b3", 1), ("a", -1)])
+    assert_rows(table.changes(2, version).select("value", "sign"), [("b2", -1), ("b3", 1), ("a", -1)])
+    assert table.changes(3, table.fold()).isEmpty()
     assert table.changes(1, table.replace(rows(STORED))) is None
 
 
@@ -144,22 +149,31 @@ def test_unused_folders_are_those_that_no_kept_version_reads(table, rows):
     table.replace(rows(SOURCE))
     assert [folder.name for folder in table.unused_paths()] == first.paths
     assert table.unused_paths(keep_versions=2) == []
-    assert Path((table.root / first.paths[0]).path).exists()
+    assert Path((table.root / first.base[0]).path).exists()
     with pytest.raises(UsageError):
         table.unused_paths(keep_versions=0)
 
 
-def test_a_table_is_whole_without_its_unused_data_but_its_old_changes_are_gone(spark, table, rows, tmp_path):
-    table.replace(rows(STORED).repartitionByRange(3, "id"))
-    table.merge(rows([(2, 1, "b2")]))
-    newest = table.merge(rows(SOURCE))
-    unused = {Path(stale.path) for stale in table.unused_paths()}
-    assert len([path for path in unused if path.is_file()]) == 1
+def test_compaction_removes_what_this_application_wrote_and_only_lists_the_rest(table, rows):
+    table.replace(rows(STORED))
+    merged = table.merge(rows(SOURCE))
+    of_another_run = table.root / "data-of-another-run"
+    rows(STORED).write.parquet(of_another_run.path)
+
+    assert run_compaction(table, earlier_versions=1).left_to_remove == [of_another_run.path]
+    assert_rows(table.read(merged), MERGED)
+    report = run_compaction(table, earlier_versions=0)
+    assert {folder.name for folder in table.folders()} == {*table.require().base, of_another_run.name}
+    assert report.after.files < report.before.files and report.after.bytes < report.before.bytes
+    assert_rows(table.read(), MERGED)
 
-    def left_out(folder: str, names: list[str]) -> list[str]:
-        return [name for name in names if Path(folder, name) in unused]
 
-    tidy = Table(Location(spark, str(shutil.copytree(table.root.path, tmp_path / "tidy", ignore=left_out))), KEYS)
-    assert_rows(tidy.read(), MERGED)
-    assert tidy.changes(2, newest).count() == 4
-    assert tidy.changes(1, newest) is None
+def test_a_stopped_compaction_leaves_the_table_whole(table, rows, monkeypatch):
+    table.replace(rows(STORED))
+    table.merge(rows(SOURCE))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Table, "_commit")
+        run_compaction(table, earlier_versions=0)
+    assert_rows(table.read(), MERGED)
+    run_compaction(table, earlier_versions=0)
+    assert len(table.folders()) == 1

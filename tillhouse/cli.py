@@ -13,15 +13,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
-from tillhouse.plans.daily import run_daily
+from tillhouse.plans.compaction import run_compaction
+from tillhouse.plans.daily import run_catch_up, run_daily
 from tillhouse.plans.exchange import adopt_facts, import_facts, publish_tables
 from tillhouse.plans.load import run_load
 from tillhouse.plans.marts import rebuild_marts, refresh_daily_sales, refresh_marts
 from tillhouse.plans.merge import run_backfill
 from tillhouse.plans.segments import run_refinement, run_scoring, run_training, write_features
-from tillhouse.queries import facts, loading, quality, sales, segments, streams
+from tillhouse.queries import deliveries, facts, loading, quality, sales, segments, streams
 from tillhouse.reports import live
-from tillhouse.schemas import CUSTOMERS, PRODUCTS
+from tillhouse.schemas import CUSTOMERS, EVENT_LINES, PRODUCTS, TEXT_ID_COLUMNS
 from tillhouse.segmentation import kmeans
 from tillhouse.segmentation.model import load_model
 from tillhouse.session import build_session
@@ -41,7 +42,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of `tillhouse.queries`."""
     return {
         name: function
-        for module in (loading, quality, facts, sales, segments, streams)
+        for module in (loading, deliveries, quality, facts, sales, segments, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -72,31 +73,35 @@ def daily(warehouse: Warehouse, options: Options) -> Any:
         strict=options.strict,
         known_ids_only=options.known_ids_only,
         lifetime=options.lifetime,
+        publish_to=options.database,
+        publish_format=options.format,
     )
 
 
 def backfill(warehouse: Warehouse, options: Options) -> Any:
     """Load and merge the orders files of a range of process dates."""
-    outcome = asdict(run_backfill(warehouse, options.first, options.last))
+    outcome = asdict((run_catch_up if options.everything else run_backfill)(warehouse, options.first, options.last))
     return outcome | {"orders": {day.isoformat(): counts for day, counts in outcome["orders"].items()}}
 
 
 def marts(warehouse: Warehouse, options: Options) -> Any:
     """Bring the three marts and the feature table in line with the stored facts and dimensions."""
     (refresh_marts if options.incremental else rebuild_marts)(warehouse)
-    write_features(warehouse, options.as_of, options.lifetime)
+    write_features(warehouse, options.as_of, options.lifetime or "activity")
     return {"fact_version": warehouse.customer_360.note("fact_version")}
 
 
 def train(warehouse: Warehouse, options: Options) -> Any:
     """Fit a segment model to the feature table and store it."""
     settings = {"clusters": options.clusters, "starts": options.starts, "seed": options.seed}
-    return asdict(run_training(warehouse.features.read(), options.model, **settings))
+    features = warehouse.features
+    return asdict(run_training(features.read(), options.model, lifetime=features.note("lifetime"), **settings))
 
 
 def refine(warehouse: Warehouse, options: Options) -> Any:
     """Store a copy of a model whose centres fit the feature table, keeping its segment names."""
     model = load_model(warehouse.spark, options.model)
+    model.agreed_lifetime(warehouse.features.note("lifetime"))
     return asdict(run_refinement(warehouse.features.read(), model, options.refined_model))
 
 
@@ -115,6 +120,7 @@ def stream(warehouse: Warehouse, options: Options) -> Any:
         "orders": partial(merge_arriving_orders, then=refreshes),
         "quality": watch_order_quality,
         "events": log_arriving_events,
+        "event_lines": partial(log_arriving_events, feed=EVENT_LINES),
         "customers": partial(follow_snapshots, feed=CUSTOMERS),
         "products": partial(follow_snapshots, feed=PRODUCTS),
     }[options.job]
@@ -135,7 +141,7 @@ def report(warehouse: Warehouse, options: Options) -> Any:
 
 
 def publish(warehouse: Warehouse, options: Options) -> Any:
-    """Replace tables of a catalog database with stored ones, for tools that read through the catalog."""
+    """Show stored tables in a catalog database, as views or as copies, for tools that read through the catalog."""
     return publish_tables(warehouse, options.database, options.tables, options.format, dict(options.option))
 
 
@@ -144,8 +150,13 @@ def query(warehouse: Warehouse, options: Options) -> Any:
     return _hand_over(named_queries()[options.name](warehouse.spark, options.root), options.output)
 
 
+def compact(warehouse: Warehouse, options: Options) -> Any:
+    """Fold a table's merges into one folder, and list the folders that its kept versions no longer need."""
+    return asdict(run_compaction(warehouse.table(options.table), options.earlier_versions))
+
+
 def unused(warehouse: Warehouse, options: Options) -> Any:
-    """List the files and folders that only older table versions need. Nothing is deleted."""
+    """List the folders that only older table versions need. Nothing is deleted."""
     tables = warehouse.stored_tables().values()
     return [stale.path for table in tables for stale in table.unused_paths(options.keep_versions)]
 
@@ -179,12 +190,10 @@ def _add_command(
     for flag in dates:
         flags.add_argument(flag, required=True, **_DATE)
     flags.add_argument("--conf", help="a Spark setting", **_ASSIGNMENTS)
+    flags.add_argument("--text-id", action="append", default=[], choices=TEXT_ID_COLUMNS, help="an id that is text")
     if reads_csv:
-        flags.add_argument(
-            "--multiline",
-            action=argparse.BooleanOptionalAction,
-            help="whether CSV fields may hold line breaks; without any, Spark can split large files",
-        )
+        flags.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+        flags.add_argument("--literal", action="store_true", help="match column names by case, and refuse 17.0 for 17")
         flags.add_argument("--escape", help="the character before a quote inside a CSV field (default: a quote)")
     return flags
 
@@ -197,10 +206,13 @@ def _add_loading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     load_flags = command(load, dates=["--process-date"], reads_csv=True)
     daily_flags = command(daily, dates=["--logical-date"], folders=["--model"], reads_csv=True)
     daily_flags.add_argument("--run-id", help="a restart with the same id skips the finished stages")
-    command(backfill, dates=["--first", "--last"], reads_csv=True)
+    daily_flags.add_argument("--database", help="end by publishing the tables in this catalog database")
+    daily_flags.add_argument("--format", help="publish copies in this table format instead of views")
+    backfill_flags = command(backfill, dates=["--first", "--last"], reads_csv=True)
+    backfill_flags.add_argument("--everything", action="store_true", help="also load dimensions, events and marts")
     marts_flags = command(marts, dates=["--as-of"])
     stream_flags = command(stream, reads_csv=True)
-    stream_flags.add_argument("job", choices=["orders", "quality", "events", "customers", "products"])
+    stream_flags.add_argument("job", choices=["orders", "quality", "events", "event_lines", "customers", "products"])
     stream_flags.add_argument("--every", metavar="INTERVAL", help="keep watching, for example '1 minute'")
     stream_flags.add_argument("--model", metavar="FOLDER", help="with 'orders': keep the segments current too")
     stream_flags.add_argument("--as-of", help="the day that recency counts to (default: today)", **_DATE)
@@ -214,8 +226,7 @@ def _add_loading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
         flags.add_argument(
             "--lifetime",
             choices=["activity", "tenure"],
-            default="activity",
-            help="count a customer's lifetime between their orders (default) or since signup, as the model expects",
+            help="count a customer's lifetime between their orders or since signup (default: as the model does)",
         )
 
 
@@ -240,8 +251,11 @@ def _add_reading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     publish_flags = command(publish)
     publish_flags.add_argument("tables", nargs="+", metavar="table")
     publish_flags.add_argument("--database", required=True)
-    publish_flags.add_argument("--format", default="parquet")
+    publish_flags.add_argument("--format", help="publish copies in this table format instead of views")
     publish_flags.add_argument("--option", help="an option of the format's writer", **_ASSIGNMENTS)
+    compact_flags = command(compact)
+    compact_flags.add_argument("table")
+    compact_flags.add_argument("--earlier-versions", type=int, default=7, help="how many to leave readable")
     command(unused).add_argument("--keep-versions", type=int, default=7, help="the newest versions to leave readable")
 
 
@@ -260,7 +274,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(f"tillhouse {options.run.__name__}", dict(options.conf))
-    warehouse = Warehouse(spark, options.root, Dialect(options.multiline, options.escape))
+    dialect = Dialect(options.multiline, options.escape, options.literal)
+    warehouse = Warehouse(spark, options.root, dialect, options.text_id)
     try:
         outcome = options.run(warehouse, options)
     except (TillhouseError, FileNotFoundError, FileExistsError) as refusal:

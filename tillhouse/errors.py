@@ -26,7 +26,7 @@ class ConcurrentWriteError(TillhouseError):
 
 
 class InvalidModelError(TillhouseError):
-    """A segment model is incomplete or holds unusable numbers."""
+    """A segment model is incomplete, holds unusable numbers, or was trained on other features."""
 
 
 class TrainingDataError(TillhouseError):

@@ -47,13 +47,15 @@ def parse_quantity(text: Column) -> Column:
     )
 
 
-def parse_as(text: Column, sql_type: str) -> Column:
+def parse_as(text: Column, sql_type: str, plain_integers: bool = False) -> Column:
     """Read a CSV field as its declared type."""
     if sql_type == "string":
         return text
     if sql_type == MONEY:
         return parse_money(text)
     if sql_type in ("int", "bigint"):
+        if plain_integers:
+            return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
         # Exporters that hold nullable integers as floats write 17 as 17.0.
         return F.coalesce(text.try_cast(sql_type), F.regexp_replace(text, r"\.0*\s*\z", "").try_cast(sql_type))
     return text.try_cast(sql_type)

@@ -8,11 +8,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+# What Spark's CSV reader trims from a line before it takes the line for blank.
+_BLANKS = "".join(map(chr, range(ord(" ") + 1)))
+# The paths that `Location.claim_name` has made up in this process.
+_claimed: set[str] = set()
+
 
 def plain_path(uri: str) -> str:
     """One spelling for the differently escaped URIs under which Spark reports a file."""
@@ -25,18 +31,26 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
 
 
-def _is_hidden(name: str) -> bool:
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file of this name."""
     return name.startswith(("_", "."))
 
 
 class Footprint(NamedTuple):
-    """What shows that a file or folder has changed, without reading it."""
+    """What shows that a file has changed, without reading it."""
 
     size: int
-    files: int
     modified_ms: int
 
 
+class Entry(NamedTuple):
+    """One line of a folder's listing."""
+
+    name: str
+    is_folder: bool
+    footprint: Footprint
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder. Only listings, headers and small control files are handled here, never rows."""
@@ -62,6 +76,14 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.isDirectory(self._hadoop_path)
+
+    def entries(self) -> list[Entry]:
+        """What lies directly inside this folder, by name; nothing if it does not exist."""
+        listing = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(Entry(status.getPath().getName(), status.isDirectory(), _footprint(status)) for status in listing)
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():
@@ -70,32 +92,35 @@ class Location:
 
     def data_names(self) -> list[str]:
         """The `names` that Spark's readers don't skip."""
-        return [name for name in self.names() if not _is_hidden(name)]
+        return [name for name in self.names() if not is_hidden(name)]
 
     def is_partitioned(self) -> bool:
         """Whether this folder keeps a column in the names of its subfolders, as `column=value`."""
         return any("=" in name for name in self.names() if name != self.name)
 
     def footprint(self) -> Footprint:
-        """The bytes and files at or under this path, and when it was last modified."""
+        return _footprint(self._file_system.getFileStatus(self._hadoop_path))
+
+    def total_size(self) -> tuple[int, int]:
+        """The files at or under this path, and their bytes."""
         content = self._file_system.getContentSummary(self._hadoop_path)
-        status = self._file_system.getFileStatus(self._hadoop_path)
-        return Footprint(content.getLength(), content.getFileCount(), status.getModificationTime())
+        return content.getFileCount(), content.getLength()
 
     def first_data_file(self) -> Location | None:
         """This file, or a file directly inside this folder that Spark would read; empty ones don't count."""
         for entry in self._file_system.listStatus(self._hadoop_path):
             path = entry.getPath()
-            if entry.isFile() and entry.getLen() and not _is_hidden(path.getName()):
+            if entry.isFile() and entry.getLen() and not is_hidden(path.getName()):
                 return Location(self.spark, path.toString())
         return None
 
     def first_line(self) -> str:
-        """The file's first line as UTF-8 text, without reading the rest."""
+        """The file's first line that is not blank, as UTF-8 text without a byte-order mark. The rest is not read."""
         stream = self._file_system.open(self._hadoop_path)
         try:
-            text = self._java("java.io.InputStreamReader")(stream, "UTF-8")
-            return self._java("java.io.BufferedReader")(text).readLine() or ""
+            text = self._java("java.io.BufferedReader")(self._java("java.io.InputStreamReader")(stream, "UTF-8"))
+            lines = chain([(text.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")], iter(text.readLine, None))
+            return next((line for line in lines if line.strip(_BLANKS)), "")
         finally:
             stream.close()
 
@@ -117,9 +142,20 @@ class Location:
         """Rename this file or folder. An existing target is never replaced."""
         if target.exists():
             raise FileExistsError(f"{target} already exists")
+        self._file_system.mkdirs(target._hadoop_path.getParent())
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
+    def claim_name(self, prefix: str) -> Location:
+        """A new, unique name in this folder, for something that this application is about to write."""
+        location = self / f"{prefix}-{uuid.uuid4().hex}"
+        _claimed.add(location.path)
+        return location
+
+    def remove_if_claimed(self) -> bool:
+        """Remove this folder if this application made it under `claim_name`, and say whether it did."""
+        return self.path in _claimed and self._file_system.delete(self._hadoop_path, True)
+
     def temporary_folder(self, prefix: str) -> Location:
         """Make a new folder in this one that lasts until the Spark application exits."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -146,3 +182,7 @@ class Location:
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
+
+
+def _footprint(status) -> Footprint:
+    return Footprint(status.getLen(), status.getModificationTime())

@@ -1,10 +1,11 @@
 """Exact distinct counts of ids, and putting aggregates of the same groups side by side.
 
-Distinct counts are aggregated apart from sums. In one aggregation with them the sums would be shuffled
-once per id, whereas on their own they collapse to one row per group before the shuffle.
+Where a group's ids are neighbours, as the orders of a day are, sums travel with the distinct count and one scan
+serves both. Where they are scattered, as the orders of a product are, the sums would be shuffled once per id, so
+they are aggregated apart and collapse to one row per group before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +14,24 @@ from tillhouse.functions.conditions import same_values
 
 IDS_PER_BLOCK = 64
 
+_SET_SIZE = "coalesce(sum(bit_count(_bits)), 0)"
+
 
 def id_sets(rows: DataFrame, keys: Sequence[str], id_sql: str) -> DataFrame:
-    """Each group's distinct integer ids, 64 neighbours to a row: a `_block` number and a mask of its `_bits`.
+    """Each group's distinct ids, 64 neighbours to a row: a `_block` number and a mask of its `_bits`.
 
-    Ids handed out in sequence shrink up to 64-fold before the shuffle, and scattered ones take a row each,
-    as they would in `count_distinct`. A large group is spread over the tasks by its blocks.
+    Ids handed out in sequence shrink up to 64-fold before the shuffle, and scattered ones or texts take a row
+    each, as they would in `count_distinct`. A large group is spread over the tasks by its blocks.
     """
-    return unite_id_sets(rows.selectExpr(*keys, f"{_block(id_sql)} AS _block", f"{_bit(id_sql)} AS _bits"), keys)
-
-
-def unite_id_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The union of the `id_sets` that agree in `keys`."""
-    return sets.groupBy(*keys, "_block").agg(F.expr("bit_or(_bits) AS _bits"))
+    block, bit = id_slot(rows, id_sql)
+    return rows.groupBy(*keys, F.expr(block).alias("_block")).agg(F.expr(f"bit_or({bit}) AS _bits"))
 
 
-def id_set_sizes(sets: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The number of ids in each group of `id_sets`, as the column `name`."""
-    return sets.groupBy(*keys).agg(F.expr(f"coalesce(sum(bit_count(_bits)), 0) AS {name}"))
+def id_slot(rows: DataFrame, id_sql: str) -> tuple[str, str]:
+    """SQL for the block of an id and for its bit there. A text id is a block of its own."""
+    if dict(rows.dtypes).get(id_sql) == "string":
+        return id_sql, f"IF({id_sql} IS NULL, NULL, 1L)"
+    return _block(id_sql), _bit(id_sql)
 
 
 def in_id_set(id_sql: str) -> Column:
@@ -39,8 +40,8 @@ def in_id_set(id_sql: str) -> Column:
 
 
 def distinct_counts(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
-    """Each group's exact number of distinct integer ids, as the column `name`."""
-    return id_set_sizes(id_sets(rows, keys, id_column), keys, name)
+    """Each group's exact number of distinct ids, as the column `name`."""
+    return id_sets(rows, keys, id_column).groupBy(*keys).agg(F.expr(f"{_SET_SIZE} AS {name}"))
 
 
 def with_order_counts(sums: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,6 +49,16 @@ def with_order_counts(sums: DataFrame, facts: DataFrame, keys: Sequence[str]) ->
     return side_by_side(keys, distinct_counts(facts, keys, "order_id", "total_orders"), sums)
 
 
+def orders_and_sums(facts: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Each group's distinct order ids as `total_orders`, and the named sums of SQL values, from one scan."""
+    block, bit = id_slot(facts, "order_id")
+    by_block = facts.groupBy(*keys, F.expr(block).alias("_block")).agg(
+        F.expr(f"bit_or({bit}) AS _bits"), *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items())
+    )
+    orders = F.expr(f"{_SET_SIZE} AS total_orders")
+    return by_block.groupBy(*keys).agg(orders, *(F.sum(name).alias(name) for name in sums))
+
+
 def side_by_side(keys: Sequence[str], rows: DataFrame, *aggregates: DataFrame) -> DataFrame:
     """Each of `rows` with the measures of its group in all `aggregates`. A null key is a group like any other."""
     for aggregate in aggregates:

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import near_ids
-from tillhouse.schemas import EVENTS
+from tillhouse.schemas import UNREADABLE_ID
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One whole row per `event_id`. Events without an id are not dropped; together they leave one row."""
-    return keep_first(events.select(*EVENTS.columns), ["event_id"])
+    """One whole row per `event_id`. Events without an id are not dropped; together they leave one row.
+
+    Lines with an unreadable id are no events. The loads quarantine them.
+    """
+    readable = events.where(F.isnull(UNREADABLE_ID)) if UNREADABLE_ID in events.columns else events
+    return keep_first(readable.drop("file_date", UNREADABLE_ID), ["event_id"])
 
 
 def unseen_events(events: DataFrame, log: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from operator import itemgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,6 @@ BITMAP_BLOCKS = 1_000_000
 
 # The share of a bitmap's bits that ids in sequence may set, and so the share of other rows that pass.
 _BITMAP_FILL = 1 / 8
-_MOST_BATCHES = 256
 
 _MOST_HOT_IDS = 100
 _SKETCH_COUNTERS = 2000
@@ -26,27 +24,17 @@ _HOT_LOAD = 0.5
 _SLICES_PER_PARTITION = 4
 
 
-def sized_keys(keys: DataFrame, count: int) -> DataFrame:
-    """Mark counted keys for a broadcast if they are few, and for a sort-merge join otherwise.
+def join_strategy(count: int) -> str:
+    """The hint for joining with this many keys: a broadcast if they are few, and a sort-merge join otherwise.
 
     Spark would go by their size in Parquet, where ids compress to a small fraction of a hash table.
     """
-    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys.hint("merge")
-
+    return "broadcast" if count <= BROADCAST_KEYS else "merge"
 
-def broadcast_batches(keys_per_file: Mapping[str, int]) -> list[dict[str, int]]:
-    """Group files so that each group's keys can be broadcast, and its rows need no shuffle to meet them.
 
-    Files that have too many keys on their own, or that the batches don't suffice for, share the last one.
-    """
-    batches, load = [], 0
-    for file, count in sorted(keys_per_file.items(), key=itemgetter(1, 0)):
-        if not batches or (load <= BROADCAST_KEYS < load + count and len(batches) < _MOST_BATCHES):
-            batches.append({})
-            load = 0
-        batches[-1][file] = count
-        load += count
-    return batches
+def sized_keys(keys: DataFrame, count: int) -> DataFrame:
+    """Mark counted keys with their `join_strategy`."""
+    return keys.hint(join_strategy(count))
 
 
 class IdSpan(NamedTuple):
@@ -71,16 +59,18 @@ def near_ids(stored: DataFrame, wanted: DataFrame, key: str, span: IdSpan | None
 
     Every row with a wanted id stays, and a few others. The filter is a broadcast bitmap of `BITMAP_BLOCKS`
     rows at most, around which the ids wrap. Where they would crowd it, a bit stands for a run of them.
+    Text ids are hashed into it, as long as they are few enough to leave it mostly empty.
     `wanted` is read twice unless its `span` is given, so it should come from a table or a cache.
     """
     span = span or IdSpan(*wanted.selectExpr(*IdSpan.aggregates(key)).first())
     in_span = stored.where(span.covers(key))
-    if not isinstance(span.lowest, int):
-        return in_span
     # An odd length also spreads ids that are all multiples of a power of two.
     bits = IDS_PER_BLOCK * BITMAP_BLOCKS - 1
     run_length = math.ceil(span.ids / (bits * _BITMAP_FILL))
-    position = f"pmod({key} div {run_length}, {bits})"
+    is_number = isinstance(span.lowest, int)
+    if not is_number and run_length != 1:
+        return in_span
+    position = f"pmod({f'{key} div {run_length}' if is_number else f'xxhash64({key})'}, {bits})"
     return in_span.join(F.broadcast(id_sets(wanted, [], position)), in_id_set(position), "semi")
 
 
@@ -99,7 +89,7 @@ class HotIds:
     Null counts as a value, because an outer join sends all rows without an id to one task.
     """
 
-    slices: Mapping[str, Mapping[int | None, int]]
+    slices: Mapping[str, Mapping[int | str | None, int]]
 
     @classmethod
     def find(cls, orders: DataFrame, *keys: str) -> "HotIds":
@@ -110,7 +100,7 @@ class HotIds:
         )
         total, *summaries = orders.selectExpr("count(*)", *sketches).first()
 
-        def cut(nulls: int, frequent: list) -> dict[int | None, int]:
+        def cut(nulls: int, frequent: list) -> dict[int | str | None, int]:
             loads = {value: count * partitions / total for value, count in [*frequent, (None, nulls)] if count}
             return {value: math.ceil(load * _SLICES_PER_PARTITION) for value, load in loads.items() if load > _HOT_LOAD}
 
@@ -123,11 +113,8 @@ class HotIds:
         """
         if not self.slices[key]:
             return orders.join(dimension, key, how)
-        cases = (
-            f"WHEN {key} <=> {'NULL' if value is None else value} THEN {count}"
-            for value, count in self.slices[key].items()
-        )
-        slices = f"CASE {' '.join(cases)} ELSE 1 END"
-        salted = orders.selectExpr("*", f"pmod(hash(order_id, customer_id), {slices}) AS _salt")
-        repeated = dimension.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _salt")
+        cases = (F.when(F.col(key).eqNullSafe(F.lit(value)), count) for value, count in self.slices[key].items())
+        slices = F.coalesce(*cases, F.lit(1))
+        salted = orders.withColumn("_salt", F.pmod(F.hash("order_id", "customer_id"), slices))
+        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
         return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_mean, or_zero, reported
-from tillhouse.operators.aggregates import with_order_counts
+from tillhouse.operators.aggregates import orders_and_sums, with_order_counts
 from tillhouse.operators.joins import HotIds
 from tillhouse.schemas import CUSTOMERS, MONEY_TOTAL
 
@@ -39,13 +39,9 @@ def profit_terms() -> list[Column]:
 
 def daily_sales(facts: DataFrame) -> DataFrame:
     """Sales per order date. Each sum skips nulls on its own, so gross less discount need not equal net."""
-    sums = facts.groupBy("order_date").agg(
-        F.sum("quantity").alias("total_units"),
-        reported(F.sum("gross_amount")).alias("gross_sales"),
-        reported(F.sum("discount")).alias("total_discount"),
-        reported(F.sum("net_amount")).alias("net_sales"),
-    )
-    return with_order_counts(sums, facts, ["order_date"])
+    money = {"gross_sales": "gross_amount", "total_discount": "discount", "net_sales": "net_amount"}
+    sums = orders_and_sums(facts, ["order_date"], {"total_units": "quantity", **money})
+    return sums.withColumns({name: reported(name) for name in money})
 
 
 def product_totals(facts: DataFrame) -> DataFrame:

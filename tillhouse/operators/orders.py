@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_day, parse_money, parse_quantity
-from tillhouse.operators.dedupe import drop_null_keys, keep_first
-from tillhouse.schemas import MONEY, ORDERS
+from tillhouse.operators.dedupe import keep_first
+from tillhouse.schemas import MONEY, ORDERS, UNREADABLE_ID
 
 # Copies are compared within a file only. The id comes first because Spark sorts fastest on a varied prefix.
 ORDER_IN_FILE = ["order_id", "file_date"]
@@ -20,9 +20,16 @@ FIELD_PARSERS = {
 }
 
 
+def order_fields(raw: DataFrame) -> DataFrame:
+    """`file_date` and the feed's columns, and the text of an unreadable id where the lines come from files."""
+    return raw.select("file_date", *ORDERS.columns, *{UNREADABLE_ID}.intersection(raw.columns))
+
+
 def surviving_copies(raw: DataFrame) -> DataFrame:
-    """One line per file and order id, the least by its raw text. Lines without an id are dropped."""
-    return keep_first(drop_null_keys(raw, "order_id").select("file_date", *ORDERS.columns), ORDER_IN_FILE)
+    """One line per file and order id, readable or not, the least by its raw text. Lines without one are dropped."""
+    ids = ["order_id", *{UNREADABLE_ID}.intersection(raw.columns)]
+    identified = order_fields(raw).where(" OR ".join(f"{name} IS NOT NULL" for name in ids))
+    return keep_first(identified, [*ORDER_IN_FILE, *ids[1:]])
 
 
 def type_orders(raw: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import names_that_hold
 from tillhouse.operators.dedupe import rank_duplicates
-from tillhouse.operators.orders import ORDER_IN_FILE, surviving_copies, type_orders
-from tillhouse.schemas import ORDERS
+from tillhouse.operators.orders import ORDER_IN_FILE, order_fields, surviving_copies, type_orders
+from tillhouse.schemas import UNREADABLE_ID
 
 # Rejection codes, in the order in which they are reported, and when each applies.
 # A null quantity or price breaks no rule.
@@ -19,6 +19,8 @@ ORDER_RULES = {
     "INVALID_QUANTITY": "quantity <= 0",
     "INVALID_PRICE": "price <= 0",
 }
+# Lines without an id are dropped before these rules apply, so a null id is one that could not be read.
+STANDARD_RULES = {"UNREADABLE_ORDER_ID": "order_id IS NULL", **ORDER_RULES}
 STRICT_RULES = {"NULL_ORDER_ID": "order_id IS NULL", **ORDER_RULES, "DUPLICATE_ORDER_ID": "duplicate_rank > 1"}
 KNOWN_ID_RULES = {
     "UNKNOWN_CUSTOMER": "customer_id IS NOT NULL AND NOT customer_known",
@@ -39,7 +41,7 @@ def tag_rejections(orders: DataFrame, rules: Mapping[str, str] = ORDER_RULES) ->
 
 def check_orders(raw: DataFrame) -> DataFrame:
     """Deduplicate, type and tag order lines. The surviving copy is chosen first, valid or not."""
-    return tag_rejections(type_orders(surviving_copies(raw)))
+    return tag_rejections(type_orders(surviving_copies(raw)), STANDARD_RULES)
 
 
 def check_orders_strictly(raw: DataFrame) -> DataFrame:
@@ -47,18 +49,26 @@ def check_orders_strictly(raw: DataFrame) -> DataFrame:
 
     The valid rows are the same as those of `check_orders`.
     """
-    ranked = rank_duplicates(raw.select("file_date", *ORDERS.columns), ORDER_IN_FILE)
+    ranked = rank_duplicates(order_fields(raw), ORDER_IN_FILE)
     return tag_rejections(type_orders(ranked), STRICT_RULES)
 
 
 def valid_rows(tagged: DataFrame) -> DataFrame:
     """The orders that break no rule, without the columns that validation added."""
-    return tagged.where(IS_VALID).drop("rejection_reason", "duplicate_rank")
+    return tagged.where(IS_VALID).drop("rejection_reason", "duplicate_rank", UNREADABLE_ID)
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
     """The orders that break a rule, with their `rejection_reason`."""
-    return tagged.where(IS_REJECTED).drop("duplicate_rank")
+    return with_ids_in_reasons(tagged.where(IS_REJECTED)).drop("duplicate_rank")
+
+
+def with_ids_in_reasons(rejected: DataFrame) -> DataFrame:
+    """Put the text of an unreadable id after the reasons, as no other column of a reject could hold it."""
+    if UNREADABLE_ID not in rejected.columns:
+        return rejected
+    explained = F.concat_ws(": ", "rejection_reason", UNREADABLE_ID)
+    return rejected.withColumn("rejection_reason", explained).drop(UNREADABLE_ID)
 
 
 def quality_counts(raw: DataFrame, tagged: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
-"""The whole daily run: load, merge, marts and segments."""
+"""The whole daily run: load, merge, marts, segments and publication."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime, timedelta
+from functools import partial
 from typing import Any
 from urllib.parse import quote
 
 from tillhouse.location import Location
-from tillhouse.plans.load import run_load
+from tillhouse.operators.snapshots import snapshot_in_force
+from tillhouse.plans.exchange import publish_tables
+from tillhouse.plans.load import load_events, replace_dimension, run_load
 from tillhouse.plans.marts import rebuild_marts, refresh_marts
-from tillhouse.plans.merge import merge_staged
+from tillhouse.plans.merge import BackfillReport, merge_staged, run_backfill
 from tillhouse.plans.segments import run_scoring, write_features
+from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS
 from tillhouse.segmentation.features import scoring_input
 from tillhouse.segmentation.model import load_model
 from tillhouse.session import run_together
@@ -30,18 +35,24 @@ def run_daily(
     incremental: bool = False,
     strict: bool = False,
     known_ids_only: bool = False,
-    lifetime: str = "activity",
+    lifetime: str | None = None,
+    publish_to: str | None = None,
+    publish_format: str | None = None,
     loaded_at: datetime | None = None,
 ) -> dict[str, Any]:
     """Process the day before `logical_date`, and return each stage's report as plain JSON values.
 
     A stage starts only when the one before it has succeeded, and every stage may safely be repeated,
-    so a stopped run is simply started again. Given the same `run_id`, it skips the stages it finished.
-    With `incremental`, the marts follow the merge instead of being rebuilt from all of history.
-    See `run_load` for `strict` and `known_ids_only`, and `features.with_day_counts` for `lifetime`.
+    so a stopped run is simply started again. Given the same `run_id`, it skips the stages it finished,
+    unless a delivered file, the model or an option has changed since.
+
+    With `incremental`, the marts follow the merge instead of being rebuilt from all of history. With
+    `publish_to`, the run ends by publishing its tables in that database; see `publish_tables`. See `run_load`
+    for `strict` and `known_ids_only`. `lifetime` defaults to the model's and may not contradict it.
     """
     process_date = logical_date - timedelta(days=1)
     model = load_model(warehouse.spark, model_dir)
+    lifetime = model.agreed_lifetime(lifetime)
 
     def load() -> dict:
         report = run_load(warehouse, process_date, strict=strict, known_ids_only=known_ids_only, loaded_at=loaded_at)
@@ -49,7 +60,7 @@ def run_daily(
 
     def merge() -> dict:
         version = merge_staged(warehouse, [process_date])
-        return {"fact_version": version.number, "files_rewritten": len(version.superseded)}
+        return {"fact_version": version.number, "updated_rows": version.merges[-1].overwritten}
 
     def marts() -> dict:
         (refresh_marts if incremental else rebuild_marts)(warehouse)
@@ -64,8 +75,43 @@ def run_daily(
         )
         return asdict(scoring)
 
-    journal = warehouse.runs / f"{process_date}_{quote(run_id, safe='')}" if run_id else None
-    return {stage.__name__: _run_once(stage, journal) for stage in (load, merge, marts, segments)}
+    def publish() -> dict:
+        return {"tables": publish_tables(warehouse, publish_to, table_format=publish_format)}
+
+    journal = None
+    if run_id:
+        inputs = _input_digest(warehouse, process_date, model, strict, known_ids_only, lifetime, publish_to, publish_format)
+        journal = warehouse.runs / f"{process_date}_{quote(run_id, safe='')}_{inputs}"
+    stages = [load, merge, marts, segments, *([publish] if publish_to else [])]
+    return {stage.__name__: _run_once(stage, journal) for stage in stages}
+
+
+def run_catch_up(warehouse: Warehouse, first: date, last: date, as_of: date | None = None) -> BackfillReport:
+    """Bring a warehouse, even an empty one, up to date with the orders files of a range of process dates.
+
+    The dimensions become the snapshots in force on `as_of`, by default `last`; without both, nothing is written.
+    The event log and the three marts follow. Refused files and dates without a valid order are only reported.
+    """
+    snapshots = [warehouse.landing.snapshot(feed, as_of or last) for feed in (CUSTOMERS, PRODUCTS)]
+    report, refused_events, *_ = run_together(
+        warehouse.spark,
+        partial(run_backfill, warehouse, first, last),
+        lambda: load_events(warehouse) if warehouse.landing.files(EVENTS) else {},
+        *(partial(replace_dimension, warehouse, snapshot) for snapshot in snapshots),
+    )
+    if not warehouse.fact_orders.current():
+        warehouse.fact_orders.replace(warehouse.fact_orders.read_or_empty(warehouse.fact_columns))
+    rebuild_marts(warehouse)
+    return replace(report, refused_files=report.refused_files | refused_events)
+
+
+def _input_digest(warehouse: Warehouse, process_date: date, *options: Any) -> str:
+    """Changes whenever a file that the run reads is added, withdrawn or sent again, or an option differs."""
+    landing = warehouse.landing
+    days = [(feed, snapshot_in_force(landing.dates(feed), process_date)) for feed in (CUSTOMERS, PRODUCTS)]
+    files = [landing.file(feed, day) for feed, day in [(ORDERS, process_date), *days] if day]
+    footprints = {file.name: landing.footprint(file) for file in files} | landing.footprints(EVENTS)
+    return hashlib.sha256(repr((footprints, options)).encode()).hexdigest()[:16]
 
 
 def _run_once(stage: Callable[[], dict], journal: Location | None) -> dict[str, Any]:

@@ -1,60 +1,94 @@
 """Bringing an existing fact table into a warehouse, and handing the warehouse's tables to other tools."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import MissingColumnsError
 from tillhouse.location import Location, literal_glob
-from tillhouse.schemas import FACT, STAGED_ORDER, casts
+from tillhouse.operators.upsert import check_merge_keys
+from tillhouse.schemas import FACT_KEY, MONEY_TOTAL, STAGED_ORDER, casts
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Version
 from tillhouse.sources.warehouse import Warehouse
 
+# The tables that a daily run publishes, each with the column whose sum a consumer can reconcile against.
+CONTROL_COLUMNS = {
+    "dim_customer": "age",
+    "dim_product": "cost",
+    "fact_orders": "net_amount",
+    "daily_sales": "net_sales",
+    "product_performance": "profit",
+    "customer_360": "total_spend",
+    "customer_segments": "cluster_id",
+}
+
 
 def import_facts(warehouse: Warehouse, history: DataFrame) -> Version:
     """Start the fact table as a copy of rows from any source, cast to its types. A repeated key is refused."""
     if missing := [name for name in STAGED_ORDER if name not in history.columns]:
         raise MissingColumnsError(f"the earlier facts lack the columns {', '.join(missing)}")
     _require_no_facts(warehouse)
-    return warehouse.fact_orders.merge(history.selectExpr(*casts(STAGED_ORDER), "CAST(NULL AS date) AS source_date"))
+    facts = history.selectExpr(*casts(warehouse.staging.columns), "CAST(NULL AS date) AS source_date")
+    check_merge_keys(facts.select(FACT_KEY))
+    return warehouse.fact_orders.replace(facts)
 
 
-def adopt_facts(warehouse: Warehouse, folder: str) -> Version:
+def adopt_facts(warehouse: Warehouse, folder: str, *, keys_are_checked: bool = False) -> Version:
     """Start the fact table from Parquet data with one row per order and customer, which is never changed.
 
     Files that already hold the table's columns and types are used where they lie. Others are imported.
+    A repeated or null key is refused, unless the caller vouches for the files with `keys_are_checked`.
     """
     files = Location(warehouse.spark, str(folder))
     if not files.exists():
         raise FileNotFoundError(f"{files} does not exist")
     history = warehouse.spark.read.parquet(literal_glob(files.path))
-    if files.is_partitioned() or not STAGED_ORDER.items() <= set(history.dtypes):
+    if files.is_partitioned() or not warehouse.staging.columns.items() <= set(history.dtypes):
         return import_facts(warehouse, history)
     _require_no_facts(warehouse)
-    return warehouse.fact_orders.adopt(files, FACT)
+    if not keys_are_checked:
+        check_merge_keys(history.select(FACT_KEY))
+    return warehouse.fact_orders.adopt(files, warehouse.fact_columns)
 
 
 def publish_tables(
     warehouse: Warehouse,
     database: str,
-    names: Iterable[str],
-    table_format: str = "parquet",
+    names: Iterable[str] = tuple(CONTROL_COLUMNS),
+    table_format: str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> list[str]:
-    """Replace `<database>.<name>` in the session's catalog with each named table, and return those names.
+    """Make `<database>.<name>` in the session's catalog show each named table as it is now; return those names.
 
-    Any table format on the cluster's class path will do. `options` go to its writer.
+    By default each name is a view of the table's Parquet folders, so nothing is copied and a reader sees the old
+    rows or the new. With a `table_format` on the cluster's class path, each is a copy written with `options`.
     """
-    targets = {f"{database}.{name}": warehouse.table(name).read() for name in names}
-    warehouse.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
-    writes = (
-        partial(rows.write.options(**options or {}).saveAsTable, target, table_format, "overwrite")
-        for target, rows in targets.items()
+    spark, tables = warehouse.spark, {f"{database}.{name}": warehouse.table(name) for name in names}
+    quoted = ".".join(f"`{part.replace('`', '``')}`" for part in database.split("."))
+    steps = [
+        partial(table.read().write.options(**options or {}).saveAsTable, target, table_format, "overwrite")
+        if table_format
+        else partial(spark.sql, f"CREATE OR REPLACE VIEW {quoted}.{table.root.name} AS {table.as_sql()}")
+        for target, table in tables.items()
+    ]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}")
+    run_together(spark, *steps)
+    return list(tables)
+
+
+def control_totals(spark: SparkSession, database: str) -> DataFrame:
+    """The `row_count` and the exact `control_total` of each table of a daily run, read by its published name."""
+    totals = (
+        spark.table(f"{database}.{name}").selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"CAST(coalesce(sum(CAST({column} AS {MONEY_TOTAL})), 0) AS {MONEY_TOTAL}) AS control_total",
+        )
+        for name, column in CONTROL_COLUMNS.items()
     )
-    run_together(warehouse.spark, *writes)
-    return list(targets)
+    return reduce(DataFrame.union, totals)
 
 
 def _require_no_facts(warehouse: Warehouse) -> None:

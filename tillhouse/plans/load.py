@@ -1,23 +1,26 @@
 """The daily load: one process date's files become both dimensions, a staging table and a quarantine."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillhouse.errors import NoValidOrdersError
+from tillhouse.location import Location
 from tillhouse.operators import validation
 from tillhouse.operators.dimensions import build_dimension, flag_known
 from tillhouse.operators.events import distinct_events, unseen_events
 from tillhouse.operators.joins import HotIds
 from tillhouse.operators.orders import stamp_load_time
 from tillhouse.operators.snapshots import Snapshot
-from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, Feed
+from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, UNREADABLE_ID, Feed
 from tillhouse.session import cached, run_together
-from tillhouse.sources.tables import Table
+from tillhouse.sources.csv_files import CSV_OPTIONS
+from tillhouse.sources.tables import Table, Version
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,13 +37,14 @@ class OrderCounts:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Which snapshots a load used, its counts, and up to twenty of its rejects."""
+    """Which snapshots a load used, its counts, up to twenty of its rejects, and the event files that it refused."""
 
     process_date: date
     customer_snapshot: date
     product_snapshot: date
     orders: OrderCounts
     first_rejects: list[dict]
+    refused_event_files: dict[str, str]
 
 
 def run_load(
@@ -70,21 +74,21 @@ def run_load(
         for snapshot in (customers, products):
             key = snapshot.feed.key
             tagged = flag_known(tagged, snapshot.rows.select(key).distinct(), key, hot)
-        rules = validation.STRICT_RULES if strict else validation.ORDER_RULES
+        rules = validation.STRICT_RULES if strict else validation.STANDARD_RULES
         tagged = validation.tag_rejections(tagged, rules | validation.KNOWN_ID_RULES)
     counts = stage_orders(warehouse, tagged, [process_date], loaded_at)[process_date]
 
     if not counts.valid:
         _report_rejects(warehouse, process_date)
         raise NoValidOrdersError(f"none of the {counts.total} orders of {process_date} is valid")
-    first_rejects, *_ = run_together(
+    first_rejects, *_, refused = run_together(
         warehouse.spark,
         partial(_report_rejects, warehouse, process_date),
         partial(replace_dimension, warehouse, customers),
         partial(replace_dimension, warehouse, products),
         partial(load_events, warehouse),
     )
-    return LoadReport(process_date, customers.day, products.day, counts, first_rejects)
+    return LoadReport(process_date, customers.day, products.day, counts, first_rejects, refused)
 
 
 def stage_orders(
@@ -101,11 +105,12 @@ def stage_orders(
         counts |= {day: OrderCounts(*numbers) for day, *numbers in validation.verdict_counts(stamped).collect()}
         valid = {day: orders.valid for day, orders in counts.items()}
         rejected = {day: orders.rejected for day, orders in counts.items()}
+        # Any duplicate rank stays on until the write, as it spreads identical copies over the tasks.
+        rejects = validation.with_ids_in_reasons(stamped.where(validation.IS_REJECTED))
         run_together(
             warehouse.spark,
             partial(warehouse.staging.replace_dates, validation.valid_rows(stamped), valid),
-            # Any duplicate rank stays on until the write, as it spreads identical copies over the tasks.
-            partial(warehouse.quarantine.replace_dates, stamped.where(validation.IS_REJECTED), rejected),
+            partial(warehouse.quarantine.replace_dates, rejects, rejected),
         )
     counts = dict(sorted(counts.items()))
     for day, orders in counts.items():
@@ -121,34 +126,67 @@ def load_dimension(warehouse: Warehouse, feed: Feed, as_of: date) -> Table:
 def replace_dimension(warehouse: Warehouse, snapshot: Snapshot) -> Table:
     """Replace a dimension whole, so that ids which the snapshot doesn't list disappear."""
     table = warehouse.dimension(snapshot.feed)
-    table.replace(build_dimension(snapshot), snapshot_date=snapshot.day.isoformat())
+
+    def store(rows: DataFrame) -> Version:
+        return table.replace(build_dimension(snapshot._replace(rows=rows)), snapshot_date=snapshot.day.isoformat())
+
+    _store_and_quarantine(warehouse, snapshot.feed, snapshot.rows, store)
     return table
 
 
-def load_events(warehouse: Warehouse) -> None:
-    """Make the event log hold one row per id of all event files.
+def load_events(warehouse: Warehouse) -> dict[str, str]:
+    """Make the event log hold one row per id of all event files, and say why any that it read were refused.
 
     The log remembers the files it covers, so a daily run reads only new ones. If one of them has since
     been changed or withdrawn, the log is rebuilt.
     """
-    landing = warehouse.landing
-    files = landing.require_files(EVENTS)
-    delivered = {file.name: list(file.footprint()) for file in files}
-    covered = warehouse.events.note("files")
-    if not covered or any(delivered.get(name) != footprint for name, footprint in covered.items()):
-        warehouse.events.replace(distinct_events(landing.read_files(EVENTS, files)), files=delivered)
-    elif new_files := [file for file in files if file.name not in covered]:
-        append_events(warehouse.events, landing.read_files(EVENTS, new_files), files=delivered)
-
-
-def append_events(event_log: Table, events: DataFrame, **notes) -> None:
-    """Add the events that the log does not hold yet. Doing so twice adds nothing."""
-    arrived = distinct_events(events)
-    if not event_log.current():
-        event_log.append(arrived, **notes)
+    landing, covered = warehouse.landing, warehouse.events.note("files")
+    delivered = {name: list(footprint) for name, footprint in landing.footprints(EVENTS).items()}
+    if covered and all(delivered.get(name) == footprint for name, footprint in covered.items()):
+        new_files = [landing.root / EVENTS.name / name for name in delivered if name not in covered]
+        return append_events(warehouse, EVENTS, new_files)
+    events, _, refused = landing.take_in(EVENTS, landing.require_files(EVENTS))
+    accepted = {name: footprint for name, footprint in delivered.items() if name not in refused}
+
+    def store(rows: DataFrame) -> Version:
+        return warehouse.events.replace(distinct_events(rows), files=accepted)
+
+    _store_and_quarantine(warehouse, EVENTS, events, store)
+    return refused
+
+
+def append_events(warehouse: Warehouse, feed: Feed, files: Sequence[Location]) -> dict[str, str]:
+    """Add the events of `files` that the log does not hold yet, and say why any file was refused."""
+    event_log, landing = warehouse.event_log(feed), warehouse.landing
+    events, accepted, refused = landing.take_in(feed, files)
+    covered = (event_log.note("files") or {}) | {file.name: landing.footprint(file) for file in accepted}
+
+    def store(rows: DataFrame) -> Version:
+        if not event_log.current():
+            return event_log.append(distinct_events(rows), files=covered)
+        with cached(distinct_events(rows)) as arrived:
+            return event_log.append(unseen_events(arrived, event_log.read()).hint("rebalance"), files=covered)
+
+    if accepted:
+        _store_and_quarantine(warehouse, feed, events, store)
+    return refused
+
+
+def _store_and_quarantine(
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, store: Callable[[DataFrame], Version]
+) -> None:
+    """Store a snapshot or events. Lines with an unreadable id are counted in passing, and then written out as CSV."""
+    if UNREADABLE_ID not in rows.columns:
+        store(rows)
         return
-    with cached(arrived):
-        event_log.append(unseen_events(arrived, event_log.read()).hint("rebalance"), **notes)
+    tally = Observation()
+    version = store(rows.observe(tally, F.count(UNREADABLE_ID).alias("lines")))
+    unreadable = rows.where(F.isnotnull(UNREADABLE_ID))
+    # Spark reports no count from a plan that turned out to have no rows.
+    if tally.get.get("lines") != 0 and not unreadable.isEmpty():
+        folder = warehouse.unreadable_lines / feed.name / f"version={version.number}"
+        unreadable.write.options(**CSV_OPTIONS).csv(folder.path)
+        log.warning("lines whose %s is no integer were set aside in %s; are the ids text?", feed.key, folder)
 
 
 def _report_rejects(warehouse: Warehouse, process_date: date) -> list[dict]:

@@ -8,10 +8,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from tillhouse.errors import UsageError
+from tillhouse.location import Location
 from tillhouse.operators.upsert import latest_versions
 from tillhouse.operators.validation import check_orders
 from tillhouse.plans.load import OrderCounts, stage_orders
 from tillhouse.schemas import FACT_KEY, ORDERS, STAGED_ORDER
+from tillhouse.sources.landing import date_in_name
 from tillhouse.sources.tables import Version
 from tillhouse.sources.warehouse import Warehouse
 
@@ -20,11 +22,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BackfillReport:
-    """The counts of each delivered date, and the dates that merged nothing."""
+    """The counts of each delivered date, the dates that merged nothing, and why any file was refused."""
 
     orders: dict[date, OrderCounts]
     without_file: list[date]
     without_valid_orders: list[date]
+    refused_files: dict[str, str]
 
 
 def merge_staged(warehouse: Warehouse, days: Sequence[date], *, keep_newer: bool = False) -> Version:
@@ -48,26 +51,41 @@ def merge_staged(warehouse: Warehouse, days: Sequence[date], *, keep_newer: bool
     return facts.merge(source, newest_source_date=max(newest, max(days).isoformat()))
 
 
+def load_and_merge(
+    warehouse: Warehouse, files: Sequence[Location], *, keep_newer: bool = False, loaded_at: datetime | None = None
+) -> tuple[dict[date, OrderCounts], dict[str, str]]:
+    """Stage, quarantine and merge orders files. Returns their counts, and by name why any was refused.
+
+    The date of a refused file keeps whatever was staged for it before.
+    """
+    orders, accepted, refused = warehouse.landing.take_in(ORDERS, files)
+    days = [date_in_name(ORDERS, file.name) for file in accepted]
+    counts = stage_orders(warehouse, check_orders(orders), days, loaded_at)
+    if usable := [day for day, found in counts.items() if found.valid]:
+        merge_staged(warehouse, usable, keep_newer=keep_newer)
+    return counts, refused
+
+
 def run_backfill(
     warehouse: Warehouse, first: date, last: date, *, loaded_at: datetime | None = None
 ) -> BackfillReport:
     """Load and merge the orders files of a range of process dates, both ends included.
 
     All files are read in one pass and the fact table changes once, so a stopped backfill is simply run
-    again. Dates without a file or without a valid order are reported and don't hold up the others.
+    again. Dates without a usable file or without a valid order are reported and don't hold up the others.
     """
     if first > last:
         raise UsageError(f"the range from {first} to {last} is empty")
     calendar = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     delivered = [day for day in warehouse.landing.dates(ORDERS) if first <= day <= last]
-    counts = stage_orders(warehouse, check_orders(warehouse.landing.read(ORDERS, delivered)), delivered, loaded_at)
-    if usable := [day for day, orders in counts.items() if orders.valid]:
-        merge_staged(warehouse, usable)
+    files = [warehouse.landing.file(ORDERS, day) for day in delivered]
+    counts, refused = load_and_merge(warehouse, files, loaded_at=loaded_at)
 
     report = BackfillReport(
         orders=counts,
-        without_file=[day for day in calendar if day not in counts],
+        without_file=[day for day in calendar if day not in delivered],
         without_valid_orders=[day for day, orders in counts.items() if not orders.valid],
+        refused_files=refused,
     )
     for day in report.without_file:
         log.info("%s: no orders file", day)

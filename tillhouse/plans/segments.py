@@ -60,8 +60,8 @@ class TrainingReport:
 
 
 def write_features(warehouse: Warehouse, as_of: date, lifetime: str = "activity") -> None:
-    """Replace the feature table from the stored customer mart."""
-    warehouse.features.replace(customer_features(warehouse.customer_360.read(), as_of, lifetime))
+    """Replace the feature table from the stored customer mart, noting how its lifetimes are counted."""
+    warehouse.features.replace(customer_features(warehouse.customer_360.read(), as_of, lifetime), lifetime=lifetime)
 
 
 def run_training(
@@ -71,10 +71,12 @@ def run_training(
     clusters: int = kmeans.CLUSTERS,
     starts: int = kmeans.STARTS,
     seed: int = kmeans.SEED,
+    lifetime: str | None = "activity",
 ) -> TrainingReport:
     """Fit the scaler and the centres to a stored feature table, describe the clusters and store the model.
 
     Cluster numbers are arbitrary, so the segment names stored with the model follow mean spend.
+    `lifetime` says how the features count it; the model will score no others.
     """
     spark = features.sparkSession
     model_store(spark, model_dir)
@@ -84,7 +86,7 @@ def run_training(
     with kmeans.scaled_points(features, scaler) as points:
         fit = kmeans.best_of(kmeans.fit_starts(points, clusters, starts, seed))
 
-    model = SegmentModel(scaler, fit.centers)
+    model = SegmentModel(scaler, fit.centers, lifetime=lifetime)
     profile = sorted(cluster_means(assign_clusters(features, model)).collect())
     model = replace(model, names=names_by_spend({row.cluster_id: row.mean_total_spend for row in profile}))
     save_model(spark, model, model_dir, inertia=fit.inertia)
@@ -136,6 +138,7 @@ def publish_segments(warehouse: Warehouse, names: Mapping[int, str]) -> None:
 
 def run_scoring(warehouse: Warehouse, model: SegmentModel) -> ScoringReport:
     """Score the stored feature table, without refitting, and publish the segments."""
+    model.agreed_lifetime(warehouse.features.note("lifetime"))
     report = write_predictions(warehouse, warehouse.features.read(), model)
     publish_segments(warehouse, model.names)
     return report

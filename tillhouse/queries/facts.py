@@ -1,11 +1,14 @@
 """Merging orders into the fact table, and auditing the outcome."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import on_days
-from tillhouse.operators.marts import daily_sales
+from tillhouse.location import literal_glob
 from tillhouse.operators.validation import quality_counts, valid_rows
+from tillhouse.plans.compaction import run_compaction
 from tillhouse.plans.load import stage_orders
 from tillhouse.plans.merge import merge_staged, run_backfill
 from tillhouse.queries.shop import Shop
@@ -48,6 +51,19 @@ def old_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed.select(*TYPED_ORDER).join(overwritten, FACT_KEY)
 
 
+def fact_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a week of files and then the rest, compacting after each; return all rows of the files that remain."""
+    shop = Shop(spark, data_dir)
+    shop.restore_facts()
+    facts, midway = shop.warehouse.fact_orders, shop.process_date + timedelta(weeks=1)
+    staged = stage_orders(shop.warehouse, shop.checked_orders())
+    for days in ([day for day in staged if day <= midway], [day for day in staged if day > midway]):
+        if days:
+            merge_staged(shop.warehouse, days)
+        run_compaction(facts, earlier_versions=0)
+    return spark.read.parquet(*(literal_glob(folder.path) for folder in facts.folders())).select(*TYPED_ORDER)
+
+
 def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's merge does to each order: inserted, changed in which columns, or sent unchanged."""
     shop = Shop(spark, data_dir)
@@ -64,8 +80,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose published sales change once new, late and corrected orders are merged."""
     shop = Shop(spark, data_dir)
-    caught_up = shop.caught_up_facts("order_date", "quantity", "gross_amount", "discount", "net_amount")
-    return audit.sales_restatement(daily_sales(shop.facts()), daily_sales(caught_up))
+    return audit.sales_restatement(shop.facts(), shop.staged_orders())
 
 
 def orders_with_several_customers(spark: SparkSession, data_dir: str) -> DataFrame:

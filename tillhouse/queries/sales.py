@@ -80,7 +80,7 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales without gaps, with weekly, week-earlier and month-to-date figures."""
-    return sales.sales_trend(marts.daily_sales(Shop(spark, data_dir).facts()))
+    return sales.sales_trend(daily_sales(spark, data_dir))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Customer features, the segment model and the published segments."""
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import marts
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.exchange import control_totals
 from tillhouse.plans.segments import run_refinement, run_scoring, run_training, write_predictions
 from tillhouse.queries.shop import Shop
 from tillhouse.reports import segments
@@ -26,6 +29,18 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.warehouse.segments.read()
 
 
+def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two daily runs a week apart that publish to one new database; returns the control totals after each."""
+    shop, database = Shop(spark, data_dir), f"shop_{uuid.uuid4().hex}"
+    shop.restore_facts()
+    shop.deliver(*FEEDS)
+    totals = []
+    for day in (shop.process_date, shop.process_date + timedelta(weeks=1)):
+        run_daily(shop.warehouse, day + timedelta(days=1), shop.model_dir, publish_to=database)
+        totals.append(materialize(control_totals(spark, database).select(F.lit(day).alias("process_date"), "*")))
+    return DataFrame.union(*totals)
+
+
 def customer_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table of seven features per customer that training and scoring read."""
     return _stored_features(Shop(spark, data_dir))

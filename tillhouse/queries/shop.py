@@ -1,6 +1,6 @@
 """The inputs that the queries share, derived from an archive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import cached_property, partial
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.location import Location
 from tillhouse.operators import marts
 from tillhouse.operators.dimensions import build_dimension
 from tillhouse.operators.upsert import apply_staged
@@ -21,11 +22,15 @@ from tillhouse.segmentation.model import SegmentModel, load_model
 from tillhouse.segmentation.scoring import assign_clusters
 from tillhouse.session import run_together
 from tillhouse.sources.archive import Archive
+from tillhouse.sources.csv_files import Dialect
 from tillhouse.sources.warehouse import Warehouse
 
 PROCESS_DATE_SETTING = "spark.tillhouse.processDate"
 CAUGHT_UP_DATE_SETTING = "spark.tillhouse.caughtUpDate"
 
+# An archived field may hold any text, line breaks included.
+ARCHIVE_DIALECT = Dialect(multiline=True)
+
 
 class Shop(Archive):
     """An archive with the tables that follow from it, and a scratch warehouse to run jobs in.
@@ -34,8 +39,11 @@ class Shop(Archive):
     orders files are in. Both dates are settings of the session.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, dialect: Dialect = ARCHIVE_DIALECT, text_ids: Collection[str] = ()
+    ):
         super().__init__(spark, folder)
+        self.dialect, self.text_ids = dialect, text_ids
         self.process_date = date.fromisoformat(spark.conf.get(PROCESS_DATE_SETTING, "2026-03-01"))
         self.caught_up_date = date.fromisoformat(spark.conf.get(CAUGHT_UP_DATE_SETTING, "2026-03-15"))
 
@@ -91,7 +99,7 @@ class Shop(Archive):
     @cached_property
     def warehouse(self) -> Warehouse:
         """A warehouse of this shop's own, empty at first."""
-        return Warehouse(self.spark, scratch_folder(self.spark).path)
+        return Warehouse(self.spark, scratch_folder(self.spark).path, self.dialect, self.text_ids)
 
     @property
     def new_model_dir(self) -> str:
@@ -100,7 +108,7 @@ class Shop(Archive):
 
     def restore_facts(self) -> None:
         """Start the warehouse's fact table as a copy of the archived one."""
-        adopt_facts(self.warehouse, self.fact_history.path)
+        adopt_facts(self.warehouse, self.fact_history.path, keys_are_checked=True)
 
     def deliver(self, *feeds: Feed) -> None:
         """Land every archived file of `feeds` in the warehouse."""
@@ -112,6 +120,11 @@ class Shop(Archive):
         looked_at = {ORDERS.name: dated == day, EVENTS.name: F.lit(True)}
         self._land([(feed, self.lines(feed).where(looked_at.get(feed.name, dated <= day))) for feed in feeds])
 
+    def draft_sent_files(self, feed: Feed | None = None) -> list[tuple[Location, Location]]:
+        """Restore the senders' own files, of one feed or all. Returns where each lies and where it should land."""
+        drafts = self.restore_sent_files(self.warehouse.root / "drafts", feed)
+        return [(draft, self.warehouse.landing.root / folder / name) for (folder, name), draft in drafts.items()]
+
     def replay(
         self, feed: Feed, start_stream: Callable[[Warehouse], StreamingQuery], *set_up: Callable[[], object]
     ) -> None:

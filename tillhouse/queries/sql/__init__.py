@@ -19,7 +19,7 @@ def statement(name: str, facts: str = _STORED_FACTS, as_of: str = "2026-03-01")
         if included == "as_of":
             return f"DATE '{as_of}'"
         if included == "facts":
-            return facts if facts == _STORED_FACTS else f"({statement(facts)})"
+            return facts if facts == _STORED_FACTS else f"({statement(facts, as_of=as_of)})"
         arguments = {"facts": facts, "as_of": as_of} | dict(override.split("=") for override in overrides)
         return f"({statement(included, **arguments)})"
 

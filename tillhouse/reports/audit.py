@@ -7,10 +7,12 @@ Windows here hold at most one row per file for each order, because copies are re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import changed_columns, names_that_hold
+from tillhouse.functions.conditions import changed_columns, names_that_hold, on_days
 from tillhouse.functions.money import exact, or_zero
 from tillhouse.operators.dimensions import flag_known
-from tillhouse.operators.joins import HotIds, near_ids
+from tillhouse.operators.joins import HotIds, near_ids, rows_with_keys, sized_keys
+from tillhouse.operators.marts import daily_sales
+from tillhouse.operators.upsert import check_merge_keys, latest_versions
 from tillhouse.operators.validation import IS_REJECTED, IS_VALID, rejected_rows
 from tillhouse.schemas import FACT_KEY, MONEY_TOTAL
 from tillhouse.scratch import materialize
@@ -103,8 +105,15 @@ def quarantine_resolution(facts: DataFrame, tagged: DataFrame) -> DataFrame:
     )
 
 
-def sales_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The days on which two `daily_sales` marts disagree."""
+def sales_restatement(facts: DataFrame, staged: DataFrame) -> DataFrame:
+    """The days whose `daily_sales` change if `staged` is merged. Only days that orders join or leave are summed."""
+    arriving = materialize(latest_versions(staged))
+    keys = arriving.select(FACT_KEY)
+    leaving = materialize(rows_with_keys(facts.select(*FACT_KEY, "order_date"), keys, check_merge_keys(keys)))
+    days = arriving.select("order_date").union(leaving.select("order_date")).distinct().collect()
+    touched = facts.where(on_days("order_date", (day for (day,) in days)))
+    staying = touched.join(sized_keys(leaving.select(FACT_KEY), leaving.count()), FACT_KEY, "anti")
+    before, after = daily_sales(touched), daily_sales(staying.unionByName(arriving, allowMissingColumns=True))
 
     def measures(mart: DataFrame, side: str) -> DataFrame:
         return mart.selectExpr(

@@ -140,11 +140,14 @@ def order_lateness(staged: DataFrame) -> DataFrame:
 
 
 def event_redeliveries(events: DataFrame) -> DataFrame:
-    """Split each event file's rows into those without an id, redelivered, new, and repeated within it."""
+    """Split each event file's rows into those without an id, redelivered, new, and repeated within it.
+
+    Files without a date in their name count as one, with a null `file_date`, that comes after all others.
+    """
     deliveries = events.groupBy("event_id", "file_date").count()
     first_seen = F.min("file_date").over(Window.partitionBy("event_id"))
     return (
-        deliveries.withColumn("is_first", F.col("file_date") == first_seen)
+        deliveries.withColumn("is_first", F.col("file_date").eqNullSafe(first_seen))
         .groupBy("file_date")
         .agg(
             F.sum("count").alias("raw_rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators import marts, validation
 from tillhouse.operators.dimensions import dimension_history
-from tillhouse.reports import audit, estimates, feeds, history, sales, segments
+from tillhouse.reports import audit, deliveries, estimates, feeds, history, sales, segments
 from tillhouse.schemas import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, Feed
 from tillhouse.segmentation import diagnostics
 from tillhouse.segmentation.model import SegmentModel, load_model
@@ -72,9 +72,8 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "order_duplicate_conflicts": lambda shop: feeds.duplicate_conflicts(shop.order_lines),
     "order_field_profile": lambda shop: feeds.field_profile(shop.order_lines),
     "late_order_profile": lambda shop: feeds.order_lateness(shop.warehouse.staging.read()),
-    "event_redelivery_counts": lambda shop: feeds.event_redeliveries(
-        shop.warehouse.landing.read(EVENTS, shop.warehouse.landing.dates(EVENTS))
-    ),
+    "event_redelivery_counts": lambda shop: feeds.event_redeliveries(shop.warehouse.landing.read_all(EVENTS)),
+    "feed_delivery_audit": lambda shop: deliveries.delivery_audit(shop.warehouse.landing),
     # The history of the dimensions
     "customer_snapshot_changes": lambda shop: history.snapshot_changes(*shop.snapshots(CUSTOMERS), CUSTOMERS),
     "product_price_history": lambda shop: history.price_periods(*shop.snapshots(PRODUCTS)),

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact, or_zero, reported
 from tillhouse.functions.parsing import ascii_lower, empty_to_null
-from tillhouse.operators.aggregates import id_set_sizes, id_sets, side_by_side, unite_id_sets, with_order_counts
+from tillhouse.operators.aggregates import id_slot, orders_and_sums, side_by_side
 from tillhouse.operators.joins import HotIds
 from tillhouse.operators.marts import GROUP_PROFIT, profit_terms
+from tillhouse.scratch import materialize
 
 
 def month_of(day: str, name: str = "order_month") -> Column:
@@ -28,10 +29,14 @@ def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
         return rows.selectExpr(f"{levels} AS ({', '.join(keys)})", *rows.drop(*finest).columns)
 
     classified = HotIds.find(facts, "product_id").join(facts, products.select("product_id", *finest), "product_id")
-    counts = (
-        id_set_sizes(unite_id_sets(at_every_level(id_sets(classified, finest, id_column)), keys), keys, name)
-        for name, id_column in {"total_orders": "order_id", "buyers": "customer_id"}.items()
-    )
+    # Each fact sets one bit among the orders and one among the buyers, so that one join serves both counts.
+    (order_block, order_bit), (buyer_block, buyer_bit) = id_slot(facts, "order_id"), id_slot(facts, "customer_id")
+    marks = f"stack(2, {order_block}, NULL, {order_bit}, 0L, NULL, {buyer_block}, 0L, {buyer_bit})"
+    blocks, counted = ["order_block", "buyer_block"], ["total_orders", "buyers"]
+    united = [F.bit_or(name).alias(name) for name in counted]
+    sets = classified.selectExpr(*finest, f"{marks} AS ({', '.join(blocks + counted)})")
+    sets = at_every_level(sets.groupBy(*finest, *blocks).agg(*united)).groupBy(*keys, *blocks).agg(*united)
+    counts = sets.groupBy(*keys).agg(*(F.sum(F.bit_count(name)).alias(name) for name in counted))
     per_product = facts.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.sum("net_amount").alias("net"), *profit_terms()
     )
@@ -44,7 +49,7 @@ def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
             reported(F.expr(f"sum({GROUP_PROFIT})")).alias("profit"),
         )
     )
-    return side_by_side(keys, *counts, sums)
+    return side_by_side(keys, counts, sums)
 
 
 def top_products(performance: DataFrame, limit: int = 10) -> DataFrame:
@@ -93,14 +98,11 @@ def payment_mix(facts: DataFrame) -> DataFrame:
     method = ascii_lower(empty_to_null(F.trim("payment_method")))
     keys = ["order_month", "payment_method"]
     paid = facts.select(month_of("order_date"), method.alias("payment_method"), "order_id", "net_amount")
-    sums = paid.groupBy(*keys).agg(F.count("*").alias("fact_rows"), reported(F.sum("net_amount")).alias("net_sales"))
+    sums = materialize(orders_and_sums(paid, keys, {"fact_rows": "1", "net_sales": "net_amount"}))
     # Methods are free text, so a month may have too many for one task. The calendar bounds the months.
-    months = F.broadcast(paid.groupBy("order_month").count())
-    return (
-        with_order_counts(sums, paid, keys)
-        .join(months, "order_month")
-        .selectExpr(*keys, "fact_rows", "total_orders", "net_sales", "fact_rows / count AS row_share")
-    )
+    months = F.broadcast(sums.groupBy("order_month").agg(F.sum("fact_rows").alias("month_rows")))
+    measures = reported("net_sales").alias("net_sales"), F.expr("fact_rows / month_rows AS row_share")
+    return sums.join(months, "order_month").select(*keys, "fact_rows", "total_orders", *measures)
 
 
 def cohort_activity(facts: DataFrame, customers: DataFrame) -> DataFrame:

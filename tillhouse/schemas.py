@@ -1,11 +1,15 @@
 """Names and types of the feeds' and the stored tables' columns."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(28,4)"
 
+# The ids that a shop may declare to be text. Customers are always numbered.
+TEXT_ID_COLUMNS = ("order_id", "product_id", "event_id")
+UNREADABLE_ID = "unreadable_id"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a name-to-type mapping as a Spark schema string."""
@@ -17,17 +21,34 @@ def casts(columns: Mapping[str, str]) -> list[str]:
     return [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
 
 
+def with_text_ids(columns: Mapping[str, str], text_ids: Collection[str]) -> dict[str, str]:
+    """`columns`, of which those in `text_ids` are text. Such ids are compared exactly, case and spaces included."""
+    return {name: "string" if name in text_ids else sql_type for name, sql_type in columns.items()}
+
+
 @dataclass(frozen=True)
 class Feed:
     """A series of dated files. Rows read from it carry `columns` and the file's date as `file_date`.
 
     The files of a log may have any name that ends in `.csv`, and need no column but the key.
+
+    A key that is not of its type never turns null unnoticed: a row read from a file carries that text in the
+    column `UNREADABLE_ID`, and the loads quarantine it. With `keeps_other_fields`, the fields of undeclared
+    columns come along as the sorted array `other_fields` of `name=value`.
     """
 
     name: str
     key: str
     columns: Mapping[str, str]
     is_log: bool = False
+    keeps_other_fields: bool = False
+
+    def with_text_ids(self, text_ids: Collection[str]) -> "Feed":
+        return replace(self, columns=with_text_ids(self.columns, text_ids))
+
+    def as_text(self) -> "Feed":
+        """The same files with every field left as it was written."""
+        return self.with_text_ids(self.columns)
 
     @property
     def required(self) -> list[str]:
@@ -88,6 +109,7 @@ EVENTS = Feed(
     },
     is_log=True,
 )
+EVENT_LINES = replace(EVENTS.as_text(), keeps_other_fields=True)
 
 FEEDS = (ORDERS, CUSTOMERS, PRODUCTS, EVENTS)
 

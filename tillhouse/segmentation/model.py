@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import chain, count, takewhile
 from typing import Any
 
@@ -25,11 +25,15 @@ DEFAULT_NAMES = {0: REGULAR, 1: HIGH_VALUE, 2: EMERGING}
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """Every vector follows the order of `FEATURES`. An unusable model cannot be created."""
+    """Every vector follows the order of `FEATURES`. An unusable model cannot be created.
+
+    `lifetime` says how the lifetime feature that it was trained on was counted, if that is known.
+    """
 
     scaler: Scaler
     centers: Sequence[Sequence[float]]
     names: Mapping[int, str] = field(default_factory=DEFAULT_NAMES.copy)
+    lifetime: str | None = None
 
     def __post_init__(self):
         vectors = [self.scaler.means, self.scaler.scales, *self.centers]
@@ -40,6 +44,12 @@ class SegmentModel:
         if min(self.scaler.scales) <= 0:
             raise InvalidModelError("a model's scales must be positive")
 
+    def agreed_lifetime(self, lifetime: str | None) -> str:
+        """How to count lifetime for this model, given the caller's wish, if any. A contradiction is refused."""
+        if lifetime and self.lifetime and lifetime != self.lifetime:
+            raise InvalidModelError(f"the model was trained on '{self.lifetime}' lifetimes, not on '{lifetime}' ones")
+        return lifetime or self.lifetime or "activity"
+
     @classmethod
     def from_table(cls, table: DataFrame, names: Mapping[int, str] = DEFAULT_NAMES) -> "SegmentModel":
         """Read the layout of `to_table`. Rows are matched by feature name, and other rows are ignored."""
@@ -79,9 +89,10 @@ def model_store(spark: SparkSession, model_dir: str | None) -> Table:
 
 
 def save_model(spark: SparkSession, model: SegmentModel, model_dir: str, **notes: Any) -> None:
-    """Store the scaler, feature order, centres and names together, as the folder's next version."""
+    """Store the scaler, feature order and definition, centres and names together, as the folder's next version."""
     names = {str(cluster): name for cluster, name in model.names.items()}
-    model_store(spark, model_dir).replace(model.to_table(spark).coalesce(1), names=names, **notes)
+    rows = model.to_table(spark).coalesce(1)
+    model_store(spark, model_dir).replace(rows, names=names, lifetime=model.lifetime, **notes)
 
 
 def load_model(spark: SparkSession, model_dir: str) -> SegmentModel:
@@ -89,7 +100,7 @@ def load_model(spark: SparkSession, model_dir: str) -> SegmentModel:
     store = model_store(spark, model_dir)
     if version := store.current():
         names = {int(cluster): name for cluster, name in version.notes["names"].items()}
-        return SegmentModel.from_table(store.read(version), names)
+        return replace(SegmentModel.from_table(store.read(version), names), lifetime=version.notes["lifetime"])
     if not store.root.exists():
         raise FileNotFoundError(f"no model in {model_dir}")
     return SegmentModel.from_table(spark.read.parquet(literal_glob(store.root.path)))

@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.errors import UsageError
 from tillhouse.functions.conditions import on_days
 from tillhouse.location import Location, literal_glob
 from tillhouse.operators.snapshots import Snapshot, require_snapshot
@@ -11,7 +13,7 @@ from tillhouse.schemas import STAGED_ORDER, Feed, ddl
 
 
 class Archive:
-    """A folder holding `raw_<feed>.parquet`, `fact_history.parquet` and `segment_model.parquet`.
+    """A folder holding `raw_<feed>.parquet`, `fact_history.parquet`, `segment_model.parquet` and `feed_lines.parquet`.
 
     It is only ever read. Feeds come out of it with the same columns as out of a `Landing`.
     """
@@ -48,5 +50,26 @@ class Archive:
         """The archived fact table, with one row per order and customer."""
         return self.spark.read.schema(ddl(STAGED_ORDER)).parquet(literal_glob(self.fact_history.path))
 
+    def restore_sent_files(self, drafts: Location, feed: Feed | None = None) -> dict[tuple[str, str], Location]:
+        """Write the files that `feed_lines` holds line by line into a new folder, byte for byte, by feed and name."""
+        lines = self.spark.read.parquet(literal_glob((self.root / "feed_lines.parquet").path))
+        lines = lines.where(F.col("feed") == feed.name) if feed else lines
+        lines = lines.withColumn("file", F.md5(F.concat_ws("/", "feed", "file_name")))
+        in_order = lines.repartition("file").sortWithinPartitions("file", "line_id")
+        in_order.select("file", "line").write.partitionBy("file").text(drafts.path)
+
+        restored = {}
+        files = lines.groupBy("feed", "file_name", "file").agg(F.sum(F.octet_length("line") + 1))
+        for folder, name, file, size in sorted(files.collect()):
+            if any("/" in part or part in ("", ".", "..") for part in (folder, name)):
+                raise UsageError(f"{folder}/{name} is no name of a delivered file")
+            written = drafts / f"file={file}"
+            restored[folder, name] = written.first_data_file()
+            # A single empty line stands for a file without any bytes.
+            if size == 1:
+                restored[folder, name] = written / "empty"
+                restored[folder, name].create(b"")
+        return restored
+
     def _table(self, feed: Feed) -> str:
         return literal_glob((self.root / f"raw_{feed.name}.parquet").path)

@@ -1,22 +1,23 @@
-"""CSV files with headers, in a dialect under which any text survives a round trip.
+"""CSV files, each read by its own header, with the same rows whatever its size.
 
 Wherever a file is expected, a folder of part files with one header will do.
 """
 
-import csv
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.errors import MissingColumnsError
 from tillhouse.functions.parsing import parse_as
 from tillhouse.location import Location, literal_glob
-from tillhouse.schemas import Feed, ddl
+from tillhouse.schemas import UNREADABLE_ID, Feed, ddl
 from tillhouse.session import small_frame
 
 # Quotes are doubled as in RFC 4180, outer spaces are data, and timestamps keep their microseconds.
@@ -28,98 +29,121 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# Files up to this size gain little from being split between tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+_MULTILINE_OPTIONS = {"multiLine": "true", "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How delivered files quote their fields.
+    """How the senders write their files. Nothing about it is guessed.
 
-    `multiline` says whether fields may hold line breaks. None finds out, and False lets Spark split large
-    files unchecked. `escape` precedes a quote inside a field; Spark's own writer defaults to a backslash.
+    By default a line is a record. Large files are then split between tasks, and a damaged line affects no other.
+    With `multiline`, quoted fields may hold line breaks. Each file is then read by one task, and a damaged record
+    fails the read, because it could swallow those after it.
+
+    `escape` precedes a quote inside a field; Spark's own writer defaults to a backslash. Unless `literal` is set,
+    column names match in any case and an integer may be written as `17.0`.
     """
 
-    multiline: bool | None = None
+    multiline: bool = False
     escape: str = CSV_OPTIONS["escape"]
+    literal: bool = False
 
     @property
     def options(self) -> dict[str, str]:
-        return {**CSV_OPTIONS, "escape": self.escape}
-
-
-STANDARD = Dialect()
+        return {**CSV_OPTIONS, "escape": self.escape, **(_MULTILINE_OPTIONS if self.multiline else {})}
 
+    @property
+    def quoted_field(self) -> str:
+        """A pattern, for Python and Java alike, whose groups are a quoted field's text and its closing quote."""
+        escape = re.escape(self.escape)
+        escaped = '""' if self.escape == '"' else f'{escape}["{escape}]?'
+        return f'(?<![^,])"((?:[^"{escape}]++|{escaped})*+)("?)'
 
-def read_csv(spark: SparkSession, files: Iterable[Location], feed: Feed, dialect: Dialect = STANDARD) -> DataFrame:
-    """Read a feed's columns by name, and each row's `file_path`.
+    def split(self, line: str) -> tuple[str, ...]:
+        """The fields of one line."""
+        escape = re.escape(self.escape)
+        fields = re.findall(f",(?:{self.quoted_field})?([^,]*)", f",{line}")
+        return tuple(re.sub(f'{escape}(["{escape}])', r"\1", quoted) + plain for quoted, _, plain in fields)
 
-    Files may order their columns differently and carry others. A field that is empty or not of its
-    declared type is null.
-    """
-    layouts = defaultdict(list)
-    for file in files:
-        if header := read_header(file):
-            require_columns(header, feed, file)
-            layouts[header].append(file)
-    if not layouts:
-        return small_frame(spark, [], ddl({**feed.columns, "file_path": "string"}))
-    scans = (
-        typed_rows(_reader(spark, alike, dialect).csv(_globs(alike), text_schema(header)), feed)
-        for header, alike in layouts.items()
-    )
-    return reduce(DataFrame.unionByName, scans)
 
+STANDARD = Dialect()
 
-def read_inferred_csv(spark: SparkSession, files: Sequence[Location], dialect: Dialect = STANDARD) -> DataFrame:
-    """Read files that share a header, taking types from the values. This costs an extra pass over them."""
-    return _reader(spark, files, dialect).csv(_globs(files), inferSchema=True)
 
+class Header(NamedTuple):
+    """A file's first line that is not blank, and its names as they are matched. An empty file has neither."""
 
-def read_header(file: Location) -> tuple[str, ...]:
-    """The column names of a file; none if it is empty."""
-    part = file.first_data_file()
-    line = part.first_line().removeprefix("\N{BYTE ORDER MARK}") if part else ""
-    return tuple(next(csv.reader([line])))
+    file: Location
+    line: str
+    names: tuple[str, ...]
+    has_parts: bool
 
+    @classmethod
+    def read(cls, file: Location, dialect: Dialect) -> "Header":
+        part = file.first_data_file()
+        line = part.first_line() if part else ""
+        names = dialect.split(line if dialect.literal else line.lower()) if line else ()
+        return cls(file, line, names, file.is_folder())
 
-def require_columns(header: Sequence[str], feed: Feed, file: Location) -> None:
-    """Refuse a header that lacks a column which the feed requires. Case doesn't matter."""
-    present = {name.lower() for name in header}
-    if missing := [name for name in feed.required if name not in present]:
-        raise MissingColumnsError(f"{file} lacks the columns {', '.join(missing)}")
+    def missing(self, feed: Feed) -> list[str]:
+        return [name for name in feed.required if name not in self.names]
 
+    def fault(self, feed: Feed) -> str | None:
+        """Why the file cannot be read as one of `feed`, if so."""
+        if missing := self.missing(feed):
+            return f"{self.file} {'lacks' if self.names else 'has no header with'} the columns {', '.join(missing)}"
+        return None
 
-def text_schema(header: Iterable[str]) -> StructType:
-    """Every field as text, so that one bad value costs that value and not its line."""
-    return StructType([StructField(name, StringType()) for name in header])
 
+def read_csv(spark: SparkSession, headers: Iterable[Header], feed: Feed, dialect: Dialect = STANDARD) -> DataFrame:
+    """Read a feed's columns by name, and each row's `file_path`. A file with a `Header.fault` is refused.
 
-def typed_rows(scan: DataFrame, feed: Feed) -> DataFrame:
-    """A scan of text as the feed's declared columns, null where the files lack one, and `file_path`."""
-    present = {name.lower() for name in scan.columns}
-    columns = (
-        (parse_as(F.col(name), sql_type) if name in present else F.lit(None).cast(sql_type)).alias(name)
-        for name, sql_type in feed.columns.items()
-    )
-    return scan.select(*columns, "_metadata.file_path")
+    Files may order their columns differently and carry others; of a repeated name the first counts. A field that
+    is empty, missing or not of its declared type is null. See `Feed` for a key that is not of its type.
+    """
+    layouts = defaultdict(list)
+    for header in headers:
+        if fault := header.fault(feed):
+            raise MissingColumnsError(fault)
+        layouts[header.names, header.has_parts].append(header.file)
+    if not layouts:
+        nothing = small_frame(spark, [], ddl({feed.key: "string", "file_path": "string"}))
+        return nothing.select(*_feed_columns([(feed.key, F.col(feed.key))], feed, dialect), "file_path")
+    scans = (_scan(spark, files, *layout, feed, dialect) for layout, files in layouts.items())
+    return reduce(DataFrame.unionByName, scans)
 
 
-def has_quoted_line_breaks(spark: SparkSession, files: Sequence[Location]) -> bool:
-    """Whether some line ends inside quotes. The search itself splits large files between tasks."""
-    lines = spark.read.text(_globs(files))
-    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
+def read_inferred_csv(spark: SparkSession, files: Sequence[Location], dialect: Dialect = STANDARD) -> DataFrame:
+    """Read files that share a header, taking types from the values. This costs an extra pass over them."""
+    return spark.read.options(**dialect.options).csv(globs(files), inferSchema=True, enforceSchema=False)
 
 
-def _reader(spark: SparkSession, files: Sequence[Location], dialect: Dialect) -> DataFrameReader:
-    # Spark reads a multi-line file in one task, so large files are read that way only if they need it.
-    multiline = dialect.multiline
-    if multiline is None:
-        footprints = (file.footprint() for file in files)
-        small = all(footprint.size <= footprint.files * WHOLE_FILE_BYTES for footprint in footprints)
-        multiline = small or has_quoted_line_breaks(spark, files)
-    return spark.read.options(**dialect.options, multiLine=multiline, enforceSchema=False)
+def globs(files: Iterable[Location]) -> list[str]:
+    return [literal_glob(file.path) for file in files]
 
 
-def _globs(files: Sequence[Location]) -> list[str]:
-    return [literal_glob(file.path) for file in files]
+def _scan(
+    spark: SparkSession, files: list[Location], names: Sequence[str], has_parts: bool, feed: Feed, dialect: Dialect
+) -> DataFrame:
+    """Every field is read as text, so that one bad value costs that value and not its line."""
+    # Only one part of a folder has been looked at, so Spark is given the names to hold the others to.
+    labels = names if has_parts else [f"_c{position}" for position in range(len(names))]
+    schema = StructType([StructField(label, StringType()) for label in labels])
+    text = spark.read.options(**dialect.options).csv(globs(files), schema, enforceSchema=not has_parts)
+    fields = [F.col(f"`{label.replace('`', '``')}`") for label in labels]
+    if dialect.multiline:
+        joined = F.concat_ws('"', *fields)
+        has_line_break = joined.contains("\n") | joined.contains("\r")
+        swallows = has_line_break & joined.rlike(f'[\r\n](?:[^,"\r\n]*+,){{{len(names) - 1}}}')
+        complaint = F.concat("_metadata.file_path", F.lit(" has a whole record inside a field; is a quote left open?"))
+        text = text.where(F.when(swallows, F.raise_error(complaint)).isNull())
+    return text.select(*_feed_columns(list(zip(names, fields)), feed, dialect), "_metadata.file_path")
+
+
+def _feed_columns(fields: list[tuple[str, Column]], feed: Feed, dialect: Dialect) -> list[Column]:
+    first = defaultdict(lambda: F.lit(None).cast("string"), reversed(fields))
+    typed = {name: parse_as(first[name], sql_type, dialect.literal) for name, sql_type in feed.columns.items()}
+    typed[UNREADABLE_ID] = F.when(typed[feed.key].isNull() & first[feed.key].rlike(r"\S"), first[feed.key])
+    if feed.keeps_other_fields:
+        others = (F.concat(F.lit(f"{name}="), field) for name, field in fields if name and name not in feed.columns)
+        typed["other_fields"] = F.sort_array(F.array_compact(F.array(*others).cast("array<string>")))
+    return [column.alias(name) for name, column in typed.items()]

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tillhouse.functions.conditions import date_literal, on_days
+from tillhouse.functions.conditions import date_literal
 from tillhouse.location import Location, literal_glob
 from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
@@ -41,13 +41,13 @@ class DatedTable:
         self._writer(small_frame(self.root.spark, [], ddl(self.columns))).save(self.folder(day).path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows of some dates, or of all; none before the first write."""
-        if not self.root.exists():
+        """The stored rows of all dates, or of some, whose folders alone are then listed."""
+        wanted = [self.root] if days is None else map(self.folder, days)
+        if not (folders := [literal_glob(folder.path) for folder in wanted if folder.exists()]):
             return small_frame(self.root.spark, [], ddl({"file_date": "date", **self.columns}))
         schema = ddl({**self.columns, "process_date": "date"})
-        stored = self.root.spark.read.load(literal_glob(self.root.path), self.file_format, schema, **self.options)
-        rows = stored.selectExpr("process_date AS file_date", *self.columns)
-        return rows if days is None else rows.where(on_days("file_date", days))
+        stored = self.root.spark.read.load(folders, self.file_format, schema, basePath=self.root.path, **self.options)
+        return stored.selectExpr("process_date AS file_date", *self.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode("overwrite")

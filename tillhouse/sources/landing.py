@@ -1,54 +1,72 @@
 """The folder in which the shop's feeds arrive as `<feed>/<feed>_YYYY-MM-DD.csv`."""
 
-from collections.abc import Iterable
+import logging
+import re
+from collections.abc import Collection, Iterable
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
-from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.conditions import date_literal
-from tillhouse.location import Location, literal_glob
+from tillhouse.location import Footprint, Location, is_hidden
 from tillhouse.operators.snapshots import Snapshot, require_snapshot
 from tillhouse.schemas import Feed
 from tillhouse.sources import csv_files
+from tillhouse.sources.csv_files import Header
+
+log = logging.getLogger(__name__)
+
+COMPLETE = "_SUCCESS"
 
 _ROWS_PER_PART = 250_000
 
-# By default a stream skips files modified a week before the newest, such as those restored from a backup.
-_OLDEST_FILE = "36500d"
+
+class Intake(NamedTuple):
+    """The rows of the deliveries that were `accepted`, and by name why the others were `refused`."""
+
+    rows: DataFrame
+    accepted: list[Location]
+    refused: dict[str, str]
 
 
 @dataclass(frozen=True)
 class Landing:
     """Reads and writes dated deliveries. Rows come with the date in their file's name as `file_date`.
 
-    A delivery is one CSV file, or a folder of that name holding its parts. It must appear whole.
+    A delivery is one CSV file, which must appear whole, or a folder of that name holding its parts, which
+    counts once it also holds a `_SUCCESS` file. `text_ids` names the id columns that are text.
     """
 
     root: Location
     dialect: csv_files.Dialect = csv_files.STANDARD
+    text_ids: Collection[str] = ()
 
     def file(self, feed: Feed, day: date) -> Location:
         """Where the delivery of a date lies, whether it has come or not."""
         return self.root / feed.name / f"{feed.name}_{day.isoformat()}.csv"
 
+    def footprints(self, feed: Feed) -> dict[str, Footprint]:
+        """The deliveries so far, in the order of their names, from one listing of the feed's folder."""
+        folder = self.root / feed.name
+        named = (entry for entry in folder.entries() if is_delivery_name(feed, entry.name))
+        found = {name: self.footprint(folder / name) if is_folder else own for name, is_folder, own in named}
+        return {name: footprint for name, footprint in found.items() if footprint}
+
+    def footprint(self, delivery: Location) -> Footprint | None:
+        """What changes whenever a delivery is sent again; None unless it is there and complete."""
+        witness = delivery / COMPLETE if delivery.is_folder() else delivery
+        return witness.footprint() if witness.exists() else None
+
     def dates(self, feed: Feed) -> list[date]:
-        """The dates delivered so far, oldest first. Other names and other subfolders are ignored."""
-        delivered = []
-        for name in (self.root / feed.name).names():
-            if fnmatchcase(name, _dated_name_glob(feed)):
-                with suppress(ValueError):
-                    delivered.append(date.fromisoformat(name.removeprefix(f"{feed.name}_").removesuffix(".csv")))
-        return delivered
+        """The dates delivered so far, oldest first."""
+        return [day for name in self.footprints(feed) if (day := date_in_name(feed, name))]
 
     def files(self, feed: Feed) -> list[Location]:
         """The deliveries so far, in the order of their names."""
-        if not feed.is_log:
-            return [self.file(feed, day) for day in self.dates(feed)]
-        folder = self.root / feed.name
-        return [folder / name for name in folder.data_names() if name.endswith(".csv")]
+        return [self.root / feed.name / name for name in self.footprints(feed)]
 
     def require_files(self, feed: Feed) -> list[Location]:
         """`files`, of which there must be at least one."""
@@ -56,9 +74,19 @@ class Landing:
             raise FileNotFoundError(f"no {feed.name} file in {self.root / feed.name}")
         return delivered
 
+    def take_in(self, feed: Feed, files: Iterable[Location]) -> Intake:
+        """Read those of `files` that have the feed's columns, and report the others."""
+        headers = [Header.read(file, self.dialect) for file in files]
+        refused = {header.file.name: fault for header in headers if (fault := header.fault(feed))}
+        for fault in refused.values():
+            log.warning("%s", fault)
+        accepted = [header for header in headers if header.file.name not in refused]
+        return Intake(self._read(feed, accepted), [header.file for header in accepted], refused)
+
     def read_files(self, feed: Feed, files: Iterable[Location]) -> DataFrame:
-        """The rows of the given deliveries, in one scan."""
-        return _dated(csv_files.read_csv(self.root.spark, files, feed, self.dialect), feed)
+        """The rows of the given deliveries. One that has any text but lacks a column is an error."""
+        headers = (Header.read(file, self.dialect) for file in files)
+        return self._read(feed, [header for header in headers if header.names])
 
     def read(self, feed: Feed, days: Iterable[date]) -> DataFrame:
         """The rows of the deliveries of `days`."""
@@ -71,11 +99,9 @@ class Landing:
     def read_day(self, feed: Feed, day: date) -> DataFrame:
         """Exactly that day's delivery. One that is missing, or truncated to nothing, is an error."""
         file = self.file(feed, day)
-        if not file.exists():
+        if not self.footprint(file):
             raise FileNotFoundError(f"{file} has not been delivered")
-        csv_files.require_columns(csv_files.read_header(file), feed, file)
-        rows = csv_files.read_csv(self.root.spark, [file], feed, self.dialect)
-        return rows.selectExpr(*feed.columns, f"{date_literal(day)} AS file_date")
+        return self._read(feed, [Header.read(file, self.dialect)], date_literal(day))
 
     def snapshot(self, feed: Feed, as_of: date) -> Snapshot:
         """The newest delivery dated on or before `as_of`."""
@@ -86,25 +112,6 @@ class Landing:
         """All columns of all deliveries, typed from their values instead of the feed's declaration."""
         return csv_files.read_inferred_csv(self.root.spark, self.require_files(feed), self.dialect)
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """Present and future deliveries as a stream in which no delivery spans two micro-batches.
-
-        Types are the declared ones. Columns are expected in the order of the newest delivery, or in the
-        declared order before the first. A file with another header stops the stream rather than being misread.
-        The rows of a log come without a `file_date`.
-        """
-        header = next(filter(None, map(csv_files.read_header, reversed(self.files(feed)))), tuple(feed.columns))
-        folder = self.root / feed.name
-        csv_files.require_columns(header, feed, folder)
-        text = (
-            self.root.spark.readStream.schema(csv_files.text_schema(header))
-            .options(**self.dialect.options, multiLine=self.dialect.multiline is not False, enforceSchema=False)
-            .option("maxFileAge", _OLDEST_FILE)
-            .csv(f"{literal_glob(folder.path)}/{'[!_.]*.csv' if feed.is_log else _dated_name_glob(feed)}")
-        )
-        rows = csv_files.typed_rows(text, feed)
-        return rows.drop("file_path") if feed.is_log else _dated(rows, feed).where("file_date IS NOT NULL")
-
     def prepare(self, feed: Feed, rows: DataFrame) -> dict[date, Location]:
         """Write one delivery per `file_date`, in parallel parts, where no reader sees them yet."""
         drafts = (self.root / feed.name).temporary_folder("_incoming") / "drafts"
@@ -114,6 +121,7 @@ class Landing:
 
     def release(self, feed: Feed, day: date, draft: Location) -> None:
         """Let a prepared delivery land. A date that was already delivered is never replaced."""
+        (draft / COMPLETE).create(b"")
         draft.move_to(self.file(feed, day))
 
     def deliver(self, feed: Feed, rows: DataFrame) -> None:
@@ -121,12 +129,21 @@ class Landing:
         for day, draft in self.prepare(feed, rows).items():
             self.release(feed, day, draft)
 
+    def _read(self, feed: Feed, headers: list[Header], day: str | None = None) -> DataFrame:
+        rows = csv_files.read_csv(self.root.spark, headers, feed.with_text_ids(self.text_ids), self.dialect)
+        # This runs for every row, so it uses no pattern.
+        day = day or f"try_cast(left(substring_index(file_path, '/{feed.name}/{feed.name}_', -1), 10) AS date)"
+        return rows.selectExpr("* EXCEPT (file_path)", f"{day} AS file_date")
+
 
-def _dated_name_glob(feed: Feed) -> str:
-    return f"{feed.name}_[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv"
+def date_in_name(feed: Feed, name: str) -> date | None:
+    """The date of a name that is exactly `<feed>_YYYY-MM-DD.csv`, if there is such a day."""
+    if dated := re.fullmatch(rf"{feed.name}_(\d{{4}}-\d\d-\d\d)\.csv", name, re.ASCII):
+        with suppress(ValueError):
+            return date.fromisoformat(dated[1])
+    return None
 
 
-def _dated(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Swap `file_path` for the date in the delivery's name. This runs for every row, so it uses no pattern."""
-    day = f"try_cast(left(substring_index(file_path, '/{feed.name}/{feed.name}_', -1), 10) AS date)"
-    return rows.selectExpr(*feed.columns, f"{day} AS file_date")
+def is_delivery_name(feed: Feed, name: str) -> bool:
+    """Whether the jobs read a file of this name in the feed's folder."""
+    return name.endswith(".csv") and not is_hidden(name) if feed.is_log else date_in_name(feed, name) is not None

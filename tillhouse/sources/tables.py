@@ -1,58 +1,84 @@
 """Parquet tables that change all at once.
 
-Plain Parquet has no MERGE, and overwriting a folder loses the old rows before the new ones are safe.
-So every write goes to a new folder, and then a small numbered file names the paths that make up the
-table. Readers take the highest number, and whatever a stopped job left behind is never listed.
-A table has one writer at a time, and nothing is ever deleted from it here; see `Table.unused_paths`.
+Overwriting a folder loses the old rows before the new ones are safe. So every write goes to a new folder, and
+then a small numbered file names the folders that make up the table. Readers take the highest number, and
+whatever a stopped job left behind is never named. A table has one writer at a time.
+
+A merge leaves the stored folders alone. It adds its own rows and the keys that they overwrite, and readers take
+an anti-join and a union, until `Table.fold` writes the result as a new base.
 """
 
 import json
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
-from typing import Any
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.errors import ConcurrentWriteError, TillhouseError, UsageError
-from tillhouse.location import Location, literal_glob, plain_path
-from tillhouse.operators.joins import broadcast_batches, sized_keys
-from tillhouse.operators.upsert import check_merge_keys, locate_keys
+from tillhouse.errors import ConcurrentWriteError, UsageError
+from tillhouse.location import Location, literal_glob
+from tillhouse.operators.joins import join_strategy, rows_with_keys, sized_keys
+from tillhouse.operators.upsert import check_merge_keys
 from tillhouse.schemas import casts, ddl
-from tillhouse.session import run_together, small_frame
+from tillhouse.session import small_frame
+
+_DATA = "data"
+
+
+class Merge(NamedTuple):
+    """The folders with the `rows` that one merge brought and the stored `keys` that it overwrote or deleted.
+
+    Both carry the merge's version `number` in the column `_merge`.
+    """
+
+    number: int
+    rows: str
+    keys: str
+    overwritten: int
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Paths inside the table's folder are relative to it.
+    """One state of a table: the `base` folders, which hold the rows of version `base_number`, and later `merges`.
 
-    A version made by a merge also names the folders with the rows it brought in (`incoming`) and with
-    the keys it overwrote or deleted (`matched`), and the earlier files that held those (`superseded`).
+    Paths inside the table's folder are relative to it.
     """
 
     number: int
     columns: dict[str, str]
-    paths: list[str]
+    base: list[str]
+    base_number: int
+    merges: list[Merge] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
-    incoming: list[str] = field(default_factory=list)
-    matched: list[str] = field(default_factory=list)
-    matched_rows: int = 0
-    superseded: list[str] = field(default_factory=list)
 
+    @property
+    def paths(self) -> list[str]:
+        return [*self.base, *(path for merge in self.merges for path in (merge.rows, merge.keys))]
 
-@dataclass(frozen=True)
+    def as_of(self, number: int) -> "Version":
+        """The state before the merges after version `number`."""
+        return replace(self, number=number, merges=[merge for merge in self.merges if merge.number <= number])
+
+
+@dataclass
 class Table:
-    """A stored table. Keyword `notes` of a write are committed together with its rows."""
+    """A stored table. Keyword `notes` of a write are committed with its rows, and last until it is replaced."""
 
     root: Location
     keys: Sequence[str] = ()
+    _newest_seen: int = field(default=0, init=False, repr=False, compare=False)
 
     def current(self) -> Version | None:
-        """The newest version, or None before the first write."""
-        committed = [name for name in (self.root / "_versions").names() if name.endswith(".json")]
-        return self.version(int(committed[-1].removesuffix(".json"))) if committed else None
+        """The newest version, or None before the first write. Numbers have no gaps, so it takes no listing."""
+        number, stride = self._newest_seen, 1
+        while stride:
+            if self._version_file(number + stride).exists():
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._newest_seen = number
+        return self.version(number) if number else None
 
     def require(self) -> Version:
         """The newest version of a table that must exist."""
@@ -61,7 +87,8 @@ class Table:
         return version
 
     def version(self, number: int) -> Version:
-        return Version(**json.loads((self.root / "_versions" / _version_file(number)).first_line()))
+        stored = json.loads(self._version_file(number).first_line())
+        return Version(**stored | {"merges": [Merge(*merge) for merge in stored["merges"]]})
 
     def note(self, name: str) -> Any:
         """A note of the newest version, or None."""
@@ -71,151 +98,169 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes don't affect the result."""
         version = version or self.require()
-        return self._scan(version.paths, version.columns)
+        base = self._scan(version.base, version.columns)
+        if not version.merges:
+            return base
+        return self._without(base, version, version.merges).union(self._merged_rows(version, version.merges))
 
     def read_or_empty(self, columns: Mapping[str, str]) -> DataFrame:
         """The current rows, or none with the given columns if nothing has been stored yet."""
-        return self.read(self.current() or Version(0, dict(columns), []))
+        return self.read(self._current_or_empty(columns))
+
+    def as_sql(self) -> str:
+        """A Spark SQL query for the current rows that needs nothing but the table's folders."""
+        version = self.require()
+
+        def rows_of(paths: Sequence[str], columns: Mapping[str, str]) -> str:
+            return " UNION ALL ".join(self._select(path, {**columns, "_merge": "int"}) for path in paths)
+
+        stored = rows_of([*version.base, *(merge.rows for merge in version.merges)], version.columns)
+        selected = f"{', '.join(f'`{name}`' for name in version.columns)} FROM ({stored}) stored"
+        if not version.merges:
+            return f"SELECT {selected}"
+        gone = rows_of([merge.keys for merge in version.merges], self._key_columns(version))
+        hint = f"/*+ {join_strategy(sum(merge.overwritten for merge in version.merges))}(gone) */"
+        return f"SELECT {hint} {selected} ANTI JOIN ({gone}) gone ON {self._is_overwritten()}"
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        before = self._current_or_empty(rows)
-        return self._commit(Version(before.number + 1, dict(rows.dtypes), [self._write(rows)], notes))
+        number = self._current_or_empty({}).number + 1
+        return self._commit(Version(number, dict(rows.dtypes), [self._write(rows)], number, notes=notes))
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
         """Add `rows` without looking at keys. A missing table is empty."""
-        before = self._current_or_empty(rows)
-        paths = [*before.paths, self._write(rows.select(*before.columns))]
-        return self._commit(Version(before.number + 1, before.columns, paths, notes))
+        before = self._current_or_empty(dict(rows.dtypes))
+        if before.merges:
+            raise UsageError(f"fold the merges of {self.root} before appending to it")
+        base, number = [*before.base, self._write(rows.select(*before.columns))], before.number + 1
+        return self._commit(Version(number, before.columns, base, number, notes=before.notes | notes))
 
     def adopt(self, files: Location, columns: dict[str, str]) -> Version:
-        """Start a new table as a copy of unpartitioned Parquet data, without moving or ever changing it.
+        """Start a new table with unpartitioned Parquet data as its base, without moving or ever changing it.
 
-        Files are copied only when a merge has to alter them. Columns that they lack read as null.
+        Columns that the files lack read as null.
         """
         if not files.exists():
             raise FileNotFoundError(f"{files} does not exist")
         if files.is_partitioned():
             raise UsageError(f"{files} is partitioned, so its files lack columns; store it with `replace` instead")
-        return self._commit(Version(1, columns, [files.absolute]))
+        return self._commit(Version(1, columns, [files.absolute], 1))
 
     def merge(self, source: DataFrame, deletes: DataFrame | None = None, **notes: Any) -> Version:
         """Upsert `source` on the table's keys and drop the keys in `deletes`. A missing table is empty.
 
-        Only the files that hold one of those keys are rewritten. A repeated or null key is refused.
+        Of the stored rows only the keys are read, and none is written again. A repeated or null key is refused.
         """
-        before = self._current_or_empty(source)
-        number, columns, keys = before.number + 1, before.columns, list(self.keys)
+        before = self._current_or_empty(dict(source.dtypes))
+        number, keys = before.number + 1, list(self.keys)
         # The source is written first, so that it is computed once however often its keys are read.
-        incoming = [self._write(source.selectExpr(*casts(columns)))]
-        changing = self._scan(incoming, columns).select(keys)
+        rows = self._write(source.selectExpr(*casts(before.columns), f"{number} AS _merge"))
+        changing = self._scan([rows], before.columns).select(keys)
         if deletes is not None:
             changing = changing.unionByName(deletes.select(keys))
-        span = check_merge_keys(changing)
-        if not before.paths:
-            return self._commit(Version(number, columns, incoming, notes, incoming))
-
-        matched = [self._write(locate_keys(self.read(before), changing, span))]
-        located = self._scan(matched, {**self._key_columns(before), "file_path": "string"})
-        keys_per_file = dict(located.groupBy("file_path").count().collect())
-        superseded = self._names(keys_per_file)
-        untouched = self._paths_without(before, superseded)
-        rewrites = (partial(self._rewrite, batch, located, columns) for batch in broadcast_batches(keys_per_file))
-        paths = untouched + run_together(self.root.spark, *rewrites) + incoming
-        matched_rows = sum(keys_per_file.values())
-        return self._commit(Version(number, columns, paths, notes, incoming, matched, matched_rows, superseded))
-
-    def displaced(self, merge: Version) -> DataFrame:
-        """The rows that a merge overwrote or deleted, as they were before it."""
-        return self._scan(merge.superseded, merge.columns).join(self._matched_keys(merge), list(self.keys), "semi")
-
-    def read_with_actions(self, merge: Version) -> DataFrame:
+        tally = Observation()
+        matched = rows_with_keys(self.read(before).select(keys), changing, check_merge_keys(changing))
+        matched = self._write(matched.selectExpr(*keys, f"{number} AS _merge").observe(tally, F.count("*")))
+        merge = Merge(number, rows, matched, sum(tally.get.values()))
+        return self._commit(replace(before, number=number, merges=[*before.merges, merge], notes=before.notes | notes))
+
+    def fold(self) -> Version:
+        """Write the current rows as one new base, unless they are that already. No value changes."""
+        before = self.require()
+        if len(before.paths) == 1 and "://" not in before.base[0]:
+            return before
+        base = [self._write(self.read(before))]
+        return self._commit(Version(before.number + 1, before.columns, base, before.number, notes=before.notes))
+
+    def displaced(self, version: Version, since: int | None = None) -> DataFrame:
+        """The rows of version `since`, by default the one before, that merges up to `version` overwrote or deleted."""
+        earlier = version.as_of(version.number - 1 if since is None else since)
+        gone = self._overwritten_keys(version, version.merges[len(earlier.merges) :])
+        return self.read(earlier).join(gone, list(self.keys), "semi").select(*version.columns)
+
+    def read_with_actions(self, merged: Version) -> DataFrame:
         """The table after a merge, with a `merge_action` of 'inserted', 'updated' or 'kept' on each row."""
-        updated = self._matched_keys(merge).withColumn("merge_action", F.lit("updated"))
-        incoming = self._scan(merge.incoming, merge.columns).join(updated, list(self.keys), "left")
-        kept = self._scan([path for path in merge.paths if path not in merge.incoming], merge.columns)
-        return kept.withColumn("merge_action", F.lit("kept")).unionByName(
-            incoming.fillna({"merge_action": "inserted"})
+        last = merged.merges[-1:]
+        kept = self._without(self.read(merged.as_of(merged.number - 1)), merged, last)
+        incoming = self._merged_rows(merged, last).join(self._overwritten_keys(merged, last), list(self.keys), "left")
+        return kept.withColumn("merge_action", F.lit("kept")).union(
+            incoming.selectExpr(*merged.columns, "IF(_merge IS NULL, 'inserted', 'updated')")
         )
 
     def changes(self, since: int, until: Version) -> DataFrame | None:
-        """The rows that merges after version `since` added (`sign` 1) and took away (`sign` -1).
+        """The rows that have been added (`sign` 1) and taken away (`sign` -1) since version `since`.
 
-        None if there were no merges, if their old data is gone, or if the table was also written otherwise.
+        None if the base has changed since then.
         """
-        versions = [self.version(number) for number in range(since + 1, until.number + 1)]
-        if not versions or not all(map(self._is_traceable, versions)):
+        if since < until.base_number:
             return None
-        added = self._scan([path for version in versions for path in version.incoming], until.columns)
-        removed = reduce(DataFrame.unionByName, map(self.displaced, versions))
-        return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+        added = self._merged_rows(until, [merge for merge in until.merges if merge.number > since])
+        return added.withColumn("sign", F.lit(1)).union(self.displaced(until, since).withColumn("sign", F.lit(-1)))
+
+    def folders(self) -> list[Location]:
+        """All data in the table's own folder, whether any version names it or not."""
+        return [self.root / name for name in self.root.names() if name.startswith(f"{_DATA}-")]
 
     def unused_paths(self, keep_versions: int = 1) -> list[Location]:
         """The data that the newest versions don't need, for housekeeping while no job is writing."""
         if keep_versions < 1:
             raise UsageError("at least the current version must be kept")
         numbers = range(1, self.require().number + 1)[-keep_versions:]
-        needed = {path for kept in map(self.version, numbers) for path in kept.paths + kept.matched + kept.superseded}
-        folders = {name for name in self.root.names() if name.startswith("data-")} - needed
-        partly_needed = folders.intersection(map(_parent, needed))
-        files = {f"{folder}/{name}" for folder in partly_needed for name in (self.root / folder).data_names()}
-        return [self.root / path for path in sorted((folders - partly_needed) | (files - needed))]
-
-    def _is_traceable(self, version: Version) -> bool:
-        """Whether a version was made by a merge whose records housekeeping has left in place."""
-        records = version.incoming + version.matched
-        return bool(records) and all((self.root / path).exists() for path in records)
-
-    def _current_or_empty(self, like: DataFrame) -> Version:
-        return self.current() or Version(0, dict(like.dtypes), [])
-
-    def _paths_without(self, version: Version, files: Sequence[str]) -> list[str]:
-        """A version's paths less some files. Folders that lose none stay listed as folders."""
-        opened = set(version.paths).intersection(map(_parent, files))
-        inside = self._names(self._scan(sorted(opened), version.columns).inputFiles())
-        listed = {*version.paths, *inside} - opened
-        # A file that stayed listed under another spelling would count twice once it is rewritten.
-        if unlisted := set(files) - listed:
-            raise TillhouseError(f"Spark read {min(unlisted)}, which {self.root} does not list by that name")
-        return sorted(listed.difference(files))
-
-    def _rewrite(self, keys_per_file: Mapping[str, int], located: DataFrame, columns: dict[str, str]) -> str:
-        """Copy files to a new folder, without the rows whose keys were `located` in them."""
-        files = small_frame(self.root.spark, zip(keys_per_file), "file_path string")
-        dropped = sized_keys(located.join(files, "file_path", "semi").select(*self.keys), sum(keys_per_file.values()))
-        return self._write(self._scan(self._names(keys_per_file), columns).join(dropped, list(self.keys), "anti"))
+        needed = {path for kept in map(self.version, numbers) for path in kept.paths}
+        return [folder for folder in self.folders() if folder.name not in needed]
+
+    def _current_or_empty(self, columns: Mapping[str, str]) -> Version:
+        return self.current() or Version(0, dict(columns), [], 0)
+
+    def _without(self, rows: DataFrame, version: Version, merges: Sequence[Merge]) -> DataFrame:
+        """Of `rows`, which are older than all of `merges`, those that none of them overwrote."""
+        if not any(merge.overwritten for merge in merges):
+            return rows
+        return rows.join(self._overwritten_keys(version, merges), list(self.keys), "anti").select(*rows.columns)
+
+    def _merged_rows(self, version: Version, merges: Sequence[Merge]) -> DataFrame:
+        """The rows of `merges` that no later one of them overwrote."""
+        rows = self._scan([merge.rows for merge in merges], {**version.columns, "_merge": "int"})
+        if any(merge.overwritten for merge in merges[1:]):
+            gone = self._overwritten_keys(version, merges[1:]).alias("gone")
+            rows = rows.alias("stored").join(gone, F.expr(self._is_overwritten()), "anti")
+        return rows.select(*version.columns)
+
+    def _overwritten_keys(self, version: Version, merges: Sequence[Merge]) -> DataFrame:
+        keys = self._scan([merge.keys for merge in merges], {**self._key_columns(version), "_merge": "int"})
+        return sized_keys(keys, sum(merge.overwritten for merge in merges))
+
+    def _is_overwritten(self) -> str:
+        same_key = (f"stored.`{key}` = gone.`{key}`" for key in self.keys)
+        return " AND ".join([*same_key, "coalesce(stored._merge, 0) < gone._merge"])
 
     def _key_columns(self, version: Version) -> dict[str, str]:
         return {key: version.columns[key] for key in self.keys}
 
-    def _matched_keys(self, merge: Version) -> DataFrame:
-        return sized_keys(self._scan(merge.matched, self._key_columns(merge)), merge.matched_rows)
-
-    def _scan(self, paths: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    def _scan(self, paths: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         if not paths:
             return small_frame(self.root.spark, [], ddl(columns))
-        resolved = (path if "://" in path else (self.root / path).path for path in paths)
-        return self.root.spark.read.schema(ddl(columns)).parquet(*map(literal_glob, resolved))
+        return self.root.spark.read.schema(ddl(columns)).parquet(*map(self._glob, paths))
+
+    def _select(self, path: str, columns: Mapping[str, str]) -> str:
+        held = self.root.spark.read.parquet(self._glob(path)).columns
+        values = (f"`{name}`" if name in held else f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+        return f"SELECT {', '.join(values)} FROM parquet.`{self._glob(path).replace('`', '``')}`"
 
-    def _names(self, uris: Iterable[str]) -> list[str]:
-        return sorted(plain_path(uri).removeprefix(f"{self.root.absolute}/") for uri in uris)
+    def _glob(self, path: str) -> str:
+        return literal_glob(path if "://" in path else f"{self.root.absolute}/{path}")
 
     def _write(self, rows: DataFrame) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet((self.root / name).path)
-        return name
+        folder = self.root.claim_name(_DATA)
+        rows.write.parquet(folder.path)
+        return folder.name
 
     def _commit(self, version: Version) -> Version:
         try:
-            (self.root / "_versions").publish(_version_file(version.number), json.dumps(asdict(version)))
+            (self.root / "_versions").publish(self._version_file(version.number).name, json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} already has a version {version.number}") from error
         return version
 
-
-def _parent(path: str) -> str:
-    return path.rpartition("/")[0]
-
-
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
+    def _version_file(self, number: int) -> Location:
+        return self.root / f"_versions/{number:010d}.json"

@@ -1,10 +1,22 @@
 """The layout of a data root, from delivered files to published segments."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 from tillhouse.errors import UsageError
 from tillhouse.location import Location
-from tillhouse.schemas import CUSTOMERS, FACT_KEY, PRODUCTS, REJECTED_ORDER, STAGED_ORDER, Feed
+from tillhouse.schemas import (
+    CUSTOMERS,
+    FACT,
+    FACT_KEY,
+    PRODUCTS,
+    REJECTED_ORDER,
+    STAGED_ORDER,
+    TEXT_ID_COLUMNS,
+    Feed,
+    with_text_ids,
+)
 from tillhouse.sources.csv_files import CSV_OPTIONS, STANDARD, Dialect
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.landing import Landing
@@ -12,16 +24,22 @@ from tillhouse.sources.tables import Table
 
 
 class Warehouse:
-    """Names every input and output under one folder. Creating it touches no file."""
+    """Names every input and output under one folder. Creating it touches no file.
+
+    Ids are 64-bit integers, except for the columns in `text_ids`. Every job on a root must declare the same ones.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, dialect: Dialect = STANDARD):
+    def __init__(self, spark: SparkSession, root: str, dialect: Dialect = STANDARD, text_ids: Collection[str] = ()):
+        if not set(text_ids) <= set(TEXT_ID_COLUMNS):
+            raise UsageError(f"only {', '.join(TEXT_ID_COLUMNS)} can be text")
         self.spark = spark
         self.root = Location(spark, str(root))
-        self.landing = Landing(self.root / "raw", dialect)
-        self.staging = DatedTable(self.root / "staging/fact_orders", STAGED_ORDER)
-        self.quarantine = DatedTable(
-            self.root / "rejected/orders", REJECTED_ORDER, "csv", {**CSV_OPTIONS, "multiLine": "true"}
-        )
+        self.fact_columns = with_text_ids(FACT, text_ids)
+        self.landing = Landing(self.root / "raw", dialect, text_ids)
+        self.staging = DatedTable(self.root / "staging/fact_orders", with_text_ids(STAGED_ORDER, text_ids))
+        rejected, lossless = with_text_ids(REJECTED_ORDER, text_ids), {**CSV_OPTIONS, "multiLine": "true"}
+        self.quarantine = DatedTable(self.root / "rejected/orders", rejected, "csv", lossless)
+        self.unreadable_lines = self.root / "rejected"
         self.runs = self.root / "runs"
         self.stream_checkpoints = self.root / "streams"
 
@@ -30,6 +48,7 @@ class Warehouse:
         self.dim_product = Table(curated / "dim_product", ["product_id"])
         self.fact_orders = Table(curated / "fact_orders", FACT_KEY)
         self.events = Table(curated / "events", ["event_id"])
+        self.event_lines = Table(curated / "event_lines", ["event_id"])
 
         analytics = self.root / "analytics"
         self.order_quality = Table(analytics / "order_quality", ["file_date"])
@@ -48,6 +67,10 @@ class Warehouse:
         """The table that a snapshot feed fills."""
         return {CUSTOMERS.name: self.dim_customer, PRODUCTS.name: self.dim_product}[feed.name]
 
+    def event_log(self, feed: Feed) -> Table:
+        """The table that an event feed fills."""
+        return self.event_lines if feed.keeps_other_fields else self.events
+
     def tables(self) -> dict[str, Table]:
         """All tables, written yet or not, by the names of their folders."""
         return {table.root.name: table for table in vars(self).values() if isinstance(table, Table)}

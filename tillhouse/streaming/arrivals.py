@@ -1,31 +1,61 @@
 """Following a feed's landing folder.
 
-After a stop Spark repeats the micro-batch that was under way, so every handler in this package leaves
-the same tables whether it sees a batch once or twice.
+The stream only discovers files. The handlers read them as the batch jobs do, so each is read by its own header and
+a large one by many tasks. After a stop Spark repeats the micro-batch that was under way, so every handler in this
+package leaves the same tables whether it sees a file once or twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.location import Location, literal_glob
 from tillhouse.schemas import Feed
+from tillhouse.sources.landing import is_delivery_name
 from tillhouse.sources.warehouse import Warehouse
 
+# By default a stream skips files modified a week before the newest, such as those restored from a backup.
+_OLDEST_FILE = "36500d"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def follow(
-    warehouse: Warehouse, feed: Feed, job: str, handle: Callable[[DataFrame], None], every: str | None = None
+    warehouse: Warehouse, feed: Feed, job: str, handle: Callable[[list[Location]], None], every: str | None = None
 ) -> StreamingQuery:
-    """Pass each group of newly landed files to `handle`, resuming where the last run of `job` ended.
+    """Pass each group of newly landed deliveries to `handle`, resuming where the last run of `job` ended.
 
-    By default the query ends once it has handled the files present. With an interval such as
-    '1 minute' as `every`, it keeps watching.
+    By default the query ends once it has handled the files present. With an interval such as '1 minute' as
+    `every`, it keeps watching. A folder that is seen before it is complete is put off, and is looked at again
+    with each later arrival and each start.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    folder, checkpoint = warehouse.landing.root / feed.name, warehouse.stream_checkpoints / job
+    put_off, caught_up = checkpoint / "put_off", checkpoint / "caught_up"
+
+    def take(arrived: Iterable[str]) -> None:
+        ever_put_off = set(put_off.data_names())
+        waiting = ever_put_off.difference(caught_up.data_names())
+        names = waiting.union(name for name in arrived if is_delivery_name(feed, name))
+        complete = {name for name in names if warehouse.landing.footprint(folder / name)}
+        for name in names - complete - ever_put_off:
+            put_off.publish(name, "")
+        if complete:
+            handle([folder / name for name in sorted(complete)])
+        for name in waiting & complete:
+            caught_up.publish(name, "")
+
+    def take_batch(files: DataFrame, _number: int) -> None:
+        names = files.selectExpr(f"substring_index(substring_index(file_path, '/{feed.name}/', -1), '/', 1)")
+        take(unquote(name) for (name,) in names.collect())
+
+    take([])
     return (
-        warehouse.landing.stream(feed)
-        .writeStream.foreachBatch(lambda batch, _: handle(batch))
-        .option("checkpointLocation", (warehouse.stream_checkpoints / job).path)
-        .trigger(**trigger)
+        warehouse.spark.readStream.option("maxFileAge", _OLDEST_FILE)
+        .load(f"{literal_glob(folder.path)}/[!_.]*.csv", "binaryFile", _FILE_COLUMNS)
+        .select("_metadata.file_path")
+        .writeStream.foreachBatch(take_batch)
+        .option("checkpointLocation", (checkpoint / "files").path)
+        .trigger(**{"processingTime": every} if every else {"availableNow": True})
         .start()
     )

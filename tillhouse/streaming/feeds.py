@@ -2,33 +2,36 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.conditions import on_days
+from tillhouse.location import Location
 from tillhouse.operators.snapshots import Snapshot
 from tillhouse.plans.load import append_events, replace_dimension
 from tillhouse.schemas import EVENTS, Feed
+from tillhouse.sources.landing import date_in_name
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import follow
 
 
-def log_arriving_events(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each event to the log once, however far apart its copies arrive.
+def log_arriving_events(warehouse: Warehouse, feed: Feed = EVENTS, every: str | None = None) -> StreamingQuery:
+    """Append each event to the log once, however far apart its copies arrive. A file without ids is reported.
+
+    With `schemas.EVENT_LINES` as `feed`, a log of its own keeps every field as text, also under unknown names.
 
     The log itself is the memory of delivered ids. Streaming `dropDuplicates` would keep them all a second
     time, as no watermark applies, and would send every copy of a hot id to one task.
     """
-    return follow(warehouse, EVENTS, "events", partial(append_events, warehouse.events), every)
+    job = warehouse.event_log(feed).root.name
+    return follow(warehouse, feed, job, partial(append_events, warehouse, feed), every)
 
 
 def follow_snapshots(warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:
-    """Replace a dimension whenever a newer snapshot lands, and ignore older ones that come late."""
+    """Replace a dimension whenever a newer snapshot lands. Late ones are ignored and faulty ones reported."""
 
-    def handle(batch: DataFrame) -> None:
-        (newest,) = batch.selectExpr("max(file_date)").first()
-        applied = warehouse.dimension(feed).note("snapshot_date") or ""
-        if newest and newest.isoformat() > applied:
-            replace_dimension(warehouse, Snapshot(feed, newest, batch.where(on_days("file_date", [newest]))))
+    def handle(files: list[Location]) -> None:
+        usable = warehouse.landing.take_in(feed, files).accepted
+        newest = max((date_in_name(feed, file.name) for file in usable), default=None)
+        if newest and newest.isoformat() > (warehouse.dimension(feed).note("snapshot_date") or ""):
+            replace_dimension(warehouse, Snapshot(feed, newest, warehouse.landing.read_day(feed, newest)))
 
     return follow(warehouse, feed, f"{feed.name}_snapshots", handle, every)

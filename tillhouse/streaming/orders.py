@@ -4,20 +4,19 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.conditions import on_days
+from tillhouse.location import Location
 from tillhouse.operators.marts import describe_customers
 from tillhouse.operators.validation import check_orders, quality_counts
-from tillhouse.plans.load import stage_orders
 from tillhouse.plans.marts import refresh_customer_totals
-from tillhouse.plans.merge import merge_staged
+from tillhouse.plans.merge import load_and_merge
 from tillhouse.schemas import ORDERS, ddl
 from tillhouse.segmentation.features import customer_features
 from tillhouse.segmentation.model import SegmentModel
 from tillhouse.segmentation.scoring import segment_customers
 from tillhouse.session import small_frame
+from tillhouse.sources.landing import date_in_name
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import follow
 
@@ -39,13 +38,12 @@ def merge_arriving_orders(
     """Stage, quarantine and merge each orders file as it lands, and then run the refreshes in `then`.
 
     The fact table has one writer, so everything that should follow it is refreshed from this one stream.
-    An order keeps the values of its latest file, also when an older file lands late.
+    An order keeps the values of its latest file, also when an older file lands late. A file that
+    lacks a column is reported and passed over; load its date with a backfill once it is corrected.
     """
 
-    def handle(batch: DataFrame) -> None:
-        counts = stage_orders(warehouse, check_orders(batch))
-        if usable := [day for day, orders in counts.items() if orders.valid]:
-            merge_staged(warehouse, usable, keep_newer=True)
+    def handle(files: list[Location]) -> None:
+        load_and_merge(warehouse, files, keep_newer=True)
         if warehouse.fact_orders.current():
             for refresh in then:
                 refresh(warehouse)
@@ -54,35 +52,33 @@ def merge_arriving_orders(
 
 
 def refresh_segments(
-    warehouse: Warehouse, model: SegmentModel, as_of: date | None = None, lifetime: str = "activity"
+    warehouse: Warehouse, model: SegmentModel, as_of: date | None = None, lifetime: str | None = None
 ) -> None:
     """Replace the segments from the running per-customer totals, without summing all facts again.
 
     Recency is counted up to `as_of`, by default today in UTC.
     """
     customers = describe_customers(warehouse.dim_customer.read(), refresh_customer_totals(warehouse))
-    features = customer_features(customers, as_of or datetime.now(UTC).date(), lifetime)
+    features = customer_features(customers, as_of or datetime.now(UTC).date(), model.agreed_lifetime(lifetime))
     warehouse.segments.replace(segment_customers(features, model))
 
 
 def watch_order_quality(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one row of counts per orders file, and flag a file without a valid order instead of stopping."""
-    table = warehouse.order_quality
-
-    def handle(batch: DataFrame) -> None:
-        per_file = quality_counts(batch, check_orders(batch)).select(*FILE_QUALITY)
-        arrived = {row.file_date: row for row in per_file.collect()}
-        counted = {*map(date.fromisoformat, table.note("files") or ()), *arrived}
-        # A file that ends after its header puts no row into any batch, so it is found from the listing.
-        for day in warehouse.landing.dates(ORDERS):
-            if day not in counted and warehouse.landing.read(ORDERS, [day]).isEmpty():
-                arrived[day] = (day, 0, 0, 0, 0, False)
-        for day, (*_, passed) in sorted(arrived.items()):
+    table, landing = warehouse.order_quality, warehouse.landing
+
+    def handle(files: list[Location]) -> None:
+        counted = {row.file_date: row for row in table.read_or_empty(FILE_QUALITY).collect()}
+        # A file without any bytes is in no micro-batch, so it is found from the listing.
+        listed = (landing.root / ORDERS.name).entries()
+        blank = {date_in_name(ORDERS, name) for name, is_folder, (size, _) in listed if not is_folder and not size}
+        days = {date_in_name(ORDERS, file.name) for file in files} | (blank - {None, *counted})
+        arrived = {day: (day, 0, 0, 0, 0, False) for day in sorted(days)}
+        lines = landing.take_in(ORDERS, files).rows
+        arrived |= {row[0]: row for row in quality_counts(lines, check_orders(lines)).select(*FILE_QUALITY).collect()}
+        for day, (*_, passed) in arrived.items():
             if not passed:
                 log.warning("%s: the orders file has no valid order", day)
-        rows = small_frame(warehouse.spark, arrived.values(), ddl(FILE_QUALITY))
-        if table.current():
-            rows = table.read().where(~on_days("file_date", arrived)).unionByName(rows)
-        table.replace(rows.coalesce(1), files=sorted(day.isoformat() for day in {*counted, *arrived}))
+        table.replace(small_frame(warehouse.spark, (counted | arrived).values(), ddl(FILE_QUALITY)).coalesce(1))
 
     return follow(warehouse, ORDERS, "order_quality", handle, every)
