@@ -79,4 +79,5 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, sample_archive):
     docs = queries.read_table(spark, sample_archive, "documents").collect()
     planted = [row.doc_id for row in docs if any(" ".join(item) in " ".join(row.text.split()) for item in items)]
     assert planted
-    assert_rows(queries.benchmark_decontamination(spark, sample_archive).where("contaminated").select("doc_id"), zip(planted))
+    flagged = queries.benchmark_decontamination(spark, sample_archive).where("contaminated")
+    assert_rows(flagged.select("doc_id"), zip(planted))

@@ -41,7 +41,8 @@ def join(spark) -> JaccardJoin:
 
 
 def shingle_sets(rows: list[tuple]) -> dict[int, set]:
-    texts = {doc_id: words_of(text) for doc_id, text in sorted(rows, key=lambda row: row[1] or "") if doc_id is not None}
+    greatest_last = sorted(rows, key=lambda row: row[1] or "")
+    texts = {doc_id: words_of(text) for doc_id, text in greatest_last if doc_id is not None}
     return {doc_id: {tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1)) if w} for doc_id, w in texts.items()}
 
 
@@ -69,7 +70,8 @@ def test_groups_are_the_components_of_all_links(join):
 
 
 def test_pairs_and_members_together_hold_every_link(join):
-    members, between = sorted(join.members().collect()), {(low, high): value for low, high, value in join.pairs().collect()}
+    members = sorted(join.members().collect())
+    between = {(low, high): value for low, high, value in join.pairs().collect()}
     expected, found = all_links(shingle_sets(ROWS)), set()
     for one, other in combinations(members, 2):
         classes = tuple(sorted([one.class_id, other.class_id]))

@@ -60,8 +60,10 @@ def test_a_text_costs_the_same_in_any_company_and_at_any_length(mixer):
     assert together == pytest.approx([mixer.bits(pa.array([text]))[0] for text in texts], rel=1e-6)
 
 
-@pytest.mark.parametrize(("rows", "is_training"), [(odd_rows(), "doc_id % 3 != 2"), (odd_rows()[:9], "false"), ([], "true")])
-def test_unigram_scores_are_those_of_plain_counting_also_for_words_that_are_joined(spark, monkeypatch, rows, is_training):
+@pytest.mark.parametrize(
+    ("rows", "is_training"), [(odd_rows(), "doc_id % 3 != 2"), (odd_rows()[:9], "false"), ([], "true")]
+)
+def test_unigram_scores_match_plain_counting_also_for_joined_words(spark, monkeypatch, rows, is_training):
     monkeypatch.setattr(lm_scoring, "BROADCAST_WORDS", 20)
     trains = {doc_id: is_training != "false" and doc_id is not None and doc_id % 3 != 2 for doc_id, _ in rows}
     counts = Counter(token for doc_id, text in rows if trains[doc_id] for token in [*words_of(text), None])

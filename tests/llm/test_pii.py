@@ -72,7 +72,8 @@ def test_a_value_stays_linked_however_it_is_spelled(pseudonyms):
     day = date.fromisoformat(pseudonyms["2020-02-29"])
     assert pseudonyms["4111-1111-1111-1111"].replace("-", "") == pseudonyms["4111111111111111"]
     assert re.sub(r"\D", "", pseudonyms["+1 (202) 555-0143"]) == "1" + pseudonyms["202.555.0143"].replace(".", "")
-    assert (pseudonyms["29.02.2020"], pseudonyms["February 29, 2020"]) == (f"{day:%d.%m.%Y}", f"{day:%B} {day.day}, {day:%Y}")
+    assert pseudonyms["29.02.2020"] == f"{day:%d.%m.%Y}"
+    assert pseudonyms["February 29, 2020"] == f"{day:%B} {day.day}, {day:%Y}"
     assert pseudonyms["Jo.Doe81@example.com"].lower() == pseudonyms["jo.doe81@example.com"]
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -24,14 +25,15 @@ def embeddings(spark, rows):
 def test_results_are_those_of_brute_force_across_blocks_with_ties_and_ragged_vectors(spark):
     chance = random.Random(1)
     rows = [(number, [chance.uniform(-3, 3) * chance.random() for _ in range(4)]) for number in range(-5, 200)]
-    rows += [(number, [2.0, 2.0, -1.0, 0.5]) for number in range(200, 300)] + [(300, []), (301, [9.0]), (302, [1.0] * 9)]
+    rows += [(number, [2.0, 2.0, -1.0, 0.5]) for number in range(200, 300)]
+    rows += [(300, []), (301, [9.0]), (302, [1.0] * 9)]
     vectors = materialize(quantize(embeddings(spark, [*rows, rows[0], *UNUSABLE])))
     table = materialize(pivot_table(vectors, choose_pivots(vectors, count=6, sample_rows=50)))
 
     whole = {number: [math.floor(256 * x) for x in vector] for number, vector in rows}
     expected = []
     for asker in (number for number in whole if number % 5 == 0 or number > 300):
-        scores = sorted((-sum(map(int.__mul__, whole[asker], whole[other])), other) for other in whole if other != asker)
+        scores = sorted((-sum(map(mul, whole[asker], whole[other])), other) for other in whole if other != asker)
         expected += [(asker, rank, other, -score) for rank, (score, other) in enumerate(scores[:5], 1)]
     assert_rows(top_k(table.where("vec_id % 5 = 0 OR vec_id > 300"), table, query_block=30, row_block=110), expected)
 

@@ -21,7 +21,8 @@ class TextbookModel:
         seen = Counter(token for text in texts for token in self.tokens(text))
         self.order, self.known = order, {token for token, count in seen.items() if count > 1}
         self.unknown_types = len(seen) - len(self.known)
-        grams, self.after, self.discounts = Counter(gram for text in texts for gram in self.grams(text)), defaultdict(dict), {}
+        self.after, self.discounts = defaultdict(dict), {}
+        grams = Counter(gram for text in texts for gram in self.grams(text))
         for n in range(order, 0, -1):
             self.discounts[n] = 0, *discounts([list(grams.values()).count(count) for count in (1, 2, 3, 4)])
             for gram, count in grams.items():
@@ -44,8 +45,9 @@ class TextbookModel:
         return (counts.get(gram[-1], 0) - taken.get(gram[-1], 0) + sum(taken.values()) * lower) / sum(counts.values())
 
     def log10(self, text: str | None) -> float:
-        shares = ((gram, count, self.unknown_types ** (gram[-1] == "<unk>")) for gram, count in Counter(self.grams(text)).items())
-        return sum(count * math.log10(self.probability(gram) / share) for gram, count, share in shares)
+        grams = Counter(self.grams(text))
+        shared_out = sum(grams[gram] for gram in grams if gram[-1] == "<unk>") * math.log10(self.unknown_types)
+        return sum(count * math.log10(self.probability(gram)) for gram, count in grams.items()) - shared_out
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -76,14 +78,17 @@ def test_each_language_has_its_own_limit_and_junk_exceeds_it(spark):
     good = [(number, prose(number, 150), "en") for number in range(80)]
     good += [(number, " ".join(["ein zwei drei vier fünf sechs"] * (number - 70)), "de") for number in range(80, 160)]
     others = [(200, prose(200, 150), "en"), (201, prose(201, 150), None), (202, prose(202, 150), "de")]
-    junk = [(300, prose(300, 150).replace(" ", "$$$ "), "en"), (301, "ka " * 150, "en"), (302, None, "en"), (303, " ", "en")]
-    judged = classify_quality(documents(spark, good + others + junk + others[:1]), spark.range(170).toDF("doc_id")).collect()
+    junk = [(300, prose(300, 150).replace(" ", "$$$ ")), (301, "ka " * 150), (302, None), (303, " ")]
+    docs = documents(spark, good + others + junk + others[:1])
+    judged = classify_quality(docs, spark.range(170).toDF("doc_id")).collect()
     limits = {row.lang: row.max_perplexity for row in judged}
     assert len(judged) == 168 and limits["de"] < limits["en"]
     assert {row.doc_id for row in judged if not row.keep} == {202, 300, 301, 302, 303}
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "any text"), (2, "")], [(1, None, True), (2, None, False)])])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], []), ([(1, "any text"), (2, "")], [(1, None, True), (2, None, False)])]
+)
 def test_without_trusted_documents_there_is_no_limit(spark, rows, expected):
     judged = classify_quality(documents(spark, rows), spark.range(0).toDF("doc_id"))
     assert_rows(judged.select("doc_id", "max_perplexity", "keep"), expected)

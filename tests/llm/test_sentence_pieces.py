@@ -52,8 +52,10 @@ def all_segmentations(pieces: dict[bytes, int], text: bytes) -> Iterator[list[in
 @pytest.mark.parametrize("text", ["a", "in the end", "to to to to", "aaaaaaaaaa", "é   größe", "x 中 y"])
 @pytest.mark.parametrize("count", [1, 3, 40])
 def test_the_search_yields_the_best_of_all_segmentations_in_order(model, text, count):
-    pieces = {surface: piece for piece, surface in enumerate(model.surfaces.to_pylist()) if piece > model.byte_pieces[-1]}
-    scores = {tuple(ids): model.scores[ids].sum() * SCORE_UNIT for ids in all_segmentations(pieces, f" {text}".encode())}
+    surfaces = model.surfaces.to_pylist()
+    pieces = {surface: piece for piece, surface in enumerate(surfaces) if piece > model.byte_pieces[-1]}
+    paths = all_segmentations(pieces, f" {text}".encode())
+    scores = {tuple(ids): model.scores[ids].sum() * SCORE_UNIT for ids in paths}
     found = n_best(model, text, count)
     assert [score for score, _ in found] == sorted(scores.values(), reverse=True)[:count]
     assert all(scores.pop(tuple(ids)) == score for score, ids in found)
@@ -85,7 +87,8 @@ def test_odd_rows_survive_a_round_trip_through_their_last_alternative(spark, mod
 
 def test_strange_ids_decode_without_failing(spark, model, model_path):
     half_a_character = int(model.byte_pieces[0xC3])
-    ids = small_frame(spark, [(1, None), (2, [1, 2]), (3, [half_a_character, None, 10**6])], "doc_id bigint, ids array<int>")
+    rows = [(1, None), (2, [1, 2]), (3, [half_a_character, None, 10**6])]
+    ids = small_frame(spark, rows, "doc_id bigint, ids array<int>")
     assert_rows(decode_pieces(ids, model_path), [(1, None), (2, ""), (3, "� ⁇  ⁇ ")])
 
 

@@ -22,7 +22,8 @@ def tokenized(rows: list[tuple], tokenizer_path: str) -> list[tuple]:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     ordered = sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None)
     ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for _, text in ordered]
-    return [(row[0], start, len(own), own) for row, own, start in zip(ordered, ids, accumulate(map(len, ids), initial=0))]
+    starts = accumulate(map(len, ids), initial=0)
+    return [(doc_id, start, len(own), own) for (doc_id, _), own, start in zip(ordered, ids, starts)]
 
 
 @settings(deadline=None)
@@ -55,7 +56,8 @@ def test_files_hold_what_the_library_encodes_in_the_order_of_the_ids(spark, tmp_
 
     files = [TokenFile.parse(file.read_bytes()) for file in sorted(folder.glob("part-*"))]
     assert len(files) == 4
-    assert [file.document(place).tolist() for file in files for place in range(len(file.doc_ids))] == [x[3] for x in expected]
+    one_by_one = [file.document(place).tolist() for file in files for place in range(len(file.doc_ids))]
+    assert one_by_one == [ids for *_, ids in expected]
 
 
 def test_a_task_fills_several_files_and_damage_is_noticed(spark, tmp_path):
@@ -78,4 +80,5 @@ def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):
 def test_the_query_gives_the_checksums_of_the_library_s_ids(spark, sample_archive):
     rows = queries.read_table(spark, sample_archive, "documents").select("doc_id", "text").collect()
     expected = tokenized(rows, queries.tokenizer_file(queries.WORD_TOKENIZER))
-    assert_rows(queries.token_files(spark, sample_archive), [(*x[:3], zlib.crc32(np.array(x[3], "<u4"))) for x in expected])
+    digests = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in expected]
+    assert_rows(queries.token_files(spark, sample_archive), digests)

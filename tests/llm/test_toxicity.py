@@ -1,4 +1,4 @@
-"""The string kernel against its definition, and the classifier on unseen texts. The insults are made up for the tests."""
+"""The string kernel by its definition, and the classifier on unseen texts. The insults are made up for the tests."""
 
 import math
 import random
@@ -48,7 +48,8 @@ def test_the_kernel_is_the_cosine_of_gap_weighted_subsequence_counts():
     def product(one: str, other: str) -> float:
         return sum(value * counts(other)[subsequence] for subsequence, value in counts(one).items())
 
-    expected = [[(product(a, b) / math.sqrt(product(a, a) * product(b, b))) ** kernel.power for b in words] for a in words]
+    cosines = [[product(a, b) / math.sqrt(product(a, a) * product(b, b)) for b in words] for a in words]
+    expected = np.array(cosines) ** kernel.power
     landmarks = Landmarks(words, kernel)
     similarities = np.vstack(list(landmarks.similarities(words)))
     features = similarities @ landmarks.whitening()
@@ -57,7 +58,8 @@ def test_the_kernel_is_the_cosine_of_gap_weighted_subsequence_counts():
 
 def test_sentences_end_at_stops_and_lines_and_spaced_out_letters_are_joined():
     texts = pa.array(["A b, you. F o o l!\nNext\nline", None, "x y", "z", "word " * 30])
-    expected = [[["a", "b", "you"], ["fool"], ["next"], ["line"]], [], [["x", "y"]], [["z"]], [["word"] * 24, ["word"] * 6]]
+    first = [["a", "b", "you"], ["fool"], ["next"], ["line"]]
+    expected = [first, [], [["x", "y"]], [["z"]], [["word"] * 24, ["word"] * 6]]
     assert Sentences.of(texts).as_words().to_pylist() == expected
 
 
@@ -83,7 +85,8 @@ def test_labels_that_teach_nothing_give_a_model_that_flags_nothing(spark, labels
 
 def test_the_query_is_accurate_on_held_out_documents(spark):
     folder = sample_folder("sf0.1")
-    scored = queries.toxicity(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    labels = queries.read_table(spark, folder, "labels")
+    scored = queries.toxicity(spark, folder).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.02
 

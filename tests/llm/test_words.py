@@ -20,7 +20,8 @@ def test_words_and_shingles_have_equal_hashes_exactly_when_they_are_equal(texts)
     assert words.spellings().to_pylist() == sum(expected, [])
 
     shingles = [tuple(text[at : at + 3]) for text in expected if text for at in range(max(len(text) - 2, 1))]
-    for things, hashes in [(sum(expected, []), words.hashes()), (shingles, shingle_hashes(words.hashes(), words.bounds, 3)[0])]:
+    of_shingles, _ = shingle_hashes(words.hashes(), words.bounds, 3)
+    for things, hashes in [(sum(expected, []), words.hashes()), (shingles, of_shingles)]:
         assert len(set(zip(things, hashes.tolist(), strict=True))) == len(set(things)) == len(set(hashes.tolist()))
 
 

@@ -106,7 +106,8 @@ class BenchmarkIndex:
             members = np.flatnonzero(sizes == size)
             counts = lengths[members] - size + 1
             fingerprints = window_fingerprints(hashes, self._items.weights, [size])[0][ranges(bounds[members], counts)]
-            self._windows[size] = HammingIndex(fingerprints, rules.radius), np.repeat(members, counts), ranges(0, counts)
+            index = HammingIndex(fingerprints, rules.radius)
+            self._windows[size] = index, np.repeat(members, counts), ranges(0, counts)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """Each text's leaks, by `item_id`."""

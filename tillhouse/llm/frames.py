@@ -1,6 +1,5 @@
 """Column expressions and joins that the text operators share."""
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +25,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-
-
 def fold(folds: int) -> Column:
     """A stable number below `folds` for each `doc_id`, for holding documents out of training."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

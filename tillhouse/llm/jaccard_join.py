@@ -58,7 +58,7 @@ class JaccardJoin:
         return self._verify(self._leader_pairs().unionByName(self._open_pairs(None)))
 
     def members(self) -> DataFrame:
-        """Per document: `doc_id`, `n_shingles`, `class_id`, and whether the members of that class link to each other."""
+        """Per document: `doc_id`, `n_shingles`, `class_id`, and whether that class's members link to each other."""
         return self._members(self._classes).select(
             "doc_id",
             "n_shingles",
@@ -133,7 +133,7 @@ class JaccardJoin:
             entries.groupBy("shingle", "node")
             .count()
             .groupBy("shingle")
-            .agg(F.sum("count").alias("crowd"), F.max_by("node", "count").alias("largest"), F.max("count").alias("most"))
+            .agg(*map(F.expr, ["sum(count) AS crowd", "max_by(node, count) AS largest", "max(count) AS most"]))
             .where("most < crowd")
         )
         entries = salted_join(entries, mixed, "shingle", "crowd", spread_by="entry.id")

@@ -250,7 +250,8 @@ def _estimate(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         level = (
             counts.where(F.col("n") == n)
             .withColumns({"context": F.shiftright("gram", vocabulary.bits), "discount": discount})
-            .withColumns({"own": F.expr("count - discount") / total, "backoff": F.sum("discount").over(context) / total})
+            .withColumn("own", F.expr("count - discount") / total)
+            .withColumn("backoff", F.sum("discount").over(context) / total)
         )
         if lower is None:
             level = level.withColumn("lower", F.lit(1 / vocabulary.size))

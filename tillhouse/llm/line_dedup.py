@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import ROW_KEY, ascii_lower, let, row_key, salted_join
+from tillhouse.functions.parsing import ascii_lower
+from tillhouse.llm.frames import ROW_KEY, let, row_key, salted_join
 from tillhouse.llm.words import WHITESPACE
 from tillhouse.scratch import materialize
 
@@ -49,7 +50,7 @@ def _with_dropped_positions(docs: DataFrame, min_documents: int, min_length: int
     )
     frequent = materialize(
         lines.groupBy("line_hash")
-        .agg(F.count_distinct("doc_id").alias("documents"), F.count("*").alias("copies"), F.max("doc_id").alias("keeper"))
+        .agg(*map(F.expr, ["count(DISTINCT doc_id) AS documents", "count(*) AS copies", "max(doc_id) AS keeper"]))
         .where(F.col("documents") >= min_documents)
     )
     positions = (

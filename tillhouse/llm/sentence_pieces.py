@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import UsageError
-from tillhouse.llm.arrays import as_blobs, as_lists, as_struct, bounds_of, from_blobs, from_lists, ranges, run_sums
+from tillhouse.llm.arrays import as_blobs, as_lists, as_struct, bounds_of, from_blobs, from_lists, run_sums
 from tillhouse.llm.piece_lattice import NO_ALTERNATIVE, SCORE_UNIT, SPACE_MARK, Lattice, PieceModel
 from tillhouse.llm.tasks import per_text, ship_library
 from tillhouse.llm.words import framed_bytes
@@ -57,7 +57,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode(_model(serialized.value), ids[at : at + 256]) for at in range(0, len(ids), 256)])
+        model = _model(serialized.value)
+        return pa.concat_arrays([decode(model, ids[at : at + 256]) for at in range(0, len(ids), 256)])
 
     return encoded.select("doc_id", text("ids").alias("text"))
 
