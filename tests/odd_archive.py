@@ -131,7 +131,8 @@ def _sent_lines(chance: random.Random) -> Iterator[tuple[str, str, str]]:
     orders, products, events = (list(feed.columns) for feed in (ORDERS, PRODUCTS, EVENTS))
     yield from file("orders", "orders_2026-03-01.csv", orders, mark="\N{BYTE ORDER MARK}")
     yield from file("orders", "orders_2026-03-02.csv", orders[::-1], before=["\N{BYTE ORDER MARK}", " \r"])
-    yield from file("orders", "orders_2026-03-03.csv", ["", "Price", *(f'"{name}"' for name in orders), "price", "a.`b"])
+    quoted = [f'"{name}"' for name in orders]
+    yield from file("orders", "orders_2026-03-03.csv", ["", "Price", *quoted, "price", "a.`b"])
     yield from file("orders", "orders_2026-03-04.csv", ["Order_id", *orders[1:]])
     yield from file("orders", "orders_2026-03-05.csv", orders, lines=0)
     yield from file("orders", "orders_2026-03-06.csv", [], lines=0)

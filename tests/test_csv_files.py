@@ -113,13 +113,13 @@ def test_missing_files_are_errors(warehouse):
 
 @pytest.mark.parametrize("damage", DAMAGED_FILES)
 @pytest.mark.parametrize(("task_bytes", "least_tasks"), [("128m", 1), ("500", 6)])
-def test_a_damaged_line_costs_no_order_whether_the_file_is_split_or_not(spark, warehouse, damage, task_bytes, least_tasks):
+def test_a_damaged_line_costs_no_order_whatever_the_number_of_tasks(spark, warehouse, damage, task_bytes, least_tasks):
     write_text(warehouse.landing.file(ORDERS, august(1)).path, DAMAGED_FILES[damage])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
         orders = warehouse.landing.read_day(ORDERS, august(1))
         assert orders.rdd.getNumPartitions() >= least_tasks
-        expected = [(number, '5" voucher' if (number, damage) == (9, "stray quote") else "card") for number in range(100)]
-        assert_rows(orders.select("order_id", "payment_method"), expected)
+        methods = dict.fromkeys(range(100), "card") | ({9: '5" voucher'} if damage == "stray quote" else {})
+        assert_rows(orders.select("order_id", "payment_method"), methods.items())
 
 
 @pytest.mark.parametrize("damage", DAMAGED_FILES)

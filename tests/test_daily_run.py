@@ -169,8 +169,10 @@ def test_ids_can_be_text(spark, tmp_path, model_dir):
     deliver(warehouse, EVENTS, august(23), *(f"{event_id},1,SKU-9,view,," for event_id in event_ids[1:]))
     run_daily(warehouse, august(24), model_dir, incremental=True, known_ids_only=True)
 
-    assert_rows(warehouse.daily_sales.read(), [(august(22), 2, 6, 57.0, 0.0, 57.0), (august(23), 1, 1, 10.0, 0.0, 10.0)])
-    assert_rows(warehouse.product_performance.read(), [("SKU-9", "Kettle", "Home", "Kitchen", 2, 6, 60.0, 0.0, 60.0, 36.0)])
+    days = [(august(22), 2, 6, 57.0, 0.0, 57.0), (august(23), 1, 1, 10.0, 0.0, 10.0)]
+    kettle = "SKU-9", "Kettle", "Home", "Kitchen", 2, 6, 60.0, 0.0, 60.0, 36.0
+    assert_rows(warehouse.daily_sales.read(), days)
+    assert_rows(warehouse.product_performance.read(), [kettle])
     assert_rows(warehouse.customer_360.read().select("customer_id", "total_orders", "total_spend"), [(1, 3, 67.0)])
     assert_rows(warehouse.events.read().select("event_id"), zip(event_ids))
     assert_rows(warehouse.quarantine.read().select("order_id", "rejection_reason"), [("ORD-2", "NULL_CUSTOMER_ID")])

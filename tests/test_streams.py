@@ -151,8 +151,9 @@ def test_the_daily_load_does_not_read_again_what_the_stream_has_logged(warehouse
 def test_the_log_of_event_lines_holds_one_whole_line_of_every_id(spark, request, archive):
     folder, known = request.getfixturevalue(archive), list(EVENTS.columns)
     wanted = "feed = 'events' AND file_name LIKE '%.csv' AND NOT is_header AND list_contains(header, 'event_id')"
+    _, lines = run_sql(folder, f"SELECT header, fields FROM ({sql.statement('sent_lines')}) WHERE {wanted}")
     sent = set()
-    for header, fields in run_sql(folder, f"SELECT header, fields FROM ({sql.statement('sent_lines')}) WHERE {wanted}")[1]:
+    for header, fields in lines:
         named = dict(zip(header, fields))
         others = (f"{name}={value}" for name, value in named.items() if name and value and name not in known)
         sent.add((*map(named.get, known), *sorted(others)))

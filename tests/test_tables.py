@@ -93,7 +93,8 @@ def test_a_failed_write_leaves_the_table_whole(table, rows):
 def test_the_current_version_is_found_without_walking_the_old_ones(spark, table, rows, monkeypatch):
     first = table.replace(rows(STORED))
     for number in range(2, 5001):
-        Path(table.root.path, f"_versions/{number:010d}.json").write_text(json.dumps(asdict(replace(first, number=number))))
+        version = json.dumps(asdict(replace(first, number=number)))
+        Path(table.root.path, f"_versions/{number:010d}.json").write_text(version)
     probes, exists = [], Location.exists
     monkeypatch.setattr(Location, "exists", lambda location: probes.append(location) or exists(location))
     monkeypatch.delattr(Location, "names")

@@ -21,16 +21,6 @@ def check_merge_keys(keys: DataFrame) -> IdSpan:
     return IdSpan(*span)
 
 
-def locate_keys(scan: DataFrame, keys: DataFrame, span: IdSpan) -> DataFrame:
-    """The `keys` that a scan of files holds, each with its `file_path`.
-
-    A path is many times as long as a key, so a hash stands in for it while the stored keys are joined.
-    """
-    file_id = "xxhash64(_metadata.file_path) AS file_id"
-    paths = scan.selectExpr(file_id, "_metadata.file_path").distinct()
-    return rows_with_keys(scan.selectExpr(*keys.columns, file_id), keys, span).join(paths, "file_id").drop("file_id")
-
-
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`source`, and the rows of `target` whose key it lacks. Nothing is deleted.
 

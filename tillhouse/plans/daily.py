@@ -80,7 +80,8 @@ def run_daily(
 
     journal = None
     if run_id:
-        inputs = _input_digest(warehouse, process_date, model, strict, known_ids_only, lifetime, publish_to, publish_format)
+        options = model, strict, known_ids_only, lifetime, publish_to, publish_format
+        inputs = _input_digest(warehouse, process_date, options)
         journal = warehouse.runs / f"{process_date}_{quote(run_id, safe='')}_{inputs}"
     stages = [load, merge, marts, segments, *([publish] if publish_to else [])]
     return {stage.__name__: _run_once(stage, journal) for stage in stages}
@@ -105,7 +106,7 @@ def run_catch_up(warehouse: Warehouse, first: date, last: date, as_of: date | No
     return replace(report, refused_files=report.refused_files | refused_events)
 
 
-def _input_digest(warehouse: Warehouse, process_date: date, *options: Any) -> str:
+def _input_digest(warehouse: Warehouse, process_date: date, options: tuple) -> str:
     """Changes whenever a file that the run reads is added, withdrawn or sent again, or an option differs."""
     landing = warehouse.landing
     days = [(feed, snapshot_in_force(landing.dates(feed), process_date)) for feed in (CUSTOMERS, PRODUCTS)]

@@ -244,7 +244,7 @@ class Table:
 
     def _select(self, path: str, columns: Mapping[str, str]) -> str:
         held = self.root.spark.read.parquet(self._glob(path)).columns
-        values = (f"`{name}`" if name in held else f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+        values = (f"`{name}`" if name in held else f"CAST(NULL AS {columns[name]}) AS `{name}`" for name in columns)
         return f"SELECT {', '.join(values)} FROM parquet.`{self._glob(path).replace('`', '``')}`"
 
     def _glob(self, path: str) -> str:
