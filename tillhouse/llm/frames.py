@@ -5,12 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import BROADCAST_KEYS
 from tillhouse.scratch import materialize
 
 ROW_KEY = ["row_id", "row_print"]
 
-_MOST_HOT_KEYS = 10_000
-_SLICE_ROWS = 200
+_SLICES_PER_PARTITION = 4
+_LEAST_SLICE_ROWS = 50
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,10 +36,6 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Compute `rows` into a scratch table, and have Spark free the shuffle files behind it at once."""
     settings = rows.sparkSession.conf
@@ -50,9 +47,13 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
-def sample_ids(rows: DataFrame, most: int) -> DataFrame:
-    """At most `most` rows, chosen by a hash of `doc_id` and so regardless of the table's layout."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def bounded_sample(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
+    """At most `most` rows, chosen by a hash of `key` and so regardless of the table's layout.
+
+    The tasks pass on only about twice as many, however many tasks there are.
+    """
+    lot = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(lot <= (2 * most + 100) / max(rows.count(), 1)).orderBy(lot, key).limit(most)
 
 
 def salted_join(
@@ -60,12 +61,17 @@ def salted_join(
 ) -> DataFrame:
     """Join each of `rows` to its key's one row of `per_key`, however many of them share a key.
 
-    The column `count` of `per_key` says how many do. The rows of the most frequent keys, a bounded number
-    of keys, are dealt over several tasks by their `spread_by`, and the key's row is repeated for each task.
+    The column `count` of `per_key`, which should be stored, says how many do. A key with more than a slice of all
+    rows is dealt over several tasks by `spread_by`, and its row is repeated for each. There are fewer such keys
+    than slices, which bounds their broadcast.
     """
-    slices = F.least(F.ceil(F.col(count) / _SLICE_ROWS), F.lit(4 * shuffle_partitions(rows)))
-    crowded = per_key.where(F.col(count) > _SLICE_ROWS).orderBy(F.desc(count), key).limit(_MOST_HOT_KEYS)
-    hot = F.broadcast(crowded.select(key, slices.alias("_slices")))
+    total, largest = per_key.agg(F.sum(count), F.max(count)).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max((total or 0) / min(_SLICES_PER_PARTITION * partitions, BROADCAST_KEYS), _LEAST_SLICE_ROWS)
+    if (largest or 0) <= slice_rows:
+        return rows.join(per_key, key, how)
+    slices = F.ceil(F.col(count) / slice_rows).alias("_slices")
+    hot = F.broadcast(per_key.where(F.col(count) > slice_rows).select(key, slices))
     ways = F.coalesce("_slices", F.lit(1))
     salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))
     repeated = per_key.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import UsageError
 from tillhouse.llm.arrays import as_lists, from_lists, owners, ranges
+from tillhouse.llm.frames import bounded_sample
 from tillhouse.llm.tasks import ship_library
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.scratch import materialize
@@ -39,7 +40,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 def choose_pivots(vectors: DataFrame, count: int = 32, sample_rows: int = 4096) -> np.ndarray:
     """Up to `count` vectors far from each other, out of a bounded sample. They affect speed, never results."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("vector").toArrow()["vector"]
+    sample = bounded_sample(vectors, sample_rows, "vec_id").toArrow()["vector"]
     points = _matrix(sample.combine_chunks())
     if not len(points):
         return np.zeros((1, 0), np.int64)

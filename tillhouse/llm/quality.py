@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import ROW_KEY, fold, row_key, salted_join, sample_ids, settle
+from tillhouse.llm.frames import ROW_KEY, bounded_sample, fold, row_key, salted_join, settle
 from tillhouse.llm.kneser_ney import log_probabilities, train_kneser_ney
 from tillhouse.operators.joins import sized_keys
 
@@ -55,7 +55,7 @@ def filter_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules
 def _classify(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules) -> DataFrame:
     trusted_ids = trusted_ids.select("doc_id")
     eligible = docs.select("doc_id").where(fold(2) == 0).join(trusted_ids, "doc_id", "semi").distinct()
-    training_ids = F.broadcast(settle(sample_ids(eligible, rules.max_training_docs)))
+    training_ids = F.broadcast(settle(bounded_sample(eligible, rules.max_training_docs)))
     training = settle(docs.select("doc_id", "text").join(training_ids, "doc_id", "semi").select("text").distinct())
     scores = log_probabilities(docs, train_kneser_ney(training, rules.order))
     scored = settle(

@@ -35,6 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_glob((Location(spark, str(data_dir)) / f"{name}.parquet").path))
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for costly work on each. A single file may be one row group, so it is dealt out to all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    in_parts = (Location(spark, str(data_dir)) / "documents.parquet").is_folder()
+    return docs if in_parts else docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file."""
     if "TOKENIZER_DIR" not in os.environ:
@@ -64,7 +71,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it holds, and where."""
-    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return find_leaks(spread_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +87,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's four best segmentations into pieces, and whether the best decodes to its text."""
-    return encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL), n_best=4)
+    return encode_pieces(spread_documents(spark, data_dir), tokenizer_file(PIECE_MODEL), n_best=4)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the fifth that is `held_out`."""
-    docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
+    docs, held_out = spread_documents(spark, data_dir), fold(5) == 0
     model = train_toxicity(label_sentences(docs, read_table(spark, data_dir, "labels").where(~held_out)))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_toxic_sentences")
@@ -93,7 +100,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under two models of the corpus without the seventh that is `held_out`."""
-    return score_texts(read_table(spark, data_dir, "documents"), is_training=fold(7) != 2)
+    return score_texts(spread_documents(spark, data_dir), is_training=fold(7) != 2)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ from tillhouse.llm.words import CHUNK_BYTES, chunk_rows
 from tillhouse.scratch import lasting_folder
 
 
+def valid_text() -> Column:
+    """The column `text` with replacement characters for any bytes that are not UTF-8, which Spark would pass on."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def per_text(
     docs: DataFrame, work: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -28,7 +33,7 @@ def per_text(
         return pa.concat_arrays([work(texts[rows]) for rows in chunk_rows(texts, chunk_bytes)])
 
     # The mark keeps the optimizer from evaluating the function a second time for a filter on its result.
-    return in_chunks.asNondeterministic()(F.col("text"))
+    return in_chunks.asNondeterministic()(valid_text())
 
 
 def map_chunks(

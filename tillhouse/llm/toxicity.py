@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_struct, bounds_of, owners, ranges, run_sums
-from tillhouse.llm.frames import sample_ids, settle
+from tillhouse.llm.frames import bounded_sample, settle
 from tillhouse.llm.sentences import Sentences, plain_words
 from tillhouse.llm.string_kernel import Landmarks, SubsequenceKernel
 from tillhouse.llm.tasks import per_text
@@ -98,19 +98,19 @@ def train_toxicity(sentences: DataFrame, rules: ToxicityRules = ToxicityRules())
     Without a word typical of toxic sentences, as when there are none, the model calls everything clean.
     """
 
-    def sample(rows: DataFrame, *order) -> list[list[str]]:
-        texts = rows.orderBy(*order, F.xxhash64("text")).limit(rules.max_sentences).select("text").toArrow()["text"]
-        return [sum(text, []) for text in Sentences.of(texts.combine_chunks()).as_words().to_pylist()]
+    def collected(sample: DataFrame) -> list[list[str]]:
+        texts = sample.select("text").toArrow()["text"].combine_chunks()
+        return [sum(text, []) for text in Sentences.of(texts).as_words().to_pylist()]
 
-    all_clean = sentences.where("toxic = 0").select("text")
-    toxic, clean = sample(sentences.where("toxic = 1")), sample(all_clean)
+    all_clean, all_toxic = (sentences.where(F.col("toxic") == label).select("text") for label in (0, 1))
+    clean, toxic = (collected(bounded_sample(side, rules.max_sentences, "text")) for side in (all_clean, all_toxic))
     cues = _typical_words(toxic, clean)[: rules.toxic_landmarks]
     if not cues:
         return ToxicityModel(Landmarks([], rules.kernel), np.zeros(0, np.float32), -1.0)
     toxic += _disguised(toxic, set(cues))
     first = _fit(Landmarks(cues, rules.kernel), toxic, clean, rules.penalty)
 
-    suspects = sample(_judged(all_clean, first), F.desc("verdict.margin"))
+    suspects = collected(_judged(all_clean, first).orderBy(F.desc("verdict.margin"), "text").limit(rules.max_sentences))
     words = sorted({word for sentence in suspects for word in sentence if word} - set(cues))
     lookalikes = [words[place] for place in np.argsort(first.word_margins(words))[::-1][: rules.clean_landmarks]]
     return _fit(Landmarks(cues + lookalikes, rules.kernel), toxic, clean + suspects, rules.penalty)
@@ -124,7 +124,8 @@ def label_sentences(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, m
     Its other sentences get no label. Null labels are ignored, and a document with both labels is toxic.
     """
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = sample_ids(labels.where("toxic = 1"), max_toxic).union(sample_ids(labels.where("toxic = 0"), max_clean))
+    chosen = bounded_sample(labels.where("toxic = 1"), max_toxic)
+    chosen = chosen.union(bounded_sample(labels.where("toxic = 0"), max_clean))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
     split = per_text(texts, lambda batch: Sentences.of(batch).as_words(), "array<array<string>>")
     texts = settle(texts.select(F.xxhash64("text", "toxic").alias("doc"), "toxic", split.alias("sentences")))
