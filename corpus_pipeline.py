@@ -1,9 +1,13 @@
 """From raw documents to training tokens: filter, clean, deduplicate, decontaminate and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, and works on what the stage before
-it kept. All but the last return the columns of `docs`.
+it kept. All but the last return the columns of `docs`. To run them all:
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus folder> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +16,9 @@ from tillhouse.llm.frames import settle
 from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.line_dedup import without_repeated_lines
 from tillhouse.llm.quality import filter_quality
-from tillhouse.llm.queries import PIECE_MODEL, read_table, tokenizer_file, trusted_ids
+from tillhouse.llm.queries import PIECE_MODEL, read_table, spread_documents, tokenizer_file, trusted_ids
 from tillhouse.llm.sentence_pieces import encode_pieces
+from tillhouse.session import build_session
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +57,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each one's result is written as Parquet under `spark.checkpoint.dir`."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus folder's documents into training tokens.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
