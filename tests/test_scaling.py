@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, assert_same_table, august, fact, facts_frame, physical_plan, session_settings
 from tillhouse.operators import joins, marts
 from tillhouse.operators.aggregates import distinct_counts, id_sets
-from tillhouse.operators.joins import BROADCAST_KEYS, HotIds, near_ids, sized_keys
+from tillhouse.operators.joins import BROADCAST_KEYS, HotIds, near_ids, rows_without_keys, sized_keys
 from tillhouse.operators.upsert import upsert
 from tillhouse.queries import facts as fact_queries
 from tillhouse.queries import sales as sales_queries
@@ -142,6 +142,14 @@ def test_an_upsert_of_few_keys_does_not_shuffle_the_stored_rows(shop):
     assert "Exchange hashpartitioning" not in physical_plan(upsert(shop.facts(), shop.facts().limit(9), FACT_KEY))
 
 
+def test_keys_too_many_to_broadcast_leave_most_stored_rows_unshuffled(spark, shop, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 10)
+    monkeypatch.setattr(joins, "BITMAP_BLOCKS", 8)
+    kept = rows_without_keys(spark.range(3000), spark.range(0, 3000, 30).selectExpr("int(id) AS id"), 100)
+    assert_rows(kept, [(number,) for number in range(3000) if number % 30])
+    assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti.*\n.*Range", physical_plan(kept))
+
+
 def test_keys_are_broadcast_only_up_to_a_counted_size(spark):
     ids = spark.range(10)
     assert "BroadcastHashJoin" in physical_plan(ids.join(sized_keys(ids, BROADCAST_KEYS), "id", "anti"))

@@ -120,7 +120,9 @@ def test_one_large_file_is_read_by_several_tasks(spark, warehouse, monkeypatch):
     tasks, check = [], merge.check_orders
     monkeypatch.setattr(merge, "check_orders", lambda lines: tasks.append(lines.rdd.getNumPartitions()) or check(lines))
     deliver(warehouse, ORDERS, august(1), *(f"{number},1,10,2026-08-01,1,5,," for number in range(4000)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
+    # With the second setting, the stream would fail if it read a file's content in order to discover it.
+    limits = {"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.sources.binaryFile.maxLength": "1"}
+    with session_settings(spark, limits):
         merge_arriving_orders(warehouse).awaitTermination()
     assert tasks == [4]
     assert warehouse.fact_orders.read().count() == 4000

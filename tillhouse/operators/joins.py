@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.aggregates import IDS_PER_BLOCK, id_sets, in_id_set
+from tillhouse.schemas import casts
 
 # Rows of two integers: this many take a few tens of megabytes as a hash table.
 BROADCAST_KEYS = 500_000
@@ -82,6 +83,21 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame, span: IdSpan) -> DataFram
     return near_ids(stored, keys, leading, span).join(keys.hint("merge"), keys.columns, "semi")
 
 
+def rows_without_keys(stored: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows of a large table that have none of `count` stored `keys`, shuffling as few of them as possible.
+
+    Keys too many to broadcast may still fit a broadcast bitmap of their hashes. The rows that miss it stay
+    where they are, which is worth a second scan for the others.
+    """
+    bits = IDS_PER_BLOCK * BITMAP_BLOCKS
+    if not BROADCAST_KEYS < count <= 2 * bits * _BITMAP_FILL:
+        return stored.join(sized_keys(keys, count), keys.columns, "anti").select(stored.columns)
+    position = f"pmod(xxhash64({', '.join(keys.columns)}), {bits})"
+    bitmap = F.broadcast(id_sets(keys.selectExpr(*casts(dict(stored.select(keys.columns).dtypes))), [], position))
+    clear, suspect = (stored.join(bitmap, in_id_set(position), how) for how in ("anti", "semi"))
+    return clear.unionByName(suspect.join(sized_keys(keys, count), keys.columns, "anti"))
+
+
 @dataclass(frozen=True)
 class HotIds:
     """Per id column, the values too frequent for one shuffle partition, and the slices to cut each into.

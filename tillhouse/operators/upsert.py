@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MergeKeyError
-from tillhouse.operators.joins import IdSpan, rows_with_keys, sized_keys
+from tillhouse.operators.joins import IdSpan, rows_with_keys, rows_without_keys
 from tillhouse.schemas import FACT_KEY
 from tillhouse.scratch import materialize
 
@@ -30,8 +30,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     source = materialize(source)
     arriving = source.select(*keys)
     overwritten = materialize(rows_with_keys(target.select(*keys), arriving, check_merge_keys(arriving)))
-    kept = target.join(sized_keys(overwritten, overwritten.count()), list(keys), "anti")
-    return kept.select(*target.columns).unionByName(source, allowMissingColumns=True)
+    return rows_without_keys(target, overwritten, overwritten.count()).unionByName(source, allowMissingColumns=True)
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:

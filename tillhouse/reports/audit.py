@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import changed_columns, names_that_hold, on_days
 from tillhouse.functions.money import exact, or_zero
 from tillhouse.operators.dimensions import flag_known
-from tillhouse.operators.joins import HotIds, near_ids, rows_with_keys, sized_keys
+from tillhouse.operators.joins import HotIds, near_ids, rows_with_keys, rows_without_keys
 from tillhouse.operators.marts import daily_sales
 from tillhouse.operators.upsert import check_merge_keys, latest_versions
 from tillhouse.operators.validation import IS_REJECTED, IS_VALID, rejected_rows
@@ -112,7 +112,7 @@ def sales_restatement(facts: DataFrame, staged: DataFrame) -> DataFrame:
     leaving = materialize(rows_with_keys(facts.select(*FACT_KEY, "order_date"), keys, check_merge_keys(keys)))
     days = arriving.select("order_date").union(leaving.select("order_date")).distinct().collect()
     touched = facts.where(on_days("order_date", (day for (day,) in days)))
-    staying = touched.join(sized_keys(leaving.select(FACT_KEY), leaving.count()), FACT_KEY, "anti")
+    staying = rows_without_keys(touched, leaving.select(FACT_KEY), leaving.count())
     before, after = daily_sales(touched), daily_sales(staying.unionByName(arriving, allowMissingColumns=True))
 
     def measures(mart: DataFrame, side: str) -> DataFrame:

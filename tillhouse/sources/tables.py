@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentWriteError, UsageError
 from tillhouse.location import Location, literal_glob
-from tillhouse.operators.joins import join_strategy, rows_with_keys, sized_keys
+from tillhouse.operators.joins import join_strategy, rows_with_keys, rows_without_keys, sized_keys
 from tillhouse.operators.upsert import check_merge_keys
 from tillhouse.schemas import casts, ddl
 from tillhouse.session import small_frame
@@ -214,9 +214,9 @@ class Table:
 
     def _without(self, rows: DataFrame, version: Version, merges: Sequence[Merge]) -> DataFrame:
         """Of `rows`, which are older than all of `merges`, those that none of them overwrote."""
-        if not any(merge.overwritten for merge in merges):
+        if not (count := sum(merge.overwritten for merge in merges)):
             return rows
-        return rows.join(self._overwritten_keys(version, merges), list(self.keys), "anti").select(*rows.columns)
+        return rows_without_keys(rows, self._scan([merge.keys for merge in merges], self._key_columns(version)), count)
 
     def _merged_rows(self, version: Version, merges: Sequence[Merge]) -> DataFrame:
         """The rows of `merges` that no later one of them overwrote."""
