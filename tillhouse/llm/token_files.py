@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -36,15 +37,16 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm import simple8b
 from tillhouse.llm.arrays import as_blobs, as_lists, bounds_of, from_blobs
-from tillhouse.llm.tasks import chunks, ship_library
-from tillhouse.llm.words import WordCache, Words
+from tillhouse.llm.tasks import chunks, ship_library, valid_text
+from tillhouse.llm.words import WordCache, Words, byte_table, classify
 from tillhouse.location import Location, literal_glob
 
 _MAGIC = b"SIMPLE8B"
 _COUNTS = ("part", "start_in_part", "docs", "ids", "words", "escapes", "body_crc32")
 _HEADER = np.dtype([("magic", "S8"), *((name, "<i8") for name in _COUNTS)])
 _STARTS = "_starts.json"
-_SPACING_PROBE = " One  two,\tthree's\n\n4 5\x0b.\x0c\r"
+_PROBE = " One  two,\tThree's four.\n\n4 5\x0b.\x0c\r"
+_LETTERS, _MARKS = byte_table(string.ascii_letters.encode(), 1, 0), byte_table(b".,", 1, 0)
 
 
 class TokenFile(NamedTuple):
@@ -104,7 +106,7 @@ def write_token_files(
             yield pa.record_batch({"content": [file.to_bytes()]})
             written += len(ids)
 
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
+    ordered = docs.select(F.col("doc_id").cast("bigint"), valid_text()).where("doc_id IS NOT NULL")
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = ordered.mapInArrow(fill_files, "content binary").select(F.col("content").cast("string"))
     files.write.option("maxRecordsPerFile", 1).text(folder, compression="none")
@@ -136,7 +138,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
 
 class TextEncoder:
-    """A tokenizer. One that drops white space is asked once per distinct word, and any other once per text."""
+    """A tokenizer. One that ignores case and spacing is asked once per distinct word, any other once per text."""
 
     def __init__(self, definition: str):
         # A task has one core.
@@ -144,13 +146,15 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode([_SPACING_PROBE.encode(), *_SPACING_PROBE.encode().split()])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        whole, *words = self._encode([probe.encode(), *_plain_words(pa.array([probe])).spellings().to_pylist()])
         self._cache = WordCache(self._encode) if whole == b"".join(words) else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and how many each text has."""
         if self._cache:
-            words = Words.split(texts)
+            words = _plain_words(texts)
             distinct, places = words.distinct()
             ids, bounds = from_blobs(pa.array(self._cache(distinct.to_pylist()), pa.binary()).take(places), np.uint32)
             bounds = bounds[words.bounds]
@@ -166,6 +170,16 @@ class TextEncoder:
                 yield array("I", encoding.ids).tobytes()
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """Words without a leading ASCII capital and with a last stop or comma split off, so that far fewer differ."""
+    words = Words.split(texts)
+    data, starts, ends = words.data.copy(), words.starts, words.ends
+    data[starts] |= (classify(data[starts], _LETTERS) & classify(data[starts + 1], _LETTERS)) * (ord("a") - ord("A"))
+    marked = np.flatnonzero(classify(data[ends - 2], _LETTERS) & classify(data[ends - 1], _MARKS))
+    marks, bounds = ends[marked] - 1, words.bounds + np.searchsorted(marked, words.bounds)
+    return Words(data, np.insert(starts, marked + 1, marks), np.insert(ends, marked, marks), bounds)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
     """Kept between the tasks of a Python worker, with the words that it has seen."""
