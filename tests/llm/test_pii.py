@@ -23,6 +23,7 @@ VALID = {
     "667-45-6789": "ssn",
     "192.0.2.33": "ipv4",
     "+1 (202) 555-0143": "phone",
+    "+1 (039) 555-0143": "phone",
     "202.555.0143": "phone",
     "+49 30 23125000": "phone",
     "2020-02-29": "date",
@@ -33,6 +34,7 @@ VALID = {
     "jo.doe81@example.com": "email",
 }
 INVALID = "4111111111111112, DE89 3704 0044 0532 0130 01, 666-45-6789, 192.0.2.256, 1.2.3.4.5, 2021-02-29, v4.0, a@b"
+INVALID += ", 039.555.0143"
 
 
 def passes_luhn(digits: str) -> bool:

@@ -168,14 +168,22 @@ def _write_address(value: Column, digits: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
+def _lowest_area(value: Column) -> Column:
+    """Area codes start at 200. A lower one, as in a mistyped number, moves among the lower ones."""
+    return F.when(_part(_numerals(value), -10, 3) >= 200, 200).otherwise(0)
+
+
 def _read_american_phone(value: Column) -> Column:
+    """A number is valid by its area code, or because it is written with the calling code."""
     numerals = _numerals(value)
     area, exchange, line = _part(numerals, -10, 3), _part(numerals, -7, 3), _part(numerals, -4, 4)
-    return F.when(area >= 200, number(F.array(area - 200, exchange, line), F.lit([800, 1000, 10000])))
+    radices = F.array(F.when(area >= 200, 800).otherwise(200), F.lit(1000), F.lit(10000))
+    digits = F.array(area - _lowest_area(value), exchange, line)
+    return F.when((area >= 200) | value.startswith("+"), number(digits, radices))
 
 
 def _write_american_phone(value: Column, digits: Column) -> Column:
-    dialled = F.format_string("1%03d%03d%04d", digits[0] + 200, digits[1], digits[2])
+    dialled = F.format_string("1%03d%03d%04d", digits[0] + _lowest_area(value), digits[1], digits[2])
     return _refill(value, F.right(dialled, F.length(_numerals(value))))
 
 
