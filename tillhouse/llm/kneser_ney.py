@@ -17,12 +17,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import UsageError
 from tillhouse.llm.arrays import bounds_of, owners, pack, ranges, run_sums, unpack
-from tillhouse.llm.frames import ROW_KEY, row_key, settle, text_bytes
+from tillhouse.llm.frames import ROW_KEY, row_key, salted_join, settle, text_bytes
 from tillhouse.llm.tasks import map_chunks
 from tillhouse.llm.words import WHITESPACE, Words
 
@@ -238,29 +238,30 @@ def _look_up(requests: pa.Table, shard: pa.Table, masks: list[int]) -> pa.Table:
 
 
 def _estimate(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each `gram` with its `weight`. Contexts are summed before any shuffle, and a frequent one is joined in slices."""
     rare = {(n, count): grams for n, count, grams in counts.where("count <= 4").groupBy("n", "count").count().collect()}
     orders = range(1, vocabulary.order + 1)
     table = [discount for n in orders for discount in discounts([rare.get((n, count), 0) for count in (1, 2, 3, 4)])]
     discount = F.element_at(F.lit(table), (3 * (F.col("n") - 1) + F.least("count", F.lit(3))).cast("int"))
-    context = Window.partitionBy("context")
-    total = F.sum("count").over(context)
 
-    parts, lower = [], None
+    # No token is 0, so contexts of different lengths are different numbers.
+    counts = counts.withColumns({"context": F.shiftright("gram", vocabulary.bits), "discount": discount})
+    sums = "count(*) AS continuations", "sum(count) AS total", "sum(discount) / sum(count) AS backoff"
+    contexts = settle(counts.groupBy("context").agg(*map(F.expr, sums)))
+    shares = salted_join(counts, contexts, "context", count="continuations", spread_by="gram")
+    shares = settle(shares.selectExpr("n", "gram", "(count - discount) / total AS own", "backoff"))
+
+    parts, lower = [contexts.selectExpr("context AS gram", "log10(backoff) AS weight")], None
     for n in orders:
-        level = (
-            counts.where(F.col("n") == n)
-            .withColumns({"context": F.shiftright("gram", vocabulary.bits), "discount": discount})
-            .withColumn("own", F.expr("count - discount") / total)
-            .withColumn("backoff", F.sum("discount").over(context) / total)
-        )
+        level = shares.where(F.col("n") == n)
         if lower is None:
             level = level.withColumn("lower", F.lit(1 / vocabulary.size))
         else:
             level = level.withColumn("suffix", _suffix(vocabulary, n - 1)).join(lower, "suffix")
-        level = settle(level.selectExpr("gram", "context", "own", "backoff", "backoff * lower AS inherited"))
-        lower = level.selectExpr("gram AS suffix", "own + inherited AS lower")
+        level = level.selectExpr("gram", "own", "backoff * lower AS inherited")
+        if n < vocabulary.order:
+            lower = settle(level.selectExpr("gram AS suffix", "own + inherited AS lower"))
         parts.append(level.selectExpr("gram", "log10(1 + own / inherited) AS weight"))
-        parts.append(level.groupBy("context").agg(F.log10(F.first("backoff"))))
     weight = F.round(F.sum("weight") / UNIT).cast("bigint")
     return reduce(DataFrame.union, parts).groupBy("gram").agg(weight.alias("weight"))
 
