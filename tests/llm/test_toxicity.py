@@ -15,7 +15,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.frames import fold
 from tillhouse.llm.sentences import Sentences
 from tillhouse.llm.string_kernel import Landmarks, SubsequenceKernel
-from tillhouse.llm.toxicity import label_sentences, score_toxicity, train_toxicity
+from tillhouse.llm.toxicity import calibrate, label_sentences, score_toxicity, train_from_documents, train_toxicity
 from tillhouse.session import small_frame
 
 INSULTS = ["nitwit", "blockhead", "dimwit", "halfbrain"]
@@ -70,6 +70,30 @@ def test_plain_and_disguised_insults_are_caught_in_unseen_texts(spark, model):
     assert_rows(scored.select("doc_id", "predicted"), enumerate([1] * len(toxic) + [0] * len(clean)))
 
 
+def test_repeating_a_word_does_not_make_it_worse(model):
+    once, often = model.judge(pa.array(["ka block", "ka " + "block " * 20])).to_pylist()
+    assert model.word_margins(["block"])[0] > 0
+    assert once == often and once["margin"] < 0
+
+
+def test_the_threshold_moves_away_from_the_side_that_the_labels_favour(spark, model):
+    texts = [with_word(seed, word) for seed, word in enumerate(DISGUISED + ["nitw", "blockh", "dimw"])]
+
+    def threshold(label: int | None) -> float:
+        labelled = small_frame(spark, [(text, label) for text in texts], "text string, toxic int")
+        return calibrate(model, labelled).threshold
+
+    assert threshold(1) < threshold(None) == 0 < threshold(0)
+
+
+def test_two_documents_teach_a_stem_that_they_inflect(spark):
+    insults = [f"you nitwit{ending}" for ending in ("s", "ed", "ish", "ry", "ly", "ing")]
+    toxic = [". ".join([prose(seed, 40), *insults[seed::2]]) for seed in (0, 1)]
+    docs = documents(spark, enumerate(toxic + [f"you {prose(seed, 40)}" for seed in range(2, 20)]))
+    labels = spark.range(20).selectExpr("id AS doc_id", "int(id < 2) AS toxic")
+    assert_rows(label_sentences(docs, labels).where("toxic = 1").select("text"), zip(insults))
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []])
 def test_odd_rows_are_clean(spark, model, rows):
     scored = score_toxicity(documents(spark, rows), model).where("score BETWEEN 0 AND 0.5")
@@ -79,7 +103,7 @@ def test_odd_rows_are_clean(spark, model, rows):
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, None)], [(1, 1), (1, 0), (9, 1)]])
 def test_labels_that_teach_nothing_give_a_model_that_flags_nothing(spark, labels):
     docs = documents(spark, [(1, "some words"), (2, None)])
-    model = train_toxicity(label_sentences(docs, small_frame(spark, labels, "doc_id bigint, toxic int")))
+    model = train_from_documents(docs, small_frame(spark, labels, "doc_id bigint, toxic int"))
     assert_rows(score_toxicity(docs, model).select("doc_id", "predicted"), [(1, 0), (2, 0)])
 
 

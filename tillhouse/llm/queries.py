@@ -20,7 +20,7 @@ from tillhouse.llm.pivot_search import search_within
 from tillhouse.llm.quality import classify_quality
 from tillhouse.llm.sentence_pieces import encode_pieces
 from tillhouse.llm.token_files import read_token_files, write_token_files
-from tillhouse.llm.toxicity import label_sentences, score_toxicity, train_toxicity
+from tillhouse.llm.toxicity import score_toxicity, train_from_documents
 from tillhouse.location import Location, literal_glob
 from tillhouse.scratch import scratch_folder
 
@@ -93,7 +93,7 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the fifth that is `held_out`."""
     docs, held_out = spread_documents(spark, data_dir), fold(5) == 0
-    model = train_toxicity(label_sentences(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    model = train_from_documents(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_toxic_sentences")
 

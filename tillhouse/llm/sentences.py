@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import as_lists, ranges
+from tillhouse.llm.arrays import as_lists, equal_runs, owners, ranges
 from tillhouse.llm.words import Words, byte_table, classify
 
 MAX_WORDS = 24
@@ -47,6 +47,12 @@ class Sentences(NamedTuple):
         vocabulary, places = words.distinct()
         return cls(vocabulary.to_pylist(), places, firsts, np.searchsorted(firsts, words.bounds))
 
+    def without_repeats(self) -> "Sentences":
+        """The same sentences with each of their words once, in the order of the vocabulary."""
+        keys = np.sort(owners(self.word_bounds) << 32 | self.words)
+        firsts = equal_runs(keys)[:-1]
+        return self._replace(words=keys[firsts] & 0xFFFFFFFF, word_bounds=np.searchsorted(firsts, self.word_bounds))
+
     def as_words(self) -> pa.ListArray:
         """Per text, its sentences as lists of plain words."""
         words = pa.array(plain_words(self.vocabulary), pa.string()).take(self.words)

@@ -1,18 +1,19 @@
 """Finding insults, also disguised ones, with a string-kernel support vector machine over sentences.
 
-The kernel between two sentences is the subsequence kernel summed over all pairs of their words. Nyström landmarks
-make the machine linear, and so a sentence's margin is a sum of one number per word, worked out once per word.
+The kernel between two sentences is the subsequence kernel summed over all pairs of their distinct words, so that
+no harmless word becomes an insult by being repeated. Nyström landmarks make the machine linear: a sentence's margin
+is a sum of one number per word, worked out once per word.
 """
 
 import random
 import string
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_struct, bounds_of, owners, ranges, run_sums
@@ -22,10 +23,14 @@ from tillhouse.llm.string_kernel import Landmarks, SubsequenceKernel
 from tillhouse.llm.tasks import per_text
 from tillhouse.llm.words import WordCache
 
-# A margin of 1 is a score of 0.98.
+# A margin of 1 above the threshold is a score of 0.98.
 _SCORE_SLOPE = 4
+# The thresholds to choose from lie inside the machine's margin, the nearest to 0 first.
+_THRESHOLDS = sorted((step / 10 for step in range(-5, 10)), key=abs)
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _CUE_PURITY, _CUE_EVIDENCE = 0.8, 6.0
+# One document speaks for a stem with this many different words at most.
+_CUE_USES = 3
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,7 @@ class ToxicityRules:
 
     The machine sees at most `max_sentences` of each of four kinds: toxic ones, disguised copies of those, clean
     ones, and the clean ones that a first fit finds most suspect. `penalty` is the cost of a margin violation.
+    Where documents are labelled, the sentences come from `max_toxic_docs` and `max_clean_docs` of them at most.
     """
 
     kernel: SubsequenceKernel = field(default_factory=SubsequenceKernel)
@@ -41,15 +47,21 @@ class ToxicityRules:
     clean_landmarks: int = 128
     max_sentences: int = 6000
     penalty: float = 10.0
+    max_toxic_docs: int = 2000
+    max_clean_docs: int = 6000
 
 
 @dataclass
 class ToxicityModel:
-    """A sentence's margin is `bias` plus, for each word, its similarities to the `landmarks` times `weights`."""
+    """A sentence's margin is `bias` plus, for each distinct word, its similarities to the `landmarks` times `weights`.
+
+    A text is toxic if the margin of its worst sentences reaches `threshold`.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    threshold: float = 0.0
 
     def word_margins(self, words: list[str]) -> list[float]:
         """What each word adds to the margin of a sentence."""
@@ -62,7 +74,7 @@ class ToxicityModel:
         The longer a text, the likelier that a harmless word resembles an insult. So one more sentence counts
         for every fourfold of their number.
         """
-        found = Sentences.of(texts)
+        found = Sentences.of(texts).without_repeats()
         by_word = np.array(self._cache(found.vocabulary), float)[found.words]
         margins = self.bias + np.add.reduceat(by_word, found.word_bounds[:-1])
         counted = (np.frexp(np.diff(found.bounds))[1] + 1) // 2
@@ -81,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score follows the margins of the text's worst sentences; `predicted` is 1 from 0.5 on. A null or blank text
     scores as a clean sentence. Rows are independent and nothing is shuffled, so null and repeated ids pass through.
     """
-    score = 1 / (1 + F.exp(-_SCORE_SLOPE * F.col("verdict.margin")))
+    score = _score(model.threshold)
     return _judged(docs.select("doc_id", "text"), model).select(
         "doc_id",
         score.alias("score"),
@@ -90,6 +102,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def train_from_documents(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = ToxicityRules()) -> ToxicityModel:
+    """Fit a model and its threshold where `labels` says only which whole documents are `toxic`."""
+    sample = _labelled_sample(docs, labels, rules.max_toxic_docs, rules.max_clean_docs)
+    return calibrate(train_toxicity(_sentences_of(sample, rules.max_toxic_docs), rules), sample)
+
+
+def calibrate(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
+    """The model with the threshold whose scores are nearest, in the mean square, to each `text`'s label `toxic`.
+
+    Among equally good thresholds, as when there are no texts, the nearest to 0 is taken.
+    """
+    errors = (F.avg((_score(threshold) - F.col("toxic")) ** 2) for threshold in _THRESHOLDS)
+    errors = _judged(texts.select("text", "toxic").where("toxic IN (0, 1)"), model).agg(*errors).first()
+    return replace(model, threshold=_THRESHOLDS[np.argmin([round(error or 0, 6) for error in errors])])
+
+
 def train_toxicity(sentences: DataFrame, rules: ToxicityRules = ToxicityRules()) -> ToxicityModel:
     """Fit a model to `sentences`, each a `text` that is `toxic` (1) or not (0); other labels are ignored.
 
@@ -100,7 +128,7 @@ def train_toxicity(sentences: DataFrame, rules: ToxicityRules = ToxicityRules())
 
     def collected(sample: DataFrame) -> list[list[str]]:
         texts = sample.select("text").toArrow()["text"].combine_chunks()
-        return [sum(text, []) for text in Sentences.of(texts).as_words().to_pylist()]
+        return [list(dict.fromkeys(sum(text, []))) for text in Sentences.of(texts).as_words().to_pylist()]
 
     all_clean, all_toxic = (sentences.where(F.col("toxic") == label).select("text") for label in (0, 1))
     clean, toxic = (collected(bounded_sample(side, rules.max_sentences, "text")) for side in (all_clean, all_toxic))
@@ -116,32 +144,43 @@ def train_toxicity(sentences: DataFrame, rules: ToxicityRules = ToxicityRules())
     return _fit(Landmarks(cues + lookalikes, rules.kernel), toxic, clean + suspects, rules.penalty)
 
 
-def label_sentences(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_clean: int = 6000) -> DataFrame:
+def label_sentences(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = ToxicityRules()) -> DataFrame:
     """Labelled sentences, as `text` and `toxic`, out of a bounded sample of documents labelled as wholes.
 
     Every sentence of a clean document is clean. In a toxic one, a sentence is toxic if it has one of that
     document's most telling words: those which, or whose first letters, hardly occur outside toxic documents.
     Its other sentences get no label. Null labels are ignored, and a document with both labels is toxic.
     """
+    sample = _labelled_sample(docs, labels, rules.max_toxic_docs, rules.max_clean_docs)
+    return _sentences_of(sample, rules.max_toxic_docs)
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_toxic: int, max_clean: int) -> DataFrame:
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = bounded_sample(labels.where("toxic = 1"), max_toxic)
     chosen = chosen.union(bounded_sample(labels.where("toxic = 0"), max_clean))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
+    return settle(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct())
+
+
+def _sentences_of(texts: DataFrame, max_toxic: int) -> DataFrame:
     split = per_text(texts, lambda batch: Sentences.of(batch).as_words(), "array<array<string>>")
     texts = settle(texts.select(F.xxhash64("text", "toxic").alias("doc"), "toxic", split.alias("sentences")))
 
     def stems(word):
-        return F.array(F.concat(word, F.lit(" ")), *(F.rpad(word, length, " ") for length in _STEM_LENGTHS))
+        beginnings = (F.rpad(word, length, " ") for length in _STEM_LENGTHS)
+        return F.array_distinct(F.array(F.concat(word, F.lit(" ")), *beginnings))
 
     words = F.array_distinct(F.flatten("sentences"))
     toxic_words, all_words = texts.agg(F.sum(F.size(words) * F.col("toxic")), F.sum(F.size(words))).first()
     prior = ((toxic_words or 0) + 1) / ((all_words or 0) + 2)
-    hits, misses, share = F.col("hits"), F.col("docs") - F.col("hits"), F.col("hits") / F.col("docs")
+    hits, misses, share = F.col("hits"), F.col("uses") - F.col("hits"), F.col("hits") / F.col("uses")
     evidence = hits * F.log(share / prior) + F.coalesce(misses * F.log((1 - share) / (1 - prior)), F.lit(0))
     cues = (
-        texts.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(words, stems)))).alias("stem"))
+        texts.select("doc", "toxic", F.explode(F.flatten(F.transform(words, stems))).alias("stem"))
+        .groupBy("doc", "toxic", "stem")
+        .agg(F.least(F.count("*"), F.lit(_CUE_USES)).alias("uses"))
         .groupBy("stem")
-        .agg(F.sum("toxic").alias("hits"), F.count("*").alias("docs"))
+        .agg(F.sum(F.col("uses") * F.col("toxic")).alias("hits"), F.sum("uses").alias("uses"))
         .where((share >= _CUE_PURITY) & (share > prior) & (evidence >= _CUE_EVIDENCE))
         .select("stem", evidence.alias("evidence"))
     )
@@ -157,6 +196,10 @@ def label_sentences(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, m
     return settle(toxic.select("text", "toxic").distinct().union(sentences.where("toxic = 0").select("text", "toxic")))
 
 
+def _score(threshold: float) -> Column:
+    return 1 / (1 + F.exp(_SCORE_SLOPE * (threshold - F.col("verdict.margin"))))
+
+
 def _judged(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(ToxicityModel(model.landmarks, model.weights, model.bias))
     returns = "struct<margin: double, toxic_sentences: bigint>"
