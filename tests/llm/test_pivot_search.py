@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 from operator import mul
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 from tillhouse.llm import queries, sql
 from tillhouse.llm.pivot_search import Block, choose_pivots, pivot_table, quantize, search_within, top_k
 from tillhouse.scratch import materialize
@@ -38,6 +39,14 @@ def test_results_are_those_of_brute_force_across_blocks_with_ties_and_ragged_vec
     assert_rows(top_k(table.where("vec_id % 5 = 0 OR vec_id > 300"), table, query_block=30, row_block=110), expected)
 
 
+def test_a_small_table_is_searched_by_every_core_and_each_side_is_shuffled_once(spark):
+    vectors = materialize(quantize(embeddings(spark, [(number, [number / 7]) for number in range(20)])))
+    table = materialize(pivot_table(vectors, choose_pivots(vectors)))
+    exchanges = re.findall(r"Exchange (\w+)\((.*?), (\d+)\)", physical_plan(top_k(table, table)))
+    tasks = [int(count) for _, key, count in exchanges if "task" in key]
+    assert tasks == [spark.sparkContext.defaultParallelism] * 2
+
+
 def test_the_bounds_spare_most_rows_of_clustered_data(spark):
     chance = np.random.default_rng(2)
     points = chance.normal(size=(40, 32))[np.arange(4000) % 40] + chance.normal(0, 0.05, (4000, 32))

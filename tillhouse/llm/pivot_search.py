@@ -20,6 +20,8 @@ _LARGEST_SQUARE = 2.0**60
 # Bounds are doubles. They are widened by this share of the squares involved, far more than rounding can cost.
 _ROUNDING = 1e-9
 _FIRST_STEP = 32
+# Beyond this many pairs of blocks, a task takes several in turn.
+_MOST_TASKS = 100_000
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -63,19 +65,23 @@ def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def top_k(
-    queries: DataFrame, rows: DataFrame, k: int = 5, query_block: int = 512, row_block: int = 16_384
+    queries: DataFrame, rows: DataFrame, k: int = 5, query_block: int = 16_384, row_block: int = 16_384
 ) -> DataFrame:
     """Each query's `k` highest inner products with other rows: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both sides are pivot tables over the same pivots. Ties go to the smaller `vec_id`, and a query never finds
     the row with its own id. A shorter vector counts as padded with zeros. An empty side gives no rows.
 
-    A task holds about `query_block` queries and `row_block` rows and returns `k` rows per query. Blocks follow
-    a hash of the id, so equal vectors crowd none.
+    A task holds up to about `query_block` queries and `row_block` rows and returns `k` rows per query. Each side
+    is sent once per block of the other, so equal sizes shuffle least for a task's memory. Rows are cut finer where
+    cores would stay idle. Blocks follow a hash of the id, so equal vectors crowd none.
     """
     if k < 1:
         raise UsageError("k must be at least 1")
-    query_blocks, row_blocks = math.ceil(queries.count() / query_block) or 1, math.ceil(rows.count() / row_block) or 1
+    context = rows.sparkSession.sparkContext
+    query_blocks = math.ceil(queries.count() / query_block) or 1
+    row_blocks = math.ceil(max(rows.count() / row_block, context.defaultParallelism / query_blocks))
+    tasks = min(query_blocks * row_blocks, _MOST_TASKS)
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
@@ -85,7 +91,11 @@ def top_k(
 
     def tiled(side: DataFrame, prefix: str, across: Column, down: Column):
         columns = (F.col(name).alias(prefix + name) for name in ("vec_id", "vector", "distances"))
-        return side.select(*columns, across.alias("across"), down.alias("down")).groupBy("across", "down")
+        placed = side.select(*columns, across.alias("across"), down.alias("down"))
+        placed = placed.withColumn("tile", F.col("across").cast("bigint") * row_blocks + F.col("down"))
+        placed = placed.withColumn("task", (F.col("tile") % tasks).cast("int")).drop("across", "down")
+        # A tile is small but costly, so tiles are dealt out evenly rather than merged by their bytes.
+        return placed.repartitionById(tasks, "task").groupBy("task", "tile")
 
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(asked) or not len(stored):
@@ -95,7 +105,7 @@ def top_k(
         query_ids = np.repeat(asking.ids, [len(found) for found in ids])
         return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], _FOUND)
 
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(context)
     tiles = tiled(queries, "query_", own(query_blocks), every(row_blocks)).cogroup(
         tiled(rows, "row_", every(query_blocks), own(row_blocks))
     )
