@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, session_settings
-from tillhouse.llm import queries, simple8b
+from tillhouse.llm import queries, simple8b, token_files
 from tillhouse.llm.token_files import TokenFile, read_token_files, write_token_files
 
 RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), max_size=8)
@@ -72,6 +73,22 @@ def test_a_task_fills_several_files_and_damage_is_noticed(spark, tmp_path):
         TokenFile.parse(bytes(content))
 
 
+def test_tasks_that_die_after_writing_some_files_leave_no_trace(spark, tmp_path, monkeypatch):
+    def dying(encoded, _):
+        yield from encoded
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / f"died-{TaskContext.get().partitionId()}").touch()
+            raise OSError("a failure made up for the test")
+
+    monkeypatch.setattr(token_files, "_gather", dying)
+    docs = documents(spark, [(number, f"{number} " + "word " * 450_000) for number in range(6)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_token_files(docs, f"{tmp_path}/t [1]", queries.tokenizer_file(queries.WORD_TOKENIZER), 1)
+    assert (len(list(tmp_path.glob("died-*"))), len(list(tmp_path.glob("*/part-*")))) == (2, 6)
+    stored = read_token_files(spark, f"{tmp_path}/t [1]", as_bytes=True).drop("ids")
+    assert_rows(stored, [(number, number * 450_002, 450_002) for number in range(6)])
+
+
 def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):
     write_token_files(documents(spark, []), f"{tmp_path}/t", queries.tokenizer_file(queries.WORD_TOKENIZER), 1)
     assert read_token_files(spark, f"{tmp_path}/t").isEmpty()

@@ -45,6 +45,8 @@ _MAGIC = b"SIMPLE8B"
 _COUNTS = ("part", "start_in_part", "docs", "ids", "words", "escapes", "body_crc32")
 _HEADER = np.dtype([("magic", "S8"), *((name, "<i8") for name in _COUNTS)])
 _STARTS = "_starts.json"
+# Spark numbers the files of one task at the end of their names.
+_FILE_COUNTER = r"-c(\d{3,9})\.txt$"
 _PROBE = " One  two,\tThree's four.\n\n4 5\x0b.\x0c\r"
 _LETTERS, _MARKS = byte_table(string.ascii_letters.encode(), 1, 0), byte_table(b".,", 1, 0)
 
@@ -134,7 +136,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
             )
 
     columns = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<int>'}"
-    return _contents(spark, folder).mapInArrow(decode, columns)
+    return _files(spark, folder).select("content").mapInArrow(decode, columns)
 
 
 class TextEncoder:
@@ -198,17 +200,27 @@ def _gather(encoded: Iterator[tuple[np.ndarray, ...]], file_ids: int) -> Iterato
         yield tuple(map(np.concatenate, zip(*waiting)))
 
 
-def _contents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(literal_glob(folder)).where("length > 0").select("content")
+def _files(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.format("binaryFile").load([literal_glob(path) for path in paths]).where("length > 0")
+
+
+def _last_files(spark: SparkSession, folder: str) -> list[str]:
+    """The last file of each writing task, known from the names alone. A name without a counter stands for itself."""
+    name = F.col("_metadata.file_name")
+    counter = F.coalesce(F.regexp_extract(name, _FILE_COUNTER, 1).try_cast("bigint"), F.lit(0))
+    last = _files(spark, folder).groupBy(F.regexp_replace(name, _FILE_COUNTER, "")).agg(F.max_by(name, counter))
+    return [f"{folder}/{file}" for _, file in last.collect()]
 
 
 def _part_starts(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
-    """One pair per writing task, taken from the headers of the files that were committed."""
+    """One pair per writing task, taken from the header of the last file that it committed."""
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for headers, _ in (from_blobs(batch["header"], _HEADER) for batch in batches):
-            yield pa.record_batch({"part": headers["part"].copy(), "ids": headers["ids"].copy()})
+            yield pa.record_batch({"part": headers["part"].copy(), "ids": headers["start_in_part"] + headers["ids"]})
 
-    headers = _contents(spark, folder).select(F.substring("content", 1, _HEADER.itemsize).alias("header"))
-    parts = sorted(headers.mapInArrow(sizes, "part bigint, ids bigint").groupBy("part").sum("ids").collect())
+    if not (last := _last_files(spark, folder)):
+        return []
+    headers = _files(spark, *last).select(F.substring("content", 1, _HEADER.itemsize).alias("header"))
+    parts = sorted(headers.mapInArrow(sizes, "part bigint, ids bigint").groupBy("part").max("ids").collect())
     return list(zip((part for part, _ in parts), bounds_of(np.array([ids for _, ids in parts], np.int64)).tolist()))
