@@ -178,3 +178,26 @@ def test_a_stopped_compaction_leaves_the_table_whole(table, rows, monkeypatch):
     assert_rows(table.read(), MERGED)
     run_compaction(table, earlier_versions=0)
     assert len(table.folders()) == 1
+
+
+def test_endless_merges_are_combined_without_touching_the_base_or_any_row(spark, tmp_path, monkeypatch):
+    def frame(values: dict):
+        return small_frame(spark, values.items(), "id bigint, value int")
+
+    monkeypatch.setattr("tillhouse.sources.tables.MOST_MERGES", 4)
+    table, expected = Table(Location(spark, str(tmp_path / "endless")), ["id"]), dict.fromkeys(range(20), -1)
+    first = table.replace(frame(expected))
+    for step in range(7):
+        # Each step deletes a row of the base and a merged one, and brings back one that was deleted.
+        source, deleted = dict.fromkeys([19, step - 2, 100 + step], step), dict.fromkeys([step, 98 + step], 0)
+        version = table.merge(frame(source), frame(deleted))
+        before, expected = expected, {key: value for key, value in (expected | source).items() if key not in deleted}
+        assert version.base == first.base and len(version.merges) <= 4
+        assert_rows(table.read(), expected.items())
+
+    assert_rows(spark.sql(table.as_sql()), expected.items())
+    assert_rows(table.read(table.version(version.number - 1)), before.items())
+    added, removed = expected.items() - before.items(), before.items() - expected.items()
+    signed = [(*row, 1) for row in added] + [(*row, -1) for row in removed]
+    assert_rows(table.changes(version.number - 1, version), signed)
+    assert table.changes(first.number, version) is None

@@ -5,7 +5,8 @@ then a small numbered file names the folders that make up the table. Readers tak
 whatever a stopped job left behind is never named. A table has one writer at a time.
 
 A merge leaves the stored folders alone. It adds its own rows and the keys that they overwrite, and readers take
-an anti-join and a union, until `Table.fold` writes the result as a new base.
+an anti-join and a union, until `Table.fold` writes the result as a new base. A version names `MOST_MERGES` at most:
+beyond that the older ones are combined, so that a stream which never pauses for a fold does not slow every read.
 """
 
 import json
@@ -23,6 +24,8 @@ from tillhouse.operators.upsert import check_merge_keys
 from tillhouse.schemas import casts, ddl
 from tillhouse.session import small_frame
 
+MOST_MERGES = 64
+
 _DATA = "data"
 
 
@@ -40,7 +43,7 @@ class Merge(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the `base` folders, which hold the rows of version `base_number`, and later `merges`.
+    """One state of a table: its `base` folders and later `merges`, which tell what changed since `base_number`.
 
     Paths inside the table's folder are relative to it.
     """
@@ -149,19 +152,19 @@ class Table:
     def merge(self, source: DataFrame, deletes: DataFrame | None = None, **notes: Any) -> Version:
         """Upsert `source` on the table's keys and drop the keys in `deletes`. A missing table is empty.
 
-        Of the stored rows only the keys are read, and none is written again. A repeated or null key is refused.
+        Of the base only the keys are read, and none of it is written again. A repeated or null key is refused.
         """
         before = self._current_or_empty(dict(source.dtypes))
+        if len(before.merges) >= MOST_MERGES:
+            before = self._combine_merges(before, len(before.merges) - MOST_MERGES // 4)
         number, keys = before.number + 1, list(self.keys)
         # The source is written first, so that it is computed once however often its keys are read.
         rows = self._write(source.selectExpr(*casts(before.columns), f"{number} AS _merge"))
         changing = self._scan([rows], before.columns).select(keys)
         if deletes is not None:
             changing = changing.unionByName(deletes.select(keys))
-        tally = Observation()
         matched = rows_with_keys(self.read(before).select(keys), changing, check_merge_keys(changing))
-        matched = self._write(matched.selectExpr(*keys, f"{number} AS _merge").observe(tally, F.count("*")))
-        merge = Merge(number, rows, matched, sum(tally.get.values()))
+        merge = self._store_merge(number, rows, matched)
         return self._commit(replace(before, number=number, merges=[*before.merges, merge], notes=before.notes | notes))
 
     def fold(self) -> Version:
@@ -190,7 +193,7 @@ class Table:
     def changes(self, since: int, until: Version) -> DataFrame | None:
         """The rows that have been added (`sign` 1) and taken away (`sign` -1) since version `since`.
 
-        None if the base has changed since then.
+        None if the base has changed since then, or the merges of that time have been combined.
         """
         if since < until.base_number:
             return None
@@ -212,6 +215,19 @@ class Table:
     def _current_or_empty(self, columns: Mapping[str, str]) -> Version:
         return self.current() or Version(0, dict(columns), [], 0)
 
+    def _store_merge(self, number: int, rows: str, overwritten: DataFrame) -> Merge:
+        tally = Observation()
+        keys = self._write(overwritten.selectExpr(*self.keys, f"{number} AS _merge").observe(tally, F.count("*")))
+        return Merge(number, rows, keys, sum(tally.get.values()))
+
+    def _combine_merges(self, version: Version, count: int) -> Version:
+        """The same rows, with the oldest `count` merges written as one. The base is not read."""
+        old, number = version.merges[:count], version.merges[count - 1].number
+        rows = self._write(self._merged_rows(version, old).withColumn("_merge", F.lit(number)))
+        gone = self._scan([merge.keys for merge in old], self._key_columns(version)).distinct()
+        merges = [self._store_merge(number, rows, gone), *version.merges[count:]]
+        return replace(version, base_number=number, merges=merges)
+
     def _without(self, rows: DataFrame, version: Version, merges: Sequence[Merge]) -> DataFrame:
         """Of `rows`, which are older than all of `merges`, those that none of them overwrote."""
         if not (count := sum(merge.overwritten for merge in merges)):
