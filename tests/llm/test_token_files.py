@@ -39,6 +39,15 @@ def test_any_ids_and_any_range_of_them_come_back(runs, slot_width, data):
     assert np.array_equal(simple8b.decode(packed, start, stop), ids[start:stop])
 
 
+def test_packing_slab_by_slab_changes_no_byte(monkeypatch):
+    ids = np.random.default_rng(3).zipf(1.3, 7000).astype(np.uint32)
+    at_once = simple8b.encode(ids, 12)
+    monkeypatch.setattr(simple8b, "_SLAB_IDS", 2 * simple8b.BLOCK_IDS)
+    in_slabs = simple8b.encode(ids, 12)
+    assert len(at_once.escapes) and all(map(np.array_equal, at_once, in_slabs))
+    assert np.array_equal(simple8b.decode(in_slabs, 5, 6999), ids[5:6999])
+
+
 def test_words_are_laid_out_as_documented_and_an_outlier_widens_nothing():
     packed = simple8b.encode(np.array([20_000, 0, 70_000, 5, *[0] * 60], np.uint32), slot_width=15)
     assert packed.words[:2].tolist() == [12 | 20_001 << 4 | 1 << 19 | 0 << 34 | 6 << 49, 2 | (2**60 - 1) << 4]

@@ -19,6 +19,8 @@ SLOTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 
 _ESCAPE_WIDTHS = (4, 8, 10, 12, 15, 20, 30)
 _TRIAL_IDS = 8 * BLOCK_IDS
+# This many ids are packed or unpacked at a time, which bounds the working arrays.
+_SLAB_IDS = 256 * BLOCK_IDS
 
 
 class Packed(NamedTuple):
@@ -39,6 +41,22 @@ def best_slot_width(ids: np.ndarray) -> int:
 
 def encode(ids: np.ndarray, slot_width: int = 20) -> Packed:
     """Pack greedily, escaping the ids that need more than `slot_width` bits."""
+    slabs = [_encode_slab(ids[at : at + _SLAB_IDS], slot_width) for at in range(0, max(len(ids), 1), _SLAB_IDS)]
+    _, *offsets, words, escapes = zip(*slabs)
+    offsets = (bounds_of(np.concatenate([np.diff(own) for own in kind])).astype(np.uint32) for kind in offsets)
+    return Packed(len(ids), *offsets, np.concatenate(words), np.concatenate(escapes))
+
+
+def decode(packed: Packed, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """The ids from `start` up to `stop`, touching only their blocks."""
+    stop = packed.count if stop is None else stop
+    ids = np.empty(stop - start, np.uint32)
+    for at in range(start, stop, _SLAB_IDS):
+        ids[at - start :][:_SLAB_IDS] = _decode_slab(packed, at, min(at + _SLAB_IDS, stop))
+    return ids
+
+
+def _encode_slab(ids: np.ndarray, slot_width: int) -> Packed:
     escaped = np.flatnonzero(ids >= (1 << slot_width) - 1)
     blocks = -(-len(ids) // BLOCK_IDS)
     values = np.zeros(blocks * BLOCK_IDS, np.uint32)
@@ -65,9 +83,8 @@ def encode(ids: np.ndarray, slot_width: int = 20) -> Packed:
     return Packed(len(ids), *offsets, words, ids[escaped].astype(np.uint32))
 
 
-def decode(packed: Packed, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """The ids from `start` up to `stop`, touching only their blocks. All words of a selector are unpacked at once."""
-    stop = packed.count if stop is None else stop
+def _decode_slab(packed: Packed, start: int, stop: int) -> np.ndarray:
+    """All words of a selector are unpacked at once."""
     first, last = start // BLOCK_IDS, -(-stop // BLOCK_IDS)
     words = packed.words[packed.word_offsets[first] : packed.word_offsets[last]]
     starts = bounds_of(SLOTS[words & 15])

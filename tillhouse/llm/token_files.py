@@ -41,6 +41,7 @@ from tillhouse.llm.tasks import chunks, ship_library, valid_text
 from tillhouse.llm.words import WordCache, Words, byte_table, classify
 from tillhouse.location import Location, literal_glob
 
+_CHUNK_BYTES = 1 << 20
 _MAGIC = b"SIMPLE8B"
 _COUNTS = ("part", "start_in_part", "docs", "ids", "words", "escapes", "body_crc32")
 _HEADER = np.dtype([("magic", "S8"), *((name, "<i8") for name in _COUNTS)])
@@ -100,7 +101,8 @@ def write_token_files(
 
     def fill_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written, slot_width = _encoder(definition.value), 0, None
-        encoded = ((chunk["doc_id"].to_numpy(), *encoder.encode(chunk["text"], end_id)) for chunk in chunks(batches))
+        pieces = chunks(batches, _CHUNK_BYTES)
+        encoded = ((chunk["doc_id"].to_numpy(), *encoder.encode(chunk["text"], end_id)) for chunk in pieces)
         for doc_ids, ids, lengths in _gather(encoded, file_ids):
             slot_width = slot_width or simple8b.best_slot_width(ids)
             packed = simple8b.encode(ids, slot_width)
