@@ -6,6 +6,7 @@ import re
 from operator import mul
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ def test_a_small_table_is_searched_by_every_core_and_each_side_is_shuffled_once(
     assert tasks == [spark.sparkContext.defaultParallelism] * 2
 
 
+@pytest.mark.parametrize("size", [2**10, 2**13, 2**24, 2**28])
+def test_scores_that_differ_by_one_are_told_apart_at_every_size(size):
+    chance = np.random.default_rng(size)
+    points = np.column_stack([chance.choice([-size, size], 300) + 1, chance.integers(-3, 4, (300, 3))])
+    distances = np.sqrt(np.square(points[:, None] - points[:8]).sum(axis=2))
+    block = Block.of(pa.table({"vec_id": range(300), "vector": points.tolist(), "distances": distances.tolist()}))
+    for row in range(20):
+        expected = sorted((-score, other) for other, score in enumerate(points @ points[row]) if other != row)[:5]
+        ids, scores, _ = block.search(row, points[row], block.table[:, row], 5)
+        assert list(zip(-scores, ids)) == expected
+
+
 def test_the_bounds_spare_most_rows_of_clustered_data(spark):
     chance = np.random.default_rng(2)
     points = chance.normal(size=(40, 32))[np.arange(4000) % 40] + chance.normal(0, 0.05, (4000, 32))

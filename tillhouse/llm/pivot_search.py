@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, with a table of distances to pivots (LAESA; Micó, Oncina and Vidal, 1994)."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from tillhouse.scratch import materialize
 
 # Below this squared length, no inner product and no squared distance overflows 64 bits.
 _LARGEST_SQUARE = 2.0**60
-# Bounds are doubles. They are widened by this share of the squares involved, far more than rounding can cost.
-_ROUNDING = 1e-9
+# Tasks hold distances as floats. Bounds are widened by this share of the squares involved, far more than that costs.
+_ROUNDING = 1e-5
 _FIRST_STEP = 32
 # Beyond this many pairs of blocks, a task takes several in turn.
 _MOST_TASKS = 100_000
@@ -129,12 +129,13 @@ class Block:
     vectors: np.ndarray
     squares: np.ndarray
     table: np.ndarray
+    _copies: dict[type, np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: pa.Table) -> "Block":
         ids, vectors, distances = (column.combine_chunks() for column in rows.columns[:3])
         vectors, table = _matrix(vectors), from_lists(distances)[0].reshape(len(ids), -1)
-        return cls(ids.to_numpy(), vectors, _squares(vectors).astype(float), np.ascontiguousarray(table.T))
+        return cls(ids.to_numpy(), vectors, _squares(vectors).astype(float), np.ascontiguousarray(table.T, np.float32))
 
     def search(self, own_id: int, vector: np.ndarray, distances: np.ndarray, k: int) -> tuple:
         """The best ids, their scores, and how many rows had to be scored to be sure of them.
@@ -143,25 +144,34 @@ class Block:
         most their distance from each other, and that caps their inner product. Rows are scored in the order
         of their caps, until the next cap is below the k-th best score.
         """
-        apart = np.zeros(len(self.ids))
-        for of_rows, of_query in zip(self.table, distances):
-            np.maximum(apart, np.abs(of_rows - of_query), out=apart)
-        squares = self.squares + float(vector @ vector)
-        caps = (squares - apart * apart) / 2 + _ROUNDING * (squares + distances.max() ** 2)
+        gaps = self.table - distances[:, None]
+        apart = np.abs(gaps, out=gaps).max(axis=0).astype(float)
+        own_square = float(vector @ vector)
+        squares = self.squares + own_square
+        caps = (squares - apart * apart) / 2 + _ROUNDING * (squares + float(distances.max()) ** 2)
         order = np.argsort(-caps)
         order = order[self.ids[order] != own_id]
 
-        width = min(len(vector), self.vectors.shape[1])
+        vectors = self._exact_up_to(math.sqrt(own_square * self.squares.max()))
+        query = np.zeros(vectors.shape[1], vectors.dtype)
+        query[: len(vector)] = vector[: len(query)]
         ids, scores, scored, step = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, max(k, _FIRST_STEP)
         while scored < len(order) and (len(ids) < k or caps[order[scored]] >= scores[-1]):
             batch = order[scored : scored + step]
-            products = self.vectors[batch, :width] @ vector[:width]
+            products = (vectors.take(batch, axis=0) @ query).astype(np.int64)
             contenders = products >= scores[-1] if len(ids) == k else slice(None)
             ids, scores = np.append(ids, self.ids[batch[contenders]]), np.append(scores, products[contenders])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores, scored, step = ids[best], scores[best], scored + len(batch), min(2 * step, 2048)
         return ids, scores, scored
 
+    def _exact_up_to(self, largest: float) -> np.ndarray:
+        """The vectors in the fastest type in which all sums up to `largest`, with room to spare, are exact."""
+        kind = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+        if kind not in self._copies:
+            self._copies[kind] = self.vectors.astype(kind, copy=False)
+        return self._copies[kind]
+
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     values, bounds = from_lists(vectors)
