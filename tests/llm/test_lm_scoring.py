@@ -39,6 +39,11 @@ def test_sharded_counts_equal_those_of_one_pass(mixer):
     assert np.array_equal(mixer.log_odds, mixer.predictors.log_odds(counts))
 
 
+def test_counts_summed_over_several_bands_of_tasks_are_the_same(spark, mixer, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_BAND_TASKS", 2)
+    assert np.array_equal(train_mixer(documents(spark, enumerate(TRAINING)), table_bits=18).log_odds, mixer.log_odds)
+
+
 def test_unseen_prose_is_cheap_and_noise_is_dear_until_it_repeats(mixer):
     noise = "".join(np.random.default_rng(1).choice(list("bcfghjwxyz0123456789"), 400))
     texts = [prose(600, 200), noise, noise * 10]
