@@ -201,3 +201,13 @@ def test_endless_merges_are_combined_without_touching_the_base_or_any_row(spark,
     signed = [(*row, 1) for row in added] + [(*row, -1) for row in removed]
     assert_rows(table.changes(version.number - 1, version), signed)
     assert table.changes(first.number, version) is None
+
+
+def test_endless_appends_combine_the_small_folders_and_leave_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.tables.MOST_APPENDS", 4)
+    table = Table(Location(spark, str(tmp_path / "log")))
+    (large,) = table.append(spark.range(1000)).base
+    for number in range(1000, 1008):
+        version = table.append(spark.range(number, number + 1))
+        assert large in version.base and len(version.base) <= 4
+    assert_rows(table.read(), zip(range(1008)))

@@ -24,7 +24,7 @@ from tillhouse.operators.upsert import check_merge_keys
 from tillhouse.schemas import casts, ddl
 from tillhouse.session import small_frame
 
-MOST_MERGES = 64
+MOST_MERGES = MOST_APPENDS = 64
 
 _DATA = "data"
 
@@ -131,11 +131,14 @@ class Table:
         return self._commit(Version(number, dict(rows.dtypes), [self._write(rows)], number, notes=notes))
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
-        """Add `rows` without looking at keys. A missing table is empty."""
+        """Add `rows` without looking at keys. A missing table is empty.
+
+        Once the table has `MOST_APPENDS` folders of its own, the smaller half of them is first written as one.
+        """
         before = self._current_or_empty(dict(rows.dtypes))
         if before.merges:
             raise UsageError(f"fold the merges of {self.root} before appending to it")
-        base, number = [*before.base, self._write(rows.select(*before.columns))], before.number + 1
+        base, number = [*self._combine_appends(before), self._write(rows.select(*before.columns))], before.number + 1
         return self._commit(Version(number, before.columns, base, number, notes=before.notes | notes))
 
     def adopt(self, files: Location, columns: dict[str, str]) -> Version:
@@ -228,6 +231,14 @@ class Table:
         merges = [self._store_merge(number, rows, gone), *version.merges[count:]]
         return replace(version, base_number=number, merges=merges)
 
+    def _combine_appends(self, version: Version) -> list[str]:
+        """Fewer than `MOST_APPENDS` own folders with the rows of the base. Large and adopted ones stay as they are."""
+        own = [path for path in version.base if "://" not in path]
+        if len(own) < MOST_APPENDS:
+            return version.base
+        small = sorted(own, key=lambda path: (self.root / path).total_size()[1])[: len(own) - MOST_APPENDS // 2]
+        return [*(path for path in version.base if path not in small), self._write(self._scan(small, version.columns))]
+
     def _without(self, rows: DataFrame, version: Version, merges: Sequence[Merge]) -> DataFrame:
         """Of `rows`, which are older than all of `merges`, those that none of them overwrote."""
         if not (count := sum(merge.overwritten for merge in merges)):
