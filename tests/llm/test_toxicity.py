@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -70,6 +71,23 @@ def test_plain_and_disguised_insults_are_caught_in_unseen_texts(spark, model):
     assert_rows(scored.select("doc_id", "predicted"), enumerate([1] * len(toxic) + [0] * len(clean)))
 
 
+@pytest.mark.parametrize("sentences", [20, 300, 2000])
+def test_one_disguised_insult_is_caught_in_a_text_of_any_length(spark, model, sentences):
+    lines = [prose(seed, 10).replace(".", "") for seed in range(3000, 3000 + sentences)]
+    # The insults and their misspellings are made up for the test.
+    texts = ["\n".join([*lines[:7], with_word(1, word), *lines[8:]]) for word in DISGUISED] + ["\n".join(lines)]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    expected = [(number, 1, 1) for number in range(len(DISGUISED))] + [(len(DISGUISED), 0, 0)]
+    assert_rows(scored.select("doc_id", "predicted", "n_toxic_sentences"), expected)
+
+
+@pytest.mark.parametrize("threshold", [-0.5, 0.9])
+def test_a_text_is_flagged_exactly_if_it_has_a_toxic_sentence(spark, model, threshold):
+    texts = [with_word(1, word[:length]) for word in INSULTS + DISGUISED for length in range(4, 11)]
+    scored = score_toxicity(documents(spark, enumerate(texts)), replace(model, threshold=threshold))
+    assert {(row.predicted, row.n_toxic_sentences > 0) for row in scored.collect()} == {(0, False), (1, True)}
+
+
 def test_repeating_a_word_does_not_make_it_worse(model):
     once, often = model.judge(pa.array(["ka block", "ka " + "block " * 20])).to_pylist()
     assert model.word_margins(["block"])[0] > 0

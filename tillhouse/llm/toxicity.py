@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_struct, bounds_of, owners, ranges, run_sums
+from tillhouse.llm.arrays import as_struct, bounds_of, run_sums
 from tillhouse.llm.frames import bounded_sample, settle
 from tillhouse.llm.sentences import Sentences, plain_words
 from tillhouse.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -55,7 +55,7 @@ class ToxicityRules:
 class ToxicityModel:
     """A sentence's margin is `bias` plus, for each distinct word, its similarities to the `landmarks` times `weights`.
 
-    A text is toxic if the margin of its worst sentences reaches `threshold`.
+    A sentence is toxic if its margin reaches `threshold`, and a text of any length if one of its sentences is.
     """
 
     landmarks: Landmarks
@@ -69,18 +69,13 @@ class ToxicityModel:
         return [margin for batch in batches for margin in np.einsum("wl,l->w", batch, self.weights).tolist()]
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
-        """Per text, the mean `margin` of its worst sentences and the number of its `toxic_sentences`.
-
-        The longer a text, the likelier that a harmless word resembles an insult. So one more sentence counts
-        for every fourfold of their number.
-        """
+        """Per text, the `margin` of its worst sentence, -1 without any, and the number of its `toxic_sentences`."""
         found = Sentences.of(texts).without_repeats()
         by_word = np.array(self._cache(found.vocabulary), float)[found.words]
         margins = self.bias + np.add.reduceat(by_word, found.word_bounds[:-1])
-        counted = (np.frexp(np.diff(found.bounds))[1] + 1) // 2
-        worst = np.lexsort((-margins, owners(found.bounds)))[ranges(found.bounds[:-1], counted)]
-        means = np.bincount(owners(bounds_of(counted)), margins[worst], len(texts)) / np.maximum(counted, 1)
-        return as_struct(margin=means - (counted == 0), toxic_sentences=run_sums(margins >= 0, found.bounds))
+        worst, filled = np.full(len(texts), -1.0), np.diff(found.bounds) > 0
+        worst[filled] = np.maximum.reduceat(margins, found.bounds[:-1][filled])
+        return as_struct(margin=worst, toxic_sentences=run_sums(margins >= self.threshold, found.bounds))
 
     @cached_property
     def _cache(self) -> WordCache:
@@ -90,8 +85,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per row of `docs`: `doc_id`, a `score` from 0 to 1, `predicted` and `n_toxic_sentences`.
 
-    The score follows the margins of the text's worst sentences; `predicted` is 1 from 0.5 on. A null or blank text
-    scores as a clean sentence. Rows are independent and nothing is shuffled, so null and repeated ids pass through.
+    The score follows the margin of the text's worst sentence; `predicted` is 1 from 0.5 on, which is when it has a
+    toxic sentence. A null or blank text scores as a clean sentence. Rows are independent and nothing is shuffled,
+    so null and repeated ids pass through.
     """
     score = _score(model.threshold)
     return _judged(docs.select("doc_id", "text"), model).select(
@@ -201,7 +197,7 @@ def _score(threshold: float) -> Column:
 
 
 def _judged(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(ToxicityModel(model.landmarks, model.weights, model.bias))
+    shared = rows.sparkSession.sparkContext.broadcast(replace(model))
     returns = "struct<margin: double, toxic_sentences: bigint>"
     return rows.withColumn("verdict", per_text(rows, lambda texts: shared.value.judge(texts), returns))
 
