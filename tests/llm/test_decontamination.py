@@ -1,12 +1,16 @@
 """Finding benchmark items in documents. The items are made up for the tests."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, assert_same_table
 from tillhouse.llm import queries
-from tillhouse.llm.decontamination import LeakRules, decontaminate, find_leaks
+from tillhouse.llm.decontamination import BenchmarkIndex, LeakRules, decontaminate, find_leaks
 from tillhouse.llm.simhash import HEAVIEST, HammingIndex, window_fingerprints
 from tillhouse.session import small_frame
 
@@ -27,6 +31,39 @@ def with_word_replaced(item: str, *places: int) -> str:
     return " ".join("other" if place in places else word for place, word in enumerate(item.split()))
 
 
+def best_of_all_passages(text: str, number: int) -> list[tuple]:
+    """The leak of one of `ITEMS` in a text, if any, by trying every passage."""
+
+    def shingles(whole: str) -> list[tuple]:
+        words = whole.replace(".", "").split()
+        return list(zip(*(words[offset:] for offset in range(5))))
+
+    def weigh(shingle: tuple) -> int:
+        return sum(min(math.ceil(math.log2((len(ITEMS) + 1) / max(uses[word], 1))), HEAVIEST) for word in shingle)
+
+    uses = Counter(word for item in ITEMS.values() for word in set(item.replace(".", "").split()))
+    wanted, found, leaks = set(shingles(ITEMS[number])), shingles(text), []
+    weights, total = list(map(weigh, found)), sum(map(weigh, wanted))
+    for start in range(len(found)):
+        seen, common, union = set(), 0, total
+        for end in range(start, len(found)):
+            if found[end] not in seen:
+                seen.add(found[end])
+                common += weights[end] * (found[end] in wanted)
+                union += weights[end] * (found[end] not in wanted)
+            if common / union >= 0.8:
+                leaks.append((number, start, end - start + 5, common / union))
+    return sorted(leaks, key=lambda leak: -leak[-1])[:1]
+
+
+def assert_as_by_brute_force(copies: list[tuple[int, str]]) -> None:
+    index = BenchmarkIndex(pa.table({"item_id": list(ITEMS), "text": list(ITEMS.values())}), LeakRules())
+    found = index.leaks(pa.array([text for _, text in copies])).to_pylist()
+    expected = [best_of_all_passages(text, number) for number, text in copies]
+    assert any(expected) and not all(expected)
+    assert [[tuple(leak.values()) for leak in leaks] for leaks in found] == expected
+
+
 @pytest.mark.parametrize("size", [1, 13, 5000])
 def test_sliding_fingerprints_are_those_of_each_window_alone(size):
     chance = np.random.default_rng(size)
@@ -60,6 +97,17 @@ def test_verbatim_and_lightly_edited_items_are_found_and_heavily_edited_ones_are
     assert (leaks[300], leaks[301]) == ([(0, 33, 5, 1.0), (2, 0, 33, 1.0)], [(1, 0, 14, 1.0)])
 
 
+@pytest.mark.parametrize("inserted", [["other"], prose(7, 6).split()])
+def test_copies_with_inserted_words_are_verified_whole(inserted):
+    copies = []
+    for number, item in ITEMS.items():
+        words = item.split()
+        for at in (len(words) // 4, len(words) // 2):
+            copy = " ".join([*words[:at], *inserted, *words[at:]])
+            copies += [(number, copy), (number, inside(copy))]
+    assert_as_by_brute_force(copies)
+
+
 def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark, benchmark):
     docs = documents(spark, [*odd_rows(), (50, inside(ITEMS[2] + " " + ITEMS[3])), (51, prose(5, 20))])
     assert_same_table(find_leaks(docs, benchmark, LeakRules(slice_bytes=6000)), find_leaks(docs, benchmark))

@@ -42,7 +42,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     A leak is the `item_id` of a row of `benchmark` with its most similar passage, the earliest among equals:
     `first_word`, counted from 0, `n_words` and `similarity`. Case and ASCII punctuation are ignored. Every
-    verbatim copy is found, and so is every edited one that has a window within the radius.
+    verbatim copy is found, and so is every edited one that has a window within the radius. A passage may be
+    longer or shorter than its item.
 
     Null and empty texts hold no leak. An item with fewer words than a shingle is no evidence and matches
     nothing. Repeated items count once. Documents are independent, so null and repeated ids pass through.
@@ -107,35 +108,29 @@ class BenchmarkIndex:
             counts = lengths[members] - size + 1
             fingerprints = window_fingerprints(hashes, self._items.weights, [size])[0][ranges(bounds[members], counts)]
             index = HammingIndex(fingerprints, rules.radius)
-            self._windows[size] = index, np.repeat(members, counts), ranges(0, counts)
+            self._windows[size] = index, np.repeat(members, counts)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """Each text's leaks, by `item_id`."""
         docs = self._weigh(*_word_hashes(texts))
-        lengths = np.diff(self._items.bounds)
         best = [{} for _ in texts]
-        for doc, item, start in sorted(set(self._candidates(docs))):
-            wanted = dict(self._items.shingles(item, 0, lengths[item]))
-            first = max(start, 0)
-            passage = docs.shingles(doc, first, start + lengths[item])
-            common = [place for place, (shingle, _) in enumerate(passage) if shingle in wanted]
-            if not common:
-                continue
-            similarity = _weighted_jaccard(wanted, dict(passage[common[0] : common[-1] + 1]))
+        for doc, item in sorted(set(self._candidates(docs))):
+            passage = _best_passage(*docs.shingles(doc), *self._items.shingles(item), self.rules.min_similarity)
             item_id = self.item_ids[item]
-            if similarity >= self.rules.min_similarity and similarity > best[doc].get(item_id, [0])[-1]:
-                best[doc][item_id] = item_id, first + common[0], common[-1] - common[0] + self.rules.width, similarity
+            if passage and passage[-1] > best[doc].get(item_id, [0])[-1]:
+                first, length, similarity = passage
+                best[doc][item_id] = item_id, first, length + self.rules.width - 1, similarity
         return pa.array([list(found.values()) for found in best], pa.list_(_LEAK))
 
-    def _candidates(self, docs: "WeightedTexts") -> Iterator[tuple[int, int, int]]:
-        """The document, the item, and the word of the document at which the item would start."""
+    def _candidates(self, docs: "WeightedTexts") -> Iterator[tuple[int, int]]:
+        """The document and the item of each pair of windows within the radius."""
         if not self._windows:
             return
         probes = window_fingerprints(docs.hashes, docs.weights, list(self._windows))
-        for (size, (index, items, offsets)), fingerprints in zip(self._windows.items(), probes):
+        for (size, (index, items)), fingerprints in zip(self._windows.items(), probes):
             places, stored = index.search(fingerprints)
             doc = np.searchsorted(docs.bounds, places, side="right") - 1
-            found = np.column_stack([doc, items[stored], places - docs.bounds[doc] - offsets[stored]])
+            found = np.column_stack([doc, items[stored]])
             yield from map(tuple, found[places + size <= docs.bounds[doc + 1]].tolist())
 
     def _weigh(self, hashes: np.ndarray, bounds: np.ndarray) -> "WeightedTexts":
@@ -151,11 +146,10 @@ class WeightedTexts:
         running = np.append(0, np.cumsum(weights))
         self._shingle_weights = running[width:] - running[:-width]
 
-    def shingles(self, text: int, first_word: int, end_word: int) -> list[tuple[int, int]]:
-        """The hash and weight of each shingle within a range of a text's words."""
-        count = max(min(end_word, self.bounds[text + 1] - self.bounds[text]) - first_word - self._width + 1, 0)
-        hashes = self._shingles[self._shingle_bounds[text] + first_word :][:count]
-        return list(zip(hashes.tolist(), self._shingle_weights[self.bounds[text] + first_word :][:count].tolist()))
+    def shingles(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and weights of a text's shingles."""
+        count = max(self.bounds[text + 1] - self.bounds[text] - self._width + 1, 0)
+        return self._shingles[self._shingle_bounds[text] :][:count], self._shingle_weights[self.bounds[text] :][:count]
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -163,6 +157,36 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.bounds
 
 
-def _weighted_jaccard(one: dict[int, int], other: dict[int, int]) -> float:
-    common = sum(weight for shingle, weight in other.items() if shingle in one)
-    return common / (sum(one.values()) + sum(other.values()) - common)
+def _best_passage(
+    shingles: np.ndarray, weights: np.ndarray, item_shingles: np.ndarray, item_weights: np.ndarray, least: float
+) -> tuple[int, int, float] | None:
+    """The start, length and similarity of the run of `shingles` most like the item, if any reaches `least`.
+
+    Runs of every length compete. Among equals the earliest wins, and then the shortest.
+    """
+    wanted = dict(zip(item_shingles.tolist(), item_weights.tolist()))
+    total, shared = sum(wanted.values()), np.isin(shingles, item_shingles)
+    places = np.flatnonzero(shared)
+    if not len(places) or sum(map(wanted.get, set(shingles[places].tolist()))) / total < least:
+        return None
+    # `ahead` has each shingle from `start` on once, the nearest last, so repeats do not lengthen the search.
+    best, ahead = None, {}
+    starts = np.arange(places[-1], places[0] - 1, -1)
+    for start, shingle, weight in zip(starts.tolist(), shingles[starts].tolist(), weights[starts].tolist()):
+        ahead.pop(shingle, None)
+        ahead[shingle] = start, weight, shingle in wanted
+        # A run loses nothing by taking in a shared shingle before it.
+        if shingle not in wanted or (start and shared[start - 1]):
+            continue
+        common, union = 0, total
+        for place, added, is_shared in reversed(ahead.values()):
+            if is_shared:
+                common += added
+                if common / union >= least:
+                    least = common / union
+                    best = start, place - start + 1, least
+            else:
+                union += added
+                if total / union < least:
+                    break
+    return best
