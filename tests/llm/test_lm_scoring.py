@@ -19,7 +19,7 @@ TRAINING = [prose(seed, 200) for seed in range(150)]
 
 @pytest.fixture(scope="module")
 def mixer(spark):
-    return train_mixer(documents(spark, enumerate(TRAINING)), table_bits=18)
+    return train_mixer(documents(spark, enumerate(TRAINING))).mixer
 
 
 @pytest.mark.parametrize("start", ["", "kal", prose(500, 60), "abcdefg abcdefg abcde"])
@@ -33,15 +33,42 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(mixer, monkeypatch, st
     assert sum(2 ** (without - bits) for bits in with_next) == pytest.approx(1, abs=1e-3)
 
 
-def test_sharded_counts_equal_those_of_one_pass(mixer):
-    counts = np.zeros(2 * mixer.predictors.slots, np.int64)
-    mixer.predictors.count(pa.array(TRAINING), counts)
-    assert np.array_equal(mixer.log_odds, mixer.predictors.log_odds(counts))
-
-
-def test_counts_summed_over_several_bands_of_tasks_are_the_same(spark, mixer, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "_BAND_TASKS", 2)
-    assert np.array_equal(train_mixer(documents(spark, enumerate(TRAINING)), table_bits=18).log_odds, mixer.log_odds)
+def test_sharded_counts_equal_those_of_one_pass_and_no_two_contexts_share_them(mixer):
+    code, counts = mixer.predictors.code, Counter()
+    for text in TRAINING:
+        data = 5 * context_mixing.START + text.encode() + context_mixing.END
+        for at in range(5, len(data)):
+            pair = data[at] << 8 | data[at - 1]
+            for place in range(code.starts[pair], code.starts[pair] + code.lengths[pair]):
+                for order in context_mixing.ORDERS:
+                    key = order << 48 | int.from_bytes(data[at - order : at], "little") << 8 | int(code.nodes[place])
+                    counts[key, int(code.bits[place])] += 1
+    keys = sorted({key for key, _ in counts})
+    steps = [round(14 * math.log((counts[key, 1] + 0.4) / (counts[key, 0] + 0.4))) for key in keys]
+    assert mixer.odds.keys.tolist() == keys and np.array_equal(mixer.odds.log_odds, np.clip(steps, -127, 127))
+
+
+def test_counts_summed_over_several_batches_are_the_same(spark, mixer, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_PENDING_WINDOWS", 100)
+    monkeypatch.setattr(lm_scoring, "_WINDOWS_AT_ONCE", 100)
+    assert np.array_equal(train_mixer(documents(spark, enumerate(TRAINING))).mixer.odds, mixer.odds)
+
+
+def test_contexts_that_were_never_seen_say_nothing(mixer):
+    (windows,) = Windows.of(pa.array(["".join(map(str, range(20_000)))]))
+    words, _ = mixer.predictors.evidence(np.unique(windows.values[5:]), [mixer.odds])
+    assert not words.view(np.int8).reshape(-1, 8)[:, : len(context_mixing.ORDERS)].any()
+
+
+@pytest.mark.parametrize("broadcast", [0, 500])
+def test_contexts_beyond_the_broadcast_count_just_the_same(spark, mixer, monkeypatch, broadcast):
+    monkeypatch.setattr(lm_scoring, "BROADCAST_CONTEXTS", broadcast)
+    monkeypatch.setattr(lm_scoring, "_GROUP_BYTES", 20_000)
+    model = train_mixer(documents(spark, enumerate(TRAINING)))
+    assert len(mixer.odds.keys) - model.rare.count() == len(model.mixer.odds.keys) <= broadcast
+    ids, texts = zip(*odd_rows())
+    scored = score_texts(documents(spark, odd_rows()), F.lit(False), model)
+    assert_rows(scored.select("doc_id", "score"), zip(ids, (-math.log10(2) * mixer.bits(pa.array(texts))).tolist()))
 
 
 def test_unseen_prose_is_cheap_and_noise_is_dear_until_it_repeats(mixer):

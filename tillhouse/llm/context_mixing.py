@@ -2,7 +2,7 @@
 
 A byte is spelled in a Huffman code that the byte before it selects, which takes about three bits. For each bit:
 
-1. Each predictor looks up the log-odds of the bit under a hash of the last 1 to 5 bytes and the byte's bits so
+1. Each predictor looks up the log-odds of the bit under a key of the last 1 to 5 bytes and the byte's bits so
    far. One more bets on the byte that followed the same five bytes earlier in the same text.
 2. A gate picks one set of weights by the situation, and the mixer sums the weighted log-odds.
 3. An adaptive map corrects that sum according to its size.
@@ -16,14 +16,16 @@ from a later one or from another text, and a long text is as fast as many short
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges
+from tillhouse.llm.arrays import bounds_of, equal_runs, ranges
 from tillhouse.llm.words import chunk_rows, eight_bytes, framed_bytes
 
 ORDERS = range(1, 6)
@@ -103,63 +105,100 @@ class Windows(NamedTuple):
         return (values >> _CONTEXT_BITS - 8).view(np.int64)
 
 
-class Predictors:
-    """The hashed table that all orders share: how it is addressed, filled and read."""
+class Odds(NamedTuple):
+    """The `log_odds` for a one in some contexts, by their ascending `keys`."""
+
+    keys: np.ndarray
+    log_odds: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Odds:
+        """From rows of `key` and `log_odds` in any order."""
+        keys = rows["key"].to_numpy()
+        order = np.argsort(keys)
+        return cls(keys[order], rows["log_odds"].to_numpy()[order])
 
-    def __init__(self, code: ByteCode, table_bits: int):
-        self.code, self.slots = code, 1 << table_bits
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """The log-odds of each of `keys`. One that is not listed says nothing."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int8)
+        places = np.searchsorted(self.keys, keys)
+        return self.log_odds.take(places, mode="clip") * (self.keys.take(places, mode="clip") == keys)
 
-    def count(self, texts: pa.Array, counts: np.ndarray) -> None:
-        """Add the texts to `counts`, which holds the zeros and then the ones of each slot."""
+    def lacking(self, keys: np.ndarray) -> np.ndarray:
+        """Those of `keys` that are not listed."""
+        return keys[self.keys.take(np.searchsorted(self.keys, keys), mode="clip") != keys] if len(self.keys) else keys
+
+
+class Predictors:
+    """How contexts are named, counted and read. A key holds the order, the bytes and the node, so none is shared."""
+
+    def __init__(self, code: ByteCode):
+        self.code = code
+
+    def count(self, windows: np.ndarray, copies: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Each `key` with its `zeros` and `ones` in so many `copies` of these ascending windows."""
+        for order in ORDERS:
+            runs, lengths, bits, keys = self._spell(windows, order)
+            by_key = np.argsort(keys)
+            uses = np.repeat(np.add.reduceat(copies, runs[:-1]), lengths)[by_key]
+            firsts = equal_runs(keys[by_key])[:-1]
+            ones = np.add.reduceat(uses * bits[by_key], firsts)
+            zeros = np.add.reduceat(uses, firsts) - ones
+            yield pa.record_batch({"key": keys[by_key[firsts]], "zeros": zeros, "ones": ones})
+
+    def count_texts(self, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        """The same for one batch of the texts' windows after another, so a key may come again."""
         for windows in Windows.of(texts):
-            distinct, copies = np.unique(windows.values, return_counts=True)
-            lengths, bits, slots = self._spell(distinct)
-            copies = np.repeat(copies, lengths)
-            for places in slots:
-                np.add.at(counts, 2 * places + bits, copies)
+            yield from self.count(*np.unique(windows.values, return_counts=True))
 
     @staticmethod
-    def log_odds(counts: np.ndarray) -> np.ndarray:
-        """Each slot's log-odds for a one. A slot that has seen little says little."""
-        zeros, ones = counts[::2] + _PRIOR_COUNT, counts[1::2] + _PRIOR_COUNT
-        return np.clip(np.round(np.log(ones / zeros) / _STEP), -127, 127).astype(np.int8)
+    def log_odds(zeros: Column, ones: Column) -> Column:
+        """A context's log-odds for a one. A context that has seen little says little."""
+        steps = F.rint(F.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _STEP)
+        return F.greatest(F.least(steps, F.lit(127)), F.lit(-127)).cast("tinyint").alias("log_odds")
 
-    def evidence(self, distinct: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A word per bit of these windows, with the log-odds in its favour; and where each window's bits start.
+    def evidence(self, distinct: np.ndarray, tables: Sequence[Odds]) -> tuple[np.ndarray, np.ndarray]:
+        """A word per bit of these ascending windows, with the log-odds in its favour; and where each one's bits start.
 
-        A stride of zero words follows, for padding.
+        A key is in one of `tables` at most. A stride of zero words follows, for padding.
         """
-        lengths, bits, slots = self._spell(distinct)
-        signs = 2 * bits - 1
-        fields = np.zeros((len(bits) + STRIDE, _FIELDS), np.int8)
-        for field, places in enumerate(slots):
-            fields[:-STRIDE, field] = longest = log_odds.take(places) * signs
+        lengths, places = self._places(distinct)
+        signs = 2 * self.code.bits.take(places) - 1
+        fields = np.zeros((len(signs) + STRIDE, _FIELDS), np.int8)
+        for field, order in enumerate(ORDERS):
+            runs, run_lengths, _, keys = self._spell(distinct, order)
+            places = ranges(np.repeat(bounds_of(run_lengths)[:-1], np.diff(runs)), lengths)
+            fields[:-STRIDE, field] = longest = sum(table.take(keys) for table in tables).take(places) * signs
         fields[:-STRIDE, _BIAS] = 8 * signs
         starts_word = np.repeat(distinct.view(np.uint8)[_CONTEXT_BYTES - 1 :: 8] <= ord(" "), lengths)
         fields[:-STRIDE, _GATE] = 4 * (np.abs(longest) > _CERTAIN).view(np.int8) + 2 * starts_word.view(np.int8)
         return fields.view(np.int64).ravel(), bounds_of(lengths)
 
-    def _spell(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarray]]:
-        """The length of each window's code, all their bits, and for one order after another those bits' slots."""
-        pairs, contexts = Windows.pairs(windows), windows & (1 << _CONTEXT_BITS) - 1
-        bounds = bounds_of(self.code.lengths[pairs])
-        window = owners(bounds)
-        places = (self.code.starts[pairs] - bounds[:-1]).take(window) + np.arange(len(window))
-        nodes = self.code.nodes.take(places)
-
-        def slots(order: int) -> np.ndarray:
-            hashes = mix((contexts >> _CONTEXT_BITS - 8 * order << 8 | order) + GOLDEN)
-            return ((hashes >> 32) * (self.slots - 255) >> 32).view(np.int64).take(window) + nodes
+    def _spell(self, windows: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
+        """The runs of windows that look alike to an order, each run's code length, and all their bits with keys."""
+        visible = (windows >> _CONTEXT_BITS - 8 * order).view(np.int64)
+        runs = equal_runs(visible)
+        lengths, places = self._places(windows[runs[:-1]])
+        contexts = (order << _CONTEXT_BITS | visible[runs[:-1]] & (1 << 8 * order) - 1) << 8
+        return runs, lengths, self.code.bits.take(places), np.repeat(contexts, lengths) | self.code.nodes.take(places)
 
-        return np.diff(bounds), self.code.bits.take(places), map(slots, ORDERS)
+    def _places(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The length of each window's code, and where in the code all their bits are."""
+        pairs = Windows.pairs(windows)
+        lengths = self.code.lengths[pairs].astype(np.int64)
+        return lengths, ranges(self.code.starts[pairs], lengths)
 
 
 class Strides:
     """The bits of some windows, each piece padded to whole strides with bits about which nothing is known."""
 
-    def __init__(self, windows: Windows, predictors: Predictors, log_odds: np.ndarray):
+    def __init__(self, windows: Windows, predictors: Predictors, tables: Sequence[Odds]):
         encoded = pa.array(windows.values).dictionary_encode()
-        self._words, firsts = predictors.evidence(encoded.dictionary.to_numpy(), log_odds)
+        distinct = encoded.dictionary.to_numpy()
+        ascending = np.argsort(distinct)
+        self._words, firsts = predictors.evidence(distinct[ascending], tables)
+        firsts[ascending] = firsts[:-1].copy()
         lengths = predictors.code.lengths.take(Windows.pairs(windows.values))
         sizes = np.add.reduceat(lengths, windows.bounds[:-1], dtype=np.int64)
         self.padding = -sizes % STRIDE
@@ -184,19 +223,19 @@ class Strides:
 
 
 class Mixer:
-    """A whole model: the predictors, their table, and the weights and map from which every lane starts."""
+    """The predictors, the odds that are held in memory, and the weights and map from which every lane starts."""
 
-    def __init__(self, predictors: Predictors, log_odds: np.ndarray):
-        self.predictors, self.log_odds = predictors, log_odds
+    def __init__(self, predictors: Predictors, odds: Odds):
+        self.predictors, self.odds = predictors, odds
         self.weights = np.full((_FIELDS, _GATES), _STEP / len(ORDERS), np.float32)
         self.weights[_GATE] = 0
         self.corrections = np.zeros(_MAP_SIZE, np.float32)
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text and its end cost."""
+    def bits(self, texts: pa.Array, *fetched: Odds) -> np.ndarray:
+        """The bits that each text and its end cost, given the odds `fetched` for contexts that `odds` lacks."""
         totals = np.zeros(len(texts))
         for windows in Windows.of(texts):
-            strides = Strides(windows, self.predictors, self.log_odds)
+            strides = Strides(windows, self.predictors, [self.odds, *fetched])
             np.subtract.at(totals, windows.texts, strides.padding)
             for pieces, costs, _, _ in self._lanes(strides):
                 np.add.at(totals, windows.texts[pieces], costs)
@@ -204,7 +243,7 @@ class Mixer:
 
     def tune(self, texts: pa.Array, passes: int = 8) -> None:
         """Learn the starting point: in each pass, move it to the mean of where the lanes end up."""
-        for strides in [Strides(windows, self.predictors, self.log_odds) for windows in Windows.of(texts)] * passes:
+        for strides in [Strides(windows, self.predictors, [self.odds]) for windows in Windows.of(texts)] * passes:
             _, _, weights, corrections = map(np.concatenate, zip(*self._lanes(strides)))
             self.weights, self.corrections = weights.mean(axis=0), corrections.mean(axis=0)
 
