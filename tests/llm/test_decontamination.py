@@ -97,7 +97,7 @@ def test_verbatim_and_lightly_edited_items_are_found_and_heavily_edited_ones_are
     assert (leaks[300], leaks[301]) == ([(0, 33, 5, 1.0), (2, 0, 33, 1.0)], [(1, 0, 14, 1.0)])
 
 
-@pytest.mark.parametrize("inserted", [["other"], prose(7, 6).split()])
+@pytest.mark.parametrize("inserted", [["other"], prose(7, 6).split(), prose(8, 12).split()])
 def test_copies_with_inserted_words_are_verified_whole(inserted):
     copies = []
     for number, item in ITEMS.items():
@@ -108,6 +108,16 @@ def test_copies_with_inserted_words_are_verified_whole(inserted):
     assert_as_by_brute_force(copies)
 
 
+def test_cut_and_edited_copies_are_found_however_far_their_fingerprints_move():
+    copies = []
+    for number, item in ITEMS.items():
+        words = item.split()
+        for kept in (len(words) * percent // 100 for percent in (80, 83, 85, 90)):
+            for copy in (" ".join(words[:kept]), " ".join(words[-kept:]), with_word_replaced(item, kept // 2, kept)):
+                copies += [(number, copy), (number, inside(copy))]
+    assert_as_by_brute_force(copies)
+
+
 def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark, benchmark):
     docs = documents(spark, [*odd_rows(), (50, inside(ITEMS[2] + " " + ITEMS[3])), (51, prose(5, 20))])
     assert_same_table(find_leaks(docs, benchmark, LeakRules(slice_bytes=6000)), find_leaks(docs, benchmark))

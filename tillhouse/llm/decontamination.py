@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import owners, ranges
+from tillhouse.llm.arrays import bounds_of, owners, ranges
 from tillhouse.llm.frames import ROW_KEY, row_key, settle, text_bytes
 from tillhouse.llm.simhash import HEAVIEST, HammingIndex, window_fingerprints
 from tillhouse.llm.tasks import per_text
@@ -26,7 +26,8 @@ _LEAK = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "n_words": p
 class LeakRules:
     """What counts as a leak.
 
-    A passage is a candidate if one of its windows has a SimHash within `radius` bits of one of an item's. It
+    A document is a candidate if one of its windows has a SimHash within `radius` bits of one of an item's or,
+    since edits can move a SimHash past any radius, if it has one of the item's rarest shingles. A passage of it
     is a leak if its shingles of `width` words have a weighted Jaccard similarity of `min_similarity` with the
     item's. At most about `slice_bytes` of the benchmark are broadcast; a larger one takes a pass per slice.
     """
@@ -42,8 +43,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     A leak is the `item_id` of a row of `benchmark` with its most similar passage, the earliest among equals:
     `first_word`, counted from 0, `n_words` and `similarity`. Case and ASCII punctuation are ignored. Every
-    verbatim copy is found, and so is every edited one that has a window within the radius. A passage may be
-    longer or shorter than its item.
+    passage that reaches `min_similarity` is found, be it longer or shorter than its item. Not every light edit
+    reaches it: by default, one word replaced in the middle of an item of under about 49 words falls short.
 
     Null and empty texts hold no leak. An item with fewer words than a shingle is no evidence and matches
     nothing. Repeated items count once. Documents are independent, so null and repeated ids pass through.
@@ -109,12 +110,13 @@ class BenchmarkIndex:
             fingerprints = window_fingerprints(hashes, self._items.weights, [size])[0][ranges(bounds[members], counts)]
             index = HammingIndex(fingerprints, rules.radius)
             self._windows[size] = index, np.repeat(members, counts)
+        self._rarest = self._rarest_shingles()
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """Each text's leaks, by `item_id`."""
         docs = self._weigh(*_word_hashes(texts))
         best = [{} for _ in texts]
-        for doc, item in sorted(set(self._candidates(docs))):
+        for doc, item in sorted({*self._candidates(docs), *self._sharing_rarest(docs)}):
             passage = _best_passage(*docs.shingles(doc), *self._items.shingles(item), self.rules.min_similarity)
             item_id = self.item_ids[item]
             if passage and passage[-1] > best[doc].get(item_id, [0])[-1]:
@@ -133,6 +135,20 @@ class BenchmarkIndex:
             found = np.column_stack([doc, items[stored]])
             yield from map(tuple, found[places + size <= docs.bounds[doc + 1]].tolist())
 
+    def _rarest_shingles(self) -> pd.DataFrame:
+        """So many of each item's rarest shingles that a passage without any of them cannot be a leak."""
+        held = self._items.all_shingles().drop_duplicates(["text", "shingle"]).rename(columns={"text": "item"})
+        held["items"] = held.groupby("shingle")["item"].transform("size")
+        held = held.sort_values(["items", "weight"], ascending=[False, True])
+        weights = held.groupby("item")["weight"]
+        return held.loc[weights.cumsum() / weights.transform("sum") >= self.rules.min_similarity, ["shingle", "item"]]
+
+    def _sharing_rarest(self, docs: "WeightedTexts") -> Iterator[tuple[int, int]]:
+        """The document and the item, wherever a document has one of an item's rarest shingles."""
+        held = docs.all_shingles()
+        pairs = held[held["shingle"].isin(self._rarest["shingle"])].drop_duplicates().merge(self._rarest, on="shingle")
+        return zip(pairs["text"].tolist(), pairs["item"].tolist())
+
     def _weigh(self, hashes: np.ndarray, bounds: np.ndarray) -> "WeightedTexts":
         return WeightedTexts(hashes, self._weights[self._words.get_indexer(hashes)], bounds, self.rules.width)
 
@@ -151,6 +167,13 @@ class WeightedTexts:
         count = max(self.bounds[text + 1] - self.bounds[text] - self._width + 1, 0)
         return self._shingles[self._shingle_bounds[text] :][:count], self._shingle_weights[self.bounds[text] :][:count]
 
+    def all_shingles(self) -> pd.DataFrame:
+        """Each `shingle` with its `weight` and the number of its `text`."""
+        counts = np.maximum(np.diff(self.bounds) - self._width + 1, 0)
+        shingles = self._shingles[ranges(self._shingle_bounds[:-1], counts)].view(np.int64)
+        weights = self._shingle_weights[ranges(self.bounds[:-1], counts)]
+        return pd.DataFrame({"text": owners(bounds_of(counts)), "shingle": shingles, "weight": weights})
+
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.split(pc.utf8_lower(texts), _SEPARATORS)
