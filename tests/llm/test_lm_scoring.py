@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import assert_matches_sql, assert_rows
 from tillhouse.llm import context_mixing, lm_scoring, queries, sql
+from tillhouse.llm.arrays import distinct_values
 from tillhouse.llm.context_mixing import Windows
 from tillhouse.llm.lm_scoring import score_texts, train_mixer
 
@@ -54,6 +55,44 @@ def test_counts_summed_over_several_batches_are_the_same(spark, mixer, monkeypat
     assert np.array_equal(train_mixer(documents(spark, enumerate(TRAINING))).mixer.odds, mixer.odds)
 
 
+def test_the_byte_code_is_learnt_from_every_whole_text(spark):
+    texts = [*TRAINING, prose(700, 1000) + " 7" * 20_000]
+    pairs = np.zeros(1 << 16)
+    for text in texts:
+        data = np.frombuffer(context_mixing.START + text.encode() + context_mixing.END, np.uint8).astype(int)
+        np.add.at(pairs, data[1:] << 8 | data[:-1], 1)
+    code = train_mixer(documents(spark, enumerate(texts))).mixer.predictors.code
+    assert np.array_equal(code.lengths, context_mixing.ByteCode(pairs).lengths)
+
+
+def test_the_start_does_not_depend_on_the_ids_or_the_shards(spark, mixer, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_GROUP_BYTES", 20_000)
+    renumbered = train_mixer(documents(spark, enumerate(TRAINING, 5000))).mixer
+    assert renumbered.weights == pytest.approx(mixer.weights, abs=1e-6)
+    assert renumbered.corrections == pytest.approx(mixer.corrections, abs=1e-5)
+    assert np.array_equal(renumbered.odds, mixer.odds)
+
+
+def test_the_start_equals_one_fitted_to_each_bit_of_each_text(mixer):
+    predictors, (windows,) = mixer.predictors, Windows.of(pa.array(TRAINING))
+    counts = pa.Table.from_batches(predictors.count(*np.unique(windows.values, return_counts=True)))
+    counts = context_mixing.Counts.of(counts)
+    words, _ = predictors.training_evidence(np.sort(windows.cases(predictors.code)), counts, counts)
+    plain = context_mixing.Mixer(predictors, mixer.odds)
+    unseen = pa.array([prose(seed, 20) for seed in range(800, 900)])
+    untrained_cost = plain.bits(unseen).sum()
+    plain.fit(lambda so_far: so_far.slopes([(np.sort(words), np.ones(len(words)))]))
+    assert plain.weights == pytest.approx(mixer.weights, abs=1e-6)
+    assert plain.corrections == pytest.approx(mixer.corrections, abs=1e-5)
+    assert mixer.bits(unseen).sum() < 0.994 * untrained_cost
+
+
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_distinct_values_are_those_of_numpy(size):
+    values = np.random.default_rng(2).integers(0, 20_000, size, np.uint64) ** 4
+    assert all(map(np.array_equal, distinct_values(values), np.unique(values, return_inverse=True)))
+
+
 def test_contexts_that_were_never_seen_say_nothing(mixer):
     (windows,) = Windows.of(pa.array(["".join(map(str, range(20_000)))]))
     words, _ = mixer.predictors.evidence(np.unique(windows.values[5:]), [mixer.odds])

@@ -50,6 +50,24 @@ def equal_runs(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit values in ascending order, and the place of each of `values` among them.
+
+    Most repeats meet in a hash table, so only its entries and the values that lost their slot are sorted.
+    """
+    slot_bits = max(len(values) // 3, 1).bit_length()
+    slots = (values * GOLDEN >> 64 - slot_bits).view(np.int64)
+    table, used = np.empty(1 << slot_bits, np.uint64), np.zeros(1 << slot_bits, bool)
+    table[slots], used[slots] = values, True
+    used, lost = np.flatnonzero(used), np.flatnonzero(table.take(slots) != values)
+    distinct, sorted_places = np.unique(np.concatenate([table[used], values[lost]]), return_inverse=True)
+    by_slot = np.empty(len(table), np.int32)
+    by_slot[used] = sorted_places[: len(used)]
+    places = by_slot.take(slots)
+    places[lost] = sorted_places[len(used) :]
+    return distinct, places
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One Arrow list per run."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

@@ -11,12 +11,15 @@ A byte is spelled in a Huffman code that the byte before it selects, which takes
 Gradients take effect after every `STRIDE` bits, about three words, so that a stride is one matrix product. Texts
 are cut into lanes of a few thousand bytes, each of which starts from the trained weights. So no bit is predicted
 from a later one or from another text, and a long text is as fast as many short ones.
+
+All that is known about a byte's bits follows from its *case*: its window, and how many bits the match gets right.
+So the distinct cases of a corpus, with their numbers of copies, stand for all of its bits in training.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +28,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, equal_runs, ranges
+from tillhouse.llm.arrays import bounds_of, distinct_values, equal_runs, ranges
 from tillhouse.llm.words import chunk_rows, eight_bytes, framed_bytes
 
 ORDERS = range(1, 6)
+# Contexts of these orders share their last three bytes, their *ending*, with the windows that they occur in.
+LONG_ORDERS = ORDERS[2:]
 STRIDE = 64
 # Neither byte occurs in UTF-8.
 START, END = b"\xfe", b"\xff"
@@ -37,13 +42,18 @@ _CONTEXT_BYTES = ORDERS[-1]
 _CONTEXT_BITS = 8 * _CONTEXT_BYTES
 # All that is known about a bit is one 64-bit word: a byte per order, a bias, the match's bet and the gate.
 _BIAS, _MATCH, _GATE, _FIELDS = 5, 6, 7, 8
-_CODES, _LONGEST_CODE = 64, 24
+_CODES, _LONGEST_CODE, _LEAD_BITS = 64, 24, 5
 # Log-odds are stored in one byte, in steps of this size.
 _STEP = 1 / 14
 _CERTAIN = 42
 _PRIOR_COUNT = 0.4
 _GATES, _MAP_SIZE = 8, 16
 _MIXER_RATE, _MAP_RATE = 0.003, 0.005
+# Fitting draws the start towards the untrained one with this precision, so that little text moves it little.
+_PRIOR_PRECISION = 10
+_LONGEST_MOVE, _MOST_PASSES = 0.5, 20
+# Fitting ends with the first pass that gains no more than this many nats per bit.
+_LEAST_GAIN = 1e-4
 _LANE_STRIDES = 256
 # This many lanes advance together, so that their arrays fit a processor's cache.
 _LANES_AT_ONCE = 128
@@ -104,6 +114,20 @@ class Windows(NamedTuple):
         """Each byte above the one before it."""
         return (values >> _CONTEXT_BITS - 8).view(np.int64)
 
+    def cases(self, code: ByteCode) -> np.ndarray:
+        """Each window above one more than its agreement with the match."""
+        return self.values << _LEAD_BITS | (_agreement_with_match(self, code) + 1).view(np.uint8)
+
+    @staticmethod
+    def in_cases(cases: np.ndarray) -> np.ndarray:
+        """The window of each case."""
+        return cases >> _LEAD_BITS
+
+    @staticmethod
+    def endings(values: np.ndarray) -> np.ndarray:
+        """The three bytes before each byte."""
+        return (values & (1 << _CONTEXT_BITS) - 1) >> _CONTEXT_BITS - 8 * LONG_ORDERS[0]
+
 
 class Odds(NamedTuple):
     """The `log_odds` for a one in some contexts, by their ascending `keys`."""
@@ -130,15 +154,34 @@ class Odds(NamedTuple):
         return keys[self.keys.take(np.searchsorted(self.keys, keys), mode="clip") != keys] if len(self.keys) else keys
 
 
+class Counts(NamedTuple):
+    """The `zeros` and `ones` that were seen in some contexts, by their ascending `keys`."""
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Counts:
+        """From rows of `key`, `zeros` and `ones` in the order of their keys."""
+        return cls(*(rows[name].to_numpy() for name in ("key", "zeros", "ones")))
+
+    def odds_without(self, keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """The `Predictors.log_odds` of each of these listed `keys`, had one of its `bits` not been counted."""
+        places = np.searchsorted(self.keys, keys)
+        odds = (self.ones[places] - bits + _PRIOR_COUNT) / (self.zeros[places] - (1 - bits) + _PRIOR_COUNT)
+        return np.rint(np.log(odds) / _STEP).clip(-127, 127).astype(np.int8)
+
+
 class Predictors:
     """How contexts are named, counted and read. A key holds the order, the bytes and the node, so none is shared."""
 
     def __init__(self, code: ByteCode):
         self.code = code
 
-    def count(self, windows: np.ndarray, copies: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Each `key` with its `zeros` and `ones` in so many `copies` of these ascending windows."""
-        for order in ORDERS:
+    def count(self, windows: np.ndarray, copies: np.ndarray, orders: range = ORDERS) -> Iterator[pa.RecordBatch]:
+        """Each `key`, ascending, with its `zeros` and `ones` in so many `copies` of these ascending windows."""
+        for order in orders:
             runs, lengths, bits, keys = self._spell(windows, order)
             by_key = np.argsort(keys)
             uses = np.repeat(np.add.reduceat(copies, runs[:-1]), lengths)[by_key]
@@ -152,6 +195,11 @@ class Predictors:
         for windows in Windows.of(texts):
             yield from self.count(*np.unique(windows.values, return_counts=True))
 
+    @staticmethod
+    def is_long(key: Column) -> Column:
+        """Whether a context has one of the `LONG_ORDERS`."""
+        return key >= LONG_ORDERS[0] << _CONTEXT_BITS + 8
+
     @staticmethod
     def log_odds(zeros: Column, ones: Column) -> Column:
         """A context's log-odds for a one. A context that has seen little says little."""
@@ -163,13 +211,29 @@ class Predictors:
 
         A key is in one of `tables` at most. A stride of zero words follows, for padding.
         """
+        return self._evidence(distinct, lambda order, keys, bits: sum(table.take(keys) for table in tables))
+
+    def training_evidence(self, cases: np.ndarray, short: Counts, long: Counts) -> tuple[np.ndarray, np.ndarray]:
+        """The same for ascending cases that were counted, with the match's bets and without the padding.
+
+        Each bit is taken out of the counts that predict it, or long contexts would be trusted for remembering it.
+        """
+
+        def look_up(order: int, keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+            return (long if order in LONG_ORDERS else short).odds_without(keys, bits)
+
+        words, firsts = self._evidence(Windows.in_cases(cases), look_up)
+        _add_bets(words, firsts, cases)
+        return words[:-STRIDE], firsts
+
+    def _evidence(self, distinct: np.ndarray, look_up: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         lengths, places = self._places(distinct)
         signs = 2 * self.code.bits.take(places) - 1
         fields = np.zeros((len(signs) + STRIDE, _FIELDS), np.int8)
         for field, order in enumerate(ORDERS):
-            runs, run_lengths, _, keys = self._spell(distinct, order)
+            runs, run_lengths, bits, keys = self._spell(distinct, order)
             places = ranges(np.repeat(bounds_of(run_lengths)[:-1], np.diff(runs)), lengths)
-            fields[:-STRIDE, field] = longest = sum(table.take(keys) for table in tables).take(places) * signs
+            fields[:-STRIDE, field] = longest = look_up(order, keys, bits).take(places) * signs
         fields[:-STRIDE, _BIAS] = 8 * signs
         starts_word = np.repeat(distinct.view(np.uint8)[_CONTEXT_BYTES - 1 :: 8] <= ord(" "), lengths)
         fields[:-STRIDE, _GATE] = 4 * (np.abs(longest) > _CERTAIN).view(np.int8) + 2 * starts_word.view(np.int8)
@@ -194,37 +258,35 @@ class Strides:
     """The bits of some windows, each piece padded to whole strides with bits about which nothing is known."""
 
     def __init__(self, windows: Windows, predictors: Predictors, tables: Sequence[Odds]):
-        encoded = pa.array(windows.values).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        ascending = np.argsort(distinct)
-        self._words, firsts = predictors.evidence(distinct[ascending], tables)
-        firsts[ascending] = firsts[:-1].copy()
+        cases, numbers = distinct_values(windows.cases(predictors.code))
+        self._words, firsts = predictors.evidence(Windows.in_cases(cases), tables)
+        _add_bets(self._words, firsts, cases)
         lengths = predictors.code.lengths.take(Windows.pairs(windows.values))
         sizes = np.add.reduceat(lengths, windows.bounds[:-1], dtype=np.int64)
         self.padding = -sizes % STRIDE
         self.bounds = bounds_of((sizes + self.padding) // STRIDE)
 
-        # From one bit of a byte to the next, its word's place rises by 1 and the match's lead falls by 1.
+        # From one bit of a byte to the next, its word's place rises by 1.
         lengths = np.insert(lengths, windows.bounds[1:], self.padding)
         begun = np.cumsum(lengths, dtype=np.int32) - lengths
-        places = np.insert(firsts.astype(np.int32)[encoded.indices.to_numpy()], windows.bounds[1:], firsts[-1])
-        leads = np.insert(_agreement_with_match(windows, predictors.code), windows.bounds[1:], -1)
+        places = np.insert(firsts.astype(np.int32).take(numbers), windows.bounds[1:], firsts[-1])
         self._places = np.repeat(places - begun, lengths).reshape(-1, STRIDE)
-        self._leads = np.repeat(leads + begun.astype(np.int8), lengths).reshape(-1, STRIDE)
 
     def fields(self, strides: np.ndarray) -> np.ndarray:
-        """The fields of every bit of these strides. The match bets rightly while it leads, and wrongly once."""
+        """The fields of every bit of these strides."""
         bits = (strides * STRIDE).astype(np.int32)[:, None] + np.arange(STRIDE, dtype=np.int32)
-        fields = self._words.take(self._places[strides] + bits).view(np.int8).reshape(-1, STRIDE, _FIELDS)
-        lead = self._leads[strides] - bits.astype(np.int8)
-        fields[:, :, _MATCH] = ((lead > 0).view(np.int8) - (lead == 0)) * _CERTAIN
-        fields[:, :, _GATE] += lead >= 0
-        return fields
+        return self._words.take(self._places[strides] + bits).view(np.int8).reshape(-1, STRIDE, _FIELDS)
 
 
 class Mixer:
     """The predictors, the odds that are held in memory, and the weights and map from which every lane starts."""
 
+    # The number of bits, and their cost's slopes and curvatures: by each gate's weights, and by the map's entries.
+    SLOPES = np.dtype(
+        [("bits", float), ("pull", float, (_GATES, _GATE)), ("curve", float, (_GATES, _GATE, _GATE))]
+        + [("map_pull", float, _MAP_SIZE), ("map_curve", float, _MAP_SIZE)]
+    )
+
     def __init__(self, predictors: Predictors, odds: Odds):
         self.predictors, self.odds = predictors, odds
         self.weights = np.full((_FIELDS, _GATES), _STEP / len(ORDERS), np.float32)
@@ -241,11 +303,43 @@ class Mixer:
                 np.add.at(totals, windows.texts[pieces], costs)
         return totals
 
-    def tune(self, texts: pa.Array, passes: int = 8) -> None:
-        """Learn the starting point: in each pass, move it to the mean of where the lanes end up."""
-        for strides in [Strides(windows, self.predictors, [self.odds]) for windows in Windows.of(texts)] * passes:
-            _, _, weights, corrections = map(np.concatenate, zip(*self._lanes(strides)))
-            self.weights, self.corrections = weights.mean(axis=0), corrections.mean(axis=0)
+    def fit(self, all_slopes: Callable[[Mixer], np.ndarray]) -> None:
+        """Move the start to where the training bits cost least, by Newton's method.
+
+        `all_slopes` makes one pass: it returns the sum of a mixer's `slopes` over all the training evidence.
+        """
+        untrained = self.weights[:_GATE].T.copy()
+        for _ in range(_MOST_PASSES):
+            (sums,) = all_slopes(self).view(self.SLOPES)
+            pull = sums["pull"] - _PRIOR_PRECISION * (self.weights[:_GATE].T - untrained) / _STEP
+            move = np.linalg.solve(sums["curve"] + _PRIOR_PRECISION * np.eye(_GATE), pull[:, :, None])[:, :, 0]
+            map_pull = sums["map_pull"] - _PRIOR_PRECISION * self.corrections
+            map_move = map_pull / (sums["map_curve"] + _PRIOR_PRECISION)
+            self.weights[:_GATE] += _STEP * move.T / np.maximum(np.abs(move).max(axis=1) / _LONGEST_MOVE, 1)
+            self.corrections += map_move.clip(-_LONGEST_MOVE, _LONGEST_MOVE)
+            if (np.vdot(pull, move) + map_pull @ map_move) / 2 <= _LEAST_GAIN * sums["bits"]:
+                return
+
+    def slopes(self, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The numbers of `SLOPES` for parts of the training evidence, each of which is words and their copies."""
+        flat = np.zeros(self.SLOPES.itemsize // 8)
+        (sums,) = flat.view(self.SLOPES)
+        for words, copies in parts:
+            fields = words.view(np.int8).reshape(-1, _FIELDS)
+            cuts = equal_runs(fields[:, _GATE]).tolist()
+            for run in map(slice, cuts, cuts[1:]):
+                gate, evidence = fields[run.start, _GATE], fields[run, :_GATE].T.astype(float, order="C")
+                mixed = self.weights[:_GATE, gate] @ evidence
+                pull, curve = _cost_slopes(mixed, copies[run])
+                sums["pull"][gate] += evidence @ pull * _STEP
+                sums["curve"][gate] += (evidence * curve) @ evidence.T * _STEP**2
+
+                side, entry = np.sign(mixed), np.minimum(2 * np.abs(mixed), _MAP_SIZE - 1).astype(np.int64)
+                pull, curve = _cost_slopes(mixed + self.corrections.take(entry) * side, copies[run])
+                sums["map_pull"] += np.bincount(entry, pull * side, _MAP_SIZE)
+                sums["map_curve"] += np.bincount(entry, curve, _MAP_SIZE)
+            sums["bits"] += copies.sum()
+        return flat
 
     def _lanes(self, strides: Strides) -> Iterator[tuple[np.ndarray, ...]]:
         """For groups of lanes of similar length: their pieces, their costs in bits, and their last weights and maps."""
@@ -283,6 +377,21 @@ class Mixer:
         return costs, weights, corrections.reshape(lanes, -1)
 
 
+def _cost_slopes(log_odds: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How steeply the cost of so many `copies` of each bit falls with the log-odds in its favour, and its curvature."""
+    error = 1 / (1 + np.exp(np.minimum(log_odds, 60)))
+    pull = copies * error
+    return pull, pull * (1 - error)
+
+
+def _add_bets(words: np.ndarray, firsts: np.ndarray, cases: np.ndarray) -> None:
+    """Enter the match into the words of these cases. It bets rightly while it leads, and wrongly once."""
+    fields = words[:-STRIDE].view(np.int8).reshape(-1, _FIELDS)
+    lead = -ranges(1 - (cases & (1 << _LEAD_BITS) - 1).view(np.int64), np.diff(firsts)).astype(np.int8)
+    fields[:, _MATCH] = ((lead > 0).view(np.int8) - (lead == 0)) * _CERTAIN
+    fields[:, _GATE] += lead >= 0
+
+
 def _agreement_with_match(windows: Windows, code: ByteCode) -> np.ndarray:
     """How many bits each byte shares with the one that last followed its context in its piece; -1 without one."""
     place_bits = 64 - _CONTEXT_BITS

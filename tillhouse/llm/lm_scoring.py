@@ -1,7 +1,7 @@
 """Scoring texts by how well a model of the corpus predicts them: a context mixer, and a unigram model to compare."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, as_struct, bounds_of, equal_runs, owners, run_sums
-from tillhouse.llm.context_mixing import ByteCode, Mixer, Odds, Predictors, Windows
-from tillhouse.llm.frames import ROW_KEY, bounded_sample, fold, row_key, settle, text_bytes
-from tillhouse.llm.tasks import chunks, per_text, ship_library, valid_text
+from tillhouse.llm.arrays import as_blobs, as_lists, as_struct, bounds_of, equal_runs, from_blobs, mix, owners, run_sums
+from tillhouse.llm.context_mixing import LONG_ORDERS, ByteCode, Counts, Mixer, Odds, Predictors, Windows
+from tillhouse.llm.frames import ROW_KEY, row_key, settle, text_bytes
+from tillhouse.llm.tasks import chunks, per_text, ship_library, sum_over_tasks, valid_text
 from tillhouse.llm.words import Words
+from tillhouse.scratch import scratch_scope
 
 BROADCAST_WORDS = 1_000_000
 BROADCAST_CONTEXTS = 4_000_000
@@ -23,9 +24,13 @@ BROADCAST_CONTEXTS = 4_000_000
 _TUNING_CHARACTERS = 2000
 _PENDING_WORDS = _PENDING_WINDOWS = 2_000_000
 _WINDOWS_AT_ONCE = 200_000
-# Texts fetch the odds of their rare contexts in groups of about this size.
+_BITS_PER_ROW = 8192
+# Texts fetch the odds of their rare contexts in groups of about this size, and training takes as many shards.
 _GROUP_BYTES = 2 << 20
-_COUNTS = pa.schema({"key": pa.int64(), "zeros": pa.int64(), "ones": pa.int64()})
+_GROUPS_PER_TASK = 8
+
+# Distinct numbers in ascending order, and how many copies there are of each.
+_Tally = tuple[np.ndarray, np.ndarray]
 
 
 class CorpusModel(NamedTuple):
@@ -35,26 +40,20 @@ class CorpusModel(NamedTuple):
     rare: DataFrame | None
 
 
-def train_mixer(training: DataFrame, tuning_docs: int = 256) -> CorpusModel:
-    """Count the bits of every whole `text` of `training` under all contexts, and tune where the weights start.
+def train_mixer(training: DataFrame) -> CorpusModel:
+    """Learn the byte code, the counts of all contexts and the starting weights from every whole `text` of `training`.
 
     Every context keeps counts of its own, however many there are. The most frequent, `BROADCAST_CONTEXTS` at most,
-    are held in memory, and the others stay in a table. The byte code and the starting weights are fitted to
-    excerpts of `tuning_docs` documents at most. Those are taken out of the counts meanwhile, or the weights would
-    trust long contexts for remembering them. Without any text, only what a document teaches about itself predicts it.
+    are held in memory, and the others stay in a table. Without any text, only what a document teaches about itself
+    predicts it.
     """
     ship_library(training.sparkSession.sparkContext)
-    tuning = bounded_sample(training.select("doc_id", "text").where(fold(8) == 0), tuning_docs)
-    excerpts = tuning.select(F.substring(valid_text(), 1, _TUNING_CHARACTERS)).toArrow()[0].combine_chunks()
-    seen = (np.bincount(Windows.pairs(windows.values), minlength=1 << 16) for windows in Windows.of(excerpts))
-    predictors = Predictors(ByteCode(sum(seen, np.zeros(1 << 16, np.int64))))
-    counts, zeros, ones = settle(_context_counts(training, predictors)), F.col("zeros"), F.col("ones")
-
-    own = training.sparkSession.createDataFrame(pa.Table.from_batches(predictors.count_texts(excerpts), _COUNTS))
-    own = own.groupBy("key").agg(F.sum(zeros).alias("own_zeros"), F.sum(ones).alias("own_ones"))
-    without = predictors.log_odds(*(F.expr(f"greatest({bit} - own_{bit}, 0)") for bit in ("zeros", "ones")))
-    mixer = Mixer(predictors, Odds.of(counts.join(F.broadcast(own), "key").select("key", without).toArrow()))
-    mixer.tune(excerpts)
+    texts, zeros, ones = training.select(valid_text()), F.col("zeros"), F.col("ones")
+    pairs = _pair_counts(texts)
+    predictors = Predictors(ByteCode(pairs))
+    cases = settle(_case_counts(texts, predictors.code, shards=1 + int(pairs.sum()) // _GROUP_BYTES))
+    short, long = _context_counts(cases, predictors)
+    mixer, counts = _fitted_mixer(cases, short, predictors), short.union(long)
 
     odds = counts.select("key", predictors.log_odds(zeros, ones), F.floor(F.log2(zeros + ones)).alias("magnitude"))
     contexts, rare = 0, None
@@ -91,41 +90,116 @@ def score_texts(docs: DataFrame, is_training: Column, model: CorpusModel | None
     )
 
 
-def _context_counts(training: DataFrame, predictors: Predictors) -> DataFrame:
-    """Each context's `key` with its `zeros` and `ones`. Windows are summed first, so that each is spelled once."""
+def _pair_counts(texts: DataFrame) -> np.ndarray:
+    """How often each byte follows each other one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        seen = (np.bincount(Windows.pairs(windows.values), minlength=1 << 16) for windows in _windows(batches))
+        return sum(seen, np.zeros(1 << 16))
+
+    return sum_over_tasks(texts, count)
 
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        windows, copies = map(np.concatenate, zip(*parts))
-        order = np.argsort(windows, kind="stable")
-        firsts = equal_runs(windows[order])[:-1]
-        return windows[order[firsts]], np.add.reduceat(copies[order], firsts)
 
-    def as_rows(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
-        return pa.table(list(summed(parts)), ["window", "copies"]).to_batches(_WINDOWS_AT_ONCE) if parts else []
+def _case_counts(texts: DataFrame, code: ByteCode, shards: int) -> DataFrame:
+    """A row per shard, with its distinct cases as `values`, and their `copies`. Equal endings share a shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for windows in (windows for chunk in chunks(batches) for windows in Windows.of(chunk["text"])):
-            pending = [summed([*pending, np.unique(windows.values.view(np.int64), return_counts=True)])]
-            if len(pending[0][0]) > _PENDING_WINDOWS:
-                yield from as_rows(pending)
-                pending = []
-        yield from as_rows(pending)
+        seen = (np.unique(windows.cases(code), return_counts=True) for windows in _windows(batches))
+        for cases, copies in _partly_summed(seen):
+            shard = mix(Windows.endings(Windows.in_cases(cases))) % shards
+            yield _by_shard(shard, values=cases, copies=copies)
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
+    def add_up(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = []
         for batch in batches:
-            pending.append((batch["window"].to_numpy().view(np.uint64), batch["copies"].to_numpy()))
-            if sum(len(windows) for windows, _ in pending) >= _WINDOWS_AT_ONCE:
-                yield from predictors.count(*summed(pending))
-                pending = []
-        if pending:
-            yield from predictors.count(*summed(pending))
+            arrived = from_blobs(batch["values"], np.uint64)[0], from_blobs(batch["copies"], np.int64)[0]
+            total = [_summed([*total, arrived])]
+        yield from (_as_rows(tally, len(tally[0])) for tally in total)
+
+    parts = texts.mapInArrow(count, "shard bigint, values binary, copies binary")
+    parts = parts.repartition(_tasks(texts, shards), "shard")
+    return parts.groupBy("shard").applyInArrow(add_up, "values binary, copies binary")
+
+
+def _context_counts(cases: DataFrame, predictors: Predictors) -> tuple[DataFrame, DataFrame]:
+    """The `key`, `zeros` and `ones` of the short contexts, and of the long ones, each of which lies in one shard."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, copies in _tallies(batches):
+            yield from predictors.count(Windows.in_cases(shard), copies)
+
+    counts = settle(cases.mapInArrow(spell, "key bigint, zeros bigint, ones bigint"))
+    is_long = predictors.is_long(F.col("key"))
+    short = counts.where(~is_long).groupBy("key").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    return settle(short), counts.where(is_long)
+
+
+def _fitted_mixer(cases: DataFrame, short: DataFrame, predictors: Predictors) -> Mixer:
+    """A mixer without odds, whose start is fitted to every bit of all cases.
+
+    The `short` contexts are broadcast: their number is bounded by the runs of three bytes that UTF-8 allows.
+    """
+    spark = cases.sparkSession
+    short = spark.sparkContext.broadcast(Counts.of(short.toArrow().sort_by("key")))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, copies in _tallies(batches):
+            long = Counts.of(pa.Table.from_batches(predictors.count(Windows.in_cases(shard), copies, LONG_ORDERS)))
+            for part in (slice(at, at + _WINDOWS_AT_ONCE) for at in range(0, len(shard), _WINDOWS_AT_ONCE)):
+                words, firsts = predictors.training_evidence(shard[part], short.value, long)
+                yield _as_rows(_summed([(words, np.repeat(copies[part], np.diff(firsts)))]), _BITS_PER_ROW)
+
+    mixer = Mixer(predictors, Odds(np.zeros(0, np.int64), np.zeros(0, np.int8)))
+    with scratch_scope(spark):
+        evidence = settle(cases.mapInArrow(gather, cases.schema))
+        mixer.fit(lambda so_far: sum_over_tasks(evidence, lambda batches: so_far.slopes(_tallies(batches))))
+    short.destroy()
+    return mixer
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
+    return (windows for chunk in chunks(batches) for windows in Windows.of(chunk["text"]))
+
+
+def _summed(parts: list[_Tally]) -> _Tally:
+    values, copies = map(np.concatenate, zip(*parts))
+    order = np.argsort(values, kind="stable")
+    firsts = equal_runs(values[order])[:-1]
+    return values[order[firsts]], np.add.reduceat(copies[order], firsts)
+
+
+def _partly_summed(parts: Iterable[_Tally]) -> Iterator[_Tally]:
+    """Sums of neighbouring parts, each of which ends once it has more than `_PENDING_WINDOWS` values."""
+    pending = []
+    for part in parts:
+        pending = [_summed([*pending, part])]
+        if len(pending[0][0]) > _PENDING_WINDOWS:
+            yield pending.pop()
+    yield from pending
+
+
+def _as_rows(tally: _Tally, per_row: int) -> pa.RecordBatch:
+    bounds = np.append(np.arange(0, len(tally[0]), per_row), len(tally[0]))
+    return pa.record_batch([as_blobs(column, bounds) for column in tally], ["values", "copies"])
+
+
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tally]:
+    """What each of the rows that `_as_rows` made holds."""
+    for batch in batches:
+        for values, copies in zip(batch["values"], batch["copies"]):
+            yield np.frombuffer(values.as_py(), np.uint64), np.frombuffer(copies.as_py(), np.int64)
+
+
+def _by_shard(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row per `shard`, with its entries of each column as one blob."""
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    bounds = equal_runs(shard[order])
+    blobs = {name: as_blobs(column[order], bounds) for name, column in columns.items()}
+    return pa.record_batch({"shard": shard[order[bounds[:-1]]].astype(np.int64), **blobs})
+
 
-    windows = training.select(valid_text()).mapInArrow(count, "window bigint, copies bigint")
-    windows = windows.groupBy("window").agg(F.sum("copies").alias("copies"))
-    counts = windows.mapInArrow(spell, "key bigint, zeros bigint, ones bigint")
-    return counts.groupBy("key").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+def _tasks(rows: DataFrame, groups: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, groups // _GROUPS_PER_TASK)
 
 
 def _mixer_scores(docs: DataFrame, model: CorpusModel) -> DataFrame:
@@ -155,7 +229,7 @@ def _mixer_scores(docs: DataFrame, model: CorpusModel) -> DataFrame:
     groups = 1 + text_bytes(docs) // _GROUP_BYTES
     # Repeated rows travel as one, so that they cannot crowd a group.
     rows = docs.select(*kept, valid_text()).withColumn("group", F.pmod("row_print", F.lit(groups)))
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, groups // 8)
+    tasks = _tasks(docs, groups)
     rows = rows.repartition(tasks, "group").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     asked = rows.select("group", "text").groupBy("group").applyInArrow(ask, "asker bigint, key bigint")
     fetched = asked.join(model.rare.hint("shuffle_merge"), "key").repartition(tasks, "asker")

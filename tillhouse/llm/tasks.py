@@ -8,6 +8,7 @@ from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,20 @@ def map_chunks(
     return docs.mapInArrow(in_chunks, returns)
 
 
+def sum_over_tasks(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The sum of the vectors of doubles that `work` makes from each task's rows. No rows must give it zeros."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = work(batches)
+        yield pa.record_batch({"place": np.flatnonzero(vector), "value": vector[vector != 0]})
+
+    ship_library(rows.sparkSession.sparkContext)
+    sums = rows.mapInArrow(entries, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    total = work(iter(()))
+    total[sums[0].to_numpy()] = sums[1].to_numpy()
+    return total
+
+
 def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `chunk_bytes` of `text` at most."""
     return (batch[rows] for batch in batches for rows in chunk_rows(batch["text"], chunk_bytes))
