@@ -10,14 +10,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same_table, august, fact, facts_frame, physical_plan, session_settings
-from tillhouse.operators import joins, marts
+from tillhouse.operators import aggregates, joins, marts
 from tillhouse.operators.aggregates import distinct_counts, id_sets
 from tillhouse.operators.joins import BROADCAST_KEYS, HotIds, near_ids, rows_without_keys, sized_keys
 from tillhouse.operators.upsert import upsert
 from tillhouse.queries import facts as fact_queries
 from tillhouse.queries import sales as sales_queries
 from tillhouse.queries.shop import Shop
-from tillhouse.reports import sales
+from tillhouse.reports import sales, segments
 from tillhouse.schemas import FACT_KEY
 from tillhouse.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.segmentation.scoring import score
@@ -134,6 +134,23 @@ def test_distinct_counts_are_exact_for_any_ids(spark):
         assert_rows(distinct_counts(rows.withColumn("id", rows.id.cast(id_type)), ["label"], "id", "ids"), expected)
 
 
+@pytest.mark.parametrize("count", [300, 900])
+def test_segment_sales_are_counted_in_more_tasks_as_the_facts_grow(spark, monkeypatch, count):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 100, raising=False)
+    # Each order is stored under customer 0, who is therefore hot, and under one other.
+    facts = facts_frame(spark, [fact(number // 2, number % 2 * number, number // 2 % 2) for number in range(count)])
+    members = spark.range(count).selectExpr("id AS customer_id", "'Regular' AS customer_segment")
+    products = small_frame(spark, [(0, "Toys", 4), (1, None, None)], "product_id bigint, category string, cost int")
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        report = segments.category_sales(facts, members, products)
+        buyers, orders, net = count // 4 + 1, count // 4, count * 5.0
+        profits = {"Toys": count * 3.0, None: None}
+        expected = [("Regular", name, buyers, orders, 0.0, net, profits[name], buyers / count) for name in profits]
+        assert_rows(report, expected)
+        dealt = re.findall(r"hashpartitioning\(.*shiftright\((\w+)#.* (\d+)\), REPARTITION", physical_plan(report))
+    assert dealt == [("customer_id", str(count // 100)), ("order_id", str(count // 100))]
+
+
 def test_ids_in_sequence_shrink_before_they_are_counted(spark):
     assert id_sets(spark.range(6400), [], "id").count() == 100
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import date_literal
 from tillhouse.functions.money import exact, or_zero, reported
+from tillhouse.operators.aggregates import dealt_by_blocks, distinct_counts, orders_and_sums, side_by_side
 from tillhouse.operators.joins import HotIds
 from tillhouse.operators.marts import ROW_PROFIT, customer_measures, customer_totals
 from tillhouse.segmentation.features import with_day_counts
@@ -15,22 +16,22 @@ from tillhouse.segmentation.scoring import assign_clusters, segment_name
 
 
 def category_sales(facts: DataFrame, segments: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales per segment and product category, and the share of the segment that bought in the category."""
+    """Sales per segment and product category, and the share of the segment that bought in the category.
+
+    Buyers and orders are counted apart, each in as many tasks as the number of facts calls for.
+    """
     # One row per segment name, of which a model has a handful.
     sizes = F.broadcast(segments.groupBy("customer_segment").count())
     hot = HotIds.find(facts, "customer_id", "product_id")
     costed = hot.join(facts, products.select("product_id", "category", "cost"), "product_id")
-    sales = (
-        hot.join(costed, segments.select("customer_id", "customer_segment"), "customer_id")
-        .groupBy("customer_segment", "category")
-        .agg(
-            F.count_distinct("customer_id").alias("buyers"),
-            F.count_distinct("order_id").alias("total_orders"),
-            reported(F.sum("discount")).alias("discounts"),
-            reported(F.sum("net_amount")).alias("net_sales"),
-            reported(F.expr(f"sum({ROW_PROFIT})")).alias("profit"),
-        )
-    )
+    sold = hot.join(costed, segments.select("customer_id", "customer_segment"), "customer_id")
+    keys, count = ["customer_segment", "category"], facts.count()
+
+    buyers = dealt_by_blocks(sold, keys, "customer_id", count, *hot.salt("customer_id"))
+    buyers = distinct_counts(buyers, keys, "customer_id", "buyers")
+    money = {"discounts": "discount", "net_sales": "net_amount", "profit": ROW_PROFIT}
+    orders = orders_and_sums(dealt_by_blocks(sold, keys, "order_id", count), keys, money)
+    sales = side_by_side(keys, buyers, orders).withColumns({name: reported(name) for name in money})
     return sales.join(sizes, "customer_segment").selectExpr(*sales.columns, "buyers / count AS buyer_share")
 
 
