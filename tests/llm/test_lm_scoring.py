@@ -1,6 +1,7 @@
 """The context mixer as a probability model, and the unigram scores against plain Python and SQL."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,32 @@ def test_contexts_beyond_the_broadcast_count_just_the_same(spark, mixer, monkeyp
     assert_rows(scored.select("doc_id", "score"), zip(ids, (-math.log10(2) * mixer.bits(pa.array(texts))).tolist()))
 
 
+def test_only_texts_with_rare_contexts_wait_for_their_odds(spark, monkeypatch):
+    texts = pa.array(TRAINING + TRAINING[::3])
+    docs = documents(spark, enumerate(texts.to_pylist()))
+    whole = train_mixer(docs).mixer
+    monkeypatch.setattr(lm_scoring, "BROADCAST_CONTEXTS", len(whole.odds.keys) - 1)
+    monkeypatch.setattr(lm_scoring, "_GROUP_BYTES", 2000)
+    model = train_mixer(docs)
+    keys, waits = model.mixer.lacking(texts)
+    assert keys.tolist() == sorted(row.key for row in model.rare.collect())
+    assert np.flatnonzero(waits).tolist() == [number for number in range(len(TRAINING)) if number % 3]
+    scored = score_texts(docs, F.lit(False), model)
+    assert_rows(scored.select("doc_id", "score"), enumerate((-math.log10(2) * whole.bits(texts)).tolist()))
+
+
+def test_text_without_repeats_is_scored_in_little_memory(mixer):
+    # Random letters, made up for the test, in which next to no window comes twice.
+    noise = np.random.default_rng(3).integers(ord("a"), ord("z") + 1, 500_000, np.uint8).tobytes().decode()
+    tracemalloc.start()
+    try:
+        mixer.bits(pa.array([noise]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 300 * len(noise)
+
+
 def test_unseen_prose_is_cheap_and_noise_is_dear_until_it_repeats(mixer):
     noise = "".join(np.random.default_rng(1).choice(list("bcfghjwxyz0123456789"), 400))
     texts = [prose(600, 200), noise, noise * 10]

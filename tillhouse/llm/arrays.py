@@ -110,6 +110,19 @@ def pack(values: np.ndarray) -> bytes:
     return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    """Compress rows together, which leaves much less of their texts than a shuffle's own compression."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(packed: bytes) -> pa.RecordBatch:
+    """The rows that were given to `pack_rows`."""
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
     """The numbers that were given to `pack`."""
     planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd"), np.uint8)

@@ -57,6 +57,8 @@ _LEAST_GAIN = 1e-4
 _LANE_STRIDES = 256
 # This many lanes advance together, so that their arrays fit a processor's cache.
 _LANES_AT_ONCE = 128
+# Looking up a bit takes ten times the memory of its word, so only this many cases are looked up together.
+_CASES_AT_ONCE = 1 << 15
 # Contexts start afresh after this many bytes of one text, which bounds the memory that it needs.
 _PIECE_BYTES = 1 << 20
 
@@ -149,9 +151,11 @@ class Odds(NamedTuple):
         places = np.searchsorted(self.keys, keys)
         return self.log_odds.take(places, mode="clip") * (self.keys.take(places, mode="clip") == keys)
 
-    def lacking(self, keys: np.ndarray) -> np.ndarray:
-        """Those of `keys` that are not listed."""
-        return keys[self.keys.take(np.searchsorted(self.keys, keys), mode="clip") != keys] if len(self.keys) else keys
+    def lists(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each of `keys` is listed."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        return self.keys.take(np.searchsorted(self.keys, keys), mode="clip") == keys
 
 
 class Counts(NamedTuple):
@@ -190,10 +194,19 @@ class Predictors:
             zeros = np.add.reduceat(uses, firsts) - ones
             yield pa.record_batch({"key": keys[by_key[firsts]], "zeros": zeros, "ones": ones})
 
-    def count_texts(self, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        """The same for one batch of the texts' windows after another, so a key may come again."""
-        for windows in Windows.of(texts):
-            yield from self.count(*np.unique(windows.values, return_counts=True))
+    def lacking(self, windows: Windows, frequent: Odds) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of these windows beyond those of the most `frequent` contexts, and the texts with any.
+
+        No key of a window is rarer than that of its last bit in the longest context, so most need no other look.
+        """
+        distinct, numbers = distinct_values(windows.values)
+        pairs = Windows.pairs(distinct)
+        last_nodes = self.code.nodes.take(self.code.starts.take(pairs) + self.code.lengths.take(pairs) - 1)
+        last_keys = _context_keys(distinct.view(np.int64), ORDERS[-1]) | last_nodes
+        lacks = ~frequent.lists(last_keys)
+        keys = _distinct(np.concatenate([self._spell(distinct[lacks], order)[-1] for order in ORDERS]))
+        pieces = np.logical_or.reduceat(lacks.take(numbers), windows.bounds[:-1])
+        return keys[~frequent.lists(keys)], windows.texts[pieces]
 
     @staticmethod
     def is_long(key: Column) -> Column:
@@ -211,7 +224,15 @@ class Predictors:
 
         A key is in one of `tables` at most. A stride of zero words follows, for padding.
         """
-        return self._evidence(distinct, lambda order, keys, bits: sum(table.take(keys) for table in tables))
+
+        def look_up(order: int, keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+            log_odds = tables[0].take(keys)
+            for table in tables[1:]:
+                silent = np.flatnonzero(log_odds == 0)
+                log_odds[silent] = table.take(keys[silent])
+            return log_odds
+
+        return self._evidence(distinct, look_up)
 
     def training_evidence(self, cases: np.ndarray, short: Counts, long: Counts) -> tuple[np.ndarray, np.ndarray]:
         """The same for ascending cases that were counted, with the match's bets and without the padding.
@@ -227,24 +248,28 @@ class Predictors:
         return words[:-STRIDE], firsts
 
     def _evidence(self, distinct: np.ndarray, look_up: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        lengths, places = self._places(distinct)
-        signs = 2 * self.code.bits.take(places) - 1
-        fields = np.zeros((len(signs) + STRIDE, _FIELDS), np.int8)
+        """Each order adds its field to the words of the order below, which tells fewer windows apart."""
+        words = firsts = None
         for field, order in enumerate(ORDERS):
-            runs, run_lengths, bits, keys = self._spell(distinct, order)
-            places = ranges(np.repeat(bounds_of(run_lengths)[:-1], np.diff(runs)), lengths)
-            fields[:-STRIDE, field] = longest = look_up(order, keys, bits).take(places) * signs
-        fields[:-STRIDE, _BIAS] = 8 * signs
-        starts_word = np.repeat(distinct.view(np.uint8)[_CONTEXT_BYTES - 1 :: 8] <= ord(" "), lengths)
-        fields[:-STRIDE, _GATE] = 4 * (np.abs(longest) > _CERTAIN).view(np.int8) + 2 * starts_word.view(np.int8)
-        return fields.view(np.int64).ravel(), bounds_of(lengths)
+            runs, lengths, bits, keys = self._spell(distinct, order)
+            words = words.take(ranges(firsts[runs[:-1]], lengths)) if field else np.zeros(len(bits), np.int64)
+            fields, signs = words.view(np.int8).reshape(-1, _FIELDS), 2 * bits - 1
+            fields[:, field] = longest = look_up(order, keys, bits) * signs
+            firsts = np.repeat(bounds_of(lengths)[:-1], np.diff(runs))
+        fields[:, _BIAS] = 8 * signs
+        starts_word = np.repeat(Windows.pairs(distinct[runs[:-1]]) & 255 <= ord(" "), lengths)
+        fields[:, _GATE] = 4 * (np.abs(longest) > _CERTAIN).view(np.int8) + 2 * starts_word.view(np.int8)
+        lengths = np.repeat(lengths, np.diff(runs))
+        padded = np.zeros(lengths.sum() + STRIDE, np.int64)
+        words.take(ranges(firsts, lengths), out=padded[:-STRIDE], mode="clip")
+        return padded, bounds_of(lengths)
 
     def _spell(self, windows: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
         """The runs of windows that look alike to an order, each run's code length, and all their bits with keys."""
         visible = (windows >> _CONTEXT_BITS - 8 * order).view(np.int64)
         runs = equal_runs(visible)
         lengths, places = self._places(windows[runs[:-1]])
-        contexts = (order << _CONTEXT_BITS | visible[runs[:-1]] & (1 << 8 * order) - 1) << 8
+        contexts = _context_keys(visible[runs[:-1]], order)
         return runs, lengths, self.code.bits.take(places), np.repeat(contexts, lengths) | self.code.nodes.take(places)
 
     def _places(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -259,9 +284,14 @@ class Strides:
 
     def __init__(self, windows: Windows, predictors: Predictors, tables: Sequence[Odds]):
         cases, numbers = distinct_values(windows.cases(predictors.code))
-        self._words, firsts = predictors.evidence(Windows.in_cases(cases), tables)
-        _add_bets(self._words, firsts, cases)
-        lengths = predictors.code.lengths.take(Windows.pairs(windows.values))
+        lengths = predictors.code.lengths.take(Windows.pairs(Windows.in_cases(cases)))
+        firsts, lengths = bounds_of(lengths), lengths.take(numbers)
+        self._words = np.zeros(firsts[-1] + STRIDE, np.int64)
+        for at in range(0, len(cases), _CASES_AT_ONCE):
+            part = cases[at : at + _CASES_AT_ONCE]
+            words, starts = predictors.evidence(Windows.in_cases(part), tables)
+            _add_bets(words, starts, part)
+            self._words[firsts[at] : firsts[at] + len(words)] = words
         sizes = np.add.reduceat(lengths, windows.bounds[:-1], dtype=np.int64)
         self.padding = -sizes % STRIDE
         self.bounds = bounds_of((sizes + self.padding) // STRIDE)
@@ -271,11 +301,13 @@ class Strides:
         begun = np.cumsum(lengths, dtype=np.int32) - lengths
         places = np.insert(firsts.astype(np.int32).take(numbers), windows.bounds[1:], firsts[-1])
         self._places = np.repeat(places - begun, lengths).reshape(-1, STRIDE)
+        self._places += np.arange(0, self._places.size, STRIDE, np.int32)[:, None]
+        self._places += np.arange(STRIDE, dtype=np.int32)
 
     def fields(self, strides: np.ndarray) -> np.ndarray:
         """The fields of every bit of these strides."""
-        bits = (strides * STRIDE).astype(np.int32)[:, None] + np.arange(STRIDE, dtype=np.int32)
-        return self._words.take(self._places[strides] + bits).view(np.int8).reshape(-1, STRIDE, _FIELDS)
+        words = self._words.take(self._places.take(strides, axis=0), mode="wrap")
+        return words.view(np.int8).reshape(-1, STRIDE, _FIELDS)
 
 
 class Mixer:
@@ -299,10 +331,20 @@ class Mixer:
         for windows in Windows.of(texts):
             strides = Strides(windows, self.predictors, [self.odds, *fetched])
             np.subtract.at(totals, windows.texts, strides.padding)
-            for pieces, costs, _, _ in self._lanes(strides):
+            for pieces, costs in self._lanes(strides):
                 np.add.at(totals, windows.texts[pieces], costs)
         return totals
 
+    def lacking(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending keys that the texts need and `odds` lacks, and whether each text needs any."""
+        keys, needs_any = [np.zeros(0, np.int64)], np.zeros(len(texts), bool)
+        for rows in chunk_rows(texts):
+            for windows in Windows.of(texts[rows]):
+                lacked, needing = self.predictors.lacking(windows, self.odds)
+                keys.append(lacked)
+                needs_any[rows.start + needing] = True
+        return _distinct(np.concatenate(keys)), needs_any
+
     def fit(self, all_slopes: Callable[[Mixer], np.ndarray]) -> None:
         """Move the start to where the training bits cost least, by Newton's method.
 
@@ -342,25 +384,26 @@ class Mixer:
         return flat
 
     def _lanes(self, strides: Strides) -> Iterator[tuple[np.ndarray, ...]]:
-        """For groups of lanes of similar length: their pieces, their costs in bits, and their last weights and maps."""
+        """For groups of lanes of similar length: their pieces, and their costs in bits."""
         counts = -(-np.diff(strides.bounds) // _LANE_STRIDES)
         pieces = np.repeat(np.arange(len(counts)), counts)
         firsts = strides.bounds[pieces] + ranges(0, counts) * _LANE_STRIDES
         lengths = np.minimum(strides.bounds[pieces + 1] - firsts, _LANE_STRIDES)
         for group in np.array_split(np.argsort(-lengths, kind="stable"), -(-len(pieces) // _LANES_AT_ONCE)):
-            yield pieces[group], *self._advance(strides, firsts[group], lengths[group])
+            yield pieces[group], self._advance(strides, firsts[group], lengths[group])
 
-    def _advance(self, strides: Strides, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _advance(self, strides: Strides, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Take lanes to their ends. The longest come first, so those still running are always the first."""
         lanes = len(firsts)
-        weights, corrections = np.tile(self.weights, (lanes, 1, 1)), np.tile(self.corrections, lanes)
-        first_gates = np.arange(lanes * STRIDE).reshape(lanes, STRIDE) * _GATES
-        first_entries, costs = first_gates // (STRIDE * _GATES) * _MAP_SIZE, np.zeros(lanes)
+        weights, corrections = np.tile(self.weights.T.copy(), (lanes, 1, 1)), np.tile(self.corrections, lanes)
+        lane, bit = np.indices((lanes, STRIDE))
+        first_sets, first_entries, first_errors = lane * _GATES, lane * _MAP_SIZE, lane * _GATES * STRIDE + bit
+        costs = np.zeros(lanes)
         for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
             fields = strides.fields(firsts[:running] + step)
-            evidence, gate = fields.astype(np.float32), first_gates[:running] + fields[:, :, _GATE]
-            by_gate = evidence @ weights[:running]
-            mixed = by_gate.take(gate)
+            evidence, gate = fields.astype(np.float32), fields[:, :, _GATE].astype(np.int64)
+            chosen = weights.reshape(-1, _FIELDS).take(first_sets[:running] + gate, axis=0, mode="wrap")
+            mixed = np.einsum("lbf,lbf->lb", evidence, chosen)
             size = np.abs(mixed)
             entry = first_entries[:running] + np.minimum(2 * size, _MAP_SIZE - 1).astype(np.int32)
             side = mixed / np.maximum(size, 1e-30)
@@ -370,11 +413,21 @@ class Mixer:
 
             error = odds_against / total_odds
             corrections += np.bincount(entry.ravel(), (error * side).ravel(), len(corrections)) * _MAP_RATE
-            by_gate.fill(0)
-            by_gate.ravel()[gate] = error * (_MIXER_RATE * _STEP * _STEP)
-            weights[:running] += evidence.transpose(0, 2, 1) @ by_gate
-            weights[:, _GATE] = 0
-        return costs, weights, corrections.reshape(lanes, -1)
+            by_gate = np.zeros((running, _GATES, STRIDE), np.float32)
+            by_gate.ravel()[first_errors[:running] + gate * STRIDE] = error * (_MIXER_RATE * _STEP * _STEP)
+            weights[:running] += by_gate @ evidence
+            weights[:running, :, _GATE] = 0
+        return costs
+
+
+def _context_keys(visible: np.ndarray, order: int) -> np.ndarray:
+    """The keys, without a node, of the contexts in the lowest bytes of `visible`."""
+    return (order << _CONTEXT_BITS | visible & (1 << 8 * order) - 1) << 8
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[equal_runs(ordered)[:-1]]
 
 
 def _cost_slopes(log_odds: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

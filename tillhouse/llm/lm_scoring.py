@@ -1,7 +1,7 @@
 """Scoring texts by how well a model of the corpus predicts them: a context mixer, and a unigram model to compare."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,11 +10,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tillhouse.llm.arrays import as_blobs, as_lists, as_struct, bounds_of, equal_runs, from_blobs, mix, owners, run_sums
+from pyspark.sql.types import StructType
+
+from tillhouse.llm.arrays import (
+    as_blobs,
+    as_lists,
+    as_struct,
+    bounds_of,
+    equal_runs,
+    from_blobs,
+    mix,
+    owners,
+    pack,
+    pack_rows,
+    run_sums,
+    unpack,
+    unpack_rows,
+)
 from tillhouse.llm.context_mixing import LONG_ORDERS, ByteCode, Counts, Mixer, Odds, Predictors, Windows
-from tillhouse.llm.frames import ROW_KEY, row_key, settle, text_bytes
-from tillhouse.llm.tasks import chunks, per_text, ship_library, sum_over_tasks, valid_text
+from tillhouse.llm.frames import ROW_KEY, row_key, settle, small_batches
+from tillhouse.llm.tasks import chunks, map_chunks, per_text, ship_library, sum_over_tasks, valid_text
 from tillhouse.llm.words import Words
 from tillhouse.scratch import scratch_scope
 
@@ -25,9 +40,11 @@ _TUNING_CHARACTERS = 2000
 _PENDING_WORDS = _PENDING_WINDOWS = 2_000_000
 _WINDOWS_AT_ONCE = 200_000
 _BITS_PER_ROW = 8192
-# Texts fetch the odds of their rare contexts in groups of about this size, and training takes as many shards.
+# Training takes a shard for this much text. Twice as much is parted into texts that wait for rare odds and the rest.
 _GROUP_BYTES = 2 << 20
 _GROUPS_PER_TASK = 8
+_CONTEXTS_PER_SHARD = 1_000_000
+_PRIME = 1_000_000_007
 
 # Distinct numbers in ascending order, and how many copies there are of each.
 _Tally = tuple[np.ndarray, np.ndarray]
@@ -49,11 +66,12 @@ def train_mixer(training: DataFrame) -> CorpusModel:
     """
     ship_library(training.sparkSession.sparkContext)
     texts, zeros, ones = training.select(valid_text()), F.col("zeros"), F.col("ones")
-    pairs = _pair_counts(texts)
-    predictors = Predictors(ByteCode(pairs))
-    cases = settle(_case_counts(texts, predictors.code, shards=1 + int(pairs.sum()) // _GROUP_BYTES))
-    short, long = _context_counts(cases, predictors)
-    mixer, counts = _fitted_mixer(cases, short, predictors), short.union(long)
+    with small_batches(training.sparkSession):
+        pairs = _pair_counts(texts)
+        predictors = Predictors(ByteCode(pairs))
+        cases = settle(_case_counts(texts, predictors.code, shards=1 + int(pairs.sum()) // _GROUP_BYTES))
+        short, long = _context_counts(cases, predictors)
+        mixer, counts = _fitted_mixer(cases, short, predictors), short.union(long)
 
     odds = counts.select("key", predictors.log_odds(zeros, ones), F.floor(F.log2(zeros + ones)).alias("magnitude"))
     contexts, rare = 0, None
@@ -77,8 +95,10 @@ def score_texts(docs: DataFrame, is_training: Column, model: CorpusModel | None
     training and each get their scores. Words are compared by 64-bit hashes.
     """
     docs = docs.select("doc_id", "text", F.coalesce(~is_training, F.lit(True)).alias("held_out"))
-    mixed = _mixer_scores(docs, model or train_mixer(docs.where("NOT held_out")))
-    return mixed.join(_unigram_scores(docs), ROW_KEY).select(
+    model = model or train_mixer(docs.where("NOT held_out"))
+    with small_batches(docs.sparkSession):
+        unigram, mixed = _unigram_scores(docs), settle(_mixer_scores(docs, model))
+    return mixed.join(unigram, ROW_KEY).select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -205,8 +225,8 @@ def _tasks(rows: DataFrame, groups: int) -> int:
 def _mixer_scores(docs: DataFrame, model: CorpusModel) -> DataFrame:
     """Each row's `doc_id`, `held_out`, `ROW_KEY`, `bytes` and cost in `bits`.
 
-    If the model has rare contexts, the texts are dealt into groups, each of which joins the keys that the broadcast
-    lacks with their odds. The costs are the same as if all odds had been broadcast.
+    A text is scored where it is read unless it needs contexts that the broadcast lacks. Those that do travel to the
+    odds of these in compressed groups of neighbours. The costs are the same as if all odds had been broadcast.
     """
     mixer = docs.sparkSession.sparkContext.broadcast(model.mixer)
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
@@ -215,27 +235,56 @@ def _mixer_scores(docs: DataFrame, model: CorpusModel) -> DataFrame:
         bits = per_text(docs, lambda texts: pa.array(mixer.value.bits(texts)), "double")
         return docs.select(*kept, bits.alias("bits"))
 
-    def ask(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for counts in mixer.value.predictors.count_texts(batch["text"]):
-                keys = mixer.value.odds.lacking(counts["key"].to_numpy())
-                yield pa.record_batch({"asker": pa.repeat(group[0], len(keys)), "key": keys})
-
-    def score(texts: pa.Table, fetched: pa.Table) -> pa.Table:
-        bits = mixer.value.bits(texts["text"].combine_chunks(), Odds.of(fetched))
-        return texts.drop_columns(["text", "group"]).append_column("bits", pa.array(bits))
-
-    ship_library(docs.sparkSession.sparkContext)
-    groups = 1 + text_bytes(docs) // _GROUP_BYTES
-    # Repeated rows travel as one, so that they cannot crowd a group.
-    rows = docs.select(*kept, valid_text()).withColumn("group", F.pmod("row_print", F.lit(groups)))
-    tasks = _tasks(docs, groups)
-    rows = rows.repartition(tasks, "group").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    asked = rows.select("group", "text").groupBy("group").applyInArrow(ask, "asker bigint, key bigint")
-    fetched = asked.join(model.rare.hint("shuffle_merge"), "key").repartition(tasks, "asker")
-    returns = rows.drop("text", "group").withColumn("bits", F.lit(0.0)).schema.toNullable()
-    scored = rows.groupBy("group").cogroup(fetched.groupBy("asker")).applyInArrow(score, returns)
-    return scored.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    def scored(texts: pa.RecordBatch, *fetched: Odds) -> pa.RecordBatch:
+        return texts.drop_columns("text").append_column("bits", pa.array(mixer.value.bits(texts["text"], *fetched)))
+
+    def score_or_pack(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        keys, waits = mixer.value.lacking(chunk["text"])
+        done = scored(chunk.filter(~waits)).to_struct_array()
+        waiting = {"waits": [bool(waits.any())], "texts": [pack_rows(chunk.filter(waits))], "keys": [pack(keys)]}
+        return pa.record_batch({"done": as_lists(done, bounds_of([len(done)])), **waiting})
+
+    rows = docs.select(*kept, valid_text())
+    returns = rows.drop("text").withColumn("bits", F.lit(0.0)).schema.toNullable()
+    parted = f"done array<{returns.simpleString()}>, waits boolean, texts binary, keys binary"
+    groups = map_chunks(rows, score_or_pack, parted, 2 * _GROUP_BYTES)
+    groups = settle(groups.withColumn("group", F.monotonically_increasing_id()))
+    waited = _with_rare_odds(groups.where("waits").select("group", "texts", "keys"), model.rare, scored, returns)
+    return groups.select(F.inline("done")).union(waited)
+
+
+def _with_rare_odds(
+    groups: DataFrame, rare: DataFrame, work: Callable[[pa.RecordBatch, Odds], pa.RecordBatch], returns: StructType
+) -> DataFrame:
+    """What `work` makes of each `group`'s packed `texts` and the odds of its `keys`. It asks each shard in one row."""
+    tasks = _tasks(groups, groups.count())
+    shards = max(tasks, rare.count() // _CONTEXTS_PER_SHARD)
+
+    def shard_of(keys: Column | np.ndarray) -> Column | np.ndarray:
+        return keys % _PRIME % shards
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in (group for batch in batches for group in batch.to_pylist()):
+            keys = unpack(group["keys"], np.int64)
+            asked = _by_shard(shard_of(keys), keys=keys)
+            yield asked.append_column("asker", pa.repeat(group["group"], len(asked)))
+
+    def answer(asked: pa.Table, listed: pa.Table) -> pa.Table:
+        keys, bounds = from_blobs(asked["keys"], np.int64)
+        return asked.drop_columns("keys").append_column("log_odds", as_blobs(Odds.of(listed).take(keys), bounds))
+
+    def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
+        keys = unpack(group["keys"][0].as_py(), np.int64)
+        as_asked, log_odds = np.argsort(shard_of(keys), kind="stable"), np.empty(len(keys), np.int8)
+        log_odds[as_asked] = from_blobs(answers.sort_by("shard")["log_odds"], np.int8)[0]
+        return pa.table(work(unpack_rows(group["texts"][0].as_py()), Odds(keys, log_odds)))
+
+    asked = groups.select("group", "keys").mapInArrow(ask, "shard bigint, keys binary, asker bigint")
+    sides = asked, rare.withColumn("shard", shard_of(F.col("key")))
+    asked, listed = (side.repartition(shards, "shard").groupBy("shard") for side in sides)
+    answers = asked.cogroup(listed).applyInArrow(answer, "shard bigint, asker bigint, log_odds binary")
+    answers = answers.repartition(tasks, "asker").groupBy("asker")
+    return groups.repartition(tasks, "group").groupBy("group").cogroup(answers).applyInArrow(finish, returns)
 
 
 def _unigram_scores(docs: DataFrame) -> DataFrame:
