@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import assert_matches_sql, assert_rows
 from tillhouse.llm import context_mixing, lm_scoring, queries, sql
-from tillhouse.llm.arrays import distinct_values
+from tillhouse.llm.arrays import HashIndex, distinct_values
 from tillhouse.llm.context_mixing import Windows
 from tillhouse.llm.lm_scoring import score_texts, train_mixer
 
@@ -94,6 +94,46 @@ def test_distinct_values_are_those_of_numpy(size):
     assert all(map(np.array_equal, distinct_values(values), np.unique(values, return_inverse=True)))
 
 
+@pytest.mark.parametrize("size", [0, 1, 3, 4000])
+def test_the_hash_index_finds_its_values_and_no_others(size):
+    values = np.random.default_rng(4).permutation(np.arange(8000, dtype=np.uint64)) ** 4
+    assert HashIndex(values[:size]).find(values).tolist() == [*range(size), *[-1] * (len(values) - size)]
+
+
+@pytest.mark.parametrize("pending", [10, 300, 10_000])
+def test_partial_sums_lose_no_copy(monkeypatch, pending):
+    monkeypatch.setattr(lm_scoring, "_PENDING_WINDOWS", pending)
+    values = np.random.default_rng(5).integers(0, 1000, (23, 100), np.uint64)
+    sums = list(lm_scoring._partly_summed(np.unique(part, return_counts=True) for part in values))
+    assert all(len(set(distinct)) == len(distinct) < 2 * pending + 100 for distinct, _ in sums)
+    assert np.array_equal(np.sort(np.concatenate([np.repeat(*tally) for tally in sums])), np.sort(values, axis=None))
+
+
+def test_common_windows_are_scored_without_searching_the_odds(mixer, monkeypatch):
+    searched, take = [], context_mixing.Odds.take
+    monkeypatch.setattr(context_mixing.Odds, "take", lambda odds, keys: searched.append(len(keys)) or take(odds, keys))
+    mixer.bits(pa.array(TRAINING))
+    assert sum(searched) == 0
+    mixer.bits(pa.array([*TRAINING, "0123456789"]))
+    assert 0 < sum(searched) < 1000
+
+
+@pytest.mark.parametrize("bits", [0, 30_000])
+def test_texts_cost_exactly_the_same_however_many_windows_are_held(spark, monkeypatch, bits):
+    monkeypatch.setattr(lm_scoring, "BROADCAST_BITS", bits)
+    monkeypatch.setattr(lm_scoring, "_GROUP_BYTES", 20_000)
+    mixer = train_mixer(documents(spark, enumerate(TRAINING))).mixer
+    windows, uses = np.unique(next(Windows.of(pa.array(TRAINING))).values, return_counts=True)
+    held = mixer.common.holds(windows)
+    assert bits / 4 <= mixer.predictors.code.lengths[Windows.pairs(windows[held])].sum() <= bits
+    assert (uses[held] > uses[~held].max()).all()
+
+    texts = pa.array([*TRAINING[:5], prose(605, 20_000), *(text for _, text in odd_rows())])
+    with_some = mixer.bits(texts)
+    mixer.hold(mixer.odds, windows)
+    assert np.array_equal(mixer.bits(texts), with_some)
+
+
 def test_contexts_that_were_never_seen_say_nothing(mixer):
     (windows,) = Windows.of(pa.array(["".join(map(str, range(20_000)))]))
     words, _ = mixer.predictors.evidence(np.unique(windows.values[5:]), [mixer.odds])

@@ -68,6 +68,34 @@ def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places
 
 
+class HashIndex:
+    """Finds distinct unsigned 64-bit values by linear probing. The earlier one is listed, the sooner it is found."""
+
+    def __init__(self, values: np.ndarray):
+        self._slot_bits = (2 * len(values) + 1).bit_length()
+        # An empty slot holds -1, and so reads the spare value at the end.
+        self._values, self._places = np.append(values, np.uint64(0)), np.full(1 << self._slot_bits, -1, np.int32)
+        places, slots = np.arange(len(values))[::-1], self._slots(values)[::-1]
+        while len(places):
+            free = self._places[slots] < 0
+            self._places[slots[free]] = places[free]
+            lost = self._places[slots] != places
+            places, slots = places[lost], (slots[lost] + 1) % len(self._places)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each of `values` in the list; -1 for one that is not there."""
+        slots = self._slots(values)
+        places = self._places.take(slots)
+        unsure, step = np.flatnonzero((self._values.take(places) != values) & (places >= 0)), 1
+        while len(unsure):
+            places[unsure] = found = self._places.take(slots[unsure] + step, mode="wrap")
+            unsure, step = unsure[(self._values.take(found) != values[unsure]) & (found >= 0)], step + 1
+        return places
+
+    def _slots(self, values: np.ndarray) -> np.ndarray:
+        return (values * GOLDEN >> 64 - self._slot_bits).view(np.int64)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One Arrow list per run."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

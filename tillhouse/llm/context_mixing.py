@@ -14,12 +14,14 @@ from a later one or from another text, and a long text is as fast as many short
 
 All that is known about a byte's bits follows from its *case*: its window, and how many bits the match gets right.
 So the distinct cases of a corpus, with their numbers of copies, stand for all of its bits in training.
+For scoring, what the predictors say about the most common windows is worked out once, and about others when met.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, distinct_values, equal_runs, ranges
+from tillhouse.llm.arrays import HashIndex, bounds_of, distinct_values, equal_runs, ranges
 from tillhouse.llm.words import chunk_rows, eight_bytes, framed_bytes
 
 ORDERS = range(1, 6)
@@ -59,9 +61,15 @@ _LANE_STRIDES = 256
 _LANES_AT_ONCE = 128
 # Looking up a bit takes ten times the memory of its word, so only this many cases are looked up together.
 _CASES_AT_ONCE = 1 << 15
+# The words of this many cases, and the indices that pick them, fit a processor's cache.
+_CASES_IN_CACHE = 1 << 12
 # Contexts start afresh after this many bytes of one text, which bounds the memory that it needs.
 _PIECE_BYTES = 1 << 20
 
+# The match's share of a word as its lead falls from the longest. It bets rightly while it leads, and wrongly once.
+_LEADS = np.arange((1 << _LEAD_BITS) - 2, -_LONGEST_CODE - 1, -1)
+_BETS = np.select([_LEADS > 0, _LEADS == 0], [_CERTAIN, 256 - _CERTAIN]) << 8 * _MATCH | (_LEADS >= 0) << 8 * _GATE
+
 
 class ByteCode:
     """Huffman codes of all 256 bytes: one to follow each of the most frequent bytes, and one to follow any other.
@@ -107,7 +115,8 @@ class Windows(NamedTuple):
         pieces = pa.array([ended[number][at : at + _PIECE_BYTES] for number, at in cuts], pa.binary())
         for rows in chunk_rows(pieces, 3 * _PIECE_BYTES):
             data, bounds = framed_bytes(pieces[rows], before=START * _CONTEXT_BYTES)
-            values = eight_bytes(data)[: -_CONTEXT_BYTES - 1][data[_CONTEXT_BYTES:] != START[0]]
+            eights = eight_bytes(data)
+            values = np.concatenate([eights[start : end - _CONTEXT_BYTES] for start, end in pairwise(bounds.tolist())])
             values &= (1 << _CONTEXT_BITS + 8) - 1
             yield cls(values, bounds_of(np.diff(bounds) - _CONTEXT_BYTES), np.array([text for text, _ in cuts[rows]]))
 
@@ -118,7 +127,16 @@ class Windows(NamedTuple):
 
     def cases(self, code: ByteCode) -> np.ndarray:
         """Each window above one more than its agreement with the match."""
-        return self.values << _LEAD_BITS | (_agreement_with_match(self, code) + 1).view(np.uint8)
+        return np.concatenate(list(self.cases_in_parts(code)))
+
+    def cases_in_parts(self, code: ByteCode) -> Iterator[np.ndarray]:
+        """The same in order, in arrays of bounded size."""
+        for first, end in pairwise(equal_runs(self.bounds[:-1] // _CASES_AT_ONCE).tolist()):
+            bounds = self.bounds[first : end + 1]
+            values = self.values[bounds[0] : bounds[-1]]
+            agreed = _agreement_with_match(values, bounds - bounds[0], code)
+            for part in _parts(len(values), 2 * _CASES_AT_ONCE):
+                yield values[part] << _LEAD_BITS | (agreed[part] + 1).view(np.uint8)
 
     @staticmethod
     def in_cases(cases: np.ndarray) -> np.ndarray:
@@ -194,19 +212,21 @@ class Predictors:
             zeros = np.add.reduceat(uses, firsts) - ones
             yield pa.record_batch({"key": keys[by_key[firsts]], "zeros": zeros, "ones": ones})
 
-    def lacking(self, windows: Windows, frequent: Odds) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys of these windows beyond those of the most `frequent` contexts, and the texts with any.
+    def lacks(self, windows: np.ndarray, frequent: Odds) -> np.ndarray:
+        """Whether each window has a key beyond those of the most `frequent` contexts.
 
-        No key of a window is rarer than that of its last bit in the longest context, so most need no other look.
+        No key of a window is rarer than that of its last bit in the longest context, so no other needs a look.
         """
-        distinct, numbers = distinct_values(windows.values)
-        pairs = Windows.pairs(distinct)
+        pairs = Windows.pairs(windows)
         last_nodes = self.code.nodes.take(self.code.starts.take(pairs) + self.code.lengths.take(pairs) - 1)
-        last_keys = _context_keys(distinct.view(np.int64), ORDERS[-1]) | last_nodes
-        lacks = ~frequent.lists(last_keys)
+        return ~frequent.lists(_context_keys(windows.view(np.int64), ORDERS[-1]) | last_nodes)
+
+    def lacking(self, windows: np.ndarray, frequent: Odds) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of these windows beyond those of the most `frequent` contexts, and whether each has any."""
+        distinct, numbers = distinct_values(windows)
+        lacks = self.lacks(distinct, frequent)
         keys = _distinct(np.concatenate([self._spell(distinct[lacks], order)[-1] for order in ORDERS]))
-        pieces = np.logical_or.reduceat(lacks.take(numbers), windows.bounds[:-1])
-        return keys[~frequent.lists(keys)], windows.texts[pieces]
+        return keys[~frequent.lists(keys)], lacks.take(numbers)
 
     @staticmethod
     def is_long(key: Column) -> Column:
@@ -222,7 +242,7 @@ class Predictors:
     def evidence(self, distinct: np.ndarray, tables: Sequence[Odds]) -> tuple[np.ndarray, np.ndarray]:
         """A word per bit of these ascending windows, with the log-odds in its favour; and where each one's bits start.
 
-        A key is in one of `tables` at most. A stride of zero words follows, for padding.
+        A key is in one of `tables` at most.
         """
 
         def look_up(order: int, keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -235,7 +255,7 @@ class Predictors:
         return self._evidence(distinct, look_up)
 
     def training_evidence(self, cases: np.ndarray, short: Counts, long: Counts) -> tuple[np.ndarray, np.ndarray]:
-        """The same for ascending cases that were counted, with the match's bets and without the padding.
+        """The same for ascending cases that were counted, with the match's bets.
 
         Each bit is taken out of the counts that predict it, or long contexts would be trusted for remembering it.
         """
@@ -244,8 +264,7 @@ class Predictors:
             return (long if order in LONG_ORDERS else short).odds_without(keys, bits)
 
         words, firsts = self._evidence(Windows.in_cases(cases), look_up)
-        _add_bets(words, firsts, cases)
-        return words[:-STRIDE], firsts
+        return words | _places_and_bets(cases, firsts, firsts[:-1])[1], firsts
 
     def _evidence(self, distinct: np.ndarray, look_up: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Each order adds its field to the words of the order below, which tells fewer windows apart."""
@@ -260,9 +279,7 @@ class Predictors:
         starts_word = np.repeat(Windows.pairs(distinct[runs[:-1]]) & 255 <= ord(" "), lengths)
         fields[:, _GATE] = 4 * (np.abs(longest) > _CERTAIN).view(np.int8) + 2 * starts_word.view(np.int8)
         lengths = np.repeat(lengths, np.diff(runs))
-        padded = np.zeros(lengths.sum() + STRIDE, np.int64)
-        words.take(ranges(firsts, lengths), out=padded[:-STRIDE], mode="clip")
-        return padded, bounds_of(lengths)
+        return words.take(ranges(firsts, lengths)), bounds_of(lengths)
 
     def _spell(self, windows: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
         """The runs of windows that look alike to an order, each run's code length, and all their bits with keys."""
@@ -279,35 +296,68 @@ class Predictors:
         return lengths, ranges(self.code.starts[pairs], lengths)
 
 
+class CommonWindows:
+    """The evidence for those of some distinct `windows` that need no more than `odds`. The most common come first."""
+
+    def __init__(self, windows: np.ndarray, predictors: Predictors, odds: Odds):
+        windows = windows[~predictors.lacks(windows, odds)]
+        self._predictors, self._index = predictors, HashIndex(windows)
+        self._firsts = bounds_of(predictors.code.lengths.take(Windows.pairs(windows))).astype(np.int32)
+        self._words, ascending = np.zeros(self._firsts[-1] + _LONGEST_CODE, np.int64), np.argsort(windows)
+        for part in _parts(len(windows)):
+            words, starts = predictors.evidence(windows[ascending[part]], [odds])
+            self._words[ranges(self._firsts[ascending[part]], np.diff(starts))] = words
+
+    def holds(self, windows: np.ndarray) -> np.ndarray:
+        """Whether each of `windows` has its evidence here."""
+        return np.concatenate([self._index.find(windows[part]) >= 0 for part in _parts(len(windows))])
+
+    def evidence(self, windows: Windows, lengths: np.ndarray, tables: Sequence[Odds], out: np.ndarray) -> None:
+        """Write `out` a word per bit of any windows, whose codes have these `lengths`, with the match's bets.
+
+        A window that is not held here reads the zero words at the end, and then gets what `tables` say about it.
+        """
+        end, missed = 0, []
+        for cases in windows.cases_in_parts(self._predictors.code):
+            numbers, bounds = self._index.find(Windows.in_cases(cases)), end + bounds_of(lengths[: len(cases)])
+            starts, others = self._firsts.take(numbers), np.flatnonzero(numbers < 0)
+            for part in _parts(len(cases), _CASES_IN_CACHE):
+                places, bets = _places_and_bets(cases[part], bounds[part.start : part.stop + 1] - end, starts[part])
+                np.bitwise_or(self._words.take(places, mode="wrap"), bets, out=out[end : end + len(places)])
+                end += len(places)
+            missed.append((Windows.in_cases(cases[others]), bounds[others].astype(np.int32)))
+            lengths = lengths[len(cases) :]
+        missed, firsts = map(np.concatenate, zip(*missed))
+        ascending = np.argsort(missed)
+        for part in _parts(len(missed)):
+            words, starts = self._predictors.evidence(missed[ascending[part]], tables)
+            out[ranges(firsts[ascending[part]], np.diff(starts))] |= words
+
+
 class Strides:
     """The bits of some windows, each piece padded to whole strides with bits about which nothing is known."""
 
-    def __init__(self, windows: Windows, predictors: Predictors, tables: Sequence[Odds]):
-        cases, numbers = distinct_values(windows.cases(predictors.code))
-        lengths = predictors.code.lengths.take(Windows.pairs(Windows.in_cases(cases)))
-        firsts, lengths = bounds_of(lengths), lengths.take(numbers)
-        self._words = np.zeros(firsts[-1] + STRIDE, np.int64)
-        for at in range(0, len(cases), _CASES_AT_ONCE):
-            part = cases[at : at + _CASES_AT_ONCE]
-            words, starts = predictors.evidence(Windows.in_cases(part), tables)
-            _add_bets(words, starts, part)
-            self._words[firsts[at] : firsts[at] + len(words)] = words
-        sizes = np.add.reduceat(lengths, windows.bounds[:-1], dtype=np.int64)
+    def __init__(self, windows: Windows, code: ByteCode, common: CommonWindows, tables: Sequence[Odds]):
+        pairs = (Windows.pairs(windows.values[part]) for part in _parts(len(windows.values)))
+        lengths = np.concatenate(list(map(code.lengths.take, pairs)))
+        sizes = np.add.reduceat(lengths, windows.bounds[:-1], dtype=np.int32)
         self.padding = -sizes % STRIDE
-        self.bounds = bounds_of((sizes + self.padding) // STRIDE)
+        counts, end = (sizes + self.padding) // STRIDE, sizes.sum()
+        self.bounds = bounds_of(counts)
+
+        words = np.empty(end + STRIDE * len(sizes), np.int64)
+        common.evidence(windows, lengths, tables, out=words)
+        self._runs = np.lib.stride_tricks.sliding_window_view(words, STRIDE)
+        self._starts = np.repeat(bounds_of(sizes)[:-1], counts) + STRIDE * ranges(0, counts)
 
-        # From one bit of a byte to the next, its word's place rises by 1.
-        lengths = np.insert(lengths, windows.bounds[1:], self.padding)
-        begun = np.cumsum(lengths, dtype=np.int32) - lengths
-        places = np.insert(firsts.astype(np.int32).take(numbers), windows.bounds[1:], firsts[-1])
-        self._places = np.repeat(places - begun, lengths).reshape(-1, STRIDE)
-        self._places += np.arange(0, self._places.size, STRIDE, np.int32)[:, None]
-        self._places += np.arange(STRIDE, dtype=np.int32)
+        # The last stride of each piece is read from a padded copy behind all the bits.
+        last = self.bounds[1:] - 1
+        words[end:] = (self._runs[self._starts[last]] * (np.arange(STRIDE) < STRIDE - self.padding[:, None])).ravel()
+        self._starts[last] = np.arange(end, len(words), STRIDE)
 
     def fields(self, strides: np.ndarray) -> np.ndarray:
         """The fields of every bit of these strides."""
-        words = self._words.take(self._places.take(strides, axis=0), mode="wrap")
-        return words.view(np.int8).reshape(-1, STRIDE, _FIELDS)
+        return self._runs[self._starts[strides]].view(np.int8).reshape(-1, STRIDE, _FIELDS)
 
 
 class Mixer:
@@ -320,19 +370,25 @@ class Mixer:
     )
 
     def __init__(self, predictors: Predictors, odds: Odds):
-        self.predictors, self.odds = predictors, odds
+        self.predictors = predictors
+        self.hold(odds, np.zeros(0, np.uint64))
         self.weights = np.full((_FIELDS, _GATES), _STEP / len(ORDERS), np.float32)
         self.weights[_GATE] = 0
         self.corrections = np.zeros(_MAP_SIZE, np.float32)
 
+    def hold(self, odds: Odds, common: np.ndarray) -> None:
+        """Keep these `odds` in memory, and the evidence for the `common` windows, which changes only the speed."""
+        self.odds, self.common = odds, CommonWindows(common, self.predictors, odds)
+
     def bits(self, texts: pa.Array, *fetched: Odds) -> np.ndarray:
         """The bits that each text and its end cost, given the odds `fetched` for contexts that `odds` lacks."""
         totals = np.zeros(len(texts))
         for windows in Windows.of(texts):
-            strides = Strides(windows, self.predictors, [self.odds, *fetched])
+            strides = Strides(windows, self.predictors.code, self.common, [self.odds, *fetched])
             np.subtract.at(totals, windows.texts, strides.padding)
             for pieces, costs in self._lanes(strides):
                 np.add.at(totals, windows.texts[pieces], costs)
+            del strides
         return totals
 
     def lacking(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -340,9 +396,11 @@ class Mixer:
         keys, needs_any = [np.zeros(0, np.int64)], np.zeros(len(texts), bool)
         for rows in chunk_rows(texts):
             for windows in Windows.of(texts[rows]):
-                lacked, needing = self.predictors.lacking(windows, self.odds)
+                others = np.flatnonzero(~self.common.holds(windows.values))
+                lacked, lacks = self.predictors.lacking(windows.values[others], self.odds)
                 keys.append(lacked)
-                needs_any[rows.start + needing] = True
+                pieces = np.diff(np.searchsorted(others[lacks], windows.bounds)) > 0
+                needs_any[rows.start + windows.texts[pieces]] = True
         return _distinct(np.concatenate(keys)), needs_any
 
     def fit(self, all_slopes: Callable[[Mixer], np.ndarray]) -> None:
@@ -393,30 +451,44 @@ class Mixer:
             yield pieces[group], self._advance(strides, firsts[group], lengths[group])
 
     def _advance(self, strides: Strides, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Take lanes to their ends. The longest come first, so those still running are always the first."""
+        """Take lanes to their ends. The longest come first, so those still running are always the first.
+
+        All steps work in the same two large arrays, which therefore stay in the processor's cache.
+        """
         lanes = len(firsts)
         weights, corrections = np.tile(self.weights.T.copy(), (lanes, 1, 1)), np.tile(self.corrections, lanes)
         lane, bit = np.indices((lanes, STRIDE))
         first_sets, first_entries, first_errors = lane * _GATES, lane * _MAP_SIZE, lane * _GATES * STRIDE + bit
-        costs = np.zeros(lanes)
+        arrays, costs = np.empty((2, lanes, STRIDE, _FIELDS), np.float32), np.zeros(lanes)
+        # Numpy compares with an array three times as fast as with a single number.
+        limits = np.full((3, lanes, STRIDE), np.reshape([_MAP_SIZE - 1, 1e-30, -60], (3, 1, 1)), np.float32)
         for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
-            fields = strides.fields(firsts[:running] + step)
-            evidence, gate = fields.astype(np.float32), fields[:, :, _GATE].astype(np.int64)
-            chosen = weights.reshape(-1, _FIELDS).take(first_sets[:running] + gate, axis=0, mode="wrap")
-            mixed = np.einsum("lbf,lbf->lb", evidence, chosen)
+            evidence, work, own_weights = arrays[0, :running], arrays[1, :running], weights[:running]
+            last_entry, least_size, least_odds = limits[0, :running], limits[1, :running], limits[2, :running]
+            evidence[:] = fields = strides.fields(firsts[:running] + step)
+            gate = fields[:, :, _GATE].astype(np.int64)
+            weights.reshape(-1, _FIELDS).take(first_sets[:running] + gate, axis=0, out=work, mode="wrap")
+            mixed = np.einsum("lbf,lbf->lb", evidence, work)
             size = np.abs(mixed)
-            entry = first_entries[:running] + np.minimum(2 * size, _MAP_SIZE - 1).astype(np.int32)
-            side = mixed / np.maximum(size, 1e-30)
-            odds_against = np.exp(np.minimum(-(size + corrections.take(entry)) * side, 60))
+            side = np.divide(mixed, np.maximum(size, least_size), out=mixed)
+            entry = np.minimum(size + size, last_entry).astype(np.int64)
+            entry += first_entries[:running]
+            size += corrections.take(entry, mode="wrap")
+            odds_against = np.exp(-np.maximum(size * side, least_odds), out=size)
             total_odds = 1 + odds_against
-            costs[:running] += np.log2(total_odds).sum(axis=1)
-
-            error = odds_against / total_odds
-            corrections += np.bincount(entry.ravel(), (error * side).ravel(), len(corrections)) * _MAP_RATE
-            by_gate = np.zeros((running, _GATES, STRIDE), np.float32)
-            by_gate.ravel()[first_errors[:running] + gate * STRIDE] = error * (_MIXER_RATE * _STEP * _STEP)
-            weights[:running] += by_gate @ evidence
-            weights[:running, :, _GATE] = 0
+            error = np.divide(odds_against, total_odds, out=odds_against)
+            costs[:running] += np.log2(total_odds, out=total_odds).sum(axis=1)
+
+            side *= error
+            corrections += np.bincount(entry.ravel(), side.ravel(), len(corrections)) * _MAP_RATE
+            # There are as many gates as fields, so `work` can hold each bit's error under its gate.
+            gate *= STRIDE
+            gate += first_errors[:running]
+            error *= _MIXER_RATE * _STEP * _STEP
+            work.view(np.uint8).fill(0)
+            work.ravel()[gate] = error
+            own_weights += work.reshape(running, _GATES, STRIDE) @ evidence
+            own_weights[:, :, _GATE] = 0
         return costs
 
 
@@ -425,6 +497,10 @@ def _context_keys(visible: np.ndarray, order: int) -> np.ndarray:
     return (order << _CONTEXT_BITS | visible & (1 << 8 * order) - 1) << 8
 
 
+def _parts(cases: int, size: int = _CASES_AT_ONCE) -> list[slice]:
+    return [slice(at, at + size) for at in range(0, cases, size)]
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[equal_runs(ordered)[:-1]]
@@ -437,25 +513,33 @@ def _cost_slopes(log_odds: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray,
     return pull, pull * (1 - error)
 
 
-def _add_bets(words: np.ndarray, firsts: np.ndarray, cases: np.ndarray) -> None:
-    """Enter the match into the words of these cases. It bets rightly while it leads, and wrongly once."""
-    fields = words[:-STRIDE].view(np.int8).reshape(-1, _FIELDS)
-    lead = -ranges(1 - (cases & (1 << _LEAD_BITS) - 1).view(np.int64), np.diff(firsts)).astype(np.int8)
-    fields[:, _MATCH] = ((lead > 0).view(np.int8) - (lead == 0)) * _CERTAIN
-    fields[:, _GATE] += lead >= 0
+def _places_and_bets(cases: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit within the `bounds` of these cases: its place counted on from `starts`, and its word of `_BETS`.
 
-
-def _agreement_with_match(windows: Windows, code: ByteCode) -> np.ndarray:
+    Both indices rise by one from bit to bit, so they are counted up together in the two halves of one number.
+    """
+    step = 1 << 32 | 1
+    begun = starts.astype(np.int64) << 32 | (~cases & (1 << _LEAD_BITS) - 1).view(np.int64)
+    begun[1:] -= begun[:-1] + (np.diff(bounds[:-1]) - 1) * step
+    both = np.full(bounds[-1], step)
+    both[bounds[:-1]] = begun
+    places = np.cumsum(both)
+    np.bitwise_and(places, (1 << 32) - 1, out=both)
+    places >>= 32
+    return places, _BETS.take(both, mode="wrap")
+
+
+def _agreement_with_match(windows: np.ndarray, bounds: np.ndarray, code: ByteCode) -> np.ndarray:
     """How many bits each byte shares with the one that last followed its context in its piece; -1 without one."""
     place_bits = 64 - _CONTEXT_BITS
-    keys = windows.values << place_bits
+    keys = windows << place_bits
     keys |= np.arange(len(keys), dtype=np.uint32)
-    for piece in np.split(keys, windows.bounds[1:-1]):
-        piece.sort()
+    for start, end in pairwise(bounds.tolist()):
+        keys[start:end].sort()
     repeats = np.append(False, keys[1:] ^ keys[:-1] < 1 << place_bits)
-    repeats[windows.bounds[:-1]] = False
+    repeats[bounds[:-1]] = False
     keys &= (1 << place_bits) - 1
-    codes = code.aligned.take(Windows.pairs(windows.values)).take(keys.view(np.int64))
+    codes = code.aligned.take(Windows.pairs(windows)).take(keys.view(np.int64))
     differing = np.frexp((codes ^ np.roll(codes, 1)).astype(np.float32))[1].astype(np.int8)
     agreed = np.empty(len(keys), np.int8)
     agreed[keys.view(np.int64)] = (_LONGEST_CODE + 1 - differing) * repeats - 1

@@ -35,6 +35,7 @@ from tillhouse.scratch import scratch_scope
 
 BROADCAST_WORDS = 1_000_000
 BROADCAST_CONTEXTS = 4_000_000
+BROADCAST_BITS = 4_000_000
 
 _TUNING_CHARACTERS = 2000
 _PENDING_WORDS = _PENDING_WINDOWS = 2_000_000
@@ -72,6 +73,7 @@ def train_mixer(training: DataFrame) -> CorpusModel:
         cases = settle(_case_counts(texts, predictors.code, shards=1 + int(pairs.sum()) // _GROUP_BYTES))
         short, long = _context_counts(cases, predictors)
         mixer, counts = _fitted_mixer(cases, short, predictors), short.union(long)
+        common = _common_windows(cases, predictors.code)
 
     odds = counts.select("key", predictors.log_odds(zeros, ones), F.floor(F.log2(zeros + ones)).alias("magnitude"))
     contexts, rare = 0, None
@@ -80,7 +82,7 @@ def train_mixer(training: DataFrame) -> CorpusModel:
             rare = odds.where(F.col("magnitude") <= magnitude).drop("magnitude")
             odds = odds.where(F.col("magnitude") > magnitude)
             break
-    mixer.odds = Odds.of(odds.drop("magnitude").toArrow())
+    mixer.hold(Odds.of(odds.drop("magnitude").toArrow()), common)
     return CorpusModel(mixer, rare)
 
 
@@ -177,6 +179,28 @@ def _fitted_mixer(cases: DataFrame, short: DataFrame, predictors: Predictors) ->
     return mixer
 
 
+def _common_windows(cases: DataFrame, code: ByteCode) -> np.ndarray:
+    """The windows that occur most often, the most common first, with codes of `BROADCAST_BITS` at most in all."""
+
+    def magnitudes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for shard, copies in _tallies(batches):
+            windows, uses = _summed([(Windows.in_cases(shard), copies)])
+            yield windows, np.log2(uses).astype(np.int8)
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        seen = (np.bincount(size, code.lengths[Windows.pairs(windows)], 64) for windows, size in magnitudes(batches))
+        return sum(seen, np.zeros(64))
+
+    least = np.count_nonzero(np.cumsum(sum_over_tasks(cases, bits)[::-1]) > BROADCAST_BITS)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows, size in magnitudes(batches):
+            yield pa.record_batch({"window": windows.view(np.int64), "magnitude": size}).filter(size >= least)
+
+    chosen = cases.mapInArrow(choose, "window bigint, magnitude tinyint").toArrow()
+    return chosen.sort_by([("magnitude", "descending")])["window"].to_numpy().view(np.uint64)
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
     return (windows for chunk in chunks(batches) for windows in Windows.of(chunk["text"]))
 
@@ -189,13 +213,19 @@ def _summed(parts: list[_Tally]) -> _Tally:
 
 
 def _partly_summed(parts: Iterable[_Tally]) -> Iterator[_Tally]:
-    """Sums of neighbouring parts, each of which ends once it has more than `_PENDING_WINDOWS` values."""
+    """Sums of neighbouring parts, each of which ends once it has more than `_PENDING_WINDOWS` values.
+
+    Parts wait until they are as large as the sum so far, which would otherwise be copied once for each of them.
+    """
     pending = []
     for part in parts:
-        pending = [_summed([*pending, part])]
+        pending.append(part)
+        if sum(len(values) for values, _ in pending) >= 2 * len(pending[0][0]):
+            pending = [_summed(pending)]
         if len(pending[0][0]) > _PENDING_WINDOWS:
             yield pending.pop()
-    yield from pending
+    if pending:
+        yield _summed(pending)
 
 
 def _as_rows(tally: _Tally, per_row: int) -> pa.RecordBatch:
