@@ -4,6 +4,9 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, a
 it kept. All but the last return the columns of `docs`. To run them all:
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus folder> <new output folder>
+
+The last two stages leave their work to the caller's action, so they lower the session's limit on Arrow batches for it.
+`run` puts the limit back.
 """
 
 import argparse
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import decontaminate
-from tillhouse.llm.frames import settle
+from tillhouse.llm.frames import keep_batches_small, settle, small_batches
 from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.line_dedup import without_repeated_lines
 from tillhouse.llm.quality import filter_quality
@@ -38,11 +41,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
+    keep_batches_small(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document as piece ids, with the next best segmentations for sampling during training."""
+    keep_batches_small(spark)
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
@@ -58,8 +63,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each one's result is written as Parquet under `spark.checkpoint.dir`."""
     docs = spread_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = settle(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -4,13 +4,17 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.memory import peak_bytes
 from tests.support import assert_matches_sql, assert_rows
 from tillhouse.llm import queries, sql
+from tillhouse.llm.arrays import as_blobs, from_blobs
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.jaccard_join import JaccardJoin, OrderedSet
+from tillhouse.llm.shingle_sets import _answer, _sets_of
 from tillhouse.session import small_frame
 
 
@@ -120,3 +124,26 @@ def test_components_of_a_long_path_and_a_star(spark):
 
 def test_the_query_matches_its_sql(spark, sample_archive):
     assert_matches_sql(queries.jaccard_join(spark, sample_archive), sample_archive, sql.SHINGLE_COMPONENTS)
+
+
+def test_a_shard_counts_its_shingles_exactly_in_little_memory():
+    chance = np.random.default_rng(6)
+    keys = chance.choice(chance.integers(0, 2**32, 4_000_000, np.uint32), 1_200_000)
+    copies, bounds = chance.choice(np.array([1, 1, 2, 255], np.uint8), len(keys)), np.arange(0, len(keys) + 1, 3000)
+    blobs = {"keys": as_blobs(keys, bounds), "copies": as_blobs(copies, bounds)}
+    requests = pa.table({"sender": range(400), "shard": [0] * 400, **blobs})
+    assert peak_bytes(lambda: _answer(requests)) < 20 * len(keys)
+
+    asked = np.unique(keys, return_inverse=True)[1]
+    commonness, answered = from_blobs(_answer(requests)["commonness"], np.uint8)
+    assert np.array_equal(commonness, np.ceil(2 * np.log2(np.bincount(asked, copies)))[asked])
+    assert np.array_equal(answered, bounds)
+
+
+def test_a_large_block_gives_each_text_its_own_set():
+    texts = [prose(seed, 2000) for seed in range(80)] + [text for _, text in odd_rows()]
+    block = pa.table({"doc_id": range(len(texts)), "text": texts})
+    ids, shingles, bounds = _sets_of(block, 5)
+    assert ids.tolist() == list(range(len(texts)))
+    for row, one_set in enumerate(np.split(shingles, bounds[1:-1])):
+        assert np.array_equal(one_set, _sets_of(block.slice(row, 1), 5)[1])

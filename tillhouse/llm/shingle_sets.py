@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import as_blobs, bounds_of, equal_runs, from_blobs, run_sums
 from tillhouse.llm.frames import settle, text_bytes
 from tillhouse.llm.tasks import ship_library
-from tillhouse.llm.words import CHUNK_BYTES, Words, shingle_hashes
+from tillhouse.llm.words import CHUNK_BYTES, Words, chunk_rows, shingle_hashes
 
 _BLOCKS_PER_SHARD = 4
+# Hashing and counting take many times the memory of their input, so they go through this much at a time.
+_TEXT_AT_ONCE, _KEYS_AT_ONCE = 1 << 18, 1 << 18
 _SETS = "doc_id bigint, size bigint, shared bigint, signature binary, shingles binary, prefix array<bigint>"
 
 
@@ -64,13 +66,21 @@ def _sets_of(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     """The block's ids, and the distinct shingles of each one's greatest text with their bounds."""
     block = block.sort_by([("doc_id", "ascending"), ("text", "descending")])
     block = block.take(equal_runs(block["doc_id"].to_numpy())[:-1])
-    words = Words.split(pc.ascii_lower(block["text"].combine_chunks()))
+    texts = block["text"].combine_chunks()
+    parts = (_distinct_shingles(texts[rows], width) for rows in chunk_rows(texts, _TEXT_AT_ONCE))
+    shingles, sizes = map(np.concatenate, zip(*parts))
+    return block["doc_id"].to_numpy(), shingles, bounds_of(sizes)
+
+
+def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles in ascending order, and how many they are."""
+    words = Words.split(pc.ascii_lower(texts))
     shingles, bounds = shingle_hashes(words.hashes(), words.bounds, width)
     for one_set in np.split(shingles, bounds[1:-1]):
         one_set.sort()
     is_new = np.zeros(len(shingles) + 1, bool)
     is_new[equal_runs(shingles)] = is_new[bounds] = True
-    return block["doc_id"].to_numpy(), shingles[is_new[:-1]], bounds_of(is_new[:-1])[bounds]
+    return shingles[is_new[:-1]], run_sums(is_new[:-1], bounds)
 
 
 def _counting_keys(shingles: np.ndarray, shards: int) -> np.ndarray:
@@ -81,10 +91,15 @@ def _counting_keys(shingles: np.ndarray, shards: int) -> np.ndarray:
 def _answer(requests: pa.Table) -> pa.Table:
     """Commonness is a logarithm of the number of documents, and 0 only for a single one."""
     keys, bounds = from_blobs(requests["keys"], np.uint32)
-    asked = pa.array(keys).dictionary_encode().indices.to_numpy()
-    documents = np.bincount(asked, from_blobs(requests["copies"], np.uint8)[0])
-    commonness = np.ceil(2 * np.log2(documents)).astype(np.uint8)
-    return requests.select(["sender", "shard"]).append_column("commonness", as_blobs(commonness[asked], bounds))
+    copies, commonness = from_blobs(requests["copies"], np.uint8)[0], np.empty(len(keys), np.uint8)
+    parts = 1 + len(keys) // _KEYS_AT_ONCE
+    part_of = (keys % parts).astype(np.min_scalar_type(parts))
+    for part in range(parts):
+        places = np.flatnonzero(part_of == part)
+        by_key = np.sort(keys[places].astype(np.int64) << 32 | places)
+        places, runs = by_key & 0xFFFFFFFF, equal_runs(by_key >> 32)
+        commonness[places] = np.repeat(np.ceil(2 * np.log2(run_sums(copies[places], runs))), np.diff(runs))
+    return requests.select(["sender", "shard"]).append_column("commonness", as_blobs(commonness, bounds))
 
 
 def _describe(ids: np.ndarray, shingles: np.ndarray, commonness: np.ndarray, bounds: np.ndarray, percent: int):

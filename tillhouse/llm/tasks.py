@@ -31,6 +31,7 @@ def per_text(
 
     @F.arrow_udf(returns)
     def in_chunks(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([work(texts[rows]) for rows in chunk_rows(texts, chunk_bytes)])
 
     # The mark keeps the optimizer from evaluating the function a second time for a filter on its result.
@@ -65,9 +66,16 @@ def sum_over_tasks(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], n
 
 def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `chunk_bytes` of `text` at most."""
+    release_memory()
     return (batch[rows] for batch in batches for rows in chunk_rows(batch["text"], chunk_bytes))
 
 
+def release_memory() -> None:
+    """Hand back what earlier work has freed. A worker outlives its tasks, and Arrow and numpy each keep their own."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 @cache
 def ship_library(context: SparkContext) -> None:
     """Send the library's source to the executors, once, so that it need not be installed there."""
