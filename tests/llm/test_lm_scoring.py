@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.memory import peak_bytes
 from tests.support import assert_matches_sql, assert_rows
 from tillhouse.llm import context_mixing, lm_scoring, queries, sql
 from tillhouse.llm.arrays import HashIndex, distinct_values
@@ -177,6 +178,29 @@ def test_text_without_repeats_is_scored_in_little_memory(mixer):
     assert peak < 300 * len(noise)
 
 
+def test_more_texts_are_scored_in_hardly_more_memory(mixer):
+    few, many = pa.array(TRAINING * 5), pa.array(TRAINING * 20)
+    growth = peak_bytes(lambda: mixer.bits(many)) - peak_bytes(lambda: mixer.bits(few))
+    assert growth < 10 * (many.nbytes - few.nbytes)
+
+
+def test_partial_sums_take_less_than_twice_their_own_memory():
+    parts = [(np.arange(first, 1_600_000, 16, np.uint64), np.ones(100_000, np.int64)) for first in range(16)]
+    sums = []
+    peak = peak_bytes(lambda: sums.extend(lm_scoring._partly_summed(parts)))
+    ((values, copies),) = sums
+    assert np.array_equal(values, np.arange(1_600_000)) and (copies == 1).all()
+    assert peak < 2 * (values.nbytes + copies.nbytes)
+
+
+def test_counts_sent_in_many_batches_give_the_same_scores(spark, monkeypatch):
+    docs, is_training = documents(spark, enumerate(TRAINING)), F.col("doc_id") % 3 != 2
+    monkeypatch.setattr(lm_scoring, "_GROUP_BYTES", 20_000)
+    expected = score_texts(docs, is_training).collect()
+    monkeypatch.setattr(lm_scoring, "_batches", lambda values: (slice(at, at + 99) for at in range(0, values, 99)))
+    assert_rows(score_texts(docs, is_training), expected)
+
+
 def test_unseen_prose_is_cheap_and_noise_is_dear_until_it_repeats(mixer):
     noise = "".join(np.random.default_rng(1).choice(list("bcfghjwxyz0123456789"), 400))
     texts = [prose(600, 200), noise, noise * 10]

@@ -37,6 +37,8 @@ ORDERS = range(1, 6)
 # Contexts of these orders share their last three bytes, their *ending*, with the windows that they occur in.
 LONG_ORDERS = ORDERS[2:]
 STRIDE = 64
+# Counting and listing contexts take less memory than scoring, and meet more repeats in batches of this many bytes.
+COUNTED_AT_ONCE = 3 << 20
 # Neither byte occurs in UTF-8.
 START, END = b"\xfe", b"\xff"
 
@@ -65,6 +67,8 @@ _CASES_AT_ONCE = 1 << 15
 _CASES_IN_CACHE = 1 << 12
 # Contexts start afresh after this many bytes of one text, which bounds the memory that it needs.
 _PIECE_BYTES = 1 << 20
+# Scoring takes forty times the memory of its text, so only about this many bytes are scored together.
+_SCORED_AT_ONCE = 700 << 10
 
 # The match's share of a word as its lead falls from the longest. It bets rightly while it leads, and wrongly once.
 _LEADS = np.arange((1 << _LEAD_BITS) - 2, -_LONGEST_CODE - 1, -1)
@@ -108,12 +112,12 @@ class Windows(NamedTuple):
     texts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Iterator[Windows]:
-        """Batches of bounded size for the texts with A to Z in lower case, each followed by `END`."""
+    def of(cls, texts: pa.Array, batch_bytes: int = _SCORED_AT_ONCE) -> Iterator[Windows]:
+        """Batches of about `batch_bytes` for the texts with A to Z in lower case, each followed by `END`."""
         ended = [text + END for text in pc.ascii_lower(texts.fill_null("")).cast(pa.binary()).to_pylist()]
         cuts = [(number, at) for number, text in enumerate(ended) for at in range(0, len(text), _PIECE_BYTES)]
         pieces = pa.array([ended[number][at : at + _PIECE_BYTES] for number, at in cuts], pa.binary())
-        for rows in chunk_rows(pieces, 3 * _PIECE_BYTES):
+        for rows in chunk_rows(pieces, batch_bytes):
             data, bounds = framed_bytes(pieces[rows], before=START * _CONTEXT_BYTES)
             eights = eight_bytes(data)
             values = np.concatenate([eights[start : end - _CONTEXT_BYTES] for start, end in pairwise(bounds.tolist())])
@@ -395,7 +399,7 @@ class Mixer:
         """The ascending keys that the texts need and `odds` lacks, and whether each text needs any."""
         keys, needs_any = [np.zeros(0, np.int64)], np.zeros(len(texts), bool)
         for rows in chunk_rows(texts):
-            for windows in Windows.of(texts[rows]):
+            for windows in Windows.of(texts[rows], COUNTED_AT_ONCE):
                 others = np.flatnonzero(~self.common.holds(windows.values))
                 lacked, lacks = self.predictors.lacking(windows.values[others], self.odds)
                 keys.append(lacked)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,16 @@ from tillhouse.llm.arrays import (
     unpack,
     unpack_rows,
 )
-from tillhouse.llm.context_mixing import LONG_ORDERS, ByteCode, Counts, Mixer, Odds, Predictors, Windows
+from tillhouse.llm.context_mixing import (
+    COUNTED_AT_ONCE,
+    LONG_ORDERS,
+    ByteCode,
+    Counts,
+    Mixer,
+    Odds,
+    Predictors,
+    Windows,
+)
 from tillhouse.llm.frames import ROW_KEY, row_key, settle, small_batches
 from tillhouse.llm.tasks import chunks, map_chunks, per_text, ship_library, sum_over_tasks, valid_text
 from tillhouse.llm.words import Words
@@ -38,8 +48,8 @@ BROADCAST_CONTEXTS = 4_000_000
 BROADCAST_BITS = 4_000_000
 
 _TUNING_CHARACTERS = 2000
-_PENDING_WORDS = _PENDING_WINDOWS = 2_000_000
-_WINDOWS_AT_ONCE = 200_000
+_PENDING_WINDOWS = 2_000_000
+_WINDOWS_AT_ONCE = _VALUES_PER_BATCH = 200_000
 _BITS_PER_ROW = 8192
 # Training takes a shard for this much text. Twice as much is parted into texts that wait for rare odds and the rest.
 _GROUP_BYTES = 2 << 20
@@ -126,10 +136,22 @@ def _case_counts(texts: DataFrame, code: ByteCode, shards: int) -> DataFrame:
     """A row per shard, with its distinct cases as `values`, and their `copies`. Equal endings share a shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (np.unique(windows.cases(code), return_counts=True) for windows in _windows(batches))
-        for cases, copies in _partly_summed(seen):
-            shard = mix(Windows.endings(Windows.in_cases(cases))) % shards
-            yield _by_shard(shard, values=cases, copies=copies)
+        return chain.from_iterable(map(deal, _partly_summed(map(seen, _windows(batches)))))
+
+    def seen(windows: Windows) -> _Tally:
+        cases = windows.cases(code)
+        cases.sort()
+        runs = equal_runs(cases)
+        return cases[runs[:-1]], np.diff(runs)
+
+    def deal(tally: _Tally) -> Iterator[pa.RecordBatch]:
+        cases, copies = tally
+        shard = np.empty(len(cases), np.min_scalar_type(shards))
+        for part in _batches(len(cases)):
+            shard[part] = mix(Windows.endings(Windows.in_cases(cases[part]))) % shards
+        order = np.argsort(shard, kind="stable")
+        for some in (order[part] for part in _batches(len(cases))):
+            yield _by_shard(shard[some], values=cases[some], copies=copies[some])
 
     def add_up(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = []
@@ -202,7 +224,7 @@ def _common_windows(cases: DataFrame, code: ByteCode) -> np.ndarray:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
-    return (windows for chunk in chunks(batches) for windows in Windows.of(chunk["text"]))
+    return (windows for chunk in chunks(batches) for windows in Windows.of(chunk["text"], COUNTED_AT_ONCE))
 
 
 def _summed(parts: list[_Tally]) -> _Tally:
@@ -215,17 +237,28 @@ def _summed(parts: list[_Tally]) -> _Tally:
 def _partly_summed(parts: Iterable[_Tally]) -> Iterator[_Tally]:
     """Sums of neighbouring parts, each of which ends once it has more than `_PENDING_WINDOWS` values.
 
-    Parts wait until they are as large as the sum so far, which would otherwise be copied once for each of them.
+    A part is merged into the sum so far, since sorting both together would take several times their memory.
     """
-    pending = []
-    for part in parts:
-        pending.append(part)
-        if sum(len(values) for values, _ in pending) >= 2 * len(pending[0][0]):
-            pending = [_summed(pending)]
-        if len(pending[0][0]) > _PENDING_WINDOWS:
-            yield pending.pop()
-    if pending:
-        yield _summed(pending)
+    values = copies = None
+    for more, more_copies in parts:
+        if values is None or not len(values):
+            values, copies = more, more_copies.copy()
+        else:
+            places = np.searchsorted(values, more)
+            is_known = values.take(places, mode="clip") == more
+            known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+            copies[places[known]] += more_copies[known]
+            values = np.insert(values, places[new], more[new])
+            copies = np.insert(copies, places[new], more_copies[new], axis=0)
+        if len(values) > _PENDING_WINDOWS:
+            yield values, copies
+            values = copies = None
+    if values is not None:
+        yield values, copies
+
+
+def _batches(values: int) -> Iterator[slice]:
+    return (slice(at, at + _VALUES_PER_BATCH) for at in range(0, values, _VALUES_PER_BATCH))
 
 
 def _as_rows(tally: _Tally, per_row: int) -> pa.RecordBatch:
@@ -360,23 +393,20 @@ def _unigram_scores(docs: DataFrame) -> DataFrame:
 def _word_counts(docs: DataFrame) -> DataFrame:
     """Each `word` with its `uses` in all texts and in the `trained` ones."""
 
-    def summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(parts).group_by("word", use_threads=False)
-        totals = totals.aggregate([("uses", "sum"), ("trained", "sum")])
-        return totals.rename_columns(["word", "uses", "trained"]).to_batches()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tally]:
         for chunk in chunks(batches):
             for held_out in (False, True):
                 texts = chunk["text"].filter(pc.equal(chunk["held_out"], held_out))
                 words, uses = np.unique(_word_hashes(texts)[0], return_counts=True)
-                pending.append(pa.table({"word": words, "uses": uses, "trained": uses * (not held_out)}))
-            if sum(map(len, pending)) > _PENDING_WORDS:
-                yield from summed(pending)
-                pending = []
-        if pending:
-            yield from summed(pending)
+                yield words, np.column_stack([uses, uses * (not held_out)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(map(spell, _partly_summed(seen(batches))))
+
+    def spell(tally: _Tally) -> Iterator[pa.RecordBatch]:
+        words, uses = tally
+        for part in _batches(len(words)):
+            yield pa.record_batch([words[part], *uses[part].T], ["word", "uses", "trained"])
 
     ship_library(docs.sparkSession.sparkContext)
     counts = docs.select(valid_text(), "held_out").mapInArrow(count, "word bigint, uses bigint, trained bigint")
